@@ -1,0 +1,110 @@
+"""Measure false positives on the loaded ratings and on other keys and groups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bitsieve.analyses import row_audits, set_audits
+from bitsieve.functions.murmur import MURMUR2
+from bitsieve.jobs.staged_audit import FILE_RATE
+from bitsieve.operators import audit, probe
+from bitsieve.operators.counting import all_buckets
+from bitsieve.operators.ratings import bucket_lists
+from bitsieve.plans.materialize import checkpoint, scratch_path
+from bitsieve.queries.inputs import bucket_filters, dump_rows, rated_rows
+from bitsieve.sources import counts_tsv
+from bitsieve.sources.tables import read_table
+
+
+def probe_other_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated row paired with each other bucket whose filter accepts its id."""
+    return probe.probe_other_groups(rated_rows(spark, data_dir), bucket_filters(spark, data_dir))
+
+
+def false_positive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of other buckets each bucket's filter accepts."""
+    return audit.false_positive_counts(rated_rows(spark, data_dir), bucket_filters(spark, data_dir))
+
+
+def false_positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the other buckets' rows each bucket's filter accepts."""
+    return audit.false_positive_rates(rated_rows(spark, data_dir), bucket_filters(spark, data_dir))
+
+
+def write_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten lines of the rate report for the loaded ratings, as read back from the file."""
+    path = scratch_path(spark, "report")
+    result = audit.audit(rated_rows(spark, data_dir), domain=all_buckets(spark))
+    counts_tsv.write_rate_report(result, path)
+    return counts_tsv.read_rate_report(spark, path)
+
+
+def false_positive_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which buckets' rows pass which other buckets' filters."""
+    return row_audits.false_positive_matrix(rated_rows(spark, data_dir))
+
+
+def audit_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of the dump under every valid setting, to weigh memory against error."""
+    settings = read_table(spark, data_dir, "filter_settings")
+    return row_audits.sweep_settings(dump_rows(spark, data_dir), settings).drop("negatives")
+
+
+def audit_fine_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit with one filter for each tenth of a rating point."""
+    rows = rated_rows(spark, data_dir).withColumn("tenths", F.expr("int(round(rating, 1) * 10)"))
+    return audit.audit(rows, group="tenths")
+
+
+def audit_names_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of 40% murmur2 filters of title names, which kinds of titles may share."""
+    catalog = read_table(spark, data_dir, "title_catalog")
+    result = row_audits.audit_with_real_members(catalog, "title_name", "kind", FILE_RATE, MURMUR2)
+    return result.select(
+        "kind", "n", "m", "k", "negatives", "false_positives", "real_members", "fp_rate"
+    )
+
+
+def audit_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit with whole texts as keys, grouped by language."""
+    result = row_audits.audit_long_keys(read_table(spark, data_dir, "documents"), "text", "lang")
+    return result.select("lang", "n", "m", "k", "set_bits", "negatives", "false_positives", "fp_rate")
+
+
+def split_large_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit with each bucket's filter split into sixteen slices."""
+    return row_audits.audit_slices(rated_rows(spark, data_dir), slices=16)
+
+
+def sampled_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filter's rate as estimated from a random tenth of the rows."""
+    return row_audits.audit_sample(rated_rows(spark, data_dir), fraction=0.1)
+
+
+def audit_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of the dump on sets of ids, so that repeated lines change nothing."""
+    keys = checkpoint(bucket_lists(dump_rows(spark, data_dir)))
+    return set_audits.audit_sets(keys).withColumnRenamed("n", "members")
+
+
+def audit_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of overlapping groups: a title is in the filter of each of its genres."""
+    return set_audits.audit_sets(read_table(spark, data_dir, "title_catalog"), "genres", "genre")
+
+
+def audit_against_theory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both schemes' measured errors beside what theory expects."""
+    return set_audits.audit_against_theory(rated_rows(spark, data_dir))
+
+
+def audit_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filter's error on the catalog titles that no filter holds."""
+    rated_ids = rated_rows(spark, data_dir).select("title_id").distinct()
+    unrated = read_table(spark, data_dir, "title_catalog").join(rated_ids, "title_id", "left_anti")
+    return set_audits.audit_held_out(bucket_filters(spark, data_dir), unrated)
+
+
+def threshold_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of the filters that answer "might this title be rated at least t?"."""
+    return set_audits.audit_thresholds(rated_rows(spark, data_dir))

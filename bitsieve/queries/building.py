@@ -1,0 +1,85 @@
+"""Build, save and load filters, and show their exact contents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.functions.buckets import BUCKETS
+from bitsieve.functions.murmur import MURMUR2, MURMUR3
+from bitsieve.jobs.staged_audit import FILE_RATE
+from bitsieve.model import DEFAULT_RATE
+from bitsieve.operators import build
+from bitsieve.operators.contents import checksums, filter_words
+from bitsieve.operators.counting import count_by_group, sum_by
+from bitsieve.operators.probe import might_contain
+from bitsieve.operators.sizing import size_filters
+from bitsieve.plans.materialize import checkpoint, scratch_path, settle
+from bitsieve.queries.inputs import bucket_filters, rated_rows
+from bitsieve.sources import filter_table
+from bitsieve.sources.tables import read_table
+
+
+def key_positions_murmur3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashes and bit positions of every rated id in its bucket's 1% murmur3 filter."""
+    return _key_positions(rated_rows(spark, data_dir), DEFAULT_RATE, MURMUR3)
+
+
+def key_positions_murmur2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashes and bit positions of every rated id in its bucket's 40% murmur2 filter."""
+    return _key_positions(rated_rows(spark, data_dir), FILE_RATE, MURMUR2)
+
+
+def _key_positions(rated: DataFrame, p: float, scheme: str) -> DataFrame:
+    shapes = size_filters(count_by_group(rated), p, scheme)
+    return build.key_positions(rated.select("title_id", "bucket").distinct(), shapes, scheme)
+
+
+def build_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's filter, word by word."""
+    words = filter_words(bucket_filters(spark, data_dir))
+    return words.select("bucket", "word_idx", "m", "k", "word")
+
+
+def build_partial_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The non-zero words of one mergeable filter per daily load and bucket."""
+    rated = rated_rows(spark, data_dir)
+    partial = build.build_partial_filters(rated, size_filters(count_by_group(rated)), "loaded_on")
+    words = filter_words(partial).where("word != 0")
+    return words.select("loaded_on", "bucket", "word_idx", "m", "k", "word")
+
+
+def build_site_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one filter per site of the ids that it was asked for, and give their checksums."""
+    site = ["site_id"]
+    lookups = read_table(spark, data_dir, "title_lookups")
+    asked = checkpoint(lookups.select(*site, "title_id").dropna().distinct())
+    shapes = settle(size_filters(count_by_group(asked, site)))
+    filters = build.build_filters(asked, shapes, groups=site)
+    saved = filter_table.save_filters(filters, scratch_path(spark, "site-filters"))
+    described = checksums(saved).join(shapes.select(*site, "n"), site)
+    return described.select(*site, "n", "m", "k", "set_bits", "position_sum")
+
+
+def save_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checksums of the bucket filters as saved."""
+    filters = bucket_filters(spark, data_dir)
+    return checksums(filter_table.save_filters(filters, scratch_path(spark, "filters")))
+
+
+def load_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the bucket filters, loaded by bucket from a saved table."""
+    return filter_words(_reloaded(spark, data_dir)).select("bucket", "word_idx", "m", "k", "word")
+
+
+def save_load_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reloaded filter's checksum, and how many of its own rows it accepts: all of them."""
+    loaded = _reloaded(spark, data_dir)
+    answers = might_contain(rated_rows(spark, data_dir), loaded)
+    own = answers.selectExpr("bucket", "bigint(might_contain) AS own_rows_accepted")
+    return checksums(loaded).join(sum_by(["bucket"], own), "bucket")
+
+
+def _reloaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = scratch_path(spark, "filters")
+    filter_table.save_filters(bucket_filters(spark, data_dir), path, partition_by=["bucket"])
+    return filter_table.load_filters(spark, path, {"bucket": BUCKETS})

@@ -1,0 +1,55 @@
+"""Better filters for the same memory: tuned, budgeted, cascaded and learned."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.analyses import budget, cascade, learned, tuning
+from bitsieve.plans.materialize import checkpoint, scratch_path
+from bitsieve.queries.inputs import rated_rows
+from bitsieve.sources.tables import read_table
+
+
+def tune_filter_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size at which each bucket's filter really meets its 1% target."""
+    return tuning.tune_filter_size(rated_rows(spark, data_dir))
+
+
+def tune_hash_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's false positives with one to ten hashes."""
+    return tuning.tune_hash_count(rated_rows(spark, data_dir))
+
+
+def hash_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each step of both hash chains spreads the catalog's ids."""
+    return tuning.check_hash_spread(read_table(spark, data_dir, "title_catalog"))
+
+
+def allocate_bit_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best shares of 1.25, 2 and 10 bits per rated row for the logged traffic."""
+    lookups = read_table(spark, data_dir, "title_lookups")
+    demand = budget.bucket_demand(rated_rows(spark, data_dir), lookups)
+    return budget.share_bits(demand, budgets=(125, 200, 1000))
+
+
+def filter_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels that make each bucket's membership exact for all rated ids."""
+    return cascade.build_cascade(rated_rows(spark, data_dir), scratch_path(spark, "cascade"))
+
+
+def learned_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rated title is highly rated, according to a model and its backup filter."""
+    catalog = read_table(spark, data_dir, "title_catalog")
+    titles = checkpoint(learned.label_titles(catalog, rated_rows(spark, data_dir)))
+    answers = learned.LearnedFilter.fit(titles, scratch_path(spark, "learned")).answer(titles)
+    return answers.select("title_id", "is_member", "held_out", "score", "by_model", "accepted")
+
+
+def learned_score_band_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One filter per band of learned scores at four bits per member, tested on held-out lookups."""
+    return learned.score_band_filters(
+        read_table(spark, data_dir, "title_catalog"),
+        rated_rows(spark, data_dir),
+        read_table(spark, data_dir, "title_lookups"),
+        scratch_path(spark, "score-bands"),
+    )

@@ -1,0 +1,45 @@
+"""Count distinct and returning keys approximately, from filters and sketches."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from bitsieve.analyses import estimates
+from bitsieve.analyses.lookups import ASKED, WELL_FORMED
+from bitsieve.analyses.returning import count_returning
+from bitsieve.functions.utc import utc_date
+from bitsieve.operators import sizing
+from bitsieve.plans.materialize import scratch_path
+from bitsieve.queries.inputs import dump_rows, rated_rows
+from bitsieve.sources.filter_table import save_filters
+from bitsieve.sources.tables import read_table
+
+
+def estimate_distinct_from_bits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct requested ids per day and so far, estimated from saved daily filters alone."""
+    lookups = read_table(spark, data_dir, "title_lookups")
+    dated = lookups.withColumn("arrival_date", utc_date("arrived_at"))
+    daily = estimates.counting_sketches(dated, ["arrival_date"])
+    saved = save_filters(daily, scratch_path(spark, "daily-filters"))
+    return estimates.estimate_running(saved, "arrival_date")
+
+
+def estimate_dump_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bucket of the loaded table and of the newest dump overlap."""
+    return estimates.estimate_overlap(rated_rows(spark, data_dir), dump_rows(spark, data_dir))
+
+
+def size_from_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter sizes for the ids asked of each bucket, by estimated distinct ids and by rows."""
+    lookups = read_table(spark, data_dir, "title_lookups").where(WELL_FORMED)
+    return sizing.size_from_distinct_estimate(lookups, groups=[ASKED]).drop("scheme")
+
+
+def returning_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type and day, the users who seem to return and those who really do."""
+    events = read_table(spark, data_dir, "events")
+    is_instant = isinstance(events.schema["ts"].dataType, TimestampType)
+    visits = events.withColumn("event_date", utc_date("ts") if is_instant else F.to_date("ts"))
+    return count_returning(visits, "user_id", "event_type", "event_date")

@@ -1,0 +1,61 @@
+"""The jobs that go from text files to files, run on the newest dump."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.functions.murmur import MURMUR2
+from bitsieve.jobs import staged_audit
+from bitsieve.jobs.loading import load_ratings
+from bitsieve.jobs.rate_audit import run_rate_audit
+from bitsieve.operators.blobs import check_filter_blobs
+from bitsieve.operators.build import filters_for
+from bitsieve.operators.counting import all_buckets
+from bitsieve.plans.materialize import scratch_path
+from bitsieve.queries.inputs import dump_folder, rated_rows
+from bitsieve.sources.counts_tsv import read_counts_tsv
+from bitsieve.sources.filter_files import read_filter_files, write_filter_files
+
+
+def audit_murmur3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false-positive rate that each bucket's 1% filter really gives, also written as a report."""
+    return run_rate_audit(spark, dump_folder(spark, data_dir), scratch_path(spark, "report"))
+
+
+def audit_murmur2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's false positives at 40%, by the three stages that hand over through files."""
+    outputs = (scratch_path(spark, name) for name in ("counts", "filters", "result"))
+    report = staged_audit.run_staged_audit(spark, dump_folder(spark, data_dir), *outputs)
+    return report.select("bucket", "n", "m", "k", "false_positives")
+
+
+def count_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the counts folder that the count stage writes."""
+    counts = scratch_path(spark, "counts")
+    staged_audit.count_ratings(spark, dump_folder(spark, data_dir), counts)
+    return read_counts_tsv(spark, counts).where("listed > 0").select("bucket", "n")
+
+
+def fill_filter_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten binary files that the fill stage writes, in hexadecimal."""
+    dump = dump_folder(spark, data_dir)
+    counts, filters = scratch_path(spark, "counts"), scratch_path(spark, "filters")
+    staged_audit.count_ratings(spark, dump, counts)
+    staged_audit.fill_filter_files(spark, dump, counts, filters)
+    files = check_filter_blobs(read_filter_files(spark, filters))
+    return files.selectExpr("bucket", "file_name", "m", "k", "lower(hex(file_bytes)) AS file_hex")
+
+
+def probe_filter_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probe stage on the newest dump, with filter files made from the loaded ratings."""
+    filters, result = scratch_path(spark, "filters"), scratch_path(spark, "result")
+    rated = rated_rows(spark, data_dir)
+    earlier = filters_for(rated, staged_audit.FILE_RATE, MURMUR2, domain=all_buckets(spark))
+    write_filter_files(earlier, filters)
+    report = staged_audit.probe_filter_files(spark, dump_folder(spark, data_dir), filters, result)
+    return report.select("bucket", "m", "k", "negatives", "false_positives")
+
+
+def read_ratings_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table that loading the dump's text files gives."""
+    return load_ratings(spark, dump_folder(spark, data_dir), scratch_path(spark, "ratings"))

@@ -1,0 +1,71 @@
+"""The steps before a build: parse, bucket, count and size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.operators import counting, ratings, sizing
+from bitsieve.plans.materialize import scratch_path, settle
+from bitsieve.queries.inputs import rated_rows
+from bitsieve.sources import counts_tsv
+from bitsieve.sources.quarantine import Quarantine
+from bitsieve.sources.tables import read_table
+
+
+def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the dump with its id, rating and verdict."""
+    parsed = ratings.parse_ratings(read_table(spark, data_dir, "rating_lines"), "keep")
+    return parsed.select("file_name", "line_no", "title_id", "rating", "verdict")
+
+
+def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files of the dump would stop a strict job, and on which line."""
+    return ratings.validate_rating_files(read_table(spark, data_dir, "rating_lines"))
+
+
+def bucket_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the ratings table with its bucket and verdict."""
+    judged = ratings.bucket_ratings(read_table(spark, data_dir, "title_ratings"), "keep")
+    return judged.select("title_id", "rating", "bucket", "verdict")
+
+
+def count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rated rows in each of the ten buckets."""
+    return counting.count_by_group(rated_rows(spark, data_dir), domain=counting.all_buckets(spark))
+
+
+def order_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket counts in numeric order, as reports list them."""
+    return counting.order_by_group(count_by_group(spark, data_dir))
+
+
+def negatives_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated rows inside and outside each bucket; the latter divide its false positives."""
+    return counting.negatives_by_group(settle(count_by_group(spark, data_dir)))
+
+
+def size_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bits and hashes that each bucket needs under each valid setting."""
+    settings = read_table(spark, data_dir, "filter_settings")
+    sized = sizing.size_for_settings(negatives_by_group(spark, data_dir), settings)
+    return sized.select("setting_id", "bucket", "n", "total", "negatives", "m", "k")
+
+
+def attach_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated row with the shape of its bucket's 1% filter."""
+    rated = rated_rows(spark, data_dir)
+    shaped = sizing.attach_params(rated, sizing.size_filters(counting.count_by_group(rated)))
+    return shaped.select("title_id", "bucket", "m", "k")
+
+
+def write_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket counts after a trip through a counts folder, where empty buckets have no line."""
+    path = scratch_path(spark, "counts")
+    counts_tsv.write_counts_tsv(counting.count_by_group(rated_rows(spark, data_dir)), path)
+    return counts_tsv.read_counts_tsv(spark, path).select("bucket", "n")
+
+
+def read_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten counts for every site, from the lines of its counts folder."""
+    lines = read_table(spark, data_dir, "count_lines")
+    return counts_tsv.counts_from_lines(lines, ["site_id"], Quarantine())

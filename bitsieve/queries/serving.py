@@ -1,0 +1,55 @@
+"""Answer, screen and study the lookup log with filters."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.analyses import lookups
+from bitsieve.plans.materialize import scratch_path
+from bitsieve.queries.inputs import bucket_filters, rated_rows
+from bitsieve.sources.tables import read_table
+
+
+def might_contain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lookup answered by the filter of the bucket that it asks about."""
+    return lookups.answer_lookups(_log(spark, data_dir), bucket_filters(spark, data_dir))
+
+
+def probe_site_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lookup answered by the filter file of its own site and bucket."""
+    files = read_table(spark, data_dir, "filter_files")
+    return lookups.answer_from_site_files(_log(spark, data_dir), files)
+
+
+def candidate_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets that each requested id might be in, and those that it is in."""
+    rated, filters = rated_rows(spark, data_dir), bucket_filters(spark, data_dir)
+    return lookups.candidate_buckets(_log(spark, data_dir), rated, filters)
+
+
+def prefiltered_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that pass the filters, joined to the ratings that they really match."""
+    rated, filters = rated_rows(spark, data_dir), bucket_filters(spark, data_dir)
+    return lookups.prefiltered_join(_log(spark, data_dir), rated, filters)
+
+
+def top_false_positive_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's twenty costliest false positives, as candidates for an exception list."""
+    rated, filters = rated_rows(spark, data_dir), bucket_filters(spark, data_dir)
+    return lookups.top_false_positive_ids(_log(spark, data_dir), rated, filters)
+
+
+def unknown_ids_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested ids that the catalog lacks, and which of them a filter proves absent."""
+    return lookups.unknown_ids(_log(spark, data_dir), read_table(spark, data_dir, "title_catalog"))
+
+
+def shard_skipping_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reads of each daily load an index of one filter per load spares."""
+    ratings = read_table(spark, data_dir, "title_ratings")
+    index_path = scratch_path(spark, "load-index")
+    return lookups.measure_shard_index(_log(spark, data_dir), ratings, "loaded_on", index_path)
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "title_lookups")

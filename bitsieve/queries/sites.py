@@ -1,0 +1,55 @@
+"""Work on the filters that mirror sites hand in, as packed rows and as binary files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.jobs import exchange
+from bitsieve.operators import packed
+from bitsieve.plans.materialize import scratch_path
+from bitsieve.sources.tables import read_table
+
+
+def describe_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored filter's soundness, shape, used length, fill and implied error rate."""
+    return packed.describe_filters(read_table(spark, data_dir, "stored_filters")).select(
+        "filter_id", "m", "k", "sound", "bit_length", "set_bits", "fill", "implied_rate"
+    )
+
+
+def filter_set_bits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set bits of every sound stored filter, one row each."""
+    return packed.filter_set_bits(read_table(spark, data_dir, "stored_filters"), ["filter_id"])
+
+
+def compare_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two copies of each stored filter differ."""
+    stored = read_table(spark, data_dir, "stored_filters")
+    left, right = stored.where("copy_no = 1"), stored.where("copy_no = 2")
+    return packed.compare_filters(left, right, ["site_id", "bucket_no", "shard_no"])
+
+
+def merge_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The union of the shards and copies of each site and bucket, where their shapes agree."""
+    stored = read_table(spark, data_dir, "stored_filters")
+    path = scratch_path(spark, "merged")
+    return exchange.merge_shard_filters(stored, ["site_id", "bucket_no"], path)
+
+
+def export_filter_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound stored filter in the portable binary form, in hexadecimal."""
+    stored = read_table(spark, data_dir, "stored_filters")
+    blobs = exchange.export_filters(stored, scratch_path(spark, "blobs"))
+    return blobs.selectExpr("filter_id", "used_words", "lower(hex(blob)) AS blob_hex")
+
+
+def import_filter_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filter file decoded, or marked as corrupt or stray."""
+    files = read_table(spark, data_dir, "filter_files")
+    return exchange.import_filters(files, scratch_path(spark, "imported"), per=["site_id"])
+
+
+def reconcile_site_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site's filter files are complete and sized as its counts call for."""
+    count_lines = read_table(spark, data_dir, "count_lines")
+    return exchange.reconcile_site_runs(count_lines, read_table(spark, data_dir, "filter_files"))

@@ -1,0 +1,2 @@
+WITH $bucket_filters, $filled, $row_audit
+SELECT grp AS bucket, m, k, false_positives FROM audited

@@ -1,0 +1,2 @@
+WITH $files
+SELECT * FROM files

@@ -1,0 +1,2 @@
+WITH $dump
+SELECT bucket, count(*) AS n FROM dump GROUP BY bucket

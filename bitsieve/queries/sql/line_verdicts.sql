@@ -1,0 +1,2 @@
+WITH $dump
+SELECT * FROM parsed

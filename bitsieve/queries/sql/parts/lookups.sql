@@ -1,0 +1 @@
+lookups AS (SELECT DISTINCT * FROM title_lookups)

@@ -1,0 +1,2 @@
+WITH $stored
+SELECT filter_id, pos FROM stored_bits

@@ -1,0 +1,108 @@
+"""The streaming jobs, each run until it has caught up with its table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bitsieve.model import SHAPE_COLUMNS
+from bitsieve.operators.contents import checksums, word_checksums
+from bitsieve.operators.updates import rate_updates
+from bitsieve.plans.materialize import scratch_path
+from bitsieve.queries.inputs import bucket_filters, dump_folder, rated_rows, saved_bucket_filters
+from bitsieve.sources.filter_table import load_filters
+from bitsieve.sources.tables import read_table, stream_table
+from bitsieve.sources.versioned import VersionedTable
+from bitsieve.streaming import counts, first_seen, growing, screening, upkeep
+from bitsieve.streaming.ledger import LookupLedger
+from bitsieve.streaming.renewal import RenewingScreen
+from bitsieve.streaming.replay import replay
+from bitsieve.streaming.schedule import Schedule
+
+
+def stream_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket counts and filter sizes once all files of the dump have arrived."""
+    path, invalid = scratch_path(spark, "counts"), scratch_path(spark, "quarantine")
+    dump = dump_folder(spark, data_dir)
+    for query in counts.start_bucket_counts(spark, dump, path, invalid, _catch_up(spark)):
+        query.awaitTermination()
+    return VersionedTable(spark, path).read().drop("scheme")
+
+
+def stream_filter_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved bucket filters once every rate update has been added."""
+    path = saved_bucket_filters(spark, data_dir)
+    updates = stream_table(spark, data_dir, "rating_updates")
+    upkeep.start_filter_upkeep(updates, path, _catch_up(spark)).awaitTermination()
+    return checksums(load_filters(spark, path)).drop("scheme")
+
+
+def stream_merge_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One united filter per site, bucket and shape, once all shard filters have arrived."""
+    path, groups = scratch_path(spark, "united"), ["site_id", "bucket_no"]
+    shards = stream_table(spark, data_dir, "stored_filters")
+    upkeep.start_merging(shards, groups, path, _catch_up(spark)).awaitTermination()
+    united = upkeep.united_filters(spark, path, groups).read()
+    words = united.select("*", F.posexplode_outer("words").alias("word_idx", "word"))
+    return word_checksums(words, [*groups, *SHAPE_COLUMNS, "inputs"])
+
+
+def stream_lookup_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route that each lookup was given: forward, refuse or invalid."""
+    filters, path = saved_bucket_filters(spark, data_dir), scratch_path(spark, "routed")
+    lookups = stream_table(spark, data_dir, "title_lookups")
+    screening.start_screening(lookups, filters, path, _catch_up(spark)).awaitTermination()
+    return LookupLedger(lookups, path).read().select("lookup_id", "route")
+
+
+def stream_hourly_false_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false-positive rate that the lookups met, per hour and bucket."""
+    ledger, path = scratch_path(spark, "routed"), scratch_path(spark, "hourly")
+    lookups = stream_table(spark, data_dir, "title_lookups").drop("site_id")
+    rated, filters = rated_rows(spark, data_dir), bucket_filters(spark, data_dir)
+    query = screening.start_hourly_monitor(lookups, rated, filters, ledger, path, _catch_up(spark))
+    query.awaitTermination()
+    return VersionedTable(spark, path).read()
+
+
+def stream_recent_id_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filter of the ids requested in each window of seven days."""
+    path = scratch_path(spark, "daily-filters")
+    capacity = read_table(spark, data_dir, "title_catalog").count()
+    lookups = stream_table(spark, data_dir, "title_lookups")
+    upkeep.start_daily_filters(lookups, capacity, path, _catch_up(spark)).awaitTermination()
+    weeks = upkeep.rolling_filters(load_filters(spark, path), days=7)
+    return checksums(weeks).drop(*SHAPE_COLUMNS)
+
+
+def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested id once, remembered in ten bits for each row of the log."""
+    path = scratch_path(spark, "first-seen")
+    total_bits = 10 * read_table(spark, data_dir, "title_lookups").count() + 2**16
+    lookups = stream_table(spark, data_dir, "title_lookups")
+    first_seen.start_first_seen(lookups, total_bits, path, _catch_up(spark)).awaitTermination()
+    return spark.read.schema(first_seen.EMITTED_SCHEMA).parquet(path)
+
+
+def stream_growing_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and error of bucket filters that grew with the feed, tested on the catalog."""
+    path = scratch_path(spark, "growing")
+    updates = stream_table(spark, data_dir, "rating_updates")
+    growing.start_growing_filters(updates, path, _catch_up(spark)).awaitTermination()
+    return growing.audit_growing_filters(
+        load_filters(spark, path),
+        rate_updates(read_table(spark, data_dir, "rating_updates")),
+        read_table(spark, data_dir, "title_catalog"),
+    )
+
+
+def stream_rebuild_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filter's traffic, error and rebuilds as the feed and the log replay in three periods."""
+    screen = RenewingScreen(rated_rows(spark, data_dir), scratch_path(spark, "renewing"))
+    logs = [read_table(spark, data_dir, name) for name in ("rating_updates", "title_lookups")]
+    replay(logs, screen.start, periods=3)
+    return screen.history()
+
+
+def _catch_up(spark: SparkSession) -> Schedule:
+    return Schedule(scratch_path(spark, "progress"))

@@ -1,0 +1,74 @@
+"""How the bucket filters fare against the newest dump and the change feed, and how they catch up."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bitsieve.analyses import drift
+from bitsieve.jobs import upkeep
+from bitsieve.operators.contents import checksums, count_set_bits
+from bitsieve.operators.counting import all_buckets, count_by_group, one, sum_by
+from bitsieve.operators.sizing import size_filters
+from bitsieve.plans.materialize import scratch_path
+from bitsieve.queries.inputs import dump_rows, rated_rows, saved_bucket_filters
+from bitsieve.sources.filter_table import load_filters
+from bitsieve.sources.tables import read_table
+from bitsieve.sources.versioned import VersionedTable
+
+
+def stale_filter_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the newest dump that filters of the loaded table miss, by cause."""
+    return drift.check_stale_filters(rated_rows(spark, data_dir), dump_rows(spark, data_dir))
+
+
+def dump_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket memberships that the newest dump adds to or removes from the loaded table."""
+    return drift.membership_delta(rated_rows(spark, data_dir), dump_rows(spark, data_dir))
+
+
+def filter_saturation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filter's fill after each day of the feed, and whether a rebuild is due."""
+    return drift.saturation_by_day(rated_rows(spark, data_dir), _feed(spark, data_dir))
+
+
+def forecast_filter_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filter size that each bucket will need in thirty days, at the feed's rate of growth."""
+    return drift.forecast_capacity(rated_rows(spark, data_dir), _feed(spark, data_dir))
+
+
+def append_to_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved filters before and after the newest dump is merged into them."""
+    path = saved_bucket_filters(spark, data_dir)
+    before = count_set_bits(load_filters(spark, path)).selectExpr("bucket", "set_bits AS bits_before")
+    after = checksums(upkeep.append_to_saved_filters(dump_rows(spark, data_dir), path))
+    return sum_by(["bucket"], before, after.drop("scheme")).select(
+        "bucket", "m", "k", "bits_before", "set_bits", "position_sum"
+    )
+
+
+def merge_updates_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's rows and filter after the feed is applied to the ratings table."""
+    rated = rated_rows(spark, data_dir)
+    ratings, filters = scratch_path(spark, "ratings"), saved_bucket_filters(spark, data_dir)
+    upkeep.merge_updates_and_rebuild(rated, _feed(spark, data_dir), ratings, filters)
+    return sum_by(
+        ["bucket"],
+        all_buckets(spark),
+        rated.select("bucket", one("n_before")),
+        VersionedTable(spark, ratings).read().select("bucket", one("n_after")),
+        checksums(load_filters(spark, filters)).drop("scheme"),
+    )
+
+
+def counting_filter_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters of counting filters after the feed has moved and withdrawn titles."""
+    rated = rated_rows(spark, data_dir)
+    shapes = size_filters(count_by_group(rated))
+    filters = upkeep.CountingFilters(shapes, scratch_path(spark, "counters"))
+    filters.fill(rated)
+    filters.apply(rated, _feed(spark, data_dir))
+    return filters.counters()
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rating_updates")
