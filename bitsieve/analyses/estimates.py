@@ -24,16 +24,17 @@ from bitsieve.operators.sizing import distinct_sketch
 from bitsieve.plans.materialize import checkpoint
 
 _FEWEST_BITS = 2**17
-_SLICE_BITS = 2**26
 
 
-def counting_sketches(rows: DataFrame, groups: Sequence[str], key: str = KEY) -> DataFrame:
+def counting_sketches(
+    rows: DataFrame, groups: Sequence[str], key: str = KEY, slice_bits: int = 2**26
+) -> DataFrame:
     """One filter per group and ``slice_no``, all of a shape that has room for all keys together."""
     rows = rows.select(key, *groups).dropna()
     present = checkpoint(rows.groupBy(*groups).agg(distinct_sketch(key).alias("sketch")))
     keys = present.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
     bits = 2 ** math.ceil(math.log2(max(keys, _FEWEST_BITS)))
-    slices = math.ceil(bits / _SLICE_BITS)
+    slices = math.ceil(bits / slice_bits)
 
     shapes = present.selectExpr(
         *groups,

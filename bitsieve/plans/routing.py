@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from bitsieve.functions.bits import WORD_BYTES, word_count
@@ -68,8 +69,12 @@ def meet_in_cells(
     every_stripe = F.explode(F.sequence(F.lit(0), F.col("_stripes") - 1))
     filters = filters.withColumn("_stripe", every_stripe).drop("_stripes")
 
+    arrow_schema = to_arrow_schema(schema)
+
     def in_cell(cell_rows: pa.Table, cell_filters: pa.Table) -> pa.Table:
-        return work(cell_rows.drop_columns(_CELL), cell_filters.drop_columns(_CELL))
+        result = work(cell_rows.drop_columns(_CELL), cell_filters.drop_columns(_CELL))
+        # Timestamps come in labelled with the session's time zone, but must go back as UTC.
+        return result.cast(arrow_schema)
 
     return _by_cell(rows).cogroup(_by_cell(filters)).applyInArrow(in_cell, schema)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from bitsieve.functions.buckets import BUCKETS, every_bucket
 from bitsieve.model import GROUP
 from bitsieve.operators.counting import all_buckets, stack
-from bitsieve.plans.materialize import fetch_if_small
 from bitsieve.sources.files import Location
 from bitsieve.sources.lines import read_numbered_lines
 from bitsieve.sources.quarantine import Quarantine
@@ -68,14 +67,9 @@ def write_rate_report(audit: DataFrame, path: str, group: str = GROUP) -> None:
 
     Rates keep all their digits; a null rate is an empty field.
     """
-    rates = fetch_if_small(audit.select(group, "fp_rate"))
-    if rates is None:
-        raise ValueError("too many groups for a single report file; save the audit as a table")
-    lines = (
-        f"{row[group]}\t{'' if row['fp_rate'] is None else row['fp_rate']}\n"
-        for row in rates.sort_by(group).to_pylist()
-    )
-    Location(audit.sparkSession, path).write_text("".join(lines))
+    rates = audit.select(group, "fp_rate").coalesce(1).orderBy(group).toLocalIterator()
+    lines = (f"{name}\t{'' if rate is None else rate}\n" for name, rate in rates)
+    Location(audit.sparkSession, path).write_lines(lines)
 
 
 def read_rate_report(spark: SparkSession, path: str) -> DataFrame:

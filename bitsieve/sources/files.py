@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -57,11 +58,16 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write or replace a small file. It gets its name only once it is complete."""
+        self.write_lines([text])
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Like ``write_text``, for text that comes in pieces."""
         folder = Location(self._spark, self._path.getParent().toString())
         draft = folder / f"_draft-{uuid.uuid4().hex}"
         stream = self._storage.create(draft._path)
         try:
-            stream.write(text.encode())
+            for line in lines:
+                stream.write(line.encode())
         finally:
             stream.close()
         draft.move_to(self)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitsieve.functions.bits import WORD_BYTES
@@ -79,13 +79,30 @@ def _write_blob(pages: pa.Table, uri: str) -> None:
 
 
 def read_filter_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder's files as ``(file_name, file_bytes)``. Folders named ``x=1`` add columns."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .withColumns({"file_name": F.substring_index("path", "/", -1), "file_bytes": F.col("content")})
-        .drop("path", "modificationTime", "length", "content")
+    """A folder's files as ``(file_name, file_bytes)``. Folders named ``x=1`` add columns.
+
+    Spark lists empty files but gives no rows for them, so theirs are made from its listing.
+    """
+    files = _scan(spark, path)
+    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(uris).select(_plain_path("uri"))
+    empty = listed.join(files.select(_plain_path("_metadata.file_path")), "path", "left_anti")
+    folders = (
+        F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(dtype).alias(name)
+        for name, dtype in files.dtypes[:-2]
     )
+    return files.union(empty.select(*folders, F.substring_index("path", "/", -1), F.lit(b"")))
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    folders = files.columns[files.columns.index("content") + 1 :]
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(*folders, name, F.expr("content AS file_bytes"))
+
+
+def _plain_path(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(parse_url({uri}, 'PATH'), '+', '%2B')) AS path")
 
 
 def load_filter_files(spark: SparkSession, path: str, scheme: str = MURMUR2) -> DataFrame:
@@ -96,7 +113,7 @@ def load_filter_files(spark: SparkSession, path: str, scheme: str = MURMUR2) ->
     status = Location(spark, path) / _STATUS_FILE
     if status.exists() and status.read_text() != _COMPLETE:
         raise InvalidInput(f"the filter files in {path} were left half-written")
-    checked = check_filter_blobs(read_filter_files(spark, path), scheme)
+    checked = check_filter_blobs(_scan(spark, path), scheme)
     sound = checked.where("status = 'ok'").select("file_name").take(len(FILE_NAMES) + 1)
     names = sorted(row.file_name for row in sound)
     if names != sorted(FILE_NAMES):

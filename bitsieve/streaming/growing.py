@@ -31,23 +31,26 @@ from bitsieve.streaming.schedule import Schedule
 
 _TIER = [GROUP, "tier", "slices"]
 _FIRST_CAPACITY = 512
-_SLICE_CAPACITY = 2**25
 
 
 def start_growing_filters(
-    updates: DataFrame, filters_path: str, schedule: Schedule, p: float = DEFAULT_RATE
+    updates: DataFrame,
+    filters_path: str,
+    schedule: Schedule,
+    p: float = DEFAULT_RATE,
+    slice_capacity: int = 2**25,
 ) -> StreamingQuery:
     """Add each rate update's id to its bucket's growing filter. Earlier ids are never read again."""
     table = FilterTable(updates.sparkSession, filters_path)
     table.create(filter_schema(StructType.fromDDL("bucket int, tier int, slices int, slice_no int")))
 
     def add(rated: DataFrame, batch: Batch) -> None:
-        table.upsert(additions(rated, Sieve(table.read()), p), batch)
+        table.upsert(additions(rated, Sieve(table.read()), p, slice_capacity), batch)
 
     return schedule.for_each_batch(rate_updates(updates).select(KEY, GROUP), add)
 
 
-def additions(rows: DataFrame, saved: Sieve, p: float) -> DataFrame:
+def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> DataFrame:
     """Filters to merge into the saved ones so that they accept ``rows`` as well.
 
     Ids that are already accepted take no room. The others go into the bucket's newest tier if they
@@ -69,7 +72,7 @@ def additions(rows: DataFrame, saved: Sieve, p: float) -> DataFrame:
             "coalesce(tier, 0) + 1 AS tier",
             f"greatest(n + 2 * coalesce(held, 0), {_FIRST_CAPACITY}) AS capacity",
         )
-        .withColumn("slices", F.expr(f"int(ceil(capacity / {_SLICE_CAPACITY}))"))
+        .withColumn("slices", F.expr(f"int(ceil(capacity / {slice_capacity}))"))
         .withColumn("n", F.expr("ceil(capacity / slices)"))
         .transform(size_filters, p / F.expr("tier * (tier + 1)"))
     )
