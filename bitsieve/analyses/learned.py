@@ -47,8 +47,8 @@ _SHRINKAGE = 4.0
 _HISTOGRAM_BINS = 2**14
 
 
-def train_scorer(titles: DataFrame) -> LogisticRegressionModel:
-    """Learn ``is_member`` from kind, release year, run time and genres.
+def train_scorer(titles: DataFrame, path: str) -> LogisticRegressionModel:
+    """Learn ``is_member`` from kind, release year, run time and genres, and save the model.
 
     Titles with the same traits are counted first, so the iterations work on a small weighted table.
     """
@@ -62,7 +62,9 @@ def train_scorer(titles: DataFrame) -> LogisticRegressionModel:
     learner = LogisticRegression(
         weightCol="count", regParam=_SHRINKAGE / rows, standardization=False, tol=1e-4
     )
-    return learner.fit(training)
+    learner.fit(training).write().overwrite().save(path)
+    # A fitted model refers to its session, which tasks cannot always serialize; a loaded one does not.
+    return LogisticRegressionModel.load(path)
 
 
 def with_scores(titles: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -133,16 +135,14 @@ class LearnedFilter:
         The model alone accepts ``model_rate`` of the non-members. The members that it misses fill
         the backup filter, which accepts ``backup_rate`` of the remaining non-members.
         """
-        model = train_scorer(titles.where("NOT held_out"))
-        scored = checkpoint(with_scores(titles, model).select(KEY, "is_member", "held_out", "score"))
-        threshold = lowest_threshold(scored.where("NOT held_out AND NOT is_member"), model_rate)
-        missed = scored.where("is_member").where(F.col("score") <= threshold)
-
         # The threshold is written last, and marks the other two parts as belonging together.
         note = Location(titles.sparkSession, f"{path}/threshold.json")
         note.write_text(json.dumps(None))
+        model = train_scorer(titles.where("NOT held_out"), f"{path}/model")
+        scored = checkpoint(with_scores(titles, model).select(KEY, "is_member", "held_out", "score"))
+        threshold = lowest_threshold(scored.where("NOT held_out AND NOT is_member"), model_rate)
+        missed = scored.where("is_member").where(F.col("score") <= threshold)
         backup = save_filters(filters_for(missed, backup_rate, groups=[]), f"{path}/backup")
-        model.write().overwrite().save(f"{path}/model")
         note.write_text(json.dumps(threshold))
         return cls(model, threshold, backup)
 
@@ -185,8 +185,7 @@ def score_band_filters(
     filters are saved under ``path``.
     """
     titles = checkpoint(label_titles(catalog, rated, "left"))
-    model = train_scorer(titles.where("NOT held_out"))
-    model.write().overwrite().save(f"{path}/model")
+    model = train_scorer(titles.where("NOT held_out"), f"{path}/model")
     banded = with_scores(titles, model).selectExpr(
         KEY, "is_member", f"least(int(score * {bands}), {bands - 1}) AS band"
     )

@@ -14,7 +14,7 @@ from bitsieve.functions.buckets import BUCKETS, bucket_flag, flagged_buckets
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY
 from bitsieve.operators.blobs import check_filter_blobs, filters_from_blobs
 from bitsieve.operators.build import build_filters, filters_for
-from bitsieve.operators.counting import count_by_group, one, sum_by, total_of
+from bitsieve.operators.counting import count_by_group, one, sum_by
 from bitsieve.operators.probe import Sieve, might_contain
 from bitsieve.operators.ratings import bucket_flags
 from bitsieve.operators.sizing import size_filters
@@ -136,7 +136,7 @@ def measure_shard_index(
     requested = checkpoint(lookups.select(KEY).dropna().distinct())
     return sum_by(
         [shard],
-        shapes.select(shard, "n", "m", "k", total_of(requested).alias("probes")),
-        Sieve(index).hits(requested).select("hit.*", one("shard_reads")),
+        shapes.select(shard, "n", "m", "k"),
+        Sieve(index).tally(requested).toDF(shard, "probes", "shard_reads"),
         stored.distinct().join(requested, KEY).select(shard, one("needed_reads")),
     ).withColumn("skipped_share", F.expr("try_divide(probes - shard_reads, probes)"))

@@ -10,7 +10,7 @@ from bitsieve.functions.formulas import most_hashes
 from bitsieve.functions.hashing import hash_chain
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY
-from bitsieve.operators.audit import audit, false_hits, with_fp_rate
+from bitsieve.operators.audit import audit, false_positive_rates, tally_errors, with_fp_rate
 from bitsieve.operators.build import build_filters, with_slices
 from bitsieve.operators.contents import count_set_bits
 from bitsieve.operators.counting import all_buckets, count_by_group, negatives_by_group, one, sum_by
@@ -30,11 +30,11 @@ def sweep_settings(
     """
     quarantine.take(split_settings(settings)[1], "invalid settings")
     groups = ["setting_id", GROUP]
-    counts = settle(count_by_group(rows, domain=all_buckets(rows.sparkSession)))
-    shapes = settle(size_for_settings(negatives_by_group(counts), settings))
+    counts = count_by_group(rows, domain=all_buckets(rows.sparkSession))
+    shapes = settle(size_for_settings(counts, settings))
     sieve = Sieve(build_filters(rows, shapes, groups=groups, on=[GROUP]))
-    figures = shapes.select(*groups, "n", "m", "k", "negatives")
-    return with_fp_rate(sum_by(groups, figures, false_hits(sieve, rows)))
+    figures = shapes.select(*groups, "n", "m", "k")
+    return with_fp_rate(sum_by(groups, figures, tally_errors(sieve, rows)))
 
 
 def audit_with_real_members(
@@ -60,9 +60,9 @@ def audit_long_keys(
     sieve = Sieve(build_filters(hashed, shapes, key, [group]))
     tallies = sum_by(
         [group],
-        negatives_by_group(shapes).select(group, "n", "m", "k", "negatives"),
+        shapes.select(group, "n", "m", "k"),
         count_set_bits(sieve.filters()).select(group, "set_bits"),
-        false_hits(sieve, hashed, key, group),
+        tally_errors(sieve, hashed, key, group),
     )
     return with_fp_rate(tallies)
 
@@ -70,12 +70,11 @@ def audit_long_keys(
 def audit_slices(rows: DataFrame, slices: int, p: float = DEFAULT_RATE) -> DataFrame:
     """Audit filters that are split into slices, each tested on the rows of its own slice only."""
     groups = [GROUP, "slice_no"]
-    sliced = with_slices(rows.select(KEY, GROUP), slices)
+    sliced = checkpoint(with_slices(rows.select(KEY, GROUP), slices))
     shapes = settle(size_filters(count_by_group(sliced, groups), p))
     sieve = Sieve(build_filters(sliced, shapes, groups=groups))
-    negatives = F.sum("n").over(Window.partitionBy("slice_no")) - F.col("n")
-    figures = shapes.select(*groups, "n", "m", "k", negatives.alias("negatives"))
-    return sum_by(groups, figures, false_hits(sieve, sliced, on=["slice_no"]))
+    figures = shapes.select(*groups, "n", "m", "k")
+    return sum_by(groups, figures, tally_errors(sieve, sliced, on=["slice_no"]))
 
 
 def audit_sample(
@@ -83,15 +82,11 @@ def audit_sample(
 ) -> DataFrame:
     """Estimate each full filter's rate by testing only a random ``fraction`` of the rows."""
     shapes = settle(size_filters(count_by_group(rows), p))
-    sieve = Sieve(build_filters(rows, shapes))
-    sample = checkpoint(rows.select(KEY, GROUP).sample(fraction, seed))
-    drawn = negatives_by_group(count_by_group(sample, domain=shapes.select(GROUP)))
-    return sum_by(
-        [GROUP],
-        negatives_by_group(shapes).select(GROUP, "negatives"),
-        drawn.selectExpr(GROUP, "negatives AS sampled"),
-        false_hits(sieve, sample).withColumnRenamed("false_positives", "hits"),
-    ).withColumn("rate_estimate", F.try_divide("hits", "sampled"))
+    rates = false_positive_rates(rows.sample(fraction, seed), build_filters(rows, shapes))
+    estimates = rates.selectExpr(
+        GROUP, "negatives AS sampled", "false_positives AS hits", "fp_rate AS rate_estimate"
+    )
+    return negatives_by_group(shapes).select(GROUP, "negatives").join(estimates, GROUP)
 
 
 def false_positive_matrix(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:

@@ -15,7 +15,7 @@ from bitsieve.model import DEFAULT_RATE, GROUP, KEY
 from bitsieve.operators.audit import with_fp_rate
 from bitsieve.operators.build import build_filters
 from bitsieve.operators.contents import count_set_bits
-from bitsieve.operators.counting import all_buckets, count_by_group, one, sum_by, total_of
+from bitsieve.operators.counting import all_buckets, count_by_group, one, stack, sum_by, total_of
 from bitsieve.operators.merge import running_union
 from bitsieve.operators.probe import Sieve
 from bitsieve.operators.ratings import bucket_lists
@@ -26,20 +26,19 @@ LISTS = "buckets"
 
 
 def members_of(keys: DataFrame, lists: str = LISTS, group: str = GROUP) -> DataFrame:
-    """One row per key and group in its list."""
-    return keys.select(KEY, F.explode(lists).alias(group))
+    """One row per key and group in its list, however often the list names it."""
+    return keys.select(KEY, F.explode(F.array_distinct(lists)).alias(group))
 
 
-def count_members(keys: DataFrame, lists: str = LISTS, group: str = GROUP) -> DataFrame:
-    """Per group: ``n``, its members, and ``negatives``, all other keys."""
-    counts = count_by_group(members_of(keys, lists, group), [group])
-    return counts.withColumn("negatives", total_of(keys) - F.col("n"))
+def tally_outsiders(sieve: Sieve, keys: DataFrame, figures: DataFrame) -> DataFrame:
+    """Test all ``keys`` on every filter, and add its ``negatives`` and ``false_positives``.
 
-
-def outsiders(sieve: Sieve, keys: DataFrame, lists: str = LISTS, group: str = GROUP) -> DataFrame:
-    """One row per filter and non-member that it accepts, ready for ``sum_by``."""
-    is_member = F.array_contains(lists, F.col("hit")[group])
-    return sieve.hits(keys).where(~is_member).select("hit.*", one("false_positives"))
+    ``figures`` has the filters' group columns and ``n``, the number of keys that each one holds.
+    Those are sure to be accepted, so they are subtracted rather than looked up.
+    """
+    return sum_by(sieve.groups, figures, sieve.tally(keys)).selectExpr(
+        *figures.columns, "tested - n AS negatives", "accepted - n AS false_positives"
+    )
 
 
 def audit_sets(
@@ -47,13 +46,12 @@ def audit_sets(
 ) -> DataFrame:
     """Build and audit one filter per group, where groups may overlap and keys may be in none.
 
-    Nulls and repeats within a list are ignored. Gives the columns of ``operators.audit.audit``.
+    Gives the columns of ``operators.audit.audit``.
     """
-    keys = keys.select(KEY, F.coalesce(F.array_distinct(F.array_compact(lists)), F.array()).alias(lists))
-    shapes = settle(size_filters(count_members(keys, lists, group), p))
-    sieve = Sieve(build_filters(members_of(keys, lists, group), shapes, groups=[group]))
-    figures = shapes.select(group, "n", "m", "k", "negatives")
-    return with_fp_rate(sum_by([group], figures, outsiders(sieve, keys, lists, group)))
+    members = members_of(keys, lists, group)
+    shapes = settle(size_filters(count_by_group(members, [group]), p))
+    sieve = Sieve(build_filters(members, shapes, groups=[group]))
+    return with_fp_rate(tally_outsiders(sieve, keys, shapes.select(group, "n", "m", "k")))
 
 
 def audit_against_theory(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
@@ -68,11 +66,11 @@ def audit_against_theory(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     shapes = size_filters(per_scheme, p, F.col("tested_scheme"))
     sieve = Sieve(build_filters(members_of(keys), shapes, groups=groups, on=[GROUP]))
 
+    fills = count_set_bits(sieve.filters()).drop("scheme")
     m, k = F.col("m"), F.col("k")
     expected = "negatives * implied_rate"
     return (
-        sum_by(groups, count_set_bits(sieve.filters()).drop("scheme"), outsiders(sieve, keys))
-        .join(count_members(keys), GROUP)
+        tally_outsiders(sieve, keys, fills.join(count_by_group(members_of(keys)), GROUP))
         .withColumn("theory_rate", expected_rate(F.col("n"), m, k))
         .withColumn("implied_rate", implied_rate(F.col("set_bits"), m, k))
         .selectExpr(
@@ -88,15 +86,6 @@ def audit_against_theory(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     )
 
 
-def audit_held_out(filters: DataFrame, outside: DataFrame) -> DataFrame:
-    """Each filter's error on ``outside``, keys that are known to be in none of the filters."""
-    sieve = Sieve(filters)
-    outside = checkpoint(outside.select(KEY))
-    tested = sieve.shapes().select(*sieve.groups, total_of(outside).alias("negatives"))
-    accepted = sieve.hits(outside).select("hit.*", one("false_positives"))
-    return with_fp_rate(sum_by(sieve.groups, tested, accepted))
-
-
 def audit_thresholds(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     """Audit the filters for "rated at least t", for each ``threshold`` t from 1 to 10.
 
@@ -104,19 +93,14 @@ def audit_thresholds(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     bucket, and the filter for a threshold is the union of those at or above it.
     """
     groups = ["threshold"]
-    highest = checkpoint(rows.groupBy(KEY).agg(F.max(GROUP).alias("threshold"), F.expr("count(*) AS n")))
+    per_id = F.expr(f"max({GROUP}) AS threshold"), F.expr("count(*) AS n")
+    highest = checkpoint(rows.groupBy(KEY).agg(*per_id))
+    counts = settle(sum_by(groups, highest.select("threshold", "n", one("ids"))))
     thresholds = all_buckets(rows.sparkSession).toDF("threshold")
-    shapes = size_filters(thresholds.withColumn("n", total_of(highest, "n")), p)
+    shapes = size_filters(thresholds.withColumn("n", total_of(counts, "n")), p)
     by_highest = build_filters(highest, shapes, groups=groups)
     sieve = Sieve(running_union(by_highest, "threshold", descending=True))
 
-    members = count_by_group(highest, groups).selectExpr(
-        "explode(sequence(1, threshold)) AS threshold", "n AS members", "-n AS negatives"
-    )
-    return sum_by(
-        groups,
-        members,
-        thresholds.withColumn("negatives", total_of(highest)),
-        count_set_bits(sieve.filters()).select("threshold", "set_bits"),
-        sieve.hits(highest).where("hit.threshold > threshold").select("hit.*", one("false_positives")),
-    ).select("threshold", "members", "set_bits", "negatives", "false_positives")
+    members = counts.selectExpr("explode(sequence(1, threshold)) AS threshold", "ids AS n")
+    figures = stack(members, count_set_bits(sieve.filters()).select("threshold", "set_bits"))
+    return tally_outsiders(sieve, highest, figures).withColumnRenamed("n", "members")

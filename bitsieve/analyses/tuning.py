@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitsieve.analyses.set_audits import count_members, members_of, outsiders
+from bitsieve.analyses.set_audits import members_of, tally_outsiders
 from bitsieve.functions.hashing import bit_position, hash_chain
 from bitsieve.functions.murmur import SCHEMES
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY
-from bitsieve.operators.audit import false_hits
+from bitsieve.operators.audit import tally_errors
 from bitsieve.operators.build import build_filters
 from bitsieve.operators.contents import count_set_bits
 from bitsieve.operators.counting import count_by_group, stack, sum_by
@@ -35,7 +35,7 @@ def tune_filter_size(rows: DataFrame, p: float = DEFAULT_RATE, max_tries: int =
     keys = checkpoint(bucket_lists(rows))
     grown = F.expr("aggregate(array_repeat(0, rounds - 1), m, (bits, _) -> bits + (bits + 49) div 50)")
     pending = settle(
-        size_filters(count_members(keys), p)
+        size_filters(count_by_group(members_of(keys)), p)
         .withColumn("rounds", F.explode(F.sequence(F.lit(1), F.lit(max_tries))))
         .withColumn("m", grown)
     )
@@ -47,7 +47,7 @@ def tune_filter_size(rows: DataFrame, p: float = DEFAULT_RATE, max_tries: int =
         wave = pending.where(f"rounds <= {last}").withColumn("m", within_limit(F.col("m")))
         sieve = Sieve(build_filters(members_of(keys), wave, groups=groups, on=[GROUP]))
         finished = settle(
-            sum_by(groups, wave.select(*groups, "m", "k", "negatives"), outsiders(sieve, keys))
+            tally_outsiders(sieve, keys, wave.select(*groups, "n", "m", "k"))
             .withColumn("met", met)
             .where(f"met OR rounds = {max_tries}")
             .groupBy(GROUP)
@@ -71,7 +71,7 @@ def tune_hash_count(rows: DataFrame, p: float = DEFAULT_RATE, max_k: int = 10) -
     sieve = Sieve(build_filters(rows, shapes, groups=groups, on=[GROUP]))
     place = F.row_number().over(Window.partitionBy(GROUP).orderBy("false_positives", "k"))
     return (
-        sum_by(groups, count_set_bits(sieve.filters()).drop("scheme"), false_hits(sieve, rows))
+        sum_by(groups, count_set_bits(sieve.filters()).drop("scheme"), tally_errors(sieve, rows))
         .withColumn("is_best", place == 1)
         .select(GROUP, "k", "m", "set_bits", "false_positives", "is_best")
     )

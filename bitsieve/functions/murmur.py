@@ -39,10 +39,11 @@ def hash_steps(keys: pa.Array, scheme: str) -> Iterator[np.ndarray]:
 
 def positions(hashes: np.ndarray, m: np.ndarray, scheme: str) -> np.ndarray:
     """Map signed 32-bit hashes to bit positions: ``|h| mod m`` or the floored ``h mod m``."""
+    # Doubles are exact at this size, and divide several times faster than integers.
+    wide = hashes.astype(np.float64)
     if scheme == MURMUR2:
-        return (np.abs(hashes).view(np.uint32) % m.view(np.uint32)).view(np.int32)
-    remainder = np.fmod(hashes, m)
-    return remainder + (m & (remainder >> 31))
+        wide = np.abs(wide)
+    return (wide - np.floor(wide / m) * m).astype(np.int32)
 
 
 class _KeyBatch:

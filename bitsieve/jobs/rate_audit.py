@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE
 from bitsieve.operators.audit import audit
-from bitsieve.operators.counting import all_buckets, order_by_group
+from bitsieve.operators.counting import order_by_group
 from bitsieve.plans.materialize import settle
 from bitsieve.sources.counts_tsv import write_rate_report
 from bitsieve.sources.files import check_apart
 from bitsieve.sources.quarantine import Quarantine
-from bitsieve.sources.ratings_tsv import read_ratings_tsv
+from bitsieve.sources.ratings_tsv import read_and_count_ratings
 
 
 def run_rate_audit(
@@ -29,7 +29,7 @@ def run_rate_audit(
     Returns ``(bucket, n, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10.
     """
     check_apart(spark, input_path, report_path, quarantine.path)
-    ratings = read_ratings_tsv(spark, input_path, header, quarantine)
-    result = settle(audit(ratings, p, scheme, domain=all_buckets(spark)))
+    ratings, counts = read_and_count_ratings(spark, input_path, header, quarantine)
+    result = settle(audit(ratings, p, scheme, counts=counts))
     write_rate_report(result, report_path)
-    return order_by_group(result.coalesce(1))
+    return order_by_group(result)

@@ -20,14 +20,14 @@ from bitsieve.functions.murmur import MURMUR2, check_scheme
 from bitsieve.model import GROUP
 from bitsieve.operators.audit import false_positive_rates
 from bitsieve.operators.build import build_filters
-from bitsieve.operators.counting import count_by_group, order_by_group
+from bitsieve.operators.counting import order_by_group
 from bitsieve.operators.sizing import size_filters
 from bitsieve.plans.materialize import settle
 from bitsieve.sources.counts_tsv import read_counts_tsv, write_counts_tsv
 from bitsieve.sources.files import check_apart
 from bitsieve.sources.filter_files import load_filter_files, write_filter_files
 from bitsieve.sources.quarantine import Quarantine
-from bitsieve.sources.ratings_tsv import read_ratings_tsv
+from bitsieve.sources.ratings_tsv import read_and_count_ratings, read_ratings_tsv
 
 # The target rate of filter files: a coarse screen of about two bits and one hash per id.
 FILE_RATE = 0.4
@@ -48,7 +48,8 @@ def count_ratings(
 ) -> DataFrame:
     """The count stage. Returns ``(bucket, n)`` for the buckets that have lines."""
     check_apart(spark, input_path, counts_path, quarantine.path)
-    return _count(read_ratings_tsv(spark, input_path, header, quarantine), counts_path)
+    _, counts = read_and_count_ratings(spark, input_path, header, quarantine)
+    return _write_counts(counts, counts_path)
 
 
 def fill_filter_files(
@@ -78,7 +79,7 @@ def probe_filter_files(
 ) -> DataFrame:
     """The probe stage, for the ratings that filled the filters or for any others.
 
-    Returns ``(bucket, n, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10.
+    Returns ``(bucket, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10.
     """
     check_apart(spark, input_path, filters_path, result_path, quarantine.path)
     ratings = read_ratings_tsv(spark, input_path, header, quarantine)
@@ -97,20 +98,21 @@ def run_staged_audit(
     quarantine: Quarantine = Quarantine(),
     on_file_written: Callable[[str], None] = _log_written,
 ) -> DataFrame:
-    """Run all three stages, and return the probe stage's report."""
+    """Run all three stages, and return the probe stage's report with each bucket's ``n``."""
     check_rate(p)
     check_scheme(scheme)
     check_apart(spark, input_path, counts_path, filters_path, result_path, quarantine.path)
-    ratings = read_ratings_tsv(spark, input_path, header, quarantine)
-    _count(ratings, counts_path)
-    _fill(ratings, counts_path, filters_path, p, scheme, on_file_written)
-    return _probe(ratings, filters_path, result_path, scheme)
+    ratings, counts = read_and_count_ratings(spark, input_path, header, quarantine)
+    _write_counts(counts, counts_path)
+    shapes = _fill(ratings, counts_path, filters_path, p, scheme, on_file_written)
+    errors = _probe(ratings, filters_path, result_path, scheme)
+    return order_by_group(shapes.select(GROUP, "n").join(errors, GROUP))
 
 
-def _count(ratings: DataFrame, counts_path: str) -> DataFrame:
-    counts = order_by_group(settle(count_by_group(ratings)).coalesce(1))
-    write_counts_tsv(counts, counts_path)
-    return counts
+def _write_counts(counts: DataFrame, counts_path: str) -> DataFrame:
+    listed = order_by_group(counts.where("n > 0"))
+    write_counts_tsv(listed, counts_path)
+    return listed
 
 
 def _fill(
@@ -125,11 +127,11 @@ def _fill(
     counts = read_counts_tsv(ratings.sparkSession, counts_path, quarantine=Quarantine(strict=True))
     shapes = settle(size_filters(counts.select(GROUP, "n"), p, scheme))
     write_filter_files(build_filters(ratings, shapes), filters_path, on_file_written)
-    return order_by_group(shapes.coalesce(1))
+    return order_by_group(shapes)
 
 
 def _probe(ratings: DataFrame, filters_path: str, result_path: str, scheme: str) -> DataFrame:
     filters = load_filter_files(ratings.sparkSession, filters_path, scheme)
-    result = order_by_group(settle(false_positive_rates(ratings, filters)).coalesce(1))
+    result = order_by_group(settle(false_positive_rates(ratings, filters)))
     write_counts_tsv(result, result_path, "false_positives")
     return result

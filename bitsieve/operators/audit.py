@@ -1,7 +1,7 @@
 """Measure the false-positive rate that each group's filter really gives.
 
-A false positive of a filter is a *row* of another group whose key the filter accepts. Repeated rows
-count each time, and a key that occurs in two groups counts against both filters.
+A filter's *negatives* are the rows of other groups, and its *false positives* are those whose key it
+accepts. Repeated rows count each time, and a key in two groups counts against both filters.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY
 from bitsieve.operators.build import build_filters
-from bitsieve.operators.counting import count_by_group, negatives_by_group, one, sum_by
+from bitsieve.operators.counting import count_by_group, sum_by
 from bitsieve.operators.probe import Sieve
 from bitsieve.operators.sizing import size_filters
 from bitsieve.plans.materialize import settle
 
 
-def false_hits(
-    sieve: Sieve, rows: DataFrame, key: str = KEY, group: str = GROUP, on: Sequence[str] = ()
+def tally_errors(
+    sieve: Sieve, rows: DataFrame, key: str = KEY, group: str | None = GROUP, on: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per false positive, with the filter's group columns, ready for ``sum_by``."""
-    hits = sieve.hits(rows.select(key, group, *on), key, on)
-    return hits.where(F.col("hit")[group] != F.col(group)).select("hit.*", one("false_positives"))
+    """Partial ``negatives`` and ``false_positives`` of each filter, ready for ``sum_by``.
+
+    Without a ``group``, all rows are taken to be in none of the filters.
+    """
+    return sieve.tally(rows, key, on, group).toDF(*sieve.groups, "negatives", "false_positives")
 
 
 def with_fp_rate(tallies: DataFrame) -> DataFrame:
@@ -34,25 +36,22 @@ def with_fp_rate(tallies: DataFrame) -> DataFrame:
 
 
 def false_positive_counts(
-    rows: DataFrame, filters: DataFrame, key: str = KEY, group: str = GROUP
+    rows: DataFrame, filters: DataFrame, key: str = KEY, group: str | None = GROUP
 ) -> DataFrame:
-    """``(group, m, k, false_positives)`` for every filter, zeros included."""
+    """Test existing filters in one pass over ``rows``, which need not be those that filled them.
+
+    Gives ``(group, m, k, negatives, false_positives)`` for every filter, zeros included.
+    """
     sieve = Sieve(filters)
-    return sum_by(sieve.groups, sieve.shapes().drop("scheme"), false_hits(sieve, rows, key, group))
+    errors = tally_errors(sieve, rows, key, group)
+    return sum_by(sieve.groups, sieve.shapes().drop("scheme"), errors)
 
 
 def false_positive_rates(
-    rows: DataFrame, filters: DataFrame, key: str = KEY, group: str = GROUP
+    rows: DataFrame, filters: DataFrame, key: str = KEY, group: str | None = GROUP
 ) -> DataFrame:
-    """Audit existing filters on ``rows``, which need not be the rows they were built from.
-
-    Gives ``(group, n, m, k, negatives, false_positives, fp_rate)`` for every filter.
-    """
-    sieve = Sieve(filters)
-    rows = rows.where(F.col(key).isNotNull())
-    shapes = sieve.shapes()
-    counts = negatives_by_group(settle(count_by_group(rows, [group], shapes.select(group))))
-    return _report(counts.join(shapes, group), false_hits(sieve, rows, key, group), group)
+    """``false_positive_counts`` with each filter's ``fp_rate``."""
+    return with_fp_rate(false_positive_counts(rows, filters, key, group))
 
 
 def audit(
@@ -61,19 +60,16 @@ def audit(
     scheme: str = MURMUR3,
     key: str = KEY,
     group: str = GROUP,
-    domain: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Build one filter per group for the target rate ``p``, and test it on all other groups.
 
-    Gives ``(group, n, m, k, negatives, false_positives, fp_rate)`` for each group that has rows or
-    is listed in ``domain``. Rows with a null key or group are left out. The rows are read three
-    times, to count, fill and test.
+    Gives ``(group, n, m, k, negatives, false_positives, fp_rate)``. Rows with a null key or group
+    are left out. The rows are read to count, fill and test; known ``counts`` spare the first pass,
+    and may list empty groups too.
     """
-    rows = rows.where(F.col(key).isNotNull())
-    shapes = settle(size_filters(count_by_group(rows, [group], domain), p, scheme))
-    sieve = Sieve(build_filters(rows, shapes, key, [group]))
-    return _report(negatives_by_group(shapes), false_hits(sieve, rows, key, group), group)
-
-
-def _report(shapes: DataFrame, hits: DataFrame, group: str) -> DataFrame:
-    return with_fp_rate(sum_by([group], shapes.select(group, "n", "m", "k", "negatives"), hits))
+    rows = rows.where(F.isnotnull(key))
+    counts = count_by_group(rows, [group]) if counts is None else counts
+    shapes = settle(size_filters(counts, p, scheme))
+    errors = tally_errors(Sieve(build_filters(rows, shapes, key, [group])), rows, key, group)
+    return with_fp_rate(sum_by([group], shapes.select(group, "n", "m", "k"), errors))

@@ -16,6 +16,7 @@ from bitsieve.functions import bits
 from bitsieve.functions.buckets import BUCKETS
 from bitsieve.functions.murmur import MURMUR2, check_scheme
 from bitsieve.operators.packed import POSSIBLE_SHAPE, is_sound, pages_from_bytes
+from bitsieve.plans.materialize import evaluated_once
 
 FILE_PREFIX = "filter"
 FILE_NAMES = tuple(f"{FILE_PREFIX}{bucket}" for bucket in BUCKETS)
@@ -50,10 +51,10 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
     do not give a sound filter, and otherwise ``ok``. Stray files have no ``bucket``. Only ok files
     have ``scheme``, ``m``, ``k`` and ``body``, the bytes of their L words.
     """
-    header = {
-        name: bits.int32_of(F.substring("file_bytes", 1 + 4 * place, 4))
+    header = [
+        bits.int32_of(F.substring("file_bytes", 1 + 4 * place, 4)).alias(name)
         for place, name in enumerate(("m", "k", "used_words"))
-    }
+    ]
     last_word = bits.int64_of(F.substring("body", -bits.WORD_BYTES, bits.WORD_BYTES))
     no_excess_bits = F.expr("used_words < ceil(m / 64)") | bits.ends_clean(last_word, F.col("m"))
     status = (
@@ -63,7 +64,8 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
     )
     number = f"try_cast(substring(file_name, {len(FILE_PREFIX) + 1}) AS int)"
     return (
-        files.withColumns(header)
+        files.withColumn("header", evaluated_once(F.struct(header)))
+        .select("*", "header.*")
         .withColumn("body", F.expr(_BODY))
         .withColumn("status", status)
         .selectExpr(

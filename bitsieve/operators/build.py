@@ -14,9 +14,9 @@ from bitsieve.functions.murmur import MURMUR2, MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, hashable
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import attach_params, size_filters
-from bitsieve.plans.bank import Bank, byte_sizes
-from bitsieve.plans.materialize import as_local, bank_bytes, checkpoint, fetch_if_small
-from bitsieve.plans.routing import meet_in_cells
+from bitsieve.plans.bank import Bank
+from bitsieve.plans.materialize import as_local, checkpoint
+from bitsieve.plans.routing import fetch_for_one_bank, meet_in_cells
 
 _PAGES_PER_BATCH = 1024
 
@@ -37,35 +37,26 @@ def build_filters(
     If all filters fit a task's budget the rows are never shuffled. Otherwise they are first routed
     to tasks that each fill a part of the filters, and the result is checkpointed.
     """
-    spark = rows.sparkSession
     on = list(groups if on is None else on)
     shapes = shapes.select(*groups, "scheme", F.col("m").cast("long"), F.col("k").cast("int"))
     typed = (F.col(name).try_cast(shapes.schema[name].dataType).alias(name) for name in on)
     entries = rows.select(hashable(rows, key).alias("_key"), *typed)
     schema = filter_schema(shapes.schema[: len(groups)])
 
-    def fill(batches: Iterable[pa.RecordBatch], bank_shapes: pa.Table) -> pa.Table:
+    def fill(batches: Iterable[pa.RecordBatch], bank_shapes: pa.Table) -> Iterator[pa.RecordBatch]:
         bank = Bank(bank_shapes, None, "_key", on)
         for batch in batches:
             bank.add(batch)
-        return bank.pages()
-
-    few = fetch_if_small(shapes)
-    if few is not None:
-        shapes = as_local(few, shapes).coalesce(1)
-    if few is not None and byte_sizes(few).sum() <= bank_bytes(spark):
-
-        def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from fill(batches, few).to_batches(_PAGES_PER_BATCH)
-
-        return _unite_pages(entries.mapInArrow(fill_partition, schema), shapes)
-
-    def fill_cell(cell_rows: pa.Table, cell_shapes: pa.Table) -> pa.Table:
-        return fill(cell_rows.to_batches(), cell_shapes)
-
-    shapes = checkpoint(shapes)
-    partial = meet_in_cells(entries, shapes, "_key", on, fill_cell, schema)
-    return checkpoint(_unite_pages(partial, shapes))
+        yield from bank.pages().to_batches(_PAGES_PER_BATCH)
+
+    fetched = fetch_for_one_bank(shapes)
+    if fetched is None:
+        shapes = checkpoint(shapes)
+        partial = meet_in_cells(entries, shapes, "_key", on, fill, schema)
+        return checkpoint(_unite_pages(partial, shapes))
+    broadcast = rows.sparkSession.sparkContext.broadcast(fetched)
+    partial = entries.mapInArrow(lambda batches: fill(batches, broadcast.value), schema)
+    return _unite_pages(partial, as_local(fetched, shapes))
 
 
 def _unite_pages(partial: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
 from bitsieve.model import GROUP, KEY, group_columns, hashable, shapes_of
 from bitsieve.plans.bank import Bank, join_pages
-from bitsieve.plans.materialize import as_local, fetch_if_small
-from bitsieve.plans.routing import meet_in_cells
+from bitsieve.plans.materialize import as_local
+from bitsieve.plans.routing import fetch_for_one_bank, meet_in_cells
+
+_Work = Callable[[Bank, Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 class Sieve:
@@ -22,15 +23,19 @@ class Sieve:
 
     Filters that pass the size check are broadcast once, and rows are then tested where they lie.
     Larger filter tables stay distributed and meet the rows in a shuffle. The answers are the same.
+
+    Where a method takes ``on``, a row is tested against all filters that agree with it in those
+    columns. It is hashed once, and no row is made for a filter that rejects it.
     """
 
     def __init__(self, filters: DataFrame) -> None:
         self.groups = group_columns(filters)
         self._filters = filters
-        self._pages = fetch_if_small(filters)
-        self._broadcast = None
+        self._pages = fetch_for_one_bank(filters)
+        self._shapes = self._broadcast = None
         if self._pages is not None:
-            self._broadcast = filters.sparkSession.sparkContext.broadcast(join_pages(self._pages))
+            self._shapes, bits = join_pages(self._pages)
+            self._broadcast = filters.sparkSession.sparkContext.broadcast((self._shapes, bits))
 
     def filters(self) -> DataFrame:
         """The filter table, without building it again."""
@@ -39,10 +44,7 @@ class Sieve:
     def shapes(self) -> DataFrame:
         """One row per filter: its group, scheme, m and k."""
         shapes = shapes_of(self._filters)
-        if self._pages is None:
-            return shapes
-        first_pages = pc.equal(self._pages["page"], 0)
-        return as_local(self._pages.select(shapes.columns).filter(first_pages), shapes)
+        return shapes if self._shapes is None else as_local(self._shapes, shapes)
 
     def might_contain(
         self,
@@ -57,40 +59,52 @@ class Sieve:
         no filter. ``asked`` maps a group column of the filters to the rows' name for it.
         """
         on = {group: (asked or {}).get(group, group) for group in self.groups}
-
-        def accepted(bank: Bank, batch: pa.RecordBatch) -> pa.Array:
-            found = np.bincount(bank.hits(batch)[0], minlength=batch.num_rows) > 0
-            return pc.if_else(bank.covers(batch), found, pa.scalar(without_filter, pa.bool_()))
-
-        answer = F.col("_answer")
+        answer = F.coalesce("_answer", F.lit(without_filter))
         for name in (key, *on.values()):
-            answer = F.when(F.col(name).isNotNull(), answer)
-        answered = self._answer(rows, key, on, accepted, BooleanType())
+            answer = F.when(F.isnotnull(name), answer)
+        answered = self._answer(rows, key, on, Bank.accepts, BooleanType())
         return answered.withColumn("might_contain", answer).drop("_answer")
 
     def hits(
         self, rows: DataFrame, key: str = KEY, on: Sequence[str] = (), outer: bool = False
     ) -> DataFrame:
-        """One row per row and filter that accepts its key; the struct ``hit`` is the filter's group.
+        """One row per row and filter that accepts its key, with the filter's group as ``hit``.
 
-        A row is tested against all filters that agree with it in the columns ``on``. It is hashed
-        once, and only accepted pairs become rows. With ``outer``, every input row comes back at
-        least once, if need be with a null ``hit``.
+        With ``outer``, every row comes back at least once, if need be with a null ``hit``.
         """
-        groups = self.groups
-        hit_type = StructType([self._filters.schema[name] for name in groups]).toNullable()
-
-        def accepting(bank: Bank, batch: pa.RecordBatch) -> pa.Array:
-            row, slot = bank.hits(batch)
-            offsets = np.append(0, np.bincount(row, minlength=batch.num_rows).cumsum())
-            fields = [bank.shapes[name].take(slot).combine_chunks() for name in groups]
-            found = pa.StructArray.from_arrays(fields, groups)
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
-
-        answered = self._answer(rows, key, dict(zip(on, on)), accepting, ArrayType(hit_type))
+        accepting = partial(Bank.accepting, names=self.groups)
+        hit_list = ArrayType(self._group_schema())
+        answered = self._answer(rows, key, dict(zip(on, on)), accepting, hit_list)
         explode = F.explode_outer if outer else F.explode
         return answered.withColumn("hit", explode("_answer")).drop("_answer")
 
+    def tally(
+        self, rows: DataFrame, key: str = KEY, on: Sequence[str] = (), other_than: str | None = None
+    ) -> DataFrame:
+        """Each task's ``(groups..., tested, accepted)`` numbers of rows, ready for ``sum_by``.
+
+        With ``other_than``, a group column, each row skips the filters of its own group.
+        """
+        schema = self._group_schema().add("tested", "long").add("accepted", "long")
+        matched = [*on, other_than] if other_than else on
+        known = rows.where(F.isnotnull(other_than)) if other_than else rows
+
+        def count(bank: Bank, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            return bank.tally(batches, other_than).select(schema.names).to_batches()
+
+        questions = known.select(self._question(rows, key, dict(zip(matched, matched))))
+        return self._run(questions, on, count, schema)
+
+    def _group_schema(self) -> StructType:
+        return StructType([self._filters.schema[name] for name in self.groups]).toNullable()
+
+    def _question(self, rows: DataFrame, key: str, names: Mapping[str, str]) -> list[Column]:
+        """The rows' key, and their group columns under the filters' names and types."""
+        return [hashable(rows, key).alias("_key")] + [
+            F.col(name).try_cast(self._filters.schema[group].dataType).alias(group)
+            for group, name in names.items()
+        ]
+
     def _answer(
         self,
         rows: DataFrame,
@@ -99,41 +113,40 @@ class Sieve:
         answer: Callable[[Bank, pa.RecordBatch], pa.Array],
         answer_type: DataType,
     ) -> DataFrame:
-        """Add the column ``_answer``, computed batch by batch from a bank of filters."""
-        question = [hashable(rows, key).alias("_key")] + [
-            F.col(name).try_cast(self._filters.schema[group].dataType).alias(group)
-            for group, name in on.items()
-        ]
-        ask = self._ask_shuffled if self._broadcast is None else self._ask_in_place
-        return ask(rows, question, list(on), answer, answer_type)
+        """Add the column ``_answer``. With broadcast filters, the other columns stay in the JVM."""
+        question, broadcast = self._question(rows, key, on), self._broadcast
+        if broadcast is None:
+            questions = rows.select(F.struct("*").alias("_row"), *question)
+            schema = StructType([questions.schema["_row"], StructField("_answer", answer_type)])
 
-    def _ask_in_place(
-        self, rows: DataFrame, question: list[Column], on: list[str], answer, answer_type: DataType
-    ) -> DataFrame:
-        broadcast = self._broadcast
+            def attach(bank: Bank, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield pa.record_batch({"_row": batch["_row"], "_answer": answer(bank, batch)})
+
+            return self._run(questions, list(on), attach, schema).select("_row.*", "_answer")
 
         @F.arrow_udf(answer_type)
-        def ask_filters(questions: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bank = Bank(*broadcast.value, "_key", on)
-            for batch in questions:
+        def ask_filters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bank = Bank(*broadcast.value, "_key", list(on))
+            for batch in batches:
                 yield answer(bank, pa.RecordBatch.from_struct_array(batch))
 
         # Without this mark, a filter on the answer would make Spark evaluate the function twice.
         return rows.withColumn("_answer", ask_filters.asNondeterministic()(F.struct(*question)))
 
-    def _ask_shuffled(
-        self, rows: DataFrame, question: list[Column], on: list[str], answer, answer_type: DataType
-    ) -> DataFrame:
-        def ask_cell(questions: pa.Table, pages: pa.Table) -> pa.Table:
-            bank = Bank(*join_pages(pages), "_key", on)
-            columns = [column.combine_chunks() for column in questions.columns]
-            batch = pa.RecordBatch.from_arrays(columns, schema=questions.schema)
-            return pa.table({"_row": batch["_row"], "_answer": answer(bank, batch)})
-
-        questions = rows.select(F.struct("*").alias("_row"), *question)
-        schema = StructType([questions.schema["_row"], StructField("_answer", answer_type)])
-        answered = meet_in_cells(questions, self._filters, "_key", on, ask_cell, schema)
-        return answered.select("_row.*", "_answer")
+    def _run(self, rows: DataFrame, on: Sequence[str], work: _Work, schema: StructType) -> DataFrame:
+        """Run ``work`` on batches of rows, with a bank that holds the filters that they need."""
+        broadcast = self._broadcast
+
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(Bank(*broadcast.value, "_key", on), batches)
+
+        def in_cell(batches: list[pa.RecordBatch], pages: pa.Table) -> Iterable[pa.RecordBatch]:
+            return work(Bank(*join_pages(pages), "_key", on), batches)
+
+        if broadcast is None:
+            return meet_in_cells(rows, self._filters, "_key", on, in_cell, schema)
+        return rows.mapInArrow(in_place, schema)
 
 
 def might_contain(

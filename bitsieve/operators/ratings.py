@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from bitsieve.functions.buckets import BUCKETS, bucket_flag, bucket_of, flagged_buckets, has_bucket
 from bitsieve.model import GROUP, KEY
+from bitsieve.plans.materialize import evaluated_once
 
-OK = "ok"
 ON_INVALID = ("error", "drop", "keep")
 
 # The second tab-separated field, if it is a decimal number with at most spaces around it.
 _RATING_FIELD = (
     r"^[^\t]*+\t *+([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+) *+(?:\t|\z)"
 )
-# Checking the magnitude first keeps exponents such as 1e-999999999 from the exact arithmetic.
-_EXACT_RATING = """
-    CASE WHEN number = '' THEN NULL
-         WHEN try_cast(number AS double) BETWEEN 0.25D AND 16D
-         THEN try_cast(number AS decimal(38, 18))
+_EXACT_RATING = "try_cast(number AS decimal(38, 18))"
+# A double is on the right side of every tie for up to 15 digits, and is much cheaper than a decimal.
+# Its range check also keeps exponents such as 1e-999999999 away from the exact arithmetic.
+_ROUNDED = f"""
+    CASE WHEN NOT rough BETWEEN 0.25D AND 16D THEN NULL
+         WHEN length(number) <= 15 THEN int(rough + 0.5D)
+         ELSE int(round({_EXACT_RATING}))
+    END"""
+_IN_RANGE = f"rounded BETWEEN {BUCKETS[0]} AND {BUCKETS[-1]}"
+_LINE_VERDICT = rf"""
+    CASE WHEN {_IN_RANGE} THEN 'ok'
+         WHEN NOT contains(line_text, '\t') THEN 'short_line'
+         WHEN number = '' THEN 'not_number'
+         ELSE 'out_of_range'
     END"""
 
 
@@ -30,23 +39,19 @@ def parse_ratings(lines: DataFrame, on_invalid: str = "error") -> DataFrame:
     taken as it stands. The verdict is short_line, not_number, out_of_range or ok, and only ok lines
     have a rating and a bucket. Other lines fail the job, are dropped or are kept, by ``on_invalid``.
     """
-    usable = has_bucket(F.col("rating"))
-    verdict = (
-        F.when(usable, OK)
-        .when(F.isnull(KEY), "short_line")
-        .when(F.col("number") == "", "not_number")
-        .otherwise("out_of_range")
-    )
-    first_field = r"if(contains(line_text, '\t'), substring_index(line_text, '\t', 1), NULL)"
     parsed = (
-        lines.withColumn(KEY, F.expr(first_field))
-        .withColumn("number", _once(F.regexp_extract("line_text", _RATING_FIELD, 1)))
-        .withColumn("rating", _once(F.expr(_EXACT_RATING)))
-        .withColumns({"rating": F.when(usable, F.col("rating")), "verdict": verdict})
-        .withColumn(GROUP, bucket_of(F.col("rating")))
-        .drop("number")
+        lines.withColumn("number", evaluated_once(F.regexp_extract("line_text", _RATING_FIELD, 1)))
+        .withColumn("rough", evaluated_once(F.expr("double(nullif(number, ''))")))
+        .withColumn("rounded", F.expr(_ROUNDED))
+        .selectExpr(
+            "* EXCEPT (number, rough, rounded)",
+            rf"if(contains(line_text, '\t'), substring_index(line_text, '\t', 1), NULL) AS {KEY}",
+            f"if({_IN_RANGE}, {_EXACT_RATING}, NULL) AS rating",
+            f"if({_IN_RANGE}, rounded, NULL) AS {GROUP}",
+            f"{_LINE_VERDICT} AS verdict",
+        )
     )
-    return _handle_invalid(parsed, on_invalid, F.isnotnull("rating"), F.col("line_text"))
+    return _handle_invalid(parsed, on_invalid, F.expr(f"{GROUP} IS NOT NULL"), "line_text")
 
 
 def bucket_ratings(
@@ -59,12 +64,12 @@ def bucket_ratings(
     rating = F.col("rating")
     usable = F.isnotnull(KEY) & has_bucket(rating, buckets)
     verdict = (
-        F.when(usable, OK)
+        F.when(usable, "ok")
         .when(F.isnull(KEY), "no_id")
         .when(F.isnull(rating), "no_rating")
         .otherwise("out_of_range")
     )
-    shown = F.to_json(F.struct(KEY, rating))
+    shown = f"to_json(struct({KEY}, rating))"
     judged = _handle_invalid(ratings.withColumn("verdict", verdict), on_invalid, usable, shown)
     bucket = F.when(usable, bucket_of(rating)) if on_invalid == "keep" else bucket_of(rating)
     return judged.withColumn(GROUP, bucket)
@@ -98,19 +103,14 @@ def bucket_lists(rows: DataFrame) -> DataFrame:
     return bucket_flags(rows).select(KEY, flagged_buckets(F.col("flags")).alias("buckets"))
 
 
-def _once(value: Column) -> Column:
-    """``value`` as a generator's output, which the optimizer does not copy into later filters."""
-    return F.explode_outer(F.array(value))
-
-
-def _handle_invalid(rows: DataFrame, on_invalid: str, usable: Column, shown: Column) -> DataFrame:
+def _handle_invalid(rows: DataFrame, on_invalid: str, usable: Column, shown: str) -> DataFrame:
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
     if on_invalid == "keep":
         return rows
     if on_invalid == "drop":
         return rows.where(usable)
-    complaint = F.format_string("invalid rating (%s): %s", "verdict", shown)
     # Naming the partition makes the check non-deterministic, so no later filter can overtake it.
-    located = F.format_string("%s (partition %d)", complaint, F.spark_partition_id())
-    return rows.where(F.when(usable, True).otherwise(F.raise_error(located)))
+    details = F.spark_partition_id(), "verdict", F.expr(shown)
+    complaint = F.format_string("invalid rating in partition %d (%s): %s", *details)
+    return rows.where(F.when(usable, True).otherwise(F.raise_error(complaint)))

@@ -7,17 +7,15 @@ pages or answers travel back to the JVM, instead of one row for every key, filte
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from bitsieve.functions.bits import PAGE_BYTES, WORD_BITS, WORD_BYTES
-from bitsieve.functions.murmur import hash_steps, positions
-
-# Rows are worked on in slices of about this many (row, filter) tests, which stay in the CPU cache.
-_TESTS_PER_SLICE = 2**17
+from bitsieve.functions.murmur import check_scheme, hash_steps, positions
 
 
 def byte_sizes(shapes: pa.Table) -> np.ndarray:
@@ -28,22 +26,32 @@ def byte_sizes(shapes: pa.Table) -> np.ndarray:
 def join_pages(pages: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Lay the rows of a filter table end to end: one row per filter, and all their bytes."""
     names = [name for name in pages.column_names if name not in ("page", "bits")]
-    numbered = pages.select(names).append_column("page", pa.array(np.arange(len(pages))))
-    shapes = numbered.group_by(names, use_threads=False).aggregate([("page", "list")])
+    pages = pages.sort_by([(name, "ascending") for name in (*names, "page")])
+    shapes = pages.select(names).filter(pc.equal(pages["page"], 0)).combine_chunks()
+    bits = np.frombuffer(b"".join(pages["bits"].to_numpy()), np.uint8)
     sizes = byte_sizes(shapes)
-    members = shapes["page_list"].combine_chunks()
-    starts = pages["page"].to_numpy().astype(np.int64) * PAGE_BYTES
-    starts[members.flatten()] += (sizes.cumsum() - sizes)[members.value_parent_indices()]
+    _, wanted_pages = _number_pages(np.maximum(sizes, 1))
+    if len(bits) != sizes.sum() or not np.array_equal(pages["page"], wanted_pages):
+        raise ValueError("the filter table has missing, repeated or cut pages")
+    return shapes, bits
+
+
+class _Tests(NamedTuple):
+    """Rows of a batch, each with one filter to visit. ``slot`` is a single number if all share it."""
+
+    row: np.ndarray
+    slot: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> _Tests:
+        (index,) = (wanted if wanted.ndim else np.full(len(self.row), wanted)).nonzero()
+        return _Tests(_at(self.row, index), _at(self.slot, index) if self.slot.ndim else self.slot)
 
-    bits = np.zeros(sizes.sum(), np.uint8)
-    for start, page in zip(starts.tolist(), pages["bits"]):
-        data = page.as_py()
-        bits.data[start : start + len(data)] = data
-    return shapes.select(names), bits
+    def slots(self) -> np.ndarray:
+        return np.full(len(self.row), self.slot)
 
 
 class Bank:
-    """Filters laid end to end in one byte array, in the order of ``shapes``.
+    """Filters laid end to end in one byte array; a filter's *slot* is its row in ``shapes``.
 
     A row meets the filters that agree with it in the columns ``on``, its *family*: one filter when
     ``on`` names all group columns, and every filter when it names none.
@@ -55,57 +63,31 @@ class Bank:
         self._sizes = byte_sizes(shapes)
         self._start = self._sizes.cumsum() - self._sizes
         self._bits = np.zeros(self._sizes.sum(), np.uint8) if bits is None else bits
-        self._m = shapes["m"].cast(pa.int32()).to_numpy()
-        self._k = shapes["k"].to_numpy()
+        self._m = shapes["m"].to_numpy().astype(np.float64)
+        self._k = np.where(self._m > 0, shapes["k"].to_numpy(), 0)
         self._last_steps = set(np.unique(self._k).tolist())
 
         self._values = {name: shapes[name].unique().drop_null() for name in on}
         family = self._family_of(shapes)
-        order = np.argsort(family, kind="stable")
-        self._families = family[order]
-        order = order[((family >= 0) & (self._m > 0) & (self._k > 0))[order]]
-        schemes = shapes["scheme"].to_numpy()[order]
-        self._index = {
-            scheme: (order[schemes == scheme], family[order[schemes == scheme]])
-            for scheme in set(schemes)
-        }
-        self._widest = np.unique(family[order], return_counts=True)[1].max(initial=1)
+        self._by_scheme = {}
+        for scheme in shapes["scheme"].unique().to_pylist():
+            slots = np.flatnonzero((family >= 0) & pc.equal(shapes["scheme"], scheme).to_numpy())
+            slots = slots[np.argsort(family[slots])]
+            self._by_scheme[check_scheme(scheme)] = slots, family[slots]
 
     def add(self, rows: pa.RecordBatch) -> None:
         """Put each row's key into every filter of its family."""
-        for _, scheme, steps, row, slot in self._meetings(rows):
-            for step, hashes in enumerate(steps, 1):
-                self._set(*self._locate(hashes.take(row), slot, scheme))
-                if step in self._last_steps:
-                    row, slot = _keep(self._k.take(slot) > step, row, slot)
-                if not len(row):
+        for tests, scheme, steps in self._meetings(rows):
+            for done in itertools.count():
+                if done in self._last_steps:
+                    tests = tests.where(_at(self._k, tests.slot) > done)
+                if not len(tests.row):
                     break
-
-    def hits(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of each row and each filter of its family that accepts its key."""
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for first_row, scheme, steps, row, slot in self._meetings(rows):
-            for step, hashes in enumerate(steps, 1):
-                byte, mask = self._locate(hashes.take(row), slot, scheme)
-                row, slot = _keep(self._bits.take(byte) & mask != 0, row, slot)
-                if step in self._last_steps:
-                    passed = self._k.take(slot) == step
-                    found.append(_keep(passed, row + first_row, slot))
-                    row, slot = _keep(~passed, row, slot)
-                if not len(row):
-                    break
-        row, slot = (np.concatenate(parts) for parts in zip(*found))
-        order = np.argsort(row, kind="stable")
-        return row[order], slot[order]
-
-    def covers(self, rows: pa.RecordBatch) -> np.ndarray:
-        """Whether each row's family has any filter, even one without bits."""
-        family = self._family_of(rows)
-        return self._families.searchsorted(family, "right") > self._families.searchsorted(family)
+                self._set(*self._locate(tests, scheme, next(steps)))
 
     def pages(self) -> pa.Table:
         """The pages that have a set bit, as rows of a filter table."""
-        slot, page = _expand(-(-self._sizes // PAGE_BYTES))
+        slot, page = _number_pages(self._sizes)
         starts = self._start[slot] + page * PAGE_BYTES
         offsets = pa.array(np.append(starts, len(self._bits)), pa.int32()).buffers()[1]
         buffers = [None, offsets, pa.py_buffer(self._bits)]
@@ -114,41 +96,93 @@ class Bank:
         words = self._bits.view(np.uint64)
         return table.filter(np.bitwise_or.reduceat(words, starts // WORD_BYTES) != 0)
 
-    def _meetings(self, rows: pa.RecordBatch) -> Iterator[tuple]:
-        """Per slice of rows and scheme: the slice's hashes, and which row meets which filter."""
-        length = max(1, _TESTS_PER_SLICE // self._widest)
-        for first_row in range(0, rows.num_rows, length):
-            part = rows.slice(first_row, length)
-            keys = part[self._key]
-            family = np.where(keys.is_valid(), self._family_of(part), -1)
-            for scheme, (slots, families) in self._index.items():
-                first = np.searchsorted(families, family)
-                row, nth = _expand(np.searchsorted(families, family, "right") - first)
-                if len(row):
-                    yield first_row, scheme, _steps(keys, scheme), row, slots[first[row] + nth]
+    def accepts(self, rows: pa.RecordBatch) -> pa.Array:
+        """Whether a filter of each row's family accepts its key; null if the row meets none."""
+        unmet, accepted = np.ones(rows.num_rows, bool), np.zeros(rows.num_rows, bool)
+        for tests, scheme, steps in self._meetings(rows):
+            unmet[tests.row] = False
+            for passed in self._sift(tests, scheme, steps):
+                accepted[passed.row] = True
+        return pa.array(accepted, mask=unmet)
+
+    def accepting(self, rows: pa.RecordBatch, names: Sequence[str]) -> pa.Array:
+        """For each row, a list with the columns ``names`` of every filter that accepts its key."""
+        hits = [_Tests(np.empty(0, int), np.empty(0, int))]
+        for meeting in self._meetings(rows):
+            hits += self._sift(*meeting)
+        row = np.concatenate([passed.row for passed in hits])
+        slot = np.concatenate([passed.slots() for passed in hits])[np.argsort(row, kind="stable")]
+        offsets = np.append(0, np.bincount(row, minlength=rows.num_rows).cumsum())
+        fields = [self.shapes[name].take(slot).combine_chunks() for name in names]
+        found = pa.StructArray.from_arrays(fields, names)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
+
+    def tally(self, batches: Iterable[pa.RecordBatch], other_than: str | None) -> pa.Table:
+        """``shapes`` with each filter's numbers of ``tested`` and of ``accepted`` rows.
+
+        A row skips the filters that agree with it in the column ``other_than``.
+        """
+        tested, accepted = np.zeros((2, self.shapes.num_rows), np.int64)
+        if other_than:
+            values = self.shapes[other_than].unique()
+            of_filter = _codes(self.shapes[other_than], values)
+        for rows in batches:
+            of_row = _codes(rows[other_than], values) if other_than else None
+            for tests, scheme, steps in self._meetings(rows):
+                if other_than:
+                    tests = tests.where(_at(of_row, tests.row) != _at(of_filter, tests.slot))
+                np.add.at(tested, tests.slot, 1 if tests.slot.ndim else len(tests.row))
+                for passed in self._sift(tests, scheme, steps):
+                    np.add.at(accepted, passed.slots(), 1)
+        table = self.shapes.append_column("tested", pa.array(tested))
+        return table.append_column("accepted", pa.array(accepted)).filter(tested > 0)
+
+    def _meetings(self, rows: pa.RecordBatch) -> Iterator[tuple[_Tests, str, Iterator[np.ndarray]]]:
+        """Each row with the first filter of its family, then the second, and so on, and its hashes."""
+        keys = rows[self._key]
+        family = np.where(keys.is_valid(), self._family_of(rows), -1)
+        for scheme, (slots, families) in self._by_scheme.items():
+            first = families.searchsorted(family)
+            members = families.searchsorted(family, "right") - first
+            shared_steps = itertools.tee(_steps(keys, scheme), members.max(initial=0))
+            for nth, steps in enumerate(shared_steps):
+                row = np.flatnonzero(members > nth)
+                yield _Tests(row, slots[first[row] + nth if self._values else nth]), scheme, steps
 
     def _family_of(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Number each row's values in the ``on`` columns; -1 if one is null or unknown."""
         if not self._values:
             return np.zeros(rows.num_rows, np.int64)
-        codes = [
-            pc.index_in(rows[name], value_set=values).fill_null(-1).to_numpy()
-            for name, values in self._values.items()
-        ]
+        codes = [_codes(rows[name], values) for name, values in self._values.items()]
         sizes = [len(values) + 1 for values in self._values.values()]
         known = np.min(codes, axis=0) >= 0
         return np.where(known, np.ravel_multi_index(codes, sizes, mode="clip"), -1)
 
-    def _locate(self, hashes: np.ndarray, slot: np.ndarray, scheme: str) -> tuple:
-        """The byte and the bit in it for each hash. ``^ 7`` makes the words big-endian."""
-        pos = positions(hashes, self._m.take(slot), scheme)
-        return self._start.take(slot) + ((pos >> 3) ^ 7), (1 << (pos & 7)).astype(np.uint8)
+    def _sift(self, tests: _Tests, scheme: str, steps: Iterator[np.ndarray]) -> Iterator[_Tests]:
+        """The tests that find all their bits set. Each is dropped at its first clear bit."""
+        if 0 in self._last_steps:
+            tests = tests.where(_at(self._k, tests.slot) > 0)
+        for done in itertools.count(1):
+            if not len(tests.row):
+                return
+            byte, mask = self._locate(tests, scheme, next(steps))
+            tests = tests.where(_at(self._bits, byte) & mask != 0)
+            if done in self._last_steps:
+                finished = _at(self._k, tests.slot) == done
+                yield tests.where(finished)
+                tests = tests.where(~finished)
+
+    def _locate(self, tests: _Tests, scheme: str, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and the bit in it for each test. ``^ 7`` makes the words big-endian."""
+        pos = positions(_at(hashes, tests.row), _at(self._m, tests.slot), scheme)
+        return _at(self._start, tests.slot) + ((pos >> 3) ^ 7), (1 << (pos & 7)).astype(np.uint8)
 
     def _set(self, byte: np.ndarray, mask: np.ndarray) -> None:
         """Set bits. Of several writes to one byte only one lands, so repeat the lost ones."""
         while len(byte):
-            self._bits[byte] |= mask
-            byte, mask = _keep(self._bits.take(byte) & mask == 0, byte, mask)
+            self._bits[byte] = _at(self._bits, byte) | mask
+            lost = np.flatnonzero(_at(self._bits, byte) & mask == 0)
+            byte, mask = byte[lost], mask[lost]
 
 
 def _steps(keys: pa.Array, scheme: str) -> Iterator[np.ndarray]:
@@ -158,12 +192,18 @@ def _steps(keys: pa.Array, scheme: str) -> Iterator[np.ndarray]:
     return (pc.list_element(keys, step).fill_null(0).to_numpy() for step in itertools.count())
 
 
-def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index repeated ``counts`` times, and the numbers from 0 within each run."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - (counts.cumsum() - counts).take(owner)
+def _at(values: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``values[index]`` for indices known to be in range, in a third of the time."""
+    return values.take(index, mode="wrap")
+
+
+def _codes(column: pa.Array | pa.ChunkedArray, values: pa.Array) -> np.ndarray:
+    """Each element's index in ``values``, or -1."""
+    return pc.index_in(column, value_set=values).fill_null(-1).to_numpy()
 
 
-def _keep(wanted: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
-    index = np.flatnonzero(wanted)
-    return tuple(array.take(index) for array in arrays)
+def _number_pages(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot and the page number of every page of filters with these byte sizes."""
+    counts = -(-sizes // PAGE_BYTES)
+    slot = np.repeat(np.arange(len(counts)), counts)
+    return slot, np.arange(len(slot)) - (counts.cumsum() - counts)[slot]

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bitsieve.functions.bits import PAGE_BYTES
 
@@ -48,6 +49,11 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a generator's output, which the optimizer does not copy into later filters."""
+    return F.explode_outer(F.array(value))
+
+
 def fetch_if_small(table: DataFrame) -> pa.Table | None:
     """All of ``table`` if it is small enough to broadcast, else ``None``.
 
@@ -60,8 +66,8 @@ def fetch_if_small(table: DataFrame) -> pa.Table | None:
 
 
 def as_local(fetched: pa.Table, origin: DataFrame) -> DataFrame:
-    """Rows fetched from ``origin`` as a DataFrame that depends on no executor."""
-    return origin.sparkSession.createDataFrame(fetched.combine_chunks(), origin.schema)
+    """Rows of ``origin`` that passed a size check, as one partition that needs no executor."""
+    return origin.sparkSession.createDataFrame(fetched.combine_chunks(), origin.schema).coalesce(1)
 
 
 def settle(table: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Bring rows and filters together by a shuffle, when the filters are too large to broadcast.
+"""Bring rows and filters together: by a broadcast if the filters fit one task, else by a shuffle.
 
-The work is cut into cells of bounded size along three axes:
+For the shuffle, the work is cut into cells of bounded size along three axes:
 
 shelf
     A hash of the columns on which rows and filters must agree. Many small filters share a shelf.
@@ -15,24 +15,36 @@ stripe
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from bitsieve.functions.bits import WORD_BYTES, word_count
 from bitsieve.model import group_columns, shapes_of
-from bitsieve.plans.materialize import bank_bytes, settle
+from bitsieve.plans.bank import byte_sizes
+from bitsieve.plans.materialize import bank_bytes, fetch_if_small, settle
 
 _CELL = ("_shelf", "_lane", "_stripe")
 # Shelves are kept this many times emptier than the budget, so that large filters seldom share one.
 _SHELF_SLACK = 16
 # Rough cost in a task of a filter's bookkeeping, and of a row's fixed-width field.
-_FILTER_OVERHEAD_BYTES = 64
+_FILTER_OVERHEAD_BYTES = 128
 _FIELD_BYTES = 16
+_ROWS_PER_BATCH = 10_000
+
+
+def fetch_for_one_bank(filters: DataFrame) -> pa.Table | None:
+    """A filter table, or a table of shapes, if all its filters fit one task's budget; else ``None``."""
+    budget = bank_bytes(filters.sparkSession)
+    fetched = fetch_if_small(filters)
+    if fetched is None:
+        # Too many rows to prove the size, but they may still be many small filters.
+        return filters.toArrow() if _total_bytes(filters) <= budget else None
+    return fetched if "page" in filters.columns or byte_sizes(fetched).sum() <= budget else None
 
 
 def meet_in_cells(
@@ -40,18 +52,17 @@ def meet_in_cells(
     filters: DataFrame,
     key: str,
     on: Sequence[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
+    work: Callable[[list[pa.RecordBatch], pa.Table], Iterable[pa.RecordBatch]],
     schema: StructType,
 ) -> DataFrame:
-    """Run ``work(rows, filters)`` on each cell. ``filters`` is a filter table or just its shapes."""
+    """Run ``work`` on each cell's rows and its part of ``filters``, which may be just shapes."""
     spark = rows.sparkSession
     budget = bank_bytes(spark)
-    shapes = shapes_of(filters) if "page" in filters.columns else filters
-    filters, lanes = _with_lanes(filters, shapes, on, budget)
+    filters, lanes = _with_lanes(filters, on, budget)
 
     if on:
-        total = shapes.agg(F.sum(_filter_bytes())).first()[0] or 0
-        shelves = _SHELF_SLACK * max(total // budget + 1, spark.sparkContext.defaultParallelism)
+        banks = _total_bytes(filters) // budget + 1
+        shelves = _SHELF_SLACK * max(banks, spark.sparkContext.defaultParallelism)
         shelf = F.pmod(F.xxhash64(*on), F.lit(shelves))
         rows, filters = rows.withColumn("_shelf", shelf), filters.withColumn("_shelf", shelf)
         needed = F.ceil(F.sum(_row_bytes(rows)) / budget).alias("_stripes")
@@ -72,33 +83,40 @@ def meet_in_cells(
     arrow_schema = to_arrow_schema(schema)
 
     def in_cell(cell_rows: pa.Table, cell_filters: pa.Table) -> pa.Table:
-        result = work(cell_rows.drop_columns(_CELL), cell_filters.drop_columns(_CELL))
+        batches = cell_rows.drop_columns(_CELL).to_batches(_ROWS_PER_BATCH)
+        results = work(batches, cell_filters.drop_columns(_CELL))
         # Timestamps come in labelled with the session's time zone, but must go back as UTC.
-        return result.cast(arrow_schema)
+        return pa.Table.from_batches([part.cast(arrow_schema) for part in results], arrow_schema)
 
     return _by_cell(rows).cogroup(_by_cell(filters)).applyInArrow(in_cell, schema)
 
 
-def _by_cell(table: DataFrame):
+def _by_cell(table: DataFrame) -> GroupedData:
     """Group by cell, under fresh column identities since both sides may stem from one table."""
     return table.toDF(*table.columns).groupBy(*_CELL)
 
 
-def _with_lanes(
-    filters: DataFrame, shapes: DataFrame, on: Sequence[str], budget: int
-) -> tuple[DataFrame, int]:
+def _with_lanes(filters: DataFrame, on: Sequence[str], budget: int) -> tuple[DataFrame, int]:
     """Give each filter a ``_lane`` from 1. A lane exceeds the budget by at most one filter."""
     groups = group_columns(filters)
     if set(groups) <= set(on):
         return filters.withColumn("_lane", F.lit(1)), 1
     family = Window.partitionBy(*on).orderBy(*groups)
     earlier_bytes = F.sum(_filter_bytes()).over(family) - _filter_bytes()
-    stretches = shapes.select(*groups, F.floor(earlier_bytes / budget).alias("_stretch"))
+    stretches = _shapes(filters).select(*groups, F.floor(earlier_bytes / budget).alias("_stretch"))
     lane = F.dense_rank().over(Window.partitionBy(*on).orderBy("_stretch"))
     lanes = settle(stretches.select(*groups, lane.alias("_lane")))
     return filters.join(lanes, groups), lanes.agg(F.max("_lane")).first()[0] or 1
 
 
+def _shapes(filters: DataFrame) -> DataFrame:
+    return shapes_of(filters) if "page" in filters.columns else filters
+
+
+def _total_bytes(filters: DataFrame) -> int:
+    return _shapes(filters).agg(F.sum(_filter_bytes())).first()[0] or 0
+
+
 def _filter_bytes() -> Column:
     return word_count(F.col("m")) * WORD_BYTES + _FILTER_OVERHEAD_BYTES
 

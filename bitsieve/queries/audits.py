@@ -9,7 +9,7 @@ from bitsieve.analyses import row_audits, set_audits
 from bitsieve.functions.murmur import MURMUR2
 from bitsieve.jobs.staged_audit import FILE_RATE
 from bitsieve.operators import audit, probe
-from bitsieve.operators.counting import all_buckets
+from bitsieve.operators.counting import all_buckets, count_by_group
 from bitsieve.operators.ratings import bucket_lists
 from bitsieve.plans.materialize import checkpoint, scratch_path
 from bitsieve.queries.inputs import bucket_filters, dump_rows, rated_rows
@@ -34,8 +34,8 @@ def false_positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lines of the rate report for the loaded ratings, as read back from the file."""
-    path = scratch_path(spark, "report")
-    result = audit.audit(rated_rows(spark, data_dir), domain=all_buckets(spark))
+    rated, path = rated_rows(spark, data_dir), scratch_path(spark, "report")
+    result = audit.audit(rated, counts=count_by_group(rated, domain=all_buckets(spark)))
     counts_tsv.write_rate_report(result, path)
     return counts_tsv.read_rate_report(spark, path)
 
@@ -68,8 +68,7 @@ def audit_names_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit with whole texts as keys, grouped by language."""
-    result = row_audits.audit_long_keys(read_table(spark, data_dir, "documents"), "text", "lang")
-    return result.select("lang", "n", "m", "k", "set_bits", "negatives", "false_positives", "fp_rate")
+    return row_audits.audit_long_keys(read_table(spark, data_dir, "documents"), "text", "lang")
 
 
 def split_large_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,8 @@ def audit_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filter's error on the catalog titles that no filter holds."""
     rated_ids = rated_rows(spark, data_dir).select("title_id").distinct()
     unrated = read_table(spark, data_dir, "title_catalog").join(rated_ids, "title_id", "left_anti")
-    return set_audits.audit_held_out(bucket_filters(spark, data_dir), unrated)
+    filters = bucket_filters(spark, data_dir)
+    return audit.false_positive_rates(unrated, filters, group=None).drop("m", "k")
 
 
 def threshold_filters(spark: SparkSession, data_dir: str) -> DataFrame:

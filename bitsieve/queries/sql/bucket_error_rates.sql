@@ -1,2 +1,2 @@
 WITH $bucket_filters, $filled, $row_audit
-SELECT * RENAME (grp AS bucket) FROM audited
+SELECT * EXCLUDE (n) RENAME (grp AS bucket) FROM audited

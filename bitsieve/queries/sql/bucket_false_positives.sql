@@ -1,2 +1,2 @@
 WITH $bucket_filters, $filled, $row_audit
-SELECT grp AS bucket, m, k, false_positives FROM audited
+SELECT grp AS bucket, m, k, negatives, false_positives FROM audited

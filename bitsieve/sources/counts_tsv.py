@@ -11,7 +11,7 @@ from bitsieve.functions.buckets import BUCKETS, every_bucket
 from bitsieve.model import GROUP
 from bitsieve.operators.counting import all_buckets, stack
 from bitsieve.sources.files import Location
-from bitsieve.sources.lines import read_numbered_lines
+from bitsieve.sources.lines import read_short_files
 from bitsieve.sources.quarantine import Quarantine
 
 # Two fields of ASCII digits, and anything after a further tab.
@@ -28,7 +28,7 @@ def read_counts_tsv(
     spark: SparkSession, path: str, per: Sequence[str] = (), quarantine: Quarantine = Quarantine()
 ) -> DataFrame:
     """Read a counts folder; see ``counts_from_lines``. ``per`` names folders such as ``site=7``."""
-    return counts_from_lines(read_numbered_lines(spark, path), per, quarantine)
+    return counts_from_lines(read_short_files(spark, path), per, quarantine)
 
 
 def counts_from_lines(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bitsieve.plans.materialize import settle
 
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 _SPLIT = ["file_path", "split_start"]
 
 
@@ -25,7 +27,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = text.selectExpr(
         "*",
         "_metadata.file_path AS file_path",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        _FILE_NAME,
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
     )
@@ -39,6 +41,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", F.expr("row_id + offset AS line_no"), *text.columns)
 
 
+def read_short_files(spark: SparkSession, path: str) -> DataFrame:
+    """``read_numbered_lines`` in a single pass, for files of a few lines each."""
+    files = spark.read.text(path, wholetext=True)
+    folders = files.columns[1:]
+    lines = F.posexplode(F.regexp_extract_all("value", F.lit(_LINE))).alias("place", "line_text")
+    return files.select(F.expr(_FILE_NAME), lines, *folders).select(
+        "file_name", F.expr("place + 1L AS line_no"), "line_text", *folders
+    )
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line_text`` as a new folder of text files."""
     lines.select("line_text").write.text(path)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import textwrap
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bitsieve.model import InvalidInput
 from bitsieve.plans.materialize import scratch_path
@@ -32,8 +32,9 @@ class Quarantine:
     def take(self, rows: DataFrame, what: str, file_format: str = "parquet") -> None:
         """Set ``rows`` aside. ``what`` describes them in messages."""
         if self.strict:
-            for row in rows.take(1):
-                raise InvalidInput(f"found {what}, such as {textwrap.shorten(str(row), 300)}")
+            found, example = rows.agg(F.count("*"), F.first(F.to_json(F.struct("*")))).first()
+            if found:
+                raise InvalidInput(f"found {found} {what}, such as {example:.300}")
             return
         path = self.path or scratch_path(rows.sparkSession, "quarantine")
         rows.write.mode("overwrite").format(file_format).save(path)

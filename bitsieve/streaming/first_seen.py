@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,9 +44,9 @@ def first_seen(lookups: DataFrame, total_bits: int, k: int = 7) -> DataFrame:
         bank = Bank(shape, np.frombuffer(bits, np.uint8), KEY, on=[])
         for frame in frames:
             ids = _one_row_per_id(pa.Table.from_pandas(frame))
-            seen, _ = bank.hits(ids)
-            bank.add(ids)
-            yield ids.to_pandas().drop(index=seen)
+            new = ids.filter(pc.invert(bank.accepts(ids)))
+            bank.add(new)
+            yield new.to_pandas()
         state.update((bytes(bits),))
 
     # Thinning each batch before the shuffle keeps a hot id from flooding its shard.

@@ -44,17 +44,24 @@ class RenewingScreen:
 
     ``rated`` are the ratings before the first update. A filter is rebuilt when its error exceeds
     ``tolerance`` times ``p`` by two standard deviations. The error is counted over each batch's
-    distinct ids, since no rebuild can help against one very popular false positive.
+    distinct ids, since no rebuild can help against one very popular false positive. A rebuilt
+    filter is sized for ``headroom`` times its ids, since its bucket is evidently changing.
     """
 
     def __init__(
-        self, rated: DataFrame, path: str, p: float = DEFAULT_RATE, tolerance: float = 2.0
+        self,
+        rated: DataFrame,
+        path: str,
+        p: float = DEFAULT_RATE,
+        tolerance: float = 2.0,
+        headroom: float = 1.25,
     ) -> None:
         self._spark = rated.sparkSession
         self._rated = rated.select(KEY, GROUP).distinct()
         self._path = path
         self._p = p
         self._limit = tolerance * p
+        self._headroom = headroom
         self._filters = FilterTable(self._spark, f"{path}/filters")
         self._changes = VersionedTable(self._spark, f"{path}/changes", latest_updates)
         self._history = VersionedTable(self._spark, f"{path}/history")
@@ -113,17 +120,17 @@ class RenewingScreen:
         decided = self.history().where(f"batch_no = {batch.number} AND rebuilt")
         if due := decided.agg(F.collect_set(GROUP)).first()[0]:
             kept = self._filters.read().where(~F.col(GROUP).isin(due))
-            swap = Batch(f"{batch.source}-swap", batch.number)
-            self._filters.replace(stack(kept, self._build(self._members(), due)), swap)
+            rebuilt = self._build(self._members(), due, self._headroom)
+            self._filters.replace(stack(kept, rebuilt), Batch(f"{batch.source}-swap", batch.number))
 
     def _members(self) -> DataFrame:
         changes = self._changes.read()
         untouched = self._rated.join(changes, KEY, "left_anti")
         return stack(untouched, rate_updates(changes).select(KEY, GROUP))
 
-    def _build(self, members: DataFrame, buckets: list[int]) -> DataFrame:
+    def _build(self, members: DataFrame, buckets: list[int], headroom: float = 1.0) -> DataFrame:
         wanted = F.col(GROUP).isin(buckets)
         members = checkpoint(members.where(wanted))
         counts = count_by_group(members, domain=all_buckets(self._spark).where(wanted))
-        roomy = counts.withColumn("n", F.greatest("n", F.lit(_LEAST_CAPACITY)))
+        roomy = counts.withColumn("n", F.greatest(F.col("n") * headroom, F.lit(_LEAST_CAPACITY)))
         return build_filters(members, size_filters(roomy, self._p))

@@ -70,8 +70,8 @@ def test_cells_stay_small_when_one_key_has_a_third_of_the_rows(spark, settings,
     )
     shapes = frame(spark, [(bucket, "murmur3", 8 * budget, 1) for bucket in range(3)], SHAPES)
 
-    def measure(cell_rows: pa.Table, cell_shapes: pa.Table) -> pa.Table:
-        return pa.table({"rows": [cell_rows.num_rows], "filters": [cell_shapes.num_rows]})
+    def measure(batches, cell_shapes):
+        yield pa.record_batch({"rows": [sum(map(len, batches))], "filters": [len(cell_shapes)]})
 
     schema = StructType.fromDDL("rows bigint, filters bigint")
     sizes, filters = zip(*tuples(meet_in_cells(rows, shapes, "key", on, measure, schema)))

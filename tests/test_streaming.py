@@ -231,7 +231,7 @@ def test_a_drifting_filter_is_swapped_even_if_the_job_stops_first(spark, tmp_pat
 
     current = [f"mv{n}" for n in range(2, 200, 2)] + [f"new{n}" for n in range(300)]
     saved = checksum_by_group(load_filters(spark, str(tmp_path / "screen/filters")))
-    assert saved[1] == sized_filter(current).checksum()
+    assert saved[1] == PlainFilter(current, *shape(1.25 * len(current), 0.01)).checksum()
     routed = LookupLedger(lookups.stream, str(tmp_path / "screen/lookups")).read()
     assert tuples(routed.where("title_id RLIKE '^(new|loner)'"), "route") == [("forward",)] * 602
 
