@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
             )
         if "scheme" in parameters:
             command.add_argument("--scheme", choices=SCHEMES, default=parameters["scheme"].default)
+        if "slices" in parameters:
+            command.add_argument("--slices", type=int, default=1, help="parts of each filter")
         if "quarantine" in parameters:
             command.add_argument("--header", action="store_true", help="skip each file's first line")
             command.add_argument("--strict", action="store_true", help="fail on an invalid line")

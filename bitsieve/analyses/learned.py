@@ -38,9 +38,10 @@ FEATURES = ("kind", "release_year", "run_minutes", "genres")
 
 # A title's features as words. Nulls simply contribute none.
 _TRAITS = """
-    array_sort(array_compact(concat(
-        array('kind ' || kind, 'years ' || release_year div 15, 'minutes ' || int(log2(run_minutes))),
-        transform(coalesce(array_distinct(genres), array()), genre -> 'genre ' || genre))))"""
+    sort_array(array_except(
+        array('kind=' || kind, 'years=' || release_year div 15, 'length=' || int(log2(run_minutes)))
+            || coalesce(genres, array()),
+        array(NULL)))"""
 _FEATURE_SLOTS = 2**14
 # The weights' prior precision. It matters for rare traits, and fades as the training set grows.
 _SHRINKAGE = 4.0
@@ -126,29 +127,9 @@ class LearnedFilter:
     threshold: float
     backup: DataFrame
 
-    @classmethod
-    def fit(
-        cls, titles: DataFrame, path: str, model_rate: float = 0.2, backup_rate: float = 0.25
-    ) -> LearnedFilter:
-        """Train on the labelled titles that are not held out, and save all parts under ``path``.
-
-        The model alone accepts ``model_rate`` of the non-members. The members that it misses fill
-        the backup filter, which accepts ``backup_rate`` of the remaining non-members.
-        """
-        # The threshold is written last, and marks the other two parts as belonging together.
-        note = Location(titles.sparkSession, f"{path}/threshold.json")
-        note.write_text(json.dumps(None))
-        model = train_scorer(titles.where("NOT held_out"), f"{path}/model")
-        scored = checkpoint(with_scores(titles, model).select(KEY, "is_member", "held_out", "score"))
-        threshold = lowest_threshold(scored.where("NOT held_out AND NOT is_member"), model_rate)
-        missed = scored.where("is_member").where(F.col("score") <= threshold)
-        backup = save_filters(filters_for(missed, backup_rate, groups=[]), f"{path}/backup")
-        note.write_text(json.dumps(threshold))
-        return cls(model, threshold, backup)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LearnedFilter:
-        """Load what ``fit`` saved."""
+        """Load what ``learn_filter`` saved."""
         threshold = json.loads(Location(spark, f"{path}/threshold.json").read_text())
         if threshold is None:
             raise InvalidInput(f"the learned filter in {path} was left half-written")
@@ -157,14 +138,38 @@ class LearnedFilter:
 
     def answer(self, titles: DataFrame) -> DataFrame:
         """Add ``score``, ``by_model`` and the final ``accepted`` to catalog rows."""
+        return self.decide(with_scores(titles, self.model))
+
+    def decide(self, scored: DataFrame) -> DataFrame:
+        """``answer`` for rows that already have their ``score``."""
         return (
-            might_contain(with_scores(titles, self.model), self.backup)
+            might_contain(scored, self.backup)
             .withColumn("by_model", F.col("score") > self.threshold)
             .withColumn("accepted", F.expr("by_model OR might_contain"))
             .drop("might_contain")
         )
 
 
+def learn_filter(
+    titles: DataFrame, path: str, model_rate: float = 0.2, backup_rate: float = 0.25
+) -> DataFrame:
+    """Fit a ``LearnedFilter`` to labelled titles, save it, and return its answer for each title.
+
+    The model alone accepts ``model_rate`` of the non-members that it was trained on. The members
+    that it misses fill the backup filter, which accepts ``backup_rate`` of the other non-members.
+    """
+    # The threshold is written last, and marks the other two parts as belonging together.
+    note = Location(titles.sparkSession, f"{path}/threshold.json")
+    note.write_text(json.dumps(None))
+    model = train_scorer(titles.where("NOT held_out"), f"{path}/model")
+    scored = checkpoint(with_scores(titles, model).drop(*FEATURES))
+    threshold = lowest_threshold(scored.where("NOT held_out AND NOT is_member"), model_rate)
+    missed = scored.where("is_member").where(F.col("score") <= threshold)
+    backup = save_filters(filters_for(missed, backup_rate, groups=[]), f"{path}/backup")
+    note.write_text(json.dumps(threshold))
+    return LearnedFilter(model, threshold, backup).decide(scored)
+
+
 def score_band_filters(
     catalog: DataFrame,
     rated: DataFrame,

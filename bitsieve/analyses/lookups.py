@@ -29,8 +29,8 @@ WELL_FORMED = f"({KEY} IS NOT NULL AND {ASKED} BETWEEN {BUCKETS[0]} AND {BUCKETS
 
 def answer_lookups(lookups: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per lookup, with ``might_contain`` from the filter of the bucket it asks about."""
-    questions = lookups.select(LOOKUP, KEY, ASKED).distinct()
-    return might_contain(questions, filters, asked={GROUP: ASKED})
+    questions = lookups.select(LOOKUP, KEY, ASKED)
+    return might_contain(questions, filters, asked={GROUP: ASKED}).distinct()
 
 
 def answer_from_site_files(lookups: DataFrame, files: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def answer_from_site_files(lookups: DataFrame, files: DataFrame) -> DataFrame:
     ``answer`` is invalid, no_filter (the file is missing or unsound), maybe or no.
     """
     sieve = Sieve(checkpoint(filters_from_blobs(check_filter_blobs(files), ["site_id", GROUP])))
-    questions = lookups.select(LOOKUP, KEY, ASKED, "site_id").distinct()
+    questions = lookups.select(LOOKUP, KEY, ASKED, "site_id")
     answers = sieve.might_contain(questions, asked={GROUP: ASKED}, without_filter=None)
     return answers.selectExpr(
         LOOKUP,
@@ -48,7 +48,7 @@ def answer_from_site_files(lookups: DataFrame, files: DataFrame) -> DataFrame:
                  WHEN might_contain THEN 'maybe'
                  ELSE 'no'
             END AS answer""",
-    )
+    ).distinct()
 
 
 def screen_lookups(lookups: DataFrame, filters: DataFrame) -> DataFrame:

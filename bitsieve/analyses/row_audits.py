@@ -67,11 +67,13 @@ def audit_long_keys(
     return with_fp_rate(tallies)
 
 
-def audit_slices(rows: DataFrame, slices: int, p: float = DEFAULT_RATE) -> DataFrame:
+def audit_slices(
+    rows: DataFrame, slices: int, p: float = DEFAULT_RATE, scheme: str = MURMUR3
+) -> DataFrame:
     """Audit filters that are split into slices, each tested on the rows of its own slice only."""
     groups = [GROUP, "slice_no"]
-    sliced = checkpoint(with_slices(rows.select(KEY, GROUP), slices))
-    shapes = settle(size_filters(count_by_group(sliced, groups), p))
+    sliced = checkpoint(with_slices(rows.select(KEY, GROUP), slices, scheme=scheme))
+    shapes = settle(size_filters(count_by_group(sliced, groups), p, scheme))
     sieve = Sieve(build_filters(sliced, shapes, groups=groups))
     figures = shapes.select(*groups, "n", "m", "k")
     return sum_by(groups, figures, tally_errors(sieve, sliced, on=["slice_no"]))

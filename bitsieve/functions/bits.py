@@ -7,8 +7,12 @@ the size that Spark's ``bitmap_or_agg`` works on; only a filter's last page is s
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 WORD_BITS = 64
 WORD_BYTES = 8
@@ -71,8 +75,21 @@ def int32_bytes(value: Column) -> Column:
 
 
 def bytes_to_words(data: Column) -> Column:
-    """Read a binary value as an array of big-endian words."""
-    return F.transform(split_bytes(data, WORD_BYTES), int64_of)
+    """Read a binary value of whole words as an array of big-endian words.
+
+    Spark's only route from bytes to a number is through hexadecimal and decimal text, which takes
+    over twenty times as long as letting Arrow reinterpret the buffer.
+    """
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def as_words(values: pa.Array) -> pa.Array:
+        filled = values.fill_null(b"")
+        words = np.frombuffer(b"".join(filled.to_numpy(zero_copy_only=False)), ">i8")
+        ends = pc.binary_length(filled).to_numpy().cumsum() // WORD_BYTES
+        offsets = pa.array(np.append(0, ends), pa.int32())
+        return pa.ListArray.from_arrays(offsets, words.astype(np.int64), mask=values.is_null())
+
+    return as_words(data)
 
 
 def words_to_bytes(words: Column) -> Column:

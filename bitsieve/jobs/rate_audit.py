@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bitsieve.analyses.row_audits import audit_slices
 from bitsieve.functions.murmur import MURMUR3
-from bitsieve.model import DEFAULT_RATE
-from bitsieve.operators.audit import audit
-from bitsieve.operators.counting import order_by_group
+from bitsieve.model import DEFAULT_RATE, GROUP
+from bitsieve.operators.audit import audit, with_fp_rate
+from bitsieve.operators.counting import all_buckets, order_by_group, stack
 from bitsieve.plans.materialize import settle
 from bitsieve.sources.counts_tsv import write_rate_report
 from bitsieve.sources.files import check_apart
@@ -23,13 +25,24 @@ def run_rate_audit(
     scheme: str = MURMUR3,
     header: bool = False,
     quarantine: Quarantine = Quarantine(),
+    slices: int = 1,
 ) -> DataFrame:
     """Build and audit one filter per rating bucket, and write the ``bucket<TAB>rate`` report.
 
-    Returns ``(bucket, n, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10.
+    Returns ``(bucket, n, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10. One
+    filter holds about 224 million ids at 1%. For more, ask for ``slices``; ``m`` is then their sum.
     """
     check_apart(spark, input_path, report_path, quarantine.path)
     ratings, counts = read_and_count_ratings(spark, input_path, header, quarantine)
-    result = settle(audit(ratings, p, scheme, counts=counts))
+    if slices == 1:
+        result = settle(audit(ratings, p, scheme, counts=counts))
+    else:
+        result = settle(_per_bucket(audit_slices(ratings, slices, p, scheme)))
     write_rate_report(result, report_path)
     return order_by_group(result)
+
+
+def _per_bucket(by_slice: DataFrame) -> DataFrame:
+    combine = {"n": F.sum, "m": F.sum, "k": F.max, "negatives": F.sum, "false_positives": F.sum}
+    every_bucket = stack(by_slice, all_buckets(by_slice.sparkSession)).fillna(0).groupBy(GROUP)
+    return with_fp_rate(every_bucket.agg(*(how(name).alias(name) for name, how in combine.items())))

@@ -82,8 +82,7 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
 
 def import_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
     """Decode files into packed filters, with the verdict of ``check_filter_blobs`` on every row."""
-    full_length = F.rpad("body", F.expr("int(ceil(m / 64) * 8)"), F.lit(bytes(1)))
-    words = F.when(F.isnotnull("body"), bits.bytes_to_words(full_length))
+    words = bits.bytes_to_words(F.expr("rpad(body, int(ceil(m / 64) * 8), X'00')"))
     return check_filter_blobs(files, scheme).withColumn("words", words).drop("body", "file_bytes")
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from bitsieve.functions.bits import fit_to_page, page_numbers
 from bitsieve.functions.hashing import bit_position, first_position, hash_chain
-from bitsieve.functions.murmur import MURMUR2, MURMUR3
+from bitsieve.functions.murmur import MURMUR2, MURMUR3, check_scheme
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, hashable
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import attach_params, size_filters
-from bitsieve.plans.bank import Bank
-from bitsieve.plans.materialize import as_local, checkpoint
-from bitsieve.plans.routing import fetch_for_one_bank, meet_in_cells
+from bitsieve.plans.bank import Bank, larger_batches
+from bitsieve.plans.materialize import checkpoint
+from bitsieve.plans.routing import meet_in_cells, settle_shapes
 
 _PAGES_PER_BATCH = 1024
 
@@ -45,18 +45,17 @@ def build_filters(
 
     def fill(batches: Iterable[pa.RecordBatch], bank_shapes: pa.Table) -> Iterator[pa.RecordBatch]:
         bank = Bank(bank_shapes, None, "_key", on)
-        for batch in batches:
+        for batch in larger_batches(batches):
             bank.add(batch)
         yield from bank.pages().to_batches(_PAGES_PER_BATCH)
 
-    fetched = fetch_for_one_bank(shapes)
+    shapes, fetched = settle_shapes(shapes)
     if fetched is None:
-        shapes = checkpoint(shapes)
         partial = meet_in_cells(entries, shapes, "_key", on, fill, schema)
         return checkpoint(_unite_pages(partial, shapes))
     broadcast = rows.sparkSession.sparkContext.broadcast(fetched)
     partial = entries.mapInArrow(lambda batches: fill(batches, broadcast.value), schema)
-    return _unite_pages(partial, as_local(fetched, shapes))
+    return _unite_pages(partial, shapes)
 
 
 def _unite_pages(partial: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -93,13 +92,14 @@ def build_partial_filters(
     return build_filters(rows, present.join(shapes, list(groups)), key, [shard, *groups])
 
 
-def with_slices(rows: DataFrame, slices: int, key: str = KEY) -> DataFrame:
-    """Add ``slice_no``, the key's first murmur2 position among ``slices``.
+def with_slices(rows: DataFrame, slices: int, key: str = KEY, scheme: str = MURMUR3) -> DataFrame:
+    """Add ``slice_no``, a further group column that splits filters of ``scheme`` into smaller ones.
 
-    Used as a further group column, it turns a murmur3 filter that would be too large into several
-    smaller ones, and each key is only ever looked for in one of them.
+    It is the key's first position among ``slices`` under the *other* scheme, and so says nothing
+    about the key's bits. Each key is put into, and looked for in, its own slice only.
     """
-    return rows.withColumn("slice_no", first_position(key, MURMUR2, slices))
+    other = MURMUR2 if check_scheme(scheme) == MURMUR3 else MURMUR3
+    return rows.withColumn("slice_no", first_position(key, other, slices))
 
 
 def key_positions(

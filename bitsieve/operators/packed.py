@@ -18,18 +18,17 @@ from bitsieve.functions.murmur import SCHEMES
 from bitsieve.model import SHAPE_COLUMNS, group_columns
 
 POSSIBLE_SHAPE = f"(m = 0 AND k = 0 OR m BETWEEN 1 AND {MAX_BITS} AND k >= 1)"
-_SOUND = f"""
-    (scheme IN {SCHEMES}
-     AND {POSSIBLE_SHAPE}
-     AND array_size(words) = ceil(m / 64)
-     AND forall(words, word -> word IS NOT NULL)
-     AND (m % 64 = 0 OR shiftrightunsigned(try_element_at(words, -1), int(m % 64)) = 0)
-    ) IS TRUE"""
+_WELL_FORMED = f"""
+    scheme IN {SCHEMES}
+    AND {POSSIBLE_SHAPE}
+    AND array_size(words) = ceil(m / 64)
+    AND forall(words, word -> word IS NOT NULL)"""
 
 
 def is_sound() -> Column:
     """Whether the row is a sound packed filter; never null."""
-    return F.expr(_SOUND)
+    no_excess_bits = bits.ends_clean(F.expr("try_element_at(words, -1)"), F.col("m"))
+    return (F.expr(_WELL_FORMED) & no_excess_bits).eqNullSafe(True)
 
 
 def unpack_filters(packed: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, Str
 from bitsieve.model import GROUP, KEY, group_columns, hashable, shapes_of
 from bitsieve.plans.bank import Bank, join_pages
 from bitsieve.plans.materialize import as_local
-from bitsieve.plans.routing import fetch_for_one_bank, meet_in_cells
+from bitsieve.plans.routing import fetch_filters, meet_in_cells
 
 _Work = Callable[[Bank, Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
@@ -31,7 +31,7 @@ class Sieve:
     def __init__(self, filters: DataFrame) -> None:
         self.groups = group_columns(filters)
         self._filters = filters
-        self._pages = fetch_for_one_bank(filters)
+        self._pages = fetch_filters(filters)
         self._shapes = self._broadcast = None
         if self._pages is not None:
             self._shapes, bits = join_pages(self._pages)

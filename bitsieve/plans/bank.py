@@ -36,6 +36,19 @@ def join_pages(pages: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return shapes, bits
 
 
+def larger_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
+    """Join batches until they reach ``size`` bytes, to spread the cost of each numpy call."""
+    pending, pending_bytes = [], 0
+    for batch in batches:
+        pending.append(batch)
+        pending_bytes += batch.nbytes
+        if pending_bytes >= size:
+            yield pa.concat_batches(pending)
+            pending, pending_bytes = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 class _Tests(NamedTuple):
     """Rows of a batch, each with one filter to visit. ``slot`` is a single number if all share it."""
 
@@ -126,7 +139,7 @@ class Bank:
         if other_than:
             values = self.shapes[other_than].unique()
             of_filter = _codes(self.shapes[other_than], values)
-        for rows in batches:
+        for rows in larger_batches(batches):
             of_row = _codes(rows[other_than], values) if other_than else None
             for tests, scheme, steps in self._meetings(rows):
                 if other_than:

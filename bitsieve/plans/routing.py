@@ -26,7 +26,7 @@ from pyspark.sql.types import BinaryType, StringType, StructType
 from bitsieve.functions.bits import WORD_BYTES, word_count
 from bitsieve.model import group_columns, shapes_of
 from bitsieve.plans.bank import byte_sizes
-from bitsieve.plans.materialize import bank_bytes, fetch_if_small, settle
+from bitsieve.plans.materialize import as_local, bank_bytes, checkpoint, fetch_if_small, settle
 
 _CELL = ("_shelf", "_lane", "_stripe")
 # Shelves are kept this many times emptier than the budget, so that large filters seldom share one.
@@ -37,14 +37,25 @@ _FIELD_BYTES = 16
 _ROWS_PER_BATCH = 10_000
 
 
-def fetch_for_one_bank(filters: DataFrame) -> pa.Table | None:
-    """A filter table, or a table of shapes, if all its filters fit one task's budget; else ``None``."""
-    budget = bank_bytes(filters.sparkSession)
+def fetch_filters(filters: DataFrame) -> pa.Table | None:
+    """A whole filter table if it fits one task's budget, else ``None``."""
     fetched = fetch_if_small(filters)
+    return _fetch_many_small(filters) if fetched is None else fetched
+
+
+def settle_shapes(shapes: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """``shapes`` computed once, and their rows too if all those filters fit one task's budget."""
+    fetched = fetch_if_small(shapes)
     if fetched is None:
-        # Too many rows to prove the size, but they may still be many small filters.
-        return filters.toArrow() if _total_bytes(filters) <= budget else None
-    return fetched if "page" in filters.columns or byte_sizes(fetched).sum() <= budget else None
+        shapes = checkpoint(shapes)
+        return shapes, _fetch_many_small(shapes)
+    fits = byte_sizes(fetched).sum() <= bank_bytes(shapes.sparkSession)
+    return as_local(fetched, shapes), fetched if fits else None
+
+
+def _fetch_many_small(filters: DataFrame) -> pa.Table | None:
+    """For a table with too many rows to prove its size by: measure its filters instead."""
+    return filters.toArrow() if _total_bytes(filters) <= bank_bytes(filters.sparkSession) else None
 
 
 def meet_in_cells(
@@ -97,7 +108,10 @@ def _by_cell(table: DataFrame) -> GroupedData:
 
 
 def _with_lanes(filters: DataFrame, on: Sequence[str], budget: int) -> tuple[DataFrame, int]:
-    """Give each filter a ``_lane`` from 1. A lane exceeds the budget by at most one filter."""
+    """Give each filter a ``_lane`` from 1. A lane exceeds the budget by at most one filter.
+
+    The windows hold no bits, only one short row for each filter that a single key must meet.
+    """
     groups = group_columns(filters)
     if set(groups) <= set(on):
         return filters.withColumn("_lane", F.lit(1)), 1

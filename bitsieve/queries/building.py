@@ -13,7 +13,7 @@ from bitsieve.operators.contents import checksums, filter_words
 from bitsieve.operators.counting import count_by_group, sum_by
 from bitsieve.operators.probe import might_contain
 from bitsieve.operators.sizing import size_filters
-from bitsieve.plans.materialize import checkpoint, scratch_path, settle
+from bitsieve.plans.materialize import checkpoint, scratch_path
 from bitsieve.queries.inputs import bucket_filters, rated_rows
 from bitsieve.sources import filter_table
 from bitsieve.sources.tables import read_table
@@ -53,7 +53,7 @@ def build_site_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     site = ["site_id"]
     lookups = read_table(spark, data_dir, "title_lookups")
     asked = checkpoint(lookups.select(*site, "title_id").dropna().distinct())
-    shapes = settle(size_filters(count_by_group(asked, site)))
+    shapes = checkpoint(size_filters(count_by_group(asked, site)))
     filters = build.build_filters(asked, shapes, groups=site)
     saved = filter_table.save_filters(filters, scratch_path(spark, "site-filters"))
     described = checksums(saved).join(shapes.select(*site, "n"), site)

@@ -41,8 +41,7 @@ def learned_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rated title is highly rated, according to a model and its backup filter."""
     catalog = read_table(spark, data_dir, "title_catalog")
     titles = checkpoint(learned.label_titles(catalog, rated_rows(spark, data_dir)))
-    answers = learned.LearnedFilter.fit(titles, scratch_path(spark, "learned")).answer(titles)
-    return answers.select("title_id", "is_member", "held_out", "score", "by_model", "accepted")
+    return learned.learn_filter(titles, scratch_path(spark, "learned"))
 
 
 def learned_score_band_filters(spark: SparkSession, data_dir: str) -> DataFrame:

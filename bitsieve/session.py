@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streams checkpoint a few tables in every batch; let Spark drop them once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Outputs have at most ten partitions, which tasks can write side by side instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,13 +18,14 @@ from bitsieve.analyses.lookups import LOOKUP
 from bitsieve.functions.bits import WORD_BITS
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import KEY
-from bitsieve.plans.bank import Bank
+from bitsieve.plans.bank import Bank, larger_batches
 from bitsieve.sources.files import Location
 from bitsieve.streaming.schedule import Schedule
 
 EMITTED_SCHEMA = f"{KEY} string, {LOOKUP} bigint"
 # Each shard of the ids has one filter of at most 64 KiB as its state.
 _SHARD_BITS = 2**19
+_THINNING_BYTES = 32 * 2**20
 
 
 def first_seen(lookups: DataFrame, total_bits: int, k: int = 7) -> DataFrame:
@@ -51,7 +52,8 @@ def first_seen(lookups: DataFrame, total_bits: int, k: int = 7) -> DataFrame:
 
     # Thinning each batch before the shuffle keeps a hot id from flooding its shard.
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_one_row_per_id(pa.table(batch)) for batch in batches if batch.num_rows)
+        for batch in larger_batches(batches, _THINNING_BYTES):
+            yield _one_row_per_id(pa.table(batch))
 
     return (
         lookups.select(KEY, LOOKUP)

@@ -79,6 +79,7 @@ def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> D
     targets = stack(demand.where(fits), opened).select(*_TIER, *SHAPE_COLUMNS)
 
     shapes = targets.withColumn("slice_no", F.expr("explode(sequence(0, slices - 1))"))
+    # One target per bucket, so at most ten rows are broadcast.
     placed = fresh.join(F.broadcast(targets), GROUP).withColumn("slice_no", _slice_no())
     return build_filters(placed, shapes, groups=[*_TIER, "slice_no"], on=[GROUP, "slice_no"])
 

@@ -56,6 +56,15 @@ def test_the_audit_sets_invalid_lines_aside(spark, ratings, tmp_path):
     assert lines_in(tmp_path / "aside") == ["id\trating"]
 
 
+@pytest.mark.parametrize("scheme", ["murmur2", "murmur3"])
+def test_sliced_filters_still_meet_their_rate(spark, tmp_path, scheme):
+    (tmp_path / "in.tsv").write_text("".join(f"mv{n}\t{n % 2 + 1}\n" for n in range(40_000)))
+    paths = str(tmp_path / "in.tsv"), str(tmp_path / "report")
+    result = run_rate_audit(spark, *paths, p=0.4, scheme=scheme, slices=8).collect()
+    assert [(row.n, row.negatives) for row in result] == [(20_000, 20_000)] * 2 + [(0, 40_000)] * 8
+    assert [row.fp_rate for row in result] == pytest.approx([0.408] * 2 + [0] * 8, rel=0.04)
+
+
 @pytest.mark.parametrize("job", [run_rate_audit, count_ratings, load_ratings])
 def test_strict_jobs_fail_before_they_touch_their_output(spark, ratings, tmp_path, job):
     (tmp_path / "out").write_text("earlier output")

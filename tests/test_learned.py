@@ -4,7 +4,7 @@ import random
 import pandas as pd
 import pytest
 
-from bitsieve.analyses.learned import LearnedFilter, label_titles, lowest_threshold
+from bitsieve.analyses.learned import LearnedFilter, label_titles, learn_filter, lowest_threshold
 from bitsieve.queries.designs import learned_filter, learned_score_band_filters
 from bitsieve.sources.tables import SCHEMAS
 from tests.awkward import ODD_IDS
@@ -43,8 +43,9 @@ def test_the_answers_follow_from_the_scores(answers):
 def test_a_saved_filter_answers_alike_even_with_one_class_and_no_features(spark, tmp_path):
     catalog = frame(spark, [(key,) for key in ODD_IDS], SCHEMAS["title_catalog"])
     titles = label_titles(catalog, frame(spark, [(key, 9) for key in ODD_IDS]))
-    fitted = LearnedFilter.fit(titles, str(tmp_path)).answer(titles)
-    assert tuples(LearnedFilter.load(spark, str(tmp_path)).answer(titles)) == tuples(fitted)
+    fitted = learn_filter(titles, str(tmp_path))
+    loaded = LearnedFilter.load(spark, str(tmp_path)).answer(titles)
+    assert tuples(loaded, *fitted.columns) == tuples(fitted)
     assert all(0 <= row.score <= 1 and row.accepted for row in fitted.collect())
 
 
