@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         if "slices" in parameters:
             command.add_argument("--slices", type=int, default=1, help="parts of each filter")
         if "quarantine" in parameters:
-            command.add_argument("--header", action="store_true", help="skip each file's first line")
+            command.add_argument("--header", action="store_true", help="skip line 1 of each file")
             command.add_argument("--strict", action="store_true", help="fail on an invalid line")
             command.add_argument("--quarantine", metavar="PATH", help="folder for invalid lines")
     return parser

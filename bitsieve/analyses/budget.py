@@ -1,4 +1,4 @@
-"""Share a fixed number of bits among filters so that real traffic meets the fewest false positives."""
+"""Share a fixed number of bits among filters so that real traffic meets the least error."""
 
 from __future__ import annotations
 
@@ -12,12 +12,14 @@ from bitsieve.model import GROUP, KEY
 from bitsieve.operators.counting import one, sum_by
 
 
-def share_bits(demand: DataFrame, budgets: Sequence[int], least_per_entry: float = 1.0) -> DataFrame:
+def share_bits(
+    demand: DataFrame, budgets: Sequence[int], least_per_entry: float = 1.0
+) -> DataFrame:
     """Add ``budget``, ``bits`` and ``target_rate`` to a few filters' ``n`` and ``misses``.
 
     A budget is in bits per 100 entries, and ``misses`` counts the lookups for non-members. The bits
-    minimise the sum of ``misses * target_rate`` while giving each entry ``least_per_entry``. This is
-    water-filling: spare bits go to the filters that gain most from one more, until their gains are
+    minimise the sum of ``misses * target_rate`` while giving each entry ``least_per_entry``. This
+    is water-filling: spare bits go to the filters that gain most from them, until their gains are
     level. Without any misses, every entry gets the same.
     """
     if min(budgets) < 100 * least_per_entry:
@@ -27,7 +29,7 @@ def share_bits(demand: DataFrame, budgets: Sequence[int], least_per_entry: float
     best_so_far = in_budget.orderBy(F.desc_nulls_last("log_gain"))
     spare_per_entry = F.col("budget") / 100 - least_per_entry
     spare = spare_per_entry * F.sum(n).over(in_budget)
-    # The common gain if just the best filters so far took part; the highest such level is the true one.
+    # The common gain if just the best filters so far took part. The highest one is the true level.
     level = (F.sum(n * gain).over(best_so_far) - LN2_SQUARED * spare) / F.sum(n).over(best_so_far)
     water = F.max("level").over(in_budget)
     extra = F.when(F.isnull(water), spare_per_entry).otherwise(

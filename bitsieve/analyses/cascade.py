@@ -67,10 +67,10 @@ def build_cascade(
 
 
 def cascade_members(ids: DataFrame, cascade: DataFrame) -> DataFrame:
-    """The distinct ``(title_id, bucket)`` rows of ``ids`` that the saved ``cascade`` takes for members.
+    """The distinct ``(title_id, bucket)`` rows of ``ids`` that ``cascade`` takes for members.
 
-    That is so when the first level to reject the id, or to be missing, has an even number. The answer
-    is exact for the ids that the cascade was built from.
+    That is so when the first level to reject the id, or to be missing, has an even number. The
+    answer is exact for the ids that the cascade was built from.
     """
     sieve = Sieve(cascade)
     depth = sieve.shapes().agg(F.max("level_no")).first()[0] or 0
@@ -90,7 +90,7 @@ def cascade_members(ids: DataFrame, cascade: DataFrame) -> DataFrame:
 
 
 def _level_key(level_no: Column) -> Column:
-    """Each level hashes its number with the id, so that its errors are independent of the others'."""
+    """Each level hashes its number with the id, so that the levels make independent errors."""
     return F.concat(level_no.cast("string"), F.lit(":"), KEY).alias("level_key")
 
 

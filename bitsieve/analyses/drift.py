@@ -23,8 +23,8 @@ from bitsieve.plans.materialize import settle
 def check_stale_filters(old: DataFrame, new: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     """Test each new row on its own bucket's filter of the old rows, and explain the misses.
 
-    A row is missed because its id is new or has moved from another bucket; ``missed_known`` would be
-    a true false negative. ``lucky`` rows are accepted although the filter never got their id.
+    A row is missed because its id is new or has moved from another bucket; ``missed_known`` would
+    be a true false negative. ``lucky`` rows are accepted although the filter never got their id.
     """
     answers = might_contain(count_by_group(new, [KEY, GROUP]), filters_for(old, p))
     causes = (
@@ -53,7 +53,10 @@ def membership_delta(old: DataFrame, new: DataFrame, p: float = DEFAULT_RATE) ->
     changes = (
         both.withColumn("flag", bucket_flag(F.col(GROUP)))
         .groupBy(KEY)
-        .agg(F.expr("bit_or(if(is_new, 0, flag)) AS was"), F.expr("bit_or(if(is_new, flag, 0)) AS now"))
+        .agg(
+            F.expr("bit_or(if(is_new, 0, flag)) AS was"),
+            F.expr("bit_or(if(is_new, flag, 0)) AS now"),
+        )
         .where("was != now")
         .withColumn(GROUP, F.explode(flagged_buckets(F.expr("was ^ now"))))
         .withColumn("removed", is_flagged(F.col("was"), F.col(GROUP)))
@@ -88,7 +91,8 @@ def saturation_by_day(
     rate = implied_rate(set_bits, F.col("m"), F.col("k"))
     return (
         count_set_bits(so_far)
-        .select(*groups, (set_bits - day_before).alias("new_bits"), set_bits, rate.alias("implied_rate"))
+        .withColumns({"new_bits": set_bits - day_before, "implied_rate": rate})
+        .select(*groups, "new_bits", "set_bits", "implied_rate")
         .where("arrival_date IS NOT NULL")
         .withColumn("rebuild_due", F.col("implied_rate") > tolerance * p)
     )

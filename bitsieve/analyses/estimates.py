@@ -54,7 +54,7 @@ def estimate_entries(sketches: DataFrame, groups: Sequence[str], name: str) -> D
 
 
 def estimate_running(sketches: DataFrame, period: str) -> DataFrame:
-    """Per period: its own distinct keys as ``day_estimate``, and those so far as ``running_estimate``."""
+    """Each period's distinct keys as ``day_estimate``, and those so far as ``running_estimate``."""
     return sum_by(
         [period],
         estimate_entries(sketches, [period], "day_estimate"),
@@ -63,12 +63,13 @@ def estimate_running(sketches: DataFrame, period: str) -> DataFrame:
 
 
 def estimate_overlap(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per bucket, the distinct ids on the old side, the new, either and both, without joining ids."""
+    """Per bucket, the distinct ids on the old side, the new, either and both, without a join."""
     both = stack(
         old.selectExpr(KEY, GROUP, "false AS is_new"), new.selectExpr(KEY, GROUP, "true AS is_new")
     )
     sketches = checkpoint(counting_sketches(both, ["is_new", GROUP]))
-    shared = "least(greatest(old_estimate + new_estimate - union_estimate, 0), old_estimate, new_estimate)"
+    counted_twice = "old_estimate + new_estimate - union_estimate"
+    shared = f"least(greatest({counted_twice}, 0), old_estimate, new_estimate)"
     return sum_by(
         [GROUP],
         estimate_entries(sketches.where("NOT is_new"), [GROUP], "old_estimate"),

@@ -54,7 +54,8 @@ def train_scorer(titles: DataFrame, path: str) -> LogisticRegressionModel:
     Titles with the same traits are counted first, so the iterations work on a small weighted table.
     """
     spark = titles.sparkSession
-    cells = titles.groupBy(F.expr(f"{_TRAITS} AS traits"), F.expr("double(is_member) AS label")).count()
+    examples = titles.selectExpr(f"{_TRAITS} AS traits", "double(is_member) AS label")
+    cells = examples.groupBy("traits", "label").count()
     one_of_each = spark.sql(
         "SELECT array()::array<string> AS traits, explode(array(0D, 1D)) AS label, 1L AS count"
     )
@@ -64,7 +65,7 @@ def train_scorer(titles: DataFrame, path: str) -> LogisticRegressionModel:
         weightCol="count", regParam=_SHRINKAGE / rows, standardization=False, tol=1e-4
     )
     learner.fit(training).write().overwrite().save(path)
-    # A fitted model refers to its session, which tasks cannot always serialize; a loaded one does not.
+    # A fitted model refers to its session, which cannot always be serialized. A loaded one doesn't.
     return LogisticRegressionModel.load(path)
 
 
@@ -80,7 +81,7 @@ def _with_features(titles: DataFrame) -> DataFrame:
 
 
 def label_titles(catalog: DataFrame, rated: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``is_member``, for a rating in ``HIGH_BUCKET`` or above, and hold out a fifth of the ids."""
+    """Mark titles rated in ``HIGH_BUCKET`` or above ``is_member``, and a fifth ``held_out``."""
     highest = rated.groupBy(KEY).agg(F.max(GROUP).alias("highest"))
     return catalog.join(highest, KEY, how).select(
         KEY,
@@ -121,7 +122,7 @@ def lowest_threshold(scores: DataFrame, share: float) -> float:
 
 @dataclass(frozen=True)
 class LearnedFilter:
-    """Accepts a title if its score exceeds ``threshold`` or the ``backup`` filter accepts its id."""
+    """Accepts a title whose score exceeds ``threshold`` or whose id passes the ``backup``."""
 
     model: LogisticRegressionModel
     threshold: float

@@ -33,7 +33,7 @@ def tune_filter_size(rows: DataFrame, p: float = DEFAULT_RATE, max_tries: int =
     """
     groups = [GROUP, "rounds"]
     keys = checkpoint(bucket_lists(rows))
-    grown = F.expr("aggregate(array_repeat(0, rounds - 1), m, (bits, _) -> bits + (bits + 49) div 50)")
+    grown = F.expr("aggregate(array_repeat(0, rounds - 1), m, (bits, _) -> bits + ceil(bits / 50))")
     pending = settle(
         size_filters(count_by_group(members_of(keys)), p)
         .withColumn("rounds", F.explode(F.sequence(F.lit(1), F.lit(max_tries))))
@@ -77,7 +77,9 @@ def tune_hash_count(rows: DataFrame, p: float = DEFAULT_RATE, max_k: int = 10) -
     )
 
 
-def check_hash_spread(ids: DataFrame, steps: int = 7, cells: int = 1000, key: str = KEY) -> DataFrame:
+def check_hash_spread(
+    ids: DataFrame, steps: int = 7, cells: int = 1000, key: str = KEY
+) -> DataFrame:
     """How evenly step ``i`` of each scheme spreads the ids over ``cells`` positions.
 
     For a good hash, ``chi_square`` is near ``cells - 1`` and ``distinct_hashes`` falls short of

@@ -73,7 +73,9 @@ def merge_shard_filters(
     return merged
 
 
-def reconcile_site_runs(count_lines: DataFrame, files: DataFrame, p: float = FILE_RATE) -> DataFrame:
+def reconcile_site_runs(
+    count_lines: DataFrame, files: DataFrame, p: float = FILE_RATE
+) -> DataFrame:
     """For each site and bucket, whether its filter file has the shape that its count calls for.
 
     ``status`` is missing, corrupt, other_shape or ok.

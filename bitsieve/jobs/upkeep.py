@@ -71,7 +71,7 @@ def merge_updates_and_rebuild(
 
 
 class CountingFilters:
-    """Saved counting filters of fixed ``shapes``: one row ``(bucket, pos, counter)`` per used position."""
+    """Counting filters of fixed ``shapes``, saved as ``(bucket, pos, counter)`` rows."""
 
     def __init__(self, shapes: DataFrame, path: str, scheme: str = MURMUR3) -> None:
         self._shapes = settle(shapes)

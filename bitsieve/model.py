@@ -49,6 +49,6 @@ def shapes_of(filters: DataFrame) -> DataFrame:
 
 
 def hashable(rows: DataFrame, key: str) -> Column:
-    """The key column as it is hashed: as text, unless it already is an array from ``hash_chain``."""
+    """The key column as it is hashed: as text, unless it is an array made by ``hash_chain``."""
     hashed = isinstance(rows.schema[key].dataType, ArrayType)
     return F.col(key) if hashed else F.col(key).cast("string")

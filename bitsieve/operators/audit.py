@@ -1,7 +1,7 @@
 """Measure the false-positive rate that each group's filter really gives.
 
-A filter's *negatives* are the rows of other groups, and its *false positives* are those whose key it
-accepts. Repeated rows count each time, and a key in two groups counts against both filters.
+A filter's *negatives* are the rows of other groups, and its *false positives* are those whose key
+it accepts. Repeated rows count each time, and a key in two groups counts against both filters.
 """
 
 from __future__ import annotations

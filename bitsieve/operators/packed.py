@@ -92,7 +92,8 @@ def compare_filters(left: DataFrame, right: DataFrame, names: Sequence[str]) ->
     """
 
     def side(packed: DataFrame, name: str) -> DataFrame:
-        parts = F.struct(is_sound().alias("sound"), F.expr("struct(scheme, m, k) AS shape"), "words")
+        shape = F.struct(*SHAPE_COLUMNS).alias("shape")
+        parts = F.struct(is_sound().alias("sound"), shape, "words")
         return packed.select(*names, parts.alias(name))
 
     def extra(own: str, other: str) -> Column:
@@ -117,7 +118,7 @@ def compare_filters(left: DataFrame, right: DataFrame, names: Sequence[str]) ->
 
 
 def unite_by_shape(packed: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """OR together the sound filters that agree in ``groups`` and shape, counting them as ``inputs``.
+    """OR together the sound filters that agree in ``groups`` and shape, counted as ``inputs``.
 
     Results can be fed back in, and their ``inputs`` then add up. The work is done word by word, so
     a group may have any number of inputs.

@@ -134,7 +134,9 @@ class Sieve:
         # Without this mark, a filter on the answer would make Spark evaluate the function twice.
         return rows.withColumn("_answer", ask_filters.asNondeterministic()(F.struct(*question)))
 
-    def _run(self, rows: DataFrame, on: Sequence[str], work: _Work, schema: StructType) -> DataFrame:
+    def _run(
+        self, rows: DataFrame, on: Sequence[str], work: _Work, schema: StructType
+    ) -> DataFrame:
         """Run ``work`` on batches of rows, with a bank that holds the filters that they need."""
         broadcast = self._broadcast
 

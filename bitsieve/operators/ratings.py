@@ -1,4 +1,4 @@
-"""Turn raw lines and typed ratings into ids with buckets, and tell the usable rows from the rest."""
+"""Turn raw lines and typed ratings into ids with buckets, and tell usable rows from the rest."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ _RATING_FIELD = (
     r"^[^\t]*+\t *+([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+) *+(?:\t|\z)"
 )
 _EXACT_RATING = "try_cast(number AS decimal(38, 18))"
-# A double is on the right side of every tie for up to 15 digits, and is much cheaper than a decimal.
+# A double is on the right side of every tie for up to 15 digits, and is cheaper than a decimal.
 # Its range check also keeps exponents such as 1e-999999999 away from the exact arithmetic.
 _ROUNDED = f"""
     CASE WHEN NOT rough BETWEEN 0.25D AND 16D THEN NULL
@@ -36,8 +36,8 @@ def parse_ratings(lines: DataFrame, on_invalid: str = "error") -> DataFrame:
     """Split each ``line_text`` into ``title_id`` and ``rating``; add ``bucket`` and ``verdict``.
 
     Fields are separated by tabs, without quoting; those after the second are ignored. The id is
-    taken as it stands. The verdict is short_line, not_number, out_of_range or ok, and only ok lines
-    have a rating and a bucket. Other lines fail the job, are dropped or are kept, by ``on_invalid``.
+    taken as it stands. The verdict is short_line, not_number, out_of_range or ok. Only ok lines
+    have a rating and a bucket. The others fail the job, are dropped or are kept, by ``on_invalid``.
     """
     parsed = (
         lines.withColumn("number", evaluated_once(F.regexp_extract("line_text", _RATING_FIELD, 1)))

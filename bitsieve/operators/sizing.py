@@ -41,7 +41,9 @@ def within_limit(m: Column) -> Column:
     return F.when(m > MAX_BITS, F.raise_error(complaint)).otherwise(m)
 
 
-def attach_params(rows: DataFrame, shapes: DataFrame, groups: Sequence[str] = (GROUP,)) -> DataFrame:
+def attach_params(
+    rows: DataFrame, shapes: DataFrame, groups: Sequence[str] = (GROUP,)
+) -> DataFrame:
     """Give each row the ``scheme``, ``m`` and ``k`` of its group; rows without one are dropped."""
     shapes = shapes.select(*groups, *SHAPE_COLUMNS)
     few = fetch_if_small(shapes)

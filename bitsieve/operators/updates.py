@@ -40,7 +40,7 @@ def apply_updates(rated: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def membership_changes(rated: DataFrame, latest: DataFrame) -> DataFrame:
-    """The rows that each updated title has in a bucket, ``before`` and ``after``, if they differ."""
+    """Each updated title's rows per bucket ``before`` and ``after``, where the numbers differ."""
     before = rated.groupBy(KEY, GROUP).agg(F.expr("count(*) AS before"))
     after = rate_updates(latest).select(KEY, GROUP, F.expr("1L AS after"))
     touched = before.join(latest, KEY, "left_semi")

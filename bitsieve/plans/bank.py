@@ -36,7 +36,9 @@ def join_pages(pages: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return shapes, bits
 
 
-def larger_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
+def larger_batches(
+    batches: Iterable[pa.RecordBatch], size: int = 2**20
+) -> Iterator[pa.RecordBatch]:
     """Join batches until they reach ``size`` bytes, to spread the cost of each numpy call."""
     pending, pending_bytes = [], 0
     for batch in batches:
@@ -50,7 +52,7 @@ def larger_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iter
 
 
 class _Tests(NamedTuple):
-    """Rows of a batch, each with one filter to visit. ``slot`` is a single number if all share it."""
+    """Rows of a batch, each with a filter to visit. ``slot`` is a single number if all share it."""
 
     row: np.ndarray
     slot: np.ndarray
@@ -151,7 +153,7 @@ class Bank:
         return table.append_column("accepted", pa.array(accepted)).filter(tested > 0)
 
     def _meetings(self, rows: pa.RecordBatch) -> Iterator[tuple[_Tests, str, Iterator[np.ndarray]]]:
-        """Each row with the first filter of its family, then the second, and so on, and its hashes."""
+        """The rows with the first filter of their family, then the second, and so on."""
         keys = rows[self._key]
         family = np.where(keys.is_valid(), self._family_of(rows), -1)
         for scheme, (slots, families) in self._by_scheme.items():
@@ -185,7 +187,7 @@ class Bank:
                 yield tests.where(finished)
                 tests = tests.where(~finished)
 
-    def _locate(self, tests: _Tests, scheme: str, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _locate(self, tests: _Tests, scheme: str, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The byte and the bit in it for each test. ``^ 7`` makes the words big-endian."""
         pos = positions(_at(hashes, tests.row), _at(self._m, tests.slot), scheme)
         return _at(self._start, tests.slot) + ((pos >> 3) ^ 7), (1 << (pos & 7)).astype(np.uint8)

@@ -18,7 +18,7 @@ from bitsieve.sources.filter_files import read_filter_files, write_filter_files
 
 
 def audit_murmur3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The false-positive rate that each bucket's 1% filter really gives, also written as a report."""
+    """The false-positive rate that each bucket's 1% filter really gives, as in its report file."""
     return run_rate_audit(spark, dump_folder(spark, data_dir), scratch_path(spark, "report"))
 
 

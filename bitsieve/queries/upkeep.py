@@ -1,4 +1,4 @@
-"""How the bucket filters fare against the newest dump and the change feed, and how they catch up."""
+"""How the bucket filters fare against the newest dump and the change feed, and catch up."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ def forecast_filter_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved filters before and after the newest dump is merged into them."""
     path = saved_bucket_filters(spark, data_dir)
-    before = count_set_bits(load_filters(spark, path)).selectExpr("bucket", "set_bits AS bits_before")
+    fills = count_set_bits(load_filters(spark, path))
+    before = fills.selectExpr("bucket", "set_bits AS bits_before")
     after = checksums(upkeep.append_to_saved_filters(dump_rows(spark, data_dir), path))
     return sum_by(["bucket"], before, after.drop("scheme")).select(
         "bucket", "m", "k", "bits_before", "set_bits", "position_sum"

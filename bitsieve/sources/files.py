@@ -80,7 +80,8 @@ class Location:
             choice = self._java("Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(choice, 1)
             options[0] = choice.OVERWRITE
-            context = self._java("FileContext").getFileContext(self._path.toUri(), self._hadoop_conf)
+            uri = self._path.toUri()
+            context = self._java("FileContext").getFileContext(uri, self._hadoop_conf)
             context.rename(self._path, target._path, options)
 
     def _java(self, name: str):

@@ -74,7 +74,8 @@ def _write_blob(pages: pa.Table, uri: str) -> None:
     used_words = len(np.trim_zeros(bits.view(np.uint64), "b"))
     storage, path = FileSystem.from_uri(uri)
     with storage.open_output_stream(path, compression=None) as file:
-        file.write(struct.pack(HEADER_FORMAT, shape["m"][0].as_py(), shape["k"][0].as_py(), used_words))
+        m, k = shape["m"][0].as_py(), shape["k"][0].as_py()
+        file.write(struct.pack(HEADER_FORMAT, m, k, used_words))
         file.write(bits[: used_words * WORD_BYTES].data)
 
 

@@ -110,12 +110,15 @@ class VersionedTable:
 
     def _latest(self) -> _Version:
         notes = [name for name in self._notes.names() if name.endswith(".json")]
-        return _Version(**json.loads((self._notes / notes[-1]).read_text())) if notes else _Version()
+        if not notes:
+            return _Version()
+        return _Version(**json.loads((self._notes / notes[-1]).read_text()))
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        scans = (self._spark.read.schema(schema).parquet(f"{self._root}/{name}") for name in folders)
+        reader = self._spark.read.schema(schema)
+        scans = (reader.parquet(f"{self._root}/{name}") for name in folders)
         return reduce(lambda top, below: top.unionByName(below), scans).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> str:

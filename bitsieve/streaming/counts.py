@@ -1,4 +1,4 @@
-"""Keep bucket counts, and the filter sizes that they call for, current while ratings files arrive."""
+"""Keep bucket counts, and the filter sizes that they call for, current as ratings files arrive."""
 
 from __future__ import annotations
 

@@ -40,7 +40,9 @@ def first_seen(lookups: DataFrame, total_bits: int, k: int = 7) -> DataFrame:
     m = total_bits // shards // WORD_BITS * WORD_BITS
     shape = pa.table({"scheme": [MURMUR3], "m": [m], "k": [k]})
 
-    def emit_new(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def emit_new(
+        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         bits = bytearray(state.get[0] if state.exists else m // 8)
         bank = Bank(shape, np.frombuffer(bits, np.uint8), KEY, on=[])
         for frame in frames:

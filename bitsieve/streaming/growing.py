@@ -40,9 +40,10 @@ def start_growing_filters(
     p: float = DEFAULT_RATE,
     slice_capacity: int = 2**25,
 ) -> StreamingQuery:
-    """Add each rate update's id to its bucket's growing filter. Earlier ids are never read again."""
+    """Add each rate update's id to its bucket's growing filter, never reading earlier ids again."""
     table = FilterTable(updates.sparkSession, filters_path)
-    table.create(filter_schema(StructType.fromDDL("bucket int, tier int, slices int, slice_no int")))
+    groups = StructType.fromDDL("bucket int, tier int, slices int, slice_no int")
+    table.create(filter_schema(groups))
 
     def add(rated: DataFrame, batch: Batch) -> None:
         table.upsert(additions(rated, Sieve(table.read()), p, slice_capacity), batch)
@@ -91,7 +92,7 @@ def accepting_buckets(ids: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def audit_growing_filters(filters: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
-    """Test each bucket's growing filter on its true ``members`` and on the distinct ids ``others``."""
+    """Test each bucket's growing filter on its ``members`` and on the distinct ids ``others``."""
     ids = bucket_flags(members).join(others.selectExpr(KEY, "true AS listed"), KEY, "full")
     outcomes = (
         accepting_buckets(ids, filters)
@@ -115,7 +116,8 @@ def audit_growing_filters(filters: DataFrame, members: DataFrame, others: DataFr
 def _hits(ids: DataFrame, sieve: Sieve, on: Sequence[str]) -> DataFrame:
     """Test ids on their own slice of every tier, keeping those that no tier accepts."""
     slice_counts = sieve.shapes().agg(F.collect_set("slices")).first()[0] or [1]
-    sliced = ids.withColumn("slices", F.explode(F.lit(slice_counts))).withColumn("slice_no", _slice_no())
+    per_count = ids.withColumn("slices", F.explode(F.lit(slice_counts)))
+    sliced = per_count.withColumn("slice_no", _slice_no())
     return sieve.hits(sliced, on=[*on, "slices", "slice_no"], outer=True)
 
 
@@ -129,7 +131,10 @@ def _newest_tiers(filters: DataFrame) -> DataFrame:
     tiers = (
         count_set_bits(filters)
         .groupBy(*_TIER, *SHAPE_COLUMNS)
-        .agg(entries_from_bits(F.sum("set_bits"), m, k).alias("held"), (m * LN2 / k).alias("capacity"))
+        .agg(
+            entries_from_bits(F.sum("set_bits"), m, k).alias("held"),
+            (m * LN2 / k).alias("capacity"),
+        )
     )
     newest = "max(struct(tier, slices, scheme, m, k, capacity - held AS room)) AS newest"
     by_bucket = tiers.groupBy(GROUP).agg(F.expr(newest), F.expr("sum(held) AS held"))

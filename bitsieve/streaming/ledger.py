@@ -1,9 +1,9 @@
 """An append-only table of lookups that also serves to recognise redelivered ones.
 
-A redelivered lookup is an exact copy, ``arrived_at`` included, so its original can only be in a batch
-that reached that time. Batches are filed as ``up_to=<date>/batch=<label>/route=<route>``, and a new
-batch is checked against just the folders and row groups that its own times touch. No lookup counts
-twice however late it comes, and the stream holds no state that grows.
+A redelivered lookup is an exact copy, ``arrived_at`` included, so its original can only be in a
+batch that reached that time. Batches are filed as ``up_to=<date>/batch=<label>/route=<route>``, and
+a new batch is checked against just the folders and row groups that its own times touch. No lookup
+counts twice however late it comes, and the stream holds no state that grows.
 """
 
 from __future__ import annotations

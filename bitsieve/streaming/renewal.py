@@ -76,7 +76,8 @@ class RenewingScreen:
         def handle(events: DataFrame, batch: Batch) -> None:
             if not self._history.holds(batch):
                 self._apply(events.where(F.isnull(LOOKUP)), batch)
-                self._screen(events.where(F.isnotnull(LOOKUP)).select(lookups.columns), ledger, batch)
+                asked = events.where(F.isnotnull(LOOKUP)).select(lookups.columns)
+                self._screen(asked, ledger, batch)
             self._swap(batch)
 
         return schedule.for_each_batch(stack(updates, lookups), handle)

@@ -25,9 +25,8 @@ def replay(logs: Sequence[DataFrame], start: Callable[..., StreamingQuery], peri
     length = (last - first) // periods + 1
 
     for begin in range(first, last + 1, length):
-        in_period = (
-            f"arrived_at >= timestamp_micros({begin}) AND arrived_at < timestamp_micros({begin + length})"
-        )
+        bounds = (F.timestamp_micros(F.lit(time)) for time in (begin, begin + length - 1))
+        in_period = F.col("arrived_at").between(*bounds)
         streams = []
         for number, log in enumerate(logs):
             inbox = f"{folder}/inbox-{number}"

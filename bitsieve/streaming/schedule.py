@@ -30,7 +30,8 @@ class Schedule:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for ``stream`` with this trigger and checkpoint."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        return stream.writeStream.trigger(**trigger).option("checkpointLocation", self.checkpoint_path)
+        writer = stream.writeStream.trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint_path)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"

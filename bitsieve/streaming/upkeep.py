@@ -40,7 +40,7 @@ def start_filter_upkeep(
 
 
 def united_filters(spark: SparkSession, path: str, groups: Sequence[str]) -> VersionedTable:
-    """The table of packed filters, with their numbers of ``inputs``, that ``start_merging`` keeps."""
+    """The packed filters, with their numbers of ``inputs``, that ``start_merging`` keeps."""
     return VersionedTable(spark, path, partial(unite_by_shape, groups=groups))
 
 
@@ -63,9 +63,13 @@ def start_merging(
 
 
 def start_daily_filters(
-    lookups: DataFrame, capacity: int, filters_path: str, schedule: Schedule, p: float = DEFAULT_RATE
+    lookups: DataFrame,
+    capacity: int,
+    filters_path: str,
+    schedule: Schedule,
+    p: float = DEFAULT_RATE,
 ) -> StreamingQuery:
-    """Keep one filter of requested ids per UTC ``day`` of ``asked_at``, each sized for ``capacity``.
+    """Keep one filter of requested ids per UTC ``day`` of ``asked_at``, sized for ``capacity``.
 
     Late and repeated rows are simply ORed into their day, so there is no watermark and no state.
     """

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-ODD_IDS = ["", " ", " mv1", "MV1", "mv1", '"mv', "#mv", "\\N", "café", "café", "映画🎬", "a\0b"]
+ODD_IDS = ["", " ", " mv1", "MV1", "mv1", '"mv', "#mv", "\\N", "café", "cafe\u0301", "映画🎬", "a\0b"]
 ODD_IDS.append("long-é-" * 400)
 _SITE = 7
 
@@ -30,13 +30,14 @@ def _numbered(*rows: tuple) -> list[tuple]:
 
 
 _RATING_TEXTS = [
-    *("0.5", "10.4999", "10.5", "+.5E+1", "100e-1", "1e400", "1e-400", "-7", "7e", ".", "7d", "0x7"),
-    *("0.4999999999999999995", "0.4999999999999999994", "6.4999999999999999995", "٧", "7 "),
-    *("  2.0  \tx", " 2.0", "0000000000000000000000000000000000000000007"),
+    *("0.5", "10.4999", "10.5", "+.5E+1", "100e-1", "1e400", "1e-400", "-7"),
+    *("7e", ".", "7d", "0x7"),
+    *("0.4999999999999999995", "0.4999999999999999994", "6.4999999999999999995", "٧", "7\u2028"),
+    *("  2.0  \tx", "\u00a02.0", "0000000000000000000000000000000000000000007"),
 ]
 _LINES = [f"{key}\t6.5" for key in ODD_IDS] + [f"odd\t{text}" for text in _RATING_TEXTS]
 _LINES += ["", "\t", "no tab", "mv1\t1", "mv1\t1"]
-_COUNT_LINES = ["007\t0005", "7\t2147483647", "8\t2147483648", "0\t1", "9\t1 ", "9" * 30 + "\t1"]
+_COUNT_LINES = ["007\t0005", "7\t2147483647", "8\t2147483648", "0\t1", "9\t1\u2028", "9" * 30 + "\t1"]
 
 _ADDED = {
     "rating_lines": [("odd.tsv", number, line) for number, line in enumerate(_LINES, 1)]
@@ -55,15 +56,15 @@ _ADDED = {
     )
     * 2,
     "title_lookups": _numbered(
-        *((key, bucket, _SITE, _march(1, 23, 45), _march(2)) for key in ODD_IDS for bucket in (1, 2, 7)),
+        *((key, b, _SITE, _march(1, 23, 45), _march(2)) for key in ODD_IDS for b in (1, 2, 7)),
         ("mv1", 10, None, datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc), _march(2)),
         ("mv1", 2**31 - 1, _SITE, None, _march(2)),
         (None, None, None, None, _march(31)),
     )
     * 2,
     "title_catalog": [
-        (key, key, ["", "film", None][place % 3], None, -1, [None, [], [None, "", "", "x"]][place % 3])
-        for place, key in enumerate(ODD_IDS)
+        (key, key, ["", "film", None][n % 3], None, -1, [None, [], [None, "", "", "x"]][n % 3])
+        for n, key in enumerate(ODD_IDS)
     ],
     "count_lines": [(_SITE, "part", number, line) for number, line in enumerate(_COUNT_LINES, 1)]
     + [(_SITE, "é", 1, "1\t3"), (_SITE, "z", 9, "1\t4"), (8, "_SUCCESS", 1, "1\t1")],
@@ -113,7 +114,8 @@ _KEPT = {
 def write_awkward_tables(source: Path, target: Path) -> None:
     for name, rows in _ADDED.items():
         table = pq.read_table(source / f"{name}.parquet", filters=_KEPT.get(name))
-        added = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
+        records = [dict(zip(table.column_names, row)) for row in rows]
+        added = pa.Table.from_pylist(records, table.schema)
         pq.write_table(pa.concat_tables([table, added]), target / f"{name}.parquet")
 
 

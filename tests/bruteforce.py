@@ -15,7 +15,8 @@ def murmur3(data: bytes, seed: int) -> int:
     state = seed
     for start in range(0, len(data), 4):
         piece = data[start : start + 4]
-        state ^= rotate(int.from_bytes(piece, "little") * 0xCC9E2D51 % _WRAP, 15) * 0x1B873593 % _WRAP
+        block = int.from_bytes(piece, "little")
+        state ^= rotate(block * 0xCC9E2D51 % _WRAP, 15) * 0x1B873593 % _WRAP
         if len(piece) == 4:
             state = (rotate(state, 13) * 5 + 0xE6546B64) % _WRAP
     state ^= len(data)

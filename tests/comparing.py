@@ -32,8 +32,8 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _alike(got, wanted), f"{name} should be {wanted} in {actual.slice(row, 1).to_pylist()}"
+        for row, wanted in zip(actual.to_pylist(), expected[name].to_pylist()):
+            assert _alike(row[name], wanted), f"{name} should be {wanted} in {row}"
 
 
 def _alike(got: object, wanted: object) -> bool:

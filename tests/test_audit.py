@@ -45,7 +45,8 @@ def test_empty_buckets_accept_nothing_and_a_lone_bucket_has_no_rate(spark):
 def test_large_groups_give_the_rate_that_theory_expects(spark):
     rows = spark.range(400_000).selectExpr("id AS customer", "string(id % 4) AS segment")
     for row in audit(rows, key="customer", group="segment").collect():
-        assert row.fp_rate == pytest.approx((1 - math.exp(-row.k * row.n / row.m)) ** row.k, rel=0.1)
+        expected = (1 - math.exp(-row.k * row.n / row.m)) ** row.k
+        assert row.fp_rate == pytest.approx(expected, rel=0.1)
 
 
 def test_slices_give_the_same_audit_when_shuffled(spark, order_ratings, request):

@@ -21,7 +21,8 @@ MIXED_SHAPES = [
     (5, "murmur3", 0, 0),
     (9, "murmur3", 70_000, 3),
 ]
-ROWS = [(f"mv{n}", n % 6 + 1) for n in range(900)] + [(key, 2) for key in ODD_IDS] + [("hot", 1)] * 450
+ROWS = [(f"mv{n}", n % 6 + 1) for n in range(900)] + [(key, 2) for key in ODD_IDS]
+ROWS += [("hot", 1)] * 450
 NULL_ROWS = [(None, 1), ("mv1", None)]
 PLAIN = {
     bucket: PlainFilter((key for key, own in ROWS if own == bucket), m, k, scheme)
@@ -77,7 +78,8 @@ def test_any_key_and_group_types_will_do(spark, either_way):
     rows = [(n, ["", "é", "Film"][n % 3], date(2025, 2, n % 2 + 1), noon) for n in range(60)]
     visits = frame(spark, rows, "user bigint, kind string, day date, hour timestamp")
     filters = filters_for(visits, key="user", groups=["kind", "day", "hour"])
-    assert tuples(might_contain(visits, filters, "user")) == [(*row, True) for row in tuples(visits)]
+    answers = might_contain(visits, filters, "user")
+    assert tuples(answers) == [(*row, True) for row in tuples(visits)]
 
 
 def test_one_filter_for_a_whole_table(spark, either_way):

@@ -32,11 +32,13 @@ def plain_cascade(max_levels: int) -> list[tuple]:
 def test_a_saved_cascade_is_exact(spark, tmp_path):
     assert tuples(build_cascade(frame(spark, ROWS), str(tmp_path))) == plain_cascade(30)
     questions = frame(spark, [(key, bucket) for key in IDS for bucket in (1, 2, 3, 7, 9)])
-    assert tuples(cascade_members(questions, load_filters(spark, str(tmp_path)))) == sorted(set(ROWS))
+    members = cascade_members(questions, load_filters(spark, str(tmp_path)))
+    assert tuples(members) == sorted(set(ROWS))
 
 
 def test_a_cascade_stops_at_its_last_level(spark, tmp_path, small_banks):
-    assert tuples(build_cascade(frame(spark, ROWS), str(tmp_path), max_levels=2)) == plain_cascade(2)
+    levels = build_cascade(frame(spark, ROWS), str(tmp_path), max_levels=2)
+    assert tuples(levels) == plain_cascade(2)
 
 
 @pytest.mark.parametrize("max_tries", [2, 20])

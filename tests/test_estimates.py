@@ -46,7 +46,8 @@ def test_overlap_of_the_table_and_the_dump(spark, awkward_dir):
     sql = """WITH $rated, $dump
              SELECT bucket, count(was), count(now), count(*), count(was + now)
              FROM (SELECT DISTINCT bucket, title_id, 1 AS was FROM rated)
-             FULL JOIN (SELECT DISTINCT bucket, title_id, 1 AS now FROM dump) USING (bucket, title_id)
+             FULL JOIN (SELECT DISTINCT bucket, title_id, 1 AS now FROM dump)
+             USING (bucket, title_id)
              GROUP BY bucket ORDER BY bucket"""
     exact = zip(*run_sql(expand(sql), awkward_dir).to_pydict().values())
     result = tuples(estimate_dump_overlap(spark, awkward_dir))

@@ -24,7 +24,8 @@ STRICT = Quarantine(strict=True)
 
 
 def ids_in(bucket: int) -> list[str]:
-    return [key for key, text in TITLES.items() if Decimal(text).quantize(1, ROUND_HALF_UP) == bucket]
+    rounded = {key: Decimal(text).quantize(1, ROUND_HALF_UP) for key, text in TITLES.items()}
+    return [key for key in TITLES if rounded[key] == bucket]
 
 
 def file_of(plain: PlainFilter) -> bytes:
@@ -79,7 +80,8 @@ def test_an_output_may_not_hold_the_input(spark, ratings, tmp_path):
 
 
 def test_a_stopped_run_is_refused_and_a_restart_repairs_it(spark, ratings, tmp_path):
-    counts, filters, result = folders = [tmp_path / name for name in ("counts", "my filters", "result")]
+    folders = [tmp_path / name for name in ("counts", "my filters", "result")]
+    counts, filters, result = folders
     paths = [str(folder) for folder in folders]
     for folder in folders:
         folder.mkdir()
@@ -125,8 +127,9 @@ def test_the_probe_stage_needs_ten_sound_files(spark, ratings, tmp_path):
 def test_loading_twice_leaves_one_load(spark, ratings, tmp_path):
     for _ in range(2):
         table = load_ratings(spark, ratings, str(tmp_path / "table"))
-    assert tuples(table, "title_id", "rating") == [(key, Decimal(text)) for key, text in TITLES.items()]
+    assert tuples(table, "title_id", "rating") == list(zip(TITLES, map(Decimal, RATINGS)))
 
 
 def test_validation_names_the_first_bad_line(spark, ratings):
-    assert tuples(validate_ratings(spark, ratings)) == [("ratings.tsv", 19, 18, 0, 1, 0, 1, False, True)]
+    report = validate_ratings(spark, ratings)
+    assert tuples(report) == [("ratings.tsv", 19, 18, 0, 1, 0, 1, False, True)]

@@ -70,7 +70,9 @@ def test_hashes_equal_those_of_the_java_libraries(spark):
             assert (first, second) == (java_hash(key.encode(), 0), java_hash(key.encode(), first))
 
 
-@pytest.mark.parametrize(("scheme", "expected"), [("murmur2", [2, 2, 3, 0]), ("murmur3", [3, 2, 2, 0])])
+@pytest.mark.parametrize(
+    ("scheme", "expected"), [("murmur2", [2, 2, 3, 0]), ("murmur3", [3, 2, 2, 0])]
+)
 def test_positions_of_negative_and_extreme_hashes(spark, scheme, expected):
     hashes = [-7, 7, -(2**31), -5]
     assert positions(np.int32(hashes), np.int32([5] * 4), scheme).tolist() == expected

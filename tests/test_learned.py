@@ -32,7 +32,8 @@ def test_the_model_beats_scoring_by_kind_on_held_out_titles(answers):
 
 
 def test_the_answers_follow_from_the_scores(answers):
-    assert list(answers.held_out) == [chain(key, "murmur2", 1)[0] % 5 == 0 for key in answers.title_id]
+    held_out = [chain(key, "murmur2", 1)[0] % 5 == 0 for key in answers.title_id]
+    assert list(answers.held_out) == held_out
     others = sorted(answers.score[~answers.held_out & ~answers.is_member], reverse=True)
     assert answers.by_model.equals(answers.score > others[len(others) // 5])
     backup = sized_filter(answers.title_id[answers.is_member & ~answers.by_model], 0.25)

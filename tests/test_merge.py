@@ -42,6 +42,6 @@ def test_filters_of_different_shapes_do_not_merge(spark, other):
 )
 def test_running_unions(shards, options, covered):
     united = running_union(shards, "shard", **options).where("bucket = 1").drop("bucket")
-    held = ([key for key, bucket, shard in ROWS if bucket == 1 and shard in part] for part in covered)
+    held = ([key for key, own, shard in ROWS if own == 1 and shard in part] for part in covered)
     expected = [PlainFilter(keys, 40_000, 3).checksum() for keys in held]
     assert checksum_by_group(united) == dict(enumerate(expected))

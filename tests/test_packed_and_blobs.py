@@ -5,7 +5,12 @@ import pytest
 from bitsieve.jobs.exchange import export_filters, import_filters, merge_shard_filters
 from bitsieve.model import InvalidInput
 from bitsieve.operators.blobs import export_filter_blobs, import_filter_blobs
-from bitsieve.operators.packed import compare_filters, describe_filters, pack_filters, unpack_filters
+from bitsieve.operators.packed import (
+    compare_filters,
+    describe_filters,
+    pack_filters,
+    unpack_filters,
+)
 from bitsieve.sources.filter_files import read_filter_files
 from bitsieve.sources.filter_table import load_filters
 from bitsieve.sources.quarantine import Quarantine
@@ -17,7 +22,7 @@ SOUND = [
     (1, "murmur2", 0, 0, []),
     (2, "murmur2", 200, 1, [1 - 2**63, 0, 0, 0]),
     (3, "murmur2", 100, 3, [36046423565008896, 268701728]),
-    (4, "murmur2", 64 * 1100, 2, [_RANDOM.randrange(-(2**63), 2**63) for _ in range(600)] + [0] * 500),
+    (4, "murmur2", 64 * 1100, 2, [_RANDOM.getrandbits(64) - 2**63 for _ in range(600)] + [0] * 500),
     (5, "murmur2", 65, 1, [0, 0]),
 ]
 UNSOUND = (6, "murmur2", 3, 1, [8])
@@ -62,13 +67,14 @@ def test_export_reports_unsound_filters(spark, tmp_path):
 
 
 def test_import_from_folders_of_raw_files(spark, tmp_path):
-    files = {"filter1": blob(130, 2, 5), "filter2": blob(64, 1, 1)[:-1], "filter3": b"", "notes": b"x"}
+    files = {"filter1": blob(130, 2, 5), "filter2": blob(64, 1, 1)[:-1], "filter3": b"", "x": b"x"}
     for site in (1, 2):
         (tmp_path / f"in/site={site}").mkdir(parents=True)
         for name, data in files.items():
             (tmp_path / f"in/site={site}/{name}").write_bytes(data)
     table, aside = str(tmp_path / "table"), str(tmp_path / "aside")
-    import_filters(read_filter_files(spark, str(tmp_path / "in")), table, ["site"], Quarantine(aside))
+    found = read_filter_files(spark, str(tmp_path / "in"))
+    import_filters(found, table, ["site"], Quarantine(aside))
 
     saved = tuples(pack_filters(load_filters(spark, table)))
     assert saved == [(site, 1, "murmur2", 130, 2, [5, 0, 0]) for site in (1, 2)]
@@ -77,7 +83,8 @@ def test_import_from_folders_of_raw_files(spark, tmp_path):
 
 
 def test_merging_shards_reports_or_refuses_mismatches(spark, tmp_path):
-    rows = [(1, "murmur2", 9, 1, [1]), (1, "murmur2", 9, 1, [4]), *((2, "murmur2", m, 1, [1]) for m in (8, 9))]
+    shards = [(1, 9, 1), (1, 9, 4), (2, 8, 1), (2, 9, 1)]
+    rows = [(bucket, "murmur2", m, 1, [word]) for bucket, m, word in shards]
     packed, table = frame(spark, rows, PACKED), str(tmp_path / "table")
     with pytest.raises(InvalidInput, match="differ in shape"):
         merge_shard_filters(packed, ["bucket"], table, Quarantine(strict=True))

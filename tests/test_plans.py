@@ -93,7 +93,9 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
     cluster.conf.get.return_value = None

@@ -4,7 +4,12 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from bitsieve.functions.formulas import most_hashes
-from bitsieve.operators.counting import all_buckets, count_by_group, negatives_by_group, order_by_group
+from bitsieve.operators.counting import (
+    all_buckets,
+    count_by_group,
+    negatives_by_group,
+    order_by_group,
+)
 from bitsieve.operators.sizing import attach_params, size_filters, size_from_distinct_estimate
 from tests import bruteforce
 from tests.frames import SHAPES, frame, tuples

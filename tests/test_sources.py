@@ -1,4 +1,5 @@
 import gzip
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -76,7 +77,8 @@ def test_saved_filters_load_bit_for_bit_and_by_bucket(spark, tmp_path):
 
     for unwanted in tmp_path.glob("*/bucket=1/*.parquet"):
         unwanted.write_bytes(b"unreadable")
-    assert tuples(load_filters(spark, path, {"bucket": [2, 3]})) == tuples(filters.where("bucket > 1"))
+    loaded = load_filters(spark, path, {"bucket": [2, 3]})
+    assert tuples(loaded) == tuples(filters.where("bucket > 1"))
 
 
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
@@ -94,7 +96,7 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
 
 def test_upserts_merge_compact_and_ignore_repeated_batches(spark, tmp_path):
     def open_table():
-        return VersionedTable(spark, str(tmp_path), lambda rows: sum_by(["bucket"], rows), max_folders=2)
+        return VersionedTable(spark, str(tmp_path), partial(sum_by, ["bucket"]), max_folders=2)
 
     open_table().replace(frame(spark, [(9, 9)], COUNTS))
     (of_earlier_run,) = tmp_path.glob("rows-*")

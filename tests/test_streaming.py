@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -46,9 +47,9 @@ class Inbox:
         """Start the job anew for each delivery, and make it do the last one twice."""
         for rows in deliveries:
             self.deliver(rows)
-            start(self.stream, self.schedule).awaitTermination()
+            start(self.stream, schedule=self.schedule).awaitTermination()
         forget_last_commit(Path(self.schedule.checkpoint_path))
-        start(self.stream, self.schedule).awaitTermination()
+        start(self.stream, schedule=self.schedule).awaitTermination()
 
 
 def forget_last_commit(progress: Path) -> None:
@@ -73,7 +74,8 @@ def test_bucket_counts(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("in", "counts", "invalid")]
 
     def catch_up():
-        for query in counts.start_bucket_counts(spark, *paths, Schedule(str(tmp_path / "progress"))):
+        schedule = Schedule(str(tmp_path / "progress"))
+        for query in counts.start_bucket_counts(spark, *paths, schedule):
             query.awaitTermination()
 
     for name, text in (("a.tsv", "id\trating\na\t6.5\n"), ("b.tsv", "a\t6.5\n\t1\n\n")):
@@ -91,7 +93,7 @@ def test_filter_upkeep(spark, tmp_path):
     first = [f"mv{n}" for n in range(9000)]
     save_filters(filters_for(frame(spark, [(key, 1) for key in first] + [("a", 2)])), path)
     Inbox(spark, tmp_path, "rating_updates").run(
-        lambda stream, schedule: upkeep.start_filter_upkeep(stream, path, schedule, Quarantine(aside)),
+        partial(upkeep.start_filter_upkeep, filters_path=path, quarantine=Quarantine(aside)),
         [rate(1, "x", 1), rate(2, "a", 2, "withdraw")],
         [rate(1, "x", 1), rate(3, "", 1), rate(4, "homeless", 3)],
     )
@@ -108,7 +110,7 @@ def test_merging_shards(spark, tmp_path):
 
     path, aside, groups = str(tmp_path / "united"), str(tmp_path / "aside"), ["site_id"]
     Inbox(spark, tmp_path, "stored_filters").run(
-        lambda stream, schedule: upkeep.start_merging(stream, groups, path, schedule, Quarantine(aside)),
+        partial(upkeep.start_merging, groups=groups, table_path=path, quarantine=Quarantine(aside)),
         [shard(1, 8, 1), shard(2, 9, 2)],
         [shard(3, 8, 4), shard(4, 8, 4), shard(5, 8, 256)],
     )
@@ -126,7 +128,8 @@ def test_ids_age_out_of_rolling_filters(spark, tmp_path):
     )
     held = {1: ["a", "late"], 2: ["a", "late", "b"], 3: ["b"]}
     assert checksum_by_group(upkeep.rolling_filters(load_filters(spark, path), days=2)) == {
-        date(2025, 3, day): PlainFilter(keys, *shape(100, 0.01)).checksum() for day, keys in held.items()
+        date(2025, 3, day): PlainFilter(keys, *shape(100, 0.01)).checksum()
+        for day, keys in held.items()
     }
 
 
@@ -148,9 +151,8 @@ def test_screening_routes_each_lookup_once_however_late(spark, tmp_path, either_
 
 def test_late_lookups_correct_their_hour(spark, tmp_path):
     rated, plain = frame(spark, [("a", 1)]), sized_filter(["a"])
-    passes, fails = (
-        next(key for key in map(str, range(10**5)) if (key in plain) == wanted) for wanted in (True, False)
-    )
+    passes = next(key for key in map(str, range(10**5)) if key in plain)
+    fails = next(key for key in map(str, range(10**5)) if key not in plain)
     paths = str(tmp_path / "ledger"), str(tmp_path / "hourly")
     Inbox(spark, tmp_path, "title_lookups").run(
         lambda stream, schedule: screening.start_hourly_monitor(
@@ -184,7 +186,7 @@ def test_growing_filters_keep_their_error_through_many_tiers(spark, tmp_path):
     path, ends = str(tmp_path / "filters"), (0, 100, 300, 900, 12_000)
     members = [(f"mv{n}", 1) for n in range(ends[-1])] + [("", 2)]
     Inbox(spark, tmp_path, "rating_updates").run(
-        lambda stream, schedule: growing.start_growing_filters(stream, path, schedule, slice_capacity=5000),
+        partial(growing.start_growing_filters, filters_path=path, slice_capacity=5000),
         *(
             [rate(n, *members[n]) for n in [*range(start // 2, end), -1]]
             for start, end in zip(ends, ends[1:])
@@ -204,7 +206,8 @@ def test_growing_filters_keep_their_error_through_many_tiers(spark, tmp_path):
 
 def test_a_drifting_filter_is_swapped_even_if_the_job_stops_first(spark, tmp_path, monkeypatch):
     rated = frame(spark, [(f"mv{n}", n % 2 + 1) for n in range(200)])
-    updates, lookups = (Inbox(spark, tmp_path, name) for name in ("rating_updates", "title_lookups"))
+    updates = Inbox(spark, tmp_path, "rating_updates")
+    lookups = Inbox(spark, tmp_path, "title_lookups")
     screen = RenewingScreen(rated, str(tmp_path / "screen"))
 
     def catch_up():
@@ -227,7 +230,8 @@ def test_a_drifting_filter_is_swapped_even_if_the_job_stops_first(spark, tmp_pat
     history = {(row.batch_no, row.bucket): row for row in screen.history().collect()}
     assert [case for case, row in history.items() if row.rebuilt] == [(0, 1)]
     assert history[0, 1].fp_rate > 0.3 > 0.02 > history[1, 1].fp_rate
-    assert (history[1, 1].lookups, history[1, 1].negatives, history[1, 2].negatives) == (1301, 1001, 2000)
+    assert (history[1, 1].lookups, history[1, 1].negatives) == (1301, 1001)
+    assert history[1, 2].negatives == 2000
 
     current = [f"mv{n}" for n in range(2, 200, 2)] + [f"new{n}" for n in range(300)]
     saved = checksum_by_group(load_filters(spark, str(tmp_path / "screen/filters")))
@@ -241,7 +245,9 @@ def test_a_replay_delivers_every_row_once_in_arrival_order(spark):
     batches = []
 
     def start(stream, schedule):
-        return schedule.for_each_batch(stream, lambda rows, _: batches.append(tuples(rows, "lookup_id")))
+        return schedule.for_each_batch(
+            stream, lambda rows, _: batches.append(tuples(rows, "lookup_id"))
+        )
 
     replay([log], start, periods=3)
     assert batches == [[(0,), (1,)], [(5,)], [(8,), (9,)]]

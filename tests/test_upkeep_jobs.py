@@ -52,7 +52,9 @@ def test_appending_keeps_shapes_adds_groups_and_can_be_repeated(spark, filters_p
         assert after[5] == sized_filter(["new", "new"]).checksum()
 
 
-def test_a_rebuild_survives_a_stop_and_a_repeat(spark, rated, updates, filters_path, tmp_path, monkeypatch):
+def test_a_rebuild_survives_a_stop_and_a_repeat(
+    spark, rated, updates, filters_path, tmp_path, monkeypatch
+):
     ratings_path, aside = str(tmp_path / "ratings"), str(tmp_path / "aside")
     ratings = VersionedTable(spark, ratings_path)
     ratings.replace(rated)
