@@ -29,7 +29,7 @@ def check_stale_filters(old: DataFrame, new: DataFrame, p: float = DEFAULT_RATE)
     answers = might_contain(count_by_group(new, [KEY, GROUP]), filters_for(old, p))
     causes = (
         answers.join(bucket_flags(old), KEY, "left")
-        .withColumn("known", is_flagged(F.col("flags"), F.col(GROUP)))
+        .withColumn("known", is_flagged("flags", GROUP))
         .selectExpr(
             GROUP,
             "n AS line_count",
@@ -51,15 +51,15 @@ def membership_delta(old: DataFrame, new: DataFrame, p: float = DEFAULT_RATE) ->
         old.selectExpr(KEY, GROUP, "false AS is_new"), new.selectExpr(KEY, GROUP, "true AS is_new")
     )
     changes = (
-        both.withColumn("flag", bucket_flag(F.col(GROUP)))
+        both.withColumn("flag", bucket_flag(GROUP))
         .groupBy(KEY)
         .agg(
             F.expr("bit_or(if(is_new, 0, flag)) AS was"),
             F.expr("bit_or(if(is_new, flag, 0)) AS now"),
         )
         .where("was != now")
-        .withColumn(GROUP, F.explode(flagged_buckets(F.expr("was ^ now"))))
-        .withColumn("removed", is_flagged(F.col("was"), F.col(GROUP)))
+        .withColumn(GROUP, F.explode(flagged_buckets("was ^ now")))
+        .withColumn("removed", is_flagged("was", GROUP))
     )
     filters = filters_for(both, p, groups=["is_new", GROUP])
     return might_contain(changes, filters, asked={"is_new": "removed"}).selectExpr(
@@ -88,7 +88,7 @@ def saturation_by_day(
 
     set_bits = F.col("set_bits")
     day_before = F.lag(set_bits).over(Window.partitionBy(GROUP).orderBy("arrival_date"))
-    rate = implied_rate(set_bits, F.col("m"), F.col("k"))
+    rate = implied_rate("set_bits", "m", "k")
     return (
         count_set_bits(so_far)
         .withColumns({"new_bits": set_bits - day_before, "implied_rate": rate})
@@ -128,6 +128,6 @@ def forecast_capacity(
         )
         .withColumn("ids_per_day", slope)
         .withColumn("forecast_ids", F.greatest(F.col("mean") + slope * from_middle, "current_ids"))
-        .withColumn("forecast_bits", ideal_bits(F.col("forecast_ids"), p))
+        .withColumn("forecast_bits", ideal_bits("forecast_ids", p))
         .drop("mean", "co_moment")
     )

@@ -49,7 +49,7 @@ def counting_sketches(
 
 def estimate_entries(sketches: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """Per group, the estimated number of distinct keys over all its slices, as column ``name``."""
-    pooled = entries_from_bits(F.sum("set_bits"), F.sum("m"), F.max("k"))
+    pooled = entries_from_bits("sum(set_bits)", "sum(m)", "max(k)")
     return count_set_bits(sketches).groupBy(*groups).agg(pooled.alias(name))
 
 

@@ -206,7 +206,7 @@ def score_band_filters(
     shapes = settle(
         share_bits(demand.where("n > 0"), [budget], least_per_entry=0.0)
         .withColumn("m", within_limit(F.expr("greatest(floor(bits), 1)")))
-        .withColumns({"k": hashes_for(F.col("m"), F.col("n")), "scheme": F.lit(MURMUR3)})
+        .withColumns({"k": hashes_for("m", "n"), "scheme": F.lit(MURMUR3)})
     )
     filters = build_filters(ids.where("is_member"), shapes, groups=["band"])
     tested = ids.where("is_member OR held_out")

@@ -103,13 +103,13 @@ def candidate_buckets(lookups: DataFrame, rated: DataFrame, filters: DataFrame)
         Sieve(filters)
         .hits(requested_ids(lookups), outer=True)
         .groupBy(KEY, "lookups")
-        .agg(F.bit_or(bucket_flag(F.col("hit.bucket"))).alias("accepted"))
+        .agg(F.bit_or(bucket_flag("hit.bucket")).alias("accepted"))
         .join(bucket_flags(rated), KEY, "left")
         .select(
             KEY,
             "lookups",
-            flagged_buckets(F.col("accepted")).alias("candidates"),
-            flagged_buckets(F.col("flags")).alias("true_buckets"),
+            flagged_buckets("accepted").alias("candidates"),
+            flagged_buckets("flags").alias("true_buckets"),
         )
     )
 

@@ -102,9 +102,9 @@ def false_positive_matrix(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame
     probes = shapes.select(GROUP, F.explode(every_bucket()), "n").toDF(*pair, "probes")
     real_members = (
         count_by_group(rows, [KEY, GROUP])
-        .withColumn("flags", F.bit_or(bucket_flag(F.col(GROUP))).over(Window.partitionBy(KEY)))
+        .withColumn("flags", F.bit_or(bucket_flag(GROUP)).over(Window.partitionBy(KEY)))
         .where("bit_count(flags) > 1")
-        .select(GROUP, F.explode(flagged_buckets(F.col("flags"))), "n")
+        .select(GROUP, F.explode(flagged_buckets("flags")), "n")
         .toDF(*pair, "real_members")
     )
     return (

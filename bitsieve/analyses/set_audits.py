@@ -63,16 +63,15 @@ def audit_against_theory(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     groups = ["tested_scheme", GROUP]
     keys = checkpoint(bucket_lists(rows))
     per_scheme = count_by_group(rows).withColumn("tested_scheme", F.explode(F.lit(list(SCHEMES))))
-    shapes = size_filters(per_scheme, p, F.col("tested_scheme"))
+    shapes = size_filters(per_scheme.withColumn("scheme", F.col("tested_scheme")), p, scheme=None)
     sieve = Sieve(build_filters(members_of(keys), shapes, groups=groups, on=[GROUP]))
 
     fills = count_set_bits(sieve.filters()).drop("scheme")
-    m, k = F.col("m"), F.col("k")
     expected = "negatives * implied_rate"
     return (
         tally_outsiders(sieve, keys, fills.join(count_by_group(members_of(keys)), GROUP))
-        .withColumn("theory_rate", expected_rate(F.col("n"), m, k))
-        .withColumn("implied_rate", implied_rate(F.col("set_bits"), m, k))
+        .withColumn("theory_rate", expected_rate("n", "m", "k"))
+        .withColumn("implied_rate", implied_rate("set_bits", "m", "k"))
         .selectExpr(
             "tested_scheme AS scheme",
             GROUP,

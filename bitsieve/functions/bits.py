@@ -18,6 +18,8 @@ WORD_BITS = 64
 WORD_BYTES = 8
 PAGE_BYTES = 4096
 PAGE_WORDS = PAGE_BYTES // WORD_BYTES
+# SQL for the bytes of all words of a filter of m bits.
+FILTER_BYTES = f"(ceil(m / {WORD_BITS}) * {WORD_BYTES})"
 
 # Mask b selects the bits of a word whose index within the word has bit b set.
 _INDEX_MASKS = (
@@ -30,21 +32,15 @@ _INDEX_MASKS = (
 )
 
 
-def word_count(m: Column) -> Column:
-    """The number of words in a filter of ``m`` bits."""
-    return F.ceil(m / WORD_BITS)
+def page_numbers() -> Column:
+    """The page numbers of the row's filter of ``m`` bits. Without bits, it has an empty page 0."""
+    return F.expr(f"sequence(0, int(greatest(ceil({FILTER_BYTES} / {PAGE_BYTES}) - 1, 0)))")
 
 
-def page_numbers(m: Column) -> Column:
-    """The numbers of a filter's pages. Even a filter without bits has an empty page 0."""
-    last = F.greatest(F.ceil(m / (PAGE_WORDS * WORD_BITS)) - 1, F.lit(0))
-    return F.sequence(F.lit(0), last.cast("int"))
-
-
-def fit_to_page(bits: Column, m: Column, page: Column) -> Column:
-    """Cut ``bits``, or pad them with zeros, to the length of that page of an ``m``-bit filter."""
-    length = F.least(word_count(m) * WORD_BYTES - page * PAGE_BYTES, F.lit(PAGE_BYTES))
-    return F.rpad(bits, length.cast("int"), F.lit(bytes(1)))
+def fit_to_page(bits: Column | str) -> Column:
+    """Cut ``bits``, or pad them with zeros, to the length that the row's ``m`` and ``page`` give."""
+    length = F.expr(f"int(least({FILTER_BYTES} - page * {PAGE_BYTES}, {PAGE_BYTES}))")
+    return F.rpad(bits, length, F.lit(bytes(1)))
 
 
 def split_bytes(data: Column, size: int) -> Column:
@@ -112,16 +108,16 @@ def bit_length(words: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(words, end_of)), F.lit(0))
 
 
-def sum_of_positions(word: Column, word_idx: Column) -> Column:
-    """The sum of the positions set in one word, without listing them."""
-    total = word_idx * WORD_BITS * F.bit_count(word)
+def sum_of_positions() -> Column:
+    """The sum of the positions set in the row's ``word`` at ``word_idx``, without listing them."""
+    terms = [f"bigint(word_idx) * {WORD_BITS} * bit_count(word)"]
     for b, digits in enumerate(_INDEX_MASKS):
         mask = int.from_bytes(bytes.fromhex(digits), "big", signed=True)
-        total += F.bit_count(word.bitwiseAND(mask)) * 2**b
-    return total
+        terms.append(f"{2**b} * bit_count(word & {mask}L)")
+    return F.expr(" + ".join(terms))
 
 
-def ends_clean(last_word: Column, m: Column) -> Column:
-    """Whether the last word of an ``m``-bit filter has no bit at or above ``m``."""
-    used = F.pmod(m, F.lit(WORD_BITS)).cast("int")
+def ends_clean(last_word: Column) -> Column:
+    """Whether the last word of the row's filter has no bit at or above ``m``."""
+    used = F.expr(f"int(m % {WORD_BITS})")
     return (used == 0) | (F.call_function("shiftrightunsigned", last_word, used) == 0)

@@ -1,41 +1,42 @@
-"""Rating buckets: a rating rounded half up to an integer from 1 to 10."""
+"""Rating buckets: a rating rounded half up to an integer from 1 to 10.
 
-from __future__ import annotations
+The column functions take the names of their input columns.
+"""
 
-from decimal import Decimal
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BUCKETS = range(1, 11)
-_HALF = Decimal("0.5")
+_EVERY_BUCKET = f"sequence({BUCKETS[0]}, {BUCKETS[-1]})"
 
 
-def has_bucket(rating: Column, buckets: range = BUCKETS) -> Column:
+def has_bucket(rating: str, buckets: range = BUCKETS) -> Column:
     """Whether the rating rounds into ``buckets``. A plain range test, so scans can use it."""
-    return (rating >= buckets[0] - _HALF) & (rating < buckets[-1] + _HALF)
+    return F.expr(f"{rating} >= {buckets[0] - 0.5} AND {rating} < {buckets[-1] + 0.5}")
 
 
-def bucket_of(rating: Column) -> Column:
+def bucket_of(rating: str) -> Column:
     """The exact rating rounded half up: 6.5 gives 7, but 6.45 and 6.4999999 give 6."""
-    return F.round(rating).try_cast("int")
+    return F.expr(f"try_cast(round({rating}) AS int)")
 
 
 def every_bucket() -> Column:
     """The array of all buckets, ascending."""
-    return F.sequence(F.lit(BUCKETS[0]), F.lit(BUCKETS[-1]))
+    return F.expr(_EVERY_BUCKET)
 
 
-def bucket_flag(bucket: Column) -> Column:
+def bucket_flag(bucket: str) -> Column:
     """The bucket as one bit of an integer, so that ``bit_or`` collects a set of buckets."""
-    return F.call_function("shiftleft", F.lit(1), bucket)
+    return F.expr(f"shiftleft(1, {bucket})")
 
 
-def is_flagged(flags: Column, bucket: Column) -> Column:
+def is_flagged(flags: str, bucket: str) -> Column:
     """Whether the set ``flags`` holds the bucket; a null set is empty."""
-    return F.coalesce(flags, F.lit(0)).bitwiseAND(bucket_flag(bucket)) != 0
+    return F.expr(f"bit_get({flags}, {bucket}) <=> 1")
 
 
-def flagged_buckets(flags: Column) -> Column:
+def flagged_buckets(flags: str) -> Column:
     """The set ``flags`` as an ascending array of buckets."""
-    return F.filter(every_bucket(), lambda bucket: is_flagged(flags, bucket))
+    return F.expr(f"filter({_EVERY_BUCKET}, each -> bit_get({flags}, each) = 1)")

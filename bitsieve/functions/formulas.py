@@ -1,4 +1,7 @@
-"""The textbook relations between entries ``n``, bits ``m``, hashes ``k`` and error rate ``p``."""
+"""The textbook relations between entries ``n``, bits ``m``, hashes ``k`` and error rate ``p``.
+
+The column functions take the names of their input columns, or aggregates such as ``sum(m)``.
+"""
 
 from __future__ import annotations
 
@@ -20,19 +23,19 @@ def check_rate(p: float) -> float:
     return p
 
 
-def ideal_bits(n: Column, p: Column | float) -> Column:
+def ideal_bits(n: str, p: float | str) -> Column:
     """The unrounded number of bits that ``n`` entries need for the rate ``p``."""
-    return -n * F.ln(F.lit(p)) / LN2_SQUARED
+    return F.expr(_ideal_bits(n, p))
 
 
-def bits_for(n: Column, p: Column | float) -> Column:
+def bits_for(n: str, p: float | str) -> Column:
     """``ideal_bits`` rounded to nearest: at least 1, but 0 for no entries."""
-    return F.when(n > 0, F.greatest(F.rint(ideal_bits(n, p)), F.lit(1))).otherwise(0).cast("long")
+    return F.expr(f"bigint(if({n} > 0, greatest(rint({_ideal_bits(n, p)}), 1), 0))")
 
 
-def hashes_for(m: Column, n: Column) -> Column:
+def hashes_for(m: str, n: str) -> Column:
     """The best number of hashes for ``n`` entries in ``m`` bits: at least 1, but 0 for none."""
-    return F.when(n > 0, F.greatest(F.rint(m * LN2 / n), F.lit(1))).otherwise(0).cast("int")
+    return F.expr(f"int(if({n} > 0, greatest(rint({m} * ln(2) / {n}), 1), 0))")
 
 
 def most_hashes(p: float) -> int:
@@ -40,16 +43,21 @@ def most_hashes(p: float) -> int:
     return max(1, round(-math.log2(check_rate(p)) + LN2 / 2))
 
 
-def expected_rate(n: Column, m: Column, k: Column) -> Column:
+def expected_rate(n: str, m: str, k: str) -> Column:
     """The false-positive rate that theory predicts for ``n`` distinct entries."""
-    return F.pow(1 - F.exp(-k * n / m), k)
+    return F.expr(f"pow(1 - exp(-{k} * {n} / {m}), {k})")
 
 
-def implied_rate(set_bits: Column, m: Column, k: Column) -> Column:
+def implied_rate(set_bits: str, m: str, k: str) -> Column:
     """The chance that ``k`` random positions are all set; 0 for a filter without bits."""
-    return F.when(m > 0, F.pow(set_bits / m, k)).otherwise(0.0)
+    return F.expr(f"pow({set_bits} / greatest({m}, 1), greatest({k}, 1))")
 
 
-def entries_from_bits(set_bits: Column, m: Column, k: Column) -> Column:
+def entries_from_bits(set_bits: str, m: str, k: str) -> Column:
     """Estimate a filter's distinct entries from its fill. A full one counts as half a bit short."""
-    return F.abs(m / k * F.log1p(-F.least(set_bits, m - 0.5) / m))
+    return F.expr(f"abs({m} / {k} * log1p(-least({set_bits}, {m} - 0.5D) / {m}))")
+
+
+def _ideal_bits(n: str, p: float | str) -> str:
+    rate = p if isinstance(p, str) else f"{check_rate(p)}D"
+    return f"-{n} * ln({rate}) / (ln(2) * ln(2))"

@@ -95,7 +95,7 @@ def reconcile_site_runs(
         .join(counts_from_lines(count_lines, [SITE]), [SITE, GROUP], "left")
         .join(found, [SITE, GROUP], "left")
         .fillna({"n": 0})
-        .withColumn("expected_m", bits_for(F.col("n"), p))
-        .withColumn("expected_k", hashes_for(F.col("expected_m"), F.col("n")))
+        .withColumn("expected_m", bits_for("n", p))
+        .withColumn("expected_k", hashes_for("expected_m", "n"))
         .select(SITE, GROUP, "n", "expected_m", "expected_k", "found_m", "found_k", status)
     )

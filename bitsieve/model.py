@@ -12,6 +12,8 @@ Packed filters
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -45,10 +47,20 @@ def group_columns(filters: DataFrame) -> list[str]:
 
 def shapes_of(filters: DataFrame) -> DataFrame:
     """One row per filter of a filter table: its group, scheme, m and k."""
-    return filters.where(F.col("page") == 0).drop("page", "bits")
+    return filters.where("page = 0").drop("page", "bits")
+
 
+def key_and_groups(
+    rows: DataFrame, key: str, names: Mapping[str, str], filters: DataFrame
+) -> list[Column]:
+    """The rows' key as ``_key``, and their group columns under the names and types of ``filters``.
 
-def hashable(rows: DataFrame, key: str) -> Column:
-    """The key column as it is hashed: as text, unless it is an array made by ``hash_chain``."""
-    hashed = isinstance(rows.schema[key].dataType, ArrayType)
-    return F.col(key) if hashed else F.col(key).cast("string")
+    ``names`` maps each group column to the rows' name for it. The key becomes text, unless it is
+    an array made by ``hash_chain``.
+    """
+    key_type = "array<int>" if isinstance(rows.schema[key].dataType, ArrayType) else "string"
+    types = dict(filters.dtypes)
+    return [F.expr(f"cast(`{key}` AS {key_type}) AS _key")] + [
+        F.expr(f"try_cast(`{name}` AS {types[group]}) AS `{group}`")
+        for group, name in names.items()
+    ]

@@ -56,7 +56,7 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
         for place, name in enumerate(("m", "k", "used_words"))
     ]
     last_word = bits.int64_of(F.substring("body", -bits.WORD_BYTES, bits.WORD_BYTES))
-    no_excess_bits = F.expr("used_words < ceil(m / 64)") | bits.ends_clean(last_word, F.col("m"))
+    no_excess_bits = F.expr("used_words < ceil(m / 64)") | bits.ends_clean(last_word)
     status = (
         F.when(F.expr(f"file_name NOT IN {FILE_NAMES}"), "stray")
         .when(F.isnotnull("body") & no_excess_bits, "ok")
@@ -82,7 +82,7 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
 
 def import_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
     """Decode files into packed filters, with the verdict of ``check_filter_blobs`` on every row."""
-    words = bits.bytes_to_words(F.expr("rpad(body, int(ceil(m / 64) * 8), X'00')"))
+    words = bits.bytes_to_words(F.expr(f"rpad(body, int({bits.FILTER_BYTES}), X'00')"))
     return check_filter_blobs(files, scheme).withColumn("words", words).drop("body", "file_bytes")
 
 

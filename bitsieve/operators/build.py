@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bitsieve.functions.bits import fit_to_page, page_numbers
 from bitsieve.functions.hashing import bit_position, first_position, hash_chain
 from bitsieve.functions.murmur import MURMUR2, MURMUR3, check_scheme
-from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, hashable
+from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, key_and_groups
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import attach_params, size_filters
 from bitsieve.plans.bank import Bank, larger_batches
@@ -38,9 +38,8 @@ def build_filters(
     to tasks that each fill a part of the filters, and the result is checkpointed.
     """
     on = list(groups if on is None else on)
-    shapes = shapes.select(*groups, "scheme", F.col("m").cast("long"), F.col("k").cast("int"))
-    typed = (F.col(name).try_cast(shapes.schema[name].dataType).alias(name) for name in on)
-    entries = rows.select(hashable(rows, key).alias("_key"), *typed)
+    shapes = shapes.select(*groups, "scheme", F.expr("bigint(m) AS m"), F.expr("int(k) AS k"))
+    entries = rows.select(key_and_groups(rows, key, dict(zip(on, on)), shapes))
     schema = filter_schema(shapes.schema[: len(groups)])
 
     def fill(batches: Iterable[pa.RecordBatch], bank_shapes: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -60,8 +59,8 @@ def build_filters(
 
 def _unite_pages(partial: DataFrame, shapes: DataFrame) -> DataFrame:
     """OR the tasks' pages together, and add the pages that no task touched."""
-    blank = shapes.withColumn("page", F.explode(page_numbers(F.col("m"))))
-    bits = fit_to_page(F.bitmap_or_agg("bits"), F.col("m"), F.col("page"))
+    blank = shapes.withColumn("page", F.explode(page_numbers()))
+    bits = fit_to_page(F.bitmap_or_agg("bits"))
     pages = partial.unionByName(blank, allowMissingColumns=True)
     return pages.groupBy(*blank.columns).agg(bits.alias("bits"))
 

@@ -41,8 +41,7 @@ def checksums(filters: DataFrame) -> DataFrame:
 
 def word_checksums(words: DataFrame, names: Sequence[str]) -> DataFrame:
     """``checksums`` of filters given as ``(names..., word_idx, word)`` rows."""
-    positions = sum_of_positions(F.col("word"), F.col("word_idx").cast("long"))
     return words.groupBy(*names).agg(
         F.expr("coalesce(sum(bit_count(word)), 0) AS set_bits"),
-        F.coalesce(F.sum(positions), F.lit(0)).alias("position_sum"),
+        F.coalesce(F.sum(sum_of_positions()), F.lit(0)).alias("position_sum"),
     )

@@ -15,12 +15,12 @@ from bitsieve.model import GROUP
 def all_buckets(spark: SparkSession) -> DataFrame:
     """One row for each rating bucket."""
     numbers = spark.range(BUCKETS.start, BUCKETS.stop, numPartitions=1)
-    return numbers.select(F.col("id").cast("int").alias(GROUP))
+    return numbers.selectExpr(f"int(id) AS {GROUP}")
 
 
 def one(name: str) -> Column:
     """A column that makes ``sum_by`` count rows under ``name``."""
-    return F.lit(1).cast("long").alias(name)
+    return F.expr(f"1L AS `{name}`")
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def sum_by(groups: Sequence[str], *tables: DataFrame) -> DataFrame:
     """
     stacked = stack(*tables)
     sums = [
-        F.coalesce(F.sum(name), F.lit(0)).cast(dtype).alias(name)
+        F.expr(f"cast(coalesce(sum(`{name}`), 0) AS {dtype}) AS `{name}`")
         for name, dtype in stacked.dtypes
         if name not in groups
     ]

@@ -24,11 +24,11 @@ def merge_filters(*tables: DataFrame) -> DataFrame:
     """
     filters = reduce(lambda top, below: top.unionByName(below), tables)
     groups = group_columns(filters)
-    bits = fit_to_page(F.col("bits"), F.col("shape.m"), F.col("page")).alias("bits")
     return (
         filters.groupBy(*groups, "page")
         .agg(F.expr(_COMMON_SHAPE), F.expr("bitmap_or_agg(bits) AS bits"))
-        .select(*groups, "shape.*", "page", bits)
+        .select(*groups, "shape.*", "page", "bits")
+        .withColumn("bits", fit_to_page("bits"))
     )
 
 
@@ -47,4 +47,4 @@ def running_union(
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     united = F.bitmap_or_agg("bits").over(earlier)
-    return filters.withColumn("bits", fit_to_page(united, F.col("m"), F.col("page")))
+    return filters.withColumn("bits", fit_to_page(united))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitsieve.functions import bits
-from bitsieve.functions.formulas import MAX_BITS
+from bitsieve.functions.formulas import MAX_BITS, implied_rate
 from bitsieve.functions.murmur import SCHEMES
 from bitsieve.model import SHAPE_COLUMNS, group_columns
 
@@ -27,7 +27,7 @@ _WELL_FORMED = f"""
 
 def is_sound() -> Column:
     """Whether the row is a sound packed filter; never null."""
-    no_excess_bits = bits.ends_clean(F.expr("try_element_at(words, -1)"), F.col("m"))
+    no_excess_bits = bits.ends_clean(F.expr("try_element_at(words, -1)"))
     return (F.expr(_WELL_FORMED) & no_excess_bits).eqNullSafe(True)
 
 
@@ -39,10 +39,10 @@ def unpack_filters(packed: DataFrame, groups: Sequence[str]) -> DataFrame:
 def pages_from_bytes(shapes: DataFrame, groups: Sequence[str], data: Column) -> DataFrame:
     """Make a filter table from each filter's big-endian words. Missing last words are zero."""
     pieces = F.arrays_zip(
-        bits.page_numbers(F.col("m")).alias("page"),
+        bits.page_numbers().alias("page"),
         bits.split_bytes(data, bits.PAGE_BYTES).alias("bits"),
     )
-    whole_page = bits.fit_to_page(F.expr("coalesce(bits, X'')"), F.col("m"), F.col("page"))
+    whole_page = bits.fit_to_page(F.expr("coalesce(bits, X'')"))
     return shapes.select(*groups, *SHAPE_COLUMNS, F.inline(pieces)).withColumn("bits", whole_page)
 
 
@@ -67,7 +67,7 @@ def describe_filters(packed: DataFrame) -> DataFrame:
         .withColumn("bit_length", F.when(sound, bits.bit_length(words)))
         .withColumn("set_bits", F.when(sound, bits.count_bits(words)))
         .withColumn("fill", F.expr("set_bits / greatest(m, 1)"))
-        .withColumn("implied_rate", F.expr("pow(fill, greatest(k, 1))"))
+        .withColumn("implied_rate", implied_rate("set_bits", "m", "k"))
         .drop("words")
     )
 

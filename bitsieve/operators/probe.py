@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
-from bitsieve.model import GROUP, KEY, group_columns, hashable, shapes_of
+from bitsieve.model import GROUP, KEY, group_columns, key_and_groups, shapes_of
 from bitsieve.plans.bank import Bank, join_pages
 from bitsieve.plans.materialize import as_local
 from bitsieve.plans.routing import fetch_filters, meet_in_cells
@@ -86,25 +86,18 @@ class Sieve:
         With ``other_than``, a group column, each row skips the filters of its own group.
         """
         schema = self._group_schema().add("tested", "long").add("accepted", "long")
-        matched = [*on, other_than] if other_than else on
+        matched = {name: name for name in (*on, other_than) if name}
         known = rows.where(F.isnotnull(other_than)) if other_than else rows
 
         def count(bank: Bank, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             return bank.tally(batches, other_than).select(schema.names).to_batches()
 
-        questions = known.select(self._question(rows, key, dict(zip(matched, matched))))
+        questions = known.select(key_and_groups(rows, key, matched, self._filters))
         return self._run(questions, on, count, schema)
 
     def _group_schema(self) -> StructType:
         return StructType([self._filters.schema[name] for name in self.groups]).toNullable()
 
-    def _question(self, rows: DataFrame, key: str, names: Mapping[str, str]) -> list[Column]:
-        """The rows' key, and their group columns under the filters' names and types."""
-        return [hashable(rows, key).alias("_key")] + [
-            F.col(name).try_cast(self._filters.schema[group].dataType).alias(group)
-            for group, name in names.items()
-        ]
-
     def _answer(
         self,
         rows: DataFrame,
@@ -114,7 +107,7 @@ class Sieve:
         answer_type: DataType,
     ) -> DataFrame:
         """Add the column ``_answer``. With broadcast filters, the other columns stay in the JVM."""
-        question, broadcast = self._question(rows, key, on), self._broadcast
+        question, broadcast = key_and_groups(rows, key, on, self._filters), self._broadcast
         if broadcast is None:
             questions = rows.select(F.struct("*").alias("_row"), *question)
             schema = StructType([questions.schema["_row"], StructField("_answer", answer_type)])

@@ -30,6 +30,11 @@ _LINE_VERDICT = rf"""
          WHEN number = '' THEN 'not_number'
          ELSE 'out_of_range'
     END"""
+_ROW_FAULT = f"""
+    CASE WHEN {KEY} IS NULL THEN 'no_id'
+         WHEN rating IS NULL THEN 'no_rating'
+         ELSE 'out_of_range'
+    END"""
 
 
 def parse_ratings(lines: DataFrame, on_invalid: str = "error") -> DataFrame:
@@ -61,18 +66,20 @@ def bucket_ratings(
 
     Only ok rows have a bucket. The others fail the job, are dropped or are kept, by ``on_invalid``.
     """
-    rating = F.col("rating")
-    usable = F.isnotnull(KEY) & has_bucket(rating, buckets)
-    verdict = (
-        F.when(usable, "ok")
-        .when(F.isnull(KEY), "no_id")
-        .when(F.isnull(rating), "no_rating")
-        .otherwise("out_of_range")
+    usable = F.isnotnull(KEY) & has_bucket("rating", buckets)
+    judged = ratings.withColumns(
+        {
+            GROUP: F.when(usable, bucket_of("rating")),
+            "verdict": F.coalesce(F.when(usable, "ok"), F.expr(_ROW_FAULT)),
+        }
     )
-    shown = f"to_json(struct({KEY}, rating))"
-    judged = _handle_invalid(ratings.withColumn("verdict", verdict), on_invalid, usable, shown)
-    bucket = F.when(usable, bucket_of(rating)) if on_invalid == "keep" else bucket_of(rating)
-    return judged.withColumn(GROUP, bucket)
+    return _handle_invalid(judged, on_invalid, usable, f"to_json(struct({KEY}, rating))")
+
+
+def rated_only(ratings: DataFrame) -> DataFrame:
+    """Just the usable typed rows, each with its ``bucket``."""
+    usable = ratings.where(F.isnotnull(KEY)).where(has_bucket("rating"))
+    return usable.withColumn(GROUP, bucket_of("rating"))
 
 
 def validate_rating_files(lines: DataFrame) -> DataFrame:
@@ -95,12 +102,12 @@ def validate_rating_files(lines: DataFrame) -> DataFrame:
 
 def bucket_flags(rows: DataFrame) -> DataFrame:
     """One row per distinct id, with the set of its buckets as the integer ``flags``."""
-    return rows.groupBy(KEY).agg(F.bit_or(bucket_flag(F.col(GROUP))).alias("flags"))
+    return rows.groupBy(KEY).agg(F.bit_or(bucket_flag(GROUP)).alias("flags"))
 
 
 def bucket_lists(rows: DataFrame) -> DataFrame:
     """One row per distinct id, with its ``buckets`` as an ascending array."""
-    return bucket_flags(rows).select(KEY, flagged_buckets(F.col("flags")).alias("buckets"))
+    return bucket_flags(rows).select(KEY, flagged_buckets("flags").alias("buckets"))
 
 
 def _handle_invalid(rows: DataFrame, on_invalid: str, usable: Column, shown: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitsieve.functions.buckets import every_bucket
-from bitsieve.functions.formulas import MAX_BITS, bits_for, check_rate, hashes_for
+from bitsieve.functions.formulas import MAX_BITS, bits_for, hashes_for
 from bitsieve.functions.murmur import MURMUR3, SCHEMES, check_scheme
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, SHAPE_COLUMNS
 from bitsieve.plans.materialize import as_local, fetch_if_small
@@ -19,20 +19,17 @@ _SKETCH_PRECISION = 15
 
 
 def size_filters(
-    counts: DataFrame,
-    p: Column | float = DEFAULT_RATE,
-    scheme: Column | str = MURMUR3,
-    n: str = "n",
+    counts: DataFrame, p: float | str = DEFAULT_RATE, scheme: str | None = MURMUR3, n: str = "n"
 ) -> DataFrame:
     """Add ``scheme``, ``m`` and ``k`` for the entry counts in column ``n`` and the target rate.
 
-    An empty group gets ``m = k = 0``, a filter that accepts nothing. The job fails if a filter
-    would need 2^31 bits or more; ``with_slices`` gets past that limit.
+    ``p`` may name a column of rates, and without a ``scheme`` the rows keep their own. An empty
+    group gets ``m = k = 0``, a filter that accepts nothing. The job fails if a filter would need
+    2^31 bits or more; ``with_slices`` gets past that limit.
     """
-    rate = p if isinstance(p, Column) else check_rate(p)
-    name = scheme if isinstance(scheme, Column) else F.lit(check_scheme(scheme))
-    sized = counts.withColumns({"scheme": name, "m": within_limit(bits_for(F.col(n), rate))})
-    return sized.withColumn("k", hashes_for(F.col("m"), F.col(n)))
+    named = {} if scheme is None else {"scheme": F.lit(check_scheme(scheme))}
+    sized = counts.withColumns({**named, "m": within_limit(bits_for(n, p))})
+    return sized.withColumn("k", hashes_for("m", n))
 
 
 def within_limit(m: Column) -> Column:
@@ -62,7 +59,7 @@ def size_for_settings(counts: DataFrame, settings: DataFrame) -> DataFrame:
     """Size each bucket of ``counts`` once for every valid row of ``settings``."""
     valid, _ = split_settings(settings)
     wanted = valid.withColumn(GROUP, F.explode(every_bucket()))
-    return size_filters(wanted.join(counts, GROUP), F.col("p"), F.col("scheme"))
+    return size_filters(wanted.join(counts, GROUP), p="p", scheme=None)
 
 
 def distinct_sketch(key: str) -> Column:
@@ -84,7 +81,7 @@ def size_from_distinct_estimate(
         .select(
             *groups,
             "n",
-            bits_for(F.col("n"), p).alias("m_by_rows"),
+            bits_for("n", p).alias("m_by_rows"),
             F.least(F.greatest("estimate", F.lit(1)), "n").alias("distinct_estimate"),
         )
     )

@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 from bitsieve.functions.buckets import has_bucket
 from bitsieve.model import GROUP, KEY
 from bitsieve.operators.counting import stack, sum_by
-from bitsieve.operators.ratings import bucket_ratings
+from bitsieve.operators.ratings import rated_only
 from bitsieve.plans.skew import join_salted
 
 
 def is_usable() -> Column:
     """Whether the row is a usable update; never null."""
-    rates = F.expr("op = 'rate'") & has_bucket(F.col("rating"))
+    rates = F.expr("op = 'rate'") & has_bucket("rating")
     return (F.isnotnull(KEY) & (rates | F.expr("op = 'withdraw'"))).eqNullSafe(True)
 
 
 def rate_updates(updates: DataFrame) -> DataFrame:
     """The usable updates that rate a title, each with its ``bucket``."""
-    return bucket_ratings(updates.where("op = 'rate'"), "drop").drop("verdict")
+    return rated_only(updates.where("op = 'rate'"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from bitsieve.functions.bits import WORD_BYTES, word_count
+from bitsieve.functions.bits import FILTER_BYTES
 from bitsieve.model import group_columns, shapes_of
 from bitsieve.plans.bank import byte_sizes
 from bitsieve.plans.materialize import as_local, bank_bytes, checkpoint, fetch_if_small, settle
@@ -132,7 +132,7 @@ def _total_bytes(filters: DataFrame) -> int:
 
 
 def _filter_bytes() -> Column:
-    return word_count(F.col("m")) * WORD_BYTES + _FILTER_OVERHEAD_BYTES
+    return F.expr(f"{FILTER_BYTES} + {_FILTER_OVERHEAD_BYTES}")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bitsieve.operators.build import filters_for
-from bitsieve.operators.ratings import bucket_ratings
+from bitsieve.operators.ratings import rated_only
 from bitsieve.plans.materialize import scratch_path
 from bitsieve.sources.filter_table import FilterTable
 from bitsieve.sources.lines import write_lines
@@ -15,7 +15,7 @@ from bitsieve.sources.tables import read_table
 
 def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``title_ratings`` that have an id and a ``bucket``."""
-    return bucket_ratings(read_table(spark, data_dir, "title_ratings"), "drop").drop("verdict")
+    return rated_only(read_table(spark, data_dir, "title_ratings"))
 
 
 def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def start_bucket_counts(
     table.create(shapes.schema)
 
     def publish(current: DataFrame, _: Batch) -> None:
-        table.replace(current.coalesce(1))
+        table.replace(current.hint("rebalance"))
 
     return [
         (schedule / "counts").for_each_batch(shapes, publish, "complete"),

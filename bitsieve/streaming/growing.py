@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bitsieve.functions.buckets import bucket_flag, every_bucket, is_flagged
-from bitsieve.functions.formulas import LN2, entries_from_bits
+from bitsieve.functions.formulas import entries_from_bits
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, SHAPE_COLUMNS, filter_schema, shapes_of
 from bitsieve.operators.build import build_filters
 from bitsieve.operators.contents import count_set_bits
@@ -75,7 +75,7 @@ def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> D
         )
         .withColumn("slices", F.expr(f"int(ceil(capacity / {slice_capacity}))"))
         .withColumn("n", F.expr("ceil(capacity / slices)"))
-        .transform(size_filters, p / F.expr("tier * (tier + 1)"))
+        .transform(size_filters, f"{p}D / (tier * (tier + 1))")
     )
     targets = stack(demand.where(fits), opened).select(*_TIER, *SHAPE_COLUMNS)
 
@@ -87,7 +87,7 @@ def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> D
 
 def accepting_buckets(ids: DataFrame, filters: DataFrame) -> DataFrame:
     """Add ``accepted`` to distinct rows: the flags of the buckets whose filter accepts the id."""
-    accepted = F.bit_or(bucket_flag(F.col("hit.bucket"))).alias("accepted")
+    accepted = F.bit_or(bucket_flag("hit.bucket")).alias("accepted")
     return _hits(ids, Sieve(filters), on=[]).groupBy(*ids.columns).agg(accepted)
 
 
@@ -99,8 +99,8 @@ def audit_growing_filters(filters: DataFrame, members: DataFrame, others: DataFr
         .groupBy("flags", "listed", "accepted")
         .count()
         .withColumn(GROUP, F.explode(every_bucket()))
-        .withColumn("member", is_flagged(F.col("flags"), F.col(GROUP)))
-        .withColumn("accepted", is_flagged(F.col("accepted"), F.col(GROUP)))
+        .withColumn("member", is_flagged("flags", GROUP))
+        .withColumn("accepted", is_flagged("accepted", GROUP))
         .selectExpr(
             GROUP,
             "if(member, count, 0) AS members",
@@ -127,13 +127,12 @@ def _slice_no() -> Column:
 
 def _newest_tiers(filters: DataFrame) -> DataFrame:
     """Per bucket: its newest tier, the ``room`` left in that, and the ids ``held`` in all tiers."""
-    m, k = F.sum("m"), F.col("k")
     tiers = (
         count_set_bits(filters)
         .groupBy(*_TIER, *SHAPE_COLUMNS)
         .agg(
-            entries_from_bits(F.sum("set_bits"), m, k).alias("held"),
-            (m * LN2 / k).alias("capacity"),
+            entries_from_bits("sum(set_bits)", "sum(m)", "k").alias("held"),
+            F.expr("sum(m) * ln(2) / k AS capacity"),
         )
     )
     newest = "max(struct(tier, slices, scheme, m, k, capacity - held AS room)) AS newest"

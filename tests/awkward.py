@@ -37,7 +37,8 @@ _RATING_TEXTS = [
 ]
 _LINES = [f"{key}\t6.5" for key in ODD_IDS] + [f"odd\t{text}" for text in _RATING_TEXTS]
 _LINES += ["", "\t", "no tab", "mv1\t1", "mv1\t1"]
-_COUNT_LINES = ["007\t0005", "7\t2147483647", "8\t2147483648", "0\t1", "9\t1\u2028", "9" * 30 + "\t1"]
+_COUNT_LINES = ["007\t0005", "7\t2147483647", "8\t2147483648", "0\t1", "9\t1 "]
+_COUNT_LINES.append("9" * 30 + "\t1")
 
 _ADDED = {
     "rating_lines": [("odd.tsv", number, line) for number, line in enumerate(_LINES, 1)]
