@@ -28,14 +28,16 @@ def build_cascade(
     Returns ``(bucket, level_no, held, m, k, tested, accepted)``. All buckets advance together, and
     each level's ids are checkpointed, so the plan does not grow with the depth.
     """
+    groups = [GROUP, "level_no"]
     keys = checkpoint(bucket_lists(rows))
     held, tested = members_of(keys), None
     shapes = _shapes_for(held, 1, p)
     all_shapes, levels = [shapes], []
     for level_no in range(1, max_levels + 1):
         level_key = _level_key(F.lit(level_no))
-        sieve = Sieve(build_filters(held.select(GROUP, level_key), shapes, "level_key"))
-        levels.append(sieve.filters().select(F.lit(level_no).alias("level_no"), "*"))
+        entries = held.select(GROUP, level_key)
+        levels.append(checkpoint(build_filters(entries, shapes, "level_key", groups, on=[GROUP])))
+        sieve = Sieve(levels[-1].drop("level_no"))
         if tested is None:
             hits = sieve.hits(keys.select("*", level_key), "level_key")
             accepted = hits.where("NOT array_contains(buckets, hit.bucket)").select(KEY, "hit.*")

@@ -57,12 +57,12 @@ def audit_long_keys(
     chain = hash_chain(key, scheme, most_hashes(p)).alias(key)
     hashed = checkpoint(rows.dropna(subset=[key, group]).select(group, chain))
     shapes = settle(size_filters(count_by_group(hashed, [group]), p, scheme))
-    sieve = Sieve(build_filters(hashed, shapes, key, [group]))
+    filters = checkpoint(build_filters(hashed, shapes, key, [group]))
     tallies = sum_by(
         [group],
         shapes.select(group, "n", "m", "k"),
-        count_set_bits(sieve.filters()).select(group, "set_bits"),
-        tally_errors(sieve, hashed, key, group),
+        count_set_bits(filters).select(group, "set_bits"),
+        tally_errors(Sieve(filters), hashed, key, group),
     )
     return with_fp_rate(tallies)
 

@@ -30,12 +30,13 @@ def members_of(keys: DataFrame, lists: str = LISTS, group: str = GROUP) -> DataF
     return keys.select(KEY, F.explode(F.array_distinct(lists)).alias(group))
 
 
-def tally_outsiders(sieve: Sieve, keys: DataFrame, figures: DataFrame) -> DataFrame:
+def tally_outsiders(filters: DataFrame, keys: DataFrame, figures: DataFrame) -> DataFrame:
     """Test all ``keys`` on every filter, and add its ``negatives`` and ``false_positives``.
 
     ``figures`` has the filters' group columns and ``n``, the number of keys that each one holds.
     Those are sure to be accepted, so they are subtracted rather than looked up.
     """
+    sieve = Sieve(filters)
     return sum_by(sieve.groups, figures, sieve.tally(keys)).selectExpr(
         *figures.columns, "tested - n AS negatives", "accepted - n AS false_positives"
     )
@@ -50,8 +51,8 @@ def audit_sets(
     """
     members = members_of(keys, lists, group)
     shapes = settle(size_filters(count_by_group(members, [group]), p))
-    sieve = Sieve(build_filters(members, shapes, groups=[group]))
-    return with_fp_rate(tally_outsiders(sieve, keys, shapes.select(group, "n", "m", "k")))
+    filters = build_filters(members, shapes, groups=[group])
+    return with_fp_rate(tally_outsiders(filters, keys, shapes.select(group, "n", "m", "k")))
 
 
 def audit_against_theory(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
@@ -64,12 +65,12 @@ def audit_against_theory(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     keys = checkpoint(bucket_lists(rows))
     per_scheme = count_by_group(rows).withColumn("tested_scheme", F.explode(F.lit(list(SCHEMES))))
     shapes = size_filters(per_scheme.withColumn("scheme", F.col("tested_scheme")), p, scheme=None)
-    sieve = Sieve(build_filters(members_of(keys), shapes, groups=groups, on=[GROUP]))
+    filters = checkpoint(build_filters(members_of(keys), shapes, groups=groups, on=[GROUP]))
 
-    fills = count_set_bits(sieve.filters()).drop("scheme")
+    fills = count_set_bits(filters).drop("scheme")
     expected = "negatives * implied_rate"
     return (
-        tally_outsiders(sieve, keys, fills.join(count_by_group(members_of(keys)), GROUP))
+        tally_outsiders(filters, keys, fills.join(count_by_group(members_of(keys)), GROUP))
         .withColumn("theory_rate", expected_rate("n", "m", "k"))
         .withColumn("implied_rate", implied_rate("set_bits", "m", "k"))
         .selectExpr(
@@ -98,8 +99,8 @@ def audit_thresholds(rows: DataFrame, p: float = DEFAULT_RATE) -> DataFrame:
     thresholds = all_buckets(rows.sparkSession).toDF("threshold")
     shapes = size_filters(thresholds.withColumn("n", total_of(counts, "n")), p)
     by_highest = build_filters(highest, shapes, groups=groups)
-    sieve = Sieve(running_union(by_highest, "threshold", descending=True))
+    filters = checkpoint(running_union(by_highest, "threshold", descending=True))
 
     members = counts.selectExpr("explode(sequence(1, threshold)) AS threshold", "ids AS n")
-    figures = stack(members, count_set_bits(sieve.filters()).select("threshold", "set_bits"))
-    return tally_outsiders(sieve, highest, figures).withColumnRenamed("n", "members")
+    figures = stack(members, count_set_bits(filters).select("threshold", "set_bits"))
+    return tally_outsiders(filters, highest, figures).withColumnRenamed("n", "members")

@@ -45,9 +45,9 @@ def tune_filter_size(rows: DataFrame, p: float = DEFAULT_RATE, max_tries: int =
     results, last = [], _FIRST_WAVE
     while not results or not pending.isEmpty():
         wave = pending.where(f"rounds <= {last}").withColumn("m", within_limit(F.col("m")))
-        sieve = Sieve(build_filters(members_of(keys), wave, groups=groups, on=[GROUP]))
+        filters = build_filters(members_of(keys), wave, groups=groups, on=[GROUP])
         finished = settle(
-            tally_outsiders(sieve, keys, wave.select(*groups, "n", "m", "k"))
+            tally_outsiders(filters, keys, wave.select(*groups, "n", "m", "k"))
             .withColumn("met", met)
             .where(f"met OR rounds = {max_tries}")
             .groupBy(GROUP)
@@ -68,10 +68,10 @@ def tune_hash_count(rows: DataFrame, p: float = DEFAULT_RATE, max_k: int = 10) -
         .withColumn("hashes", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
         .withColumn("k", F.col("hashes"))
     )
-    sieve = Sieve(build_filters(rows, shapes, groups=groups, on=[GROUP]))
+    filters = checkpoint(build_filters(rows, shapes, groups=groups, on=[GROUP]))
     place = F.row_number().over(Window.partitionBy(GROUP).orderBy("false_positives", "k"))
     return (
-        sum_by(groups, count_set_bits(sieve.filters()).drop("scheme"), tally_errors(sieve, rows))
+        sum_by(groups, count_set_bits(filters).drop("scheme"), tally_errors(Sieve(filters), rows))
         .withColumn("is_best", place == 1)
         .select(GROUP, "k", "m", "set_bits", "false_positives", "is_best")
     )

@@ -38,7 +38,7 @@ def page_numbers() -> Column:
 
 
 def fit_to_page(bits: Column | str) -> Column:
-    """Cut ``bits``, or pad them with zeros, to the length that the row's ``m`` and ``page`` give."""
+    """Cut ``bits``, or pad them with zeros, to the length given by the row's ``m`` and ``page``."""
     length = F.expr(f"int(least({FILTER_BYTES} - page * {PAGE_BYTES}, {PAGE_BYTES}))")
     return F.rpad(bits, length, F.lit(bytes(1)))
 

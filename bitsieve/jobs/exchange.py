@@ -22,6 +22,7 @@ from bitsieve.operators.packed import is_sound, merge_shards, unpack_filters
 from bitsieve.plans.materialize import checkpoint
 from bitsieve.sources.counts_tsv import counts_from_lines
 from bitsieve.sources.filter_table import save_filters
+from bitsieve.sources.outputs import replace_output
 from bitsieve.sources.quarantine import Quarantine
 
 SITE = "site_id"
@@ -33,7 +34,7 @@ def export_filters(
     """Write the sound packed filters as a table of portable blobs, and return that table."""
     quarantine.take(packed.where(~is_sound()), "unsound filters")
     blobs = export_filter_blobs(packed)
-    blobs.write.mode("overwrite").parquet(blobs_path)
+    replace_output(blobs, blobs_path)
     return packed.sparkSession.read.schema(blobs.schema).parquet(blobs_path)
 
 

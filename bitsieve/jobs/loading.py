@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bitsieve.operators.ratings import validate_rating_files
-from bitsieve.sources.files import check_apart
 from bitsieve.sources.lines import read_numbered_lines
+from bitsieve.sources.outputs import check_apart, replace_output
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.ratings_tsv import read_ratings_tsv
 
@@ -29,5 +29,5 @@ def load_ratings(
     """
     check_apart(spark, input_path, table_path, quarantine.path)
     ratings = read_ratings_tsv(spark, input_path, header, quarantine)
-    ratings.write.mode("overwrite").parquet(table_path)
+    replace_output(ratings, table_path)
     return spark.read.schema(ratings.schema).parquet(table_path)

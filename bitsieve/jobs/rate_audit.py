@@ -9,10 +9,10 @@ from bitsieve.analyses.row_audits import audit_slices
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP
 from bitsieve.operators.audit import audit, with_fp_rate
-from bitsieve.operators.counting import all_buckets, order_by_group, stack
+from bitsieve.operators.counting import negatives_by_group, order_by_group, sum_by
 from bitsieve.plans.materialize import settle
 from bitsieve.sources.counts_tsv import write_rate_report
-from bitsieve.sources.files import check_apart
+from bitsieve.sources.outputs import check_apart
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.ratings_tsv import read_and_count_ratings
 
@@ -37,12 +37,17 @@ def run_rate_audit(
     if slices == 1:
         result = settle(audit(ratings, p, scheme, counts=counts))
     else:
-        result = settle(_per_bucket(audit_slices(ratings, slices, p, scheme)))
+        result = settle(_per_bucket(audit_slices(ratings, slices, p, scheme), counts))
     write_rate_report(result, report_path)
     return order_by_group(result)
 
 
-def _per_bucket(by_slice: DataFrame) -> DataFrame:
-    combine = {"n": F.sum, "m": F.sum, "k": F.max, "negatives": F.sum, "false_positives": F.sum}
-    every_bucket = stack(by_slice, all_buckets(by_slice.sparkSession)).fillna(0).groupBy(GROUP)
-    return with_fp_rate(every_bucket.agg(*(how(name).alias(name) for name, how in combine.items())))
+def _per_bucket(by_slice: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add up each bucket's slices. A row whose slice has no filter is a negative all the same."""
+    sums = by_slice.groupBy(GROUP).agg(
+        F.expr("sum(m) AS m"),
+        F.expr("max(k) AS k"),
+        F.expr("sum(false_positives) AS false_positives"),
+    )
+    totals = sum_by([GROUP], negatives_by_group(counts), sums)
+    return with_fp_rate(totals.select(GROUP, "n", "m", "k", "negatives", "false_positives"))

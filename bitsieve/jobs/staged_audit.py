@@ -5,7 +5,8 @@
 3. *probe* loads the files, tests ratings on them and writes ``bucket<TAB>false_positives`` lines.
 
 Each stage replaces its whole output and trusts nothing that an earlier run left there, so a run
-that was stopped is simply started again with the same arguments.
+that was stopped is simply started again with the same arguments. Until then, the outputs that it
+did not finish are marked, and their readers refuse them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from bitsieve.operators.counting import order_by_group
 from bitsieve.operators.sizing import size_filters
 from bitsieve.plans.materialize import settle
 from bitsieve.sources.counts_tsv import read_counts_tsv, write_counts_tsv
-from bitsieve.sources.files import check_apart
+from bitsieve.sources.files import Location
 from bitsieve.sources.filter_files import load_filter_files, write_filter_files
+from bitsieve.sources.outputs import check_apart, set_finished
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.ratings_tsv import read_and_count_ratings, read_ratings_tsv
 
@@ -103,6 +105,8 @@ def run_staged_audit(
     check_scheme(scheme)
     check_apart(spark, input_path, counts_path, filters_path, result_path, quarantine.path)
     ratings, counts = read_and_count_ratings(spark, input_path, header, quarantine)
+    for stale in (result_path, filters_path):
+        set_finished(Location(spark, stale), False)
     _write_counts(counts, counts_path)
     shapes = _fill(ratings, counts_path, filters_path, p, scheme, on_file_written)
     errors = _probe(ratings, filters_path, result_path, scheme)

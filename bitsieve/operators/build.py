@@ -14,8 +14,8 @@ from bitsieve.functions.murmur import MURMUR2, MURMUR3, check_scheme
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, key_and_groups
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import attach_params, size_filters
-from bitsieve.plans.bank import Bank, larger_batches
-from bitsieve.plans.materialize import checkpoint
+from bitsieve.plans.bank import Bank, larger_batches, page_counts
+from bitsieve.plans.materialize import checkpoint, most_small_rows
 from bitsieve.plans.routing import meet_in_cells, settle_shapes
 
 _PAGES_PER_BATCH = 1024
@@ -35,8 +35,10 @@ def build_filters(
     in those columns, so several variants of a filter are built in one pass.
 
     If all filters fit a task's budget the rows are never shuffled. Otherwise they are first routed
-    to tasks that each fill a part of the filters, and the result is checkpointed.
+    to tasks that each fill a part of the filters. A result that is too large to be fetched in one
+    go is checkpointed, since probing reads such a table more than once.
     """
+    spark = rows.sparkSession
     on = list(groups if on is None else on)
     shapes = shapes.select(*groups, "scheme", F.expr("bigint(m) AS m"), F.expr("int(k) AS k"))
     entries = rows.select(key_and_groups(rows, key, dict(zip(on, on)), shapes))
@@ -51,10 +53,12 @@ def build_filters(
     shapes, fetched = settle_shapes(shapes)
     if fetched is None:
         partial = meet_in_cells(entries, shapes, "_key", on, fill, schema)
-        return checkpoint(_unite_pages(partial, shapes))
-    broadcast = rows.sparkSession.sparkContext.broadcast(fetched)
-    partial = entries.mapInArrow(lambda batches: fill(batches, broadcast.value), schema)
-    return _unite_pages(partial, shapes)
+    else:
+        broadcast = spark.sparkContext.broadcast(fetched)
+        partial = entries.mapInArrow(lambda batches: fill(batches, broadcast.value), schema)
+    filters = _unite_pages(partial, shapes)
+    is_small = fetched is not None and page_counts(fetched).sum() <= most_small_rows(spark)
+    return filters if is_small else checkpoint(filters)
 
 
 def _unite_pages(partial: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Look inside a filter table: its words, its fill and a checksum of its bits."""
+"""Look inside a filter table: its words and bits, its fill, and whether it equals another."""
 
 from __future__ import annotations
 
@@ -24,6 +24,27 @@ def filter_words(filters: DataFrame, outer: bool = False) -> DataFrame:
     )
 
 
+def set_positions(words: DataFrame) -> DataFrame:
+    """Replace ``word_idx`` and ``word``, as from ``filter_words``, by one ``pos`` per set bit."""
+    return (
+        words.where("word != 0")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(word, bit) = 1")
+        .selectExpr("* EXCEPT (word_idx, word, bit)", "bigint(word_idx) * 64 + bit AS pos")
+    )
+
+
+def equal_filters(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each group of either table, whether both have a filter ``equal`` in shape and bits."""
+    groups = group_columns(left)
+    a, b = (
+        table.select(*groups, "page", F.struct(*SHAPE_COLUMNS, "bits").alias(name))
+        for table, name in ((left, "a"), (right, "b"))
+    )
+    pages = a.join(b, [*groups, "page"], "full")
+    return pages.groupBy(*groups).agg(F.expr("bool_and(a <=> b) AS equal"))
+
+
 def count_set_bits(filters: DataFrame) -> DataFrame:
     """One row per filter, with its shape and its number of ``set_bits``."""
     by_filter = filters.groupBy(*group_columns(filters), *SHAPE_COLUMNS)

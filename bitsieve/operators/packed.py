@@ -16,6 +16,7 @@ from bitsieve.functions import bits
 from bitsieve.functions.formulas import MAX_BITS, implied_rate
 from bitsieve.functions.murmur import SCHEMES
 from bitsieve.model import SHAPE_COLUMNS, group_columns
+from bitsieve.operators.contents import set_positions
 
 POSSIBLE_SHAPE = f"(m = 0 AND k = 0 OR m BETWEEN 1 AND {MAX_BITS} AND k >= 1)"
 _WELL_FORMED = f"""
@@ -74,14 +75,8 @@ def describe_filters(packed: DataFrame) -> DataFrame:
 
 def filter_set_bits(packed: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row ``(names..., pos)`` per sound filter and bit that is set in it."""
-    return (
-        packed.where(is_sound())
-        .select(*names, F.posexplode("words").alias("word_idx", "word"))
-        .where("word != 0")
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("bit_get(word, bit) = 1")
-        .select(*names, F.expr("bigint(word_idx) * 64 + bit AS pos"))
-    )
+    words = F.posexplode("words").alias("word_idx", "word")
+    return set_positions(packed.where(is_sound()).select(*names, words))
 
 
 def compare_filters(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -31,16 +31,12 @@ class Sieve:
     def __init__(self, filters: DataFrame) -> None:
         self.groups = group_columns(filters)
         self._filters = filters
-        self._pages = fetch_filters(filters)
         self._shapes = self._broadcast = None
-        if self._pages is not None:
-            self._shapes, bits = join_pages(self._pages)
+        pages = fetch_filters(filters)
+        if pages is not None:
+            self._shapes, bits = join_pages(pages)
             self._broadcast = filters.sparkSession.sparkContext.broadcast((self._shapes, bits))
 
-    def filters(self) -> DataFrame:
-        """The filter table, without building it again."""
-        return self._filters if self._pages is None else as_local(self._pages, self._filters)
-
     def shapes(self) -> DataFrame:
         """One row per filter: its group, scheme, m and k."""
         shapes = shapes_of(self._filters)

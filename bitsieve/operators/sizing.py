@@ -11,8 +11,7 @@ from bitsieve.functions.buckets import every_bucket
 from bitsieve.functions.formulas import MAX_BITS, bits_for, hashes_for
 from bitsieve.functions.murmur import MURMUR3, SCHEMES, check_scheme
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, SHAPE_COLUMNS
-from bitsieve.plans.materialize import as_local, fetch_if_small
-from bitsieve.plans.skew import join_salted
+from bitsieve.plans.skew import join_lookup
 
 # 2^15 registers give distinct counts with a standard error of about 0.6%.
 _SKETCH_PRECISION = 15
@@ -42,11 +41,7 @@ def attach_params(
     rows: DataFrame, shapes: DataFrame, groups: Sequence[str] = (GROUP,)
 ) -> DataFrame:
     """Give each row the ``scheme``, ``m`` and ``k`` of its group; rows without one are dropped."""
-    shapes = shapes.select(*groups, *SHAPE_COLUMNS)
-    few = fetch_if_small(shapes)
-    if few is None:
-        return join_salted(rows, shapes, groups)
-    return rows.join(F.broadcast(as_local(few, shapes)), list(groups))
+    return join_lookup(rows, shapes.select(*groups, *SHAPE_COLUMNS), groups)
 
 
 def split_settings(settings: DataFrame) -> tuple[DataFrame, DataFrame]:

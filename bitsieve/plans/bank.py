@@ -23,15 +23,20 @@ def byte_sizes(shapes: pa.Table) -> np.ndarray:
     return -(-shapes["m"].to_numpy().astype(np.int64) // WORD_BITS) * WORD_BYTES
 
 
+def page_counts(shapes: pa.Table) -> np.ndarray:
+    """The rows that each filter has in a filter table."""
+    return np.maximum(-(-byte_sizes(shapes) // PAGE_BYTES), 1)
+
+
 def join_pages(pages: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Lay the rows of a filter table end to end: one row per filter, and all their bytes."""
     names = [name for name in pages.column_names if name not in ("page", "bits")]
-    pages = pages.sort_by([(name, "ascending") for name in (*names, "page")])
-    shapes = pages.select(names).filter(pc.equal(pages["page"], 0)).combine_chunks()
-    bits = np.frombuffer(b"".join(pages["bits"].to_numpy()), np.uint8)
-    sizes = byte_sizes(shapes)
-    _, wanted_pages = _number_pages(np.maximum(sizes, 1))
-    if len(bits) != sizes.sum() or not np.array_equal(pages["page"], wanted_pages):
+    order = pc.sort_indices(pages, [(name, "ascending") for name in (*names, "page")]).to_numpy()
+    numbers = pages["page"].to_numpy()[order]
+    shapes = pages.select(names).take(order[numbers == 0]).combine_chunks()
+    bits = np.frombuffer(b"".join(pages["bits"].to_numpy()[order]), np.uint8)
+    _, wanted_numbers = _number_pages(page_counts(shapes))
+    if len(bits) != byte_sizes(shapes).sum() or not np.array_equal(numbers, wanted_numbers):
         raise ValueError("the filter table has missing, repeated or cut pages")
     return shapes, bits
 
@@ -102,7 +107,7 @@ class Bank:
 
     def pages(self) -> pa.Table:
         """The pages that have a set bit, as rows of a filter table."""
-        slot, page = _number_pages(self._sizes)
+        slot, page = _number_pages(page_counts(self.shapes) * (self._sizes > 0))
         starts = self._start[slot] + page * PAGE_BYTES
         offsets = pa.array(np.append(starts, len(self._bits)), pa.int32()).buffers()[1]
         buffers = [None, offsets, pa.py_buffer(self._bits)]
@@ -217,8 +222,7 @@ def _codes(column: pa.Array | pa.ChunkedArray, values: pa.Array) -> np.ndarray:
     return pc.index_in(column, value_set=values).fill_null(-1).to_numpy()
 
 
-def _number_pages(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slot and the page number of every page of filters with these byte sizes."""
-    counts = -(-sizes // PAGE_BYTES)
+def _number_pages(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot and the page number of every page of filters with these numbers of pages."""
     slot = np.repeat(np.arange(len(counts)), counts)
     return slot, np.arange(len(slot)) - (counts.cumsum() - counts)[slot]

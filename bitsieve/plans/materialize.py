@@ -14,6 +14,7 @@ from bitsieve.functions.bits import PAGE_BYTES
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BANK_BYTES_SETTING = "spark.bitsieve.bankBytes"
 DEFAULT_BANK_BYTES = 128 * 2**20
+_HANDFUL_BYTES = 2**18
 
 
 def bank_bytes(spark: SparkSession) -> int:
@@ -54,20 +55,29 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def most_small_rows(spark: SparkSession) -> int:
+    """How many rows, of up to a page each, are sure to fit the broadcast budget."""
+    return bank_bytes(spark) // PAGE_BYTES
+
+
 def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """All of ``table`` if it is small enough to broadcast, else ``None``.
+    """All of ``table`` if it is small enough to broadcast, else ``None``; never a part of it.
 
-    This is the size check in front of every broadcast. It is meant for rows of at most a page, so
-    that a bound on rows is a bound on bytes; one row beyond the bound proves the table too large.
+    This is the size check in front of every broadcast. Asking for one row beyond the bound settles
+    the question in the same job that fetches the rows.
     """
-    max_rows = bank_bytes(table.sparkSession) // PAGE_BYTES
+    max_rows = most_small_rows(table.sparkSession)
     fetched = table.limit(max_rows + 1).toArrow()
     return fetched if fetched.num_rows <= max_rows else None
 
 
 def as_local(fetched: pa.Table, origin: DataFrame) -> DataFrame:
-    """Rows of ``origin`` that passed a size check, as one partition that needs no executor."""
-    return origin.sparkSession.createDataFrame(fetched.combine_chunks(), origin.schema).coalesce(1)
+    """Rows of ``origin`` that passed a size check, as a DataFrame that depends on no executor.
+
+    A handful of rows become one partition, so that sorting or summing them takes no shuffle.
+    """
+    local = origin.sparkSession.createDataFrame(fetched.combine_chunks(), origin.schema)
+    return local.coalesce(1) if fetched.nbytes <= _HANDFUL_BYTES else local
 
 
 def settle(table: DataFrame) -> DataFrame:

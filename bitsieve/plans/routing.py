@@ -27,6 +27,7 @@ from bitsieve.functions.bits import FILTER_BYTES
 from bitsieve.model import group_columns, shapes_of
 from bitsieve.plans.bank import byte_sizes
 from bitsieve.plans.materialize import as_local, bank_bytes, checkpoint, fetch_if_small, settle
+from bitsieve.plans.skew import join_lookup
 
 _CELL = ("_shelf", "_lane", "_stripe")
 # Shelves are kept this many times emptier than the budget, so that large filters seldom share one.
@@ -67,22 +68,9 @@ def meet_in_cells(
     schema: StructType,
 ) -> DataFrame:
     """Run ``work`` on each cell's rows and its part of ``filters``, which may be just shapes."""
-    spark = rows.sparkSession
-    budget = bank_bytes(spark)
+    budget = bank_bytes(rows.sparkSession)
     filters, lanes = _with_lanes(filters, on, budget)
-
-    if on:
-        banks = _total_bytes(filters) // budget + 1
-        shelves = _SHELF_SLACK * max(banks, spark.sparkContext.defaultParallelism)
-        shelf = F.pmod(F.xxhash64(*on), F.lit(shelves))
-        rows, filters = rows.withColumn("_shelf", shelf), filters.withColumn("_shelf", shelf)
-        needed = F.ceil(F.sum(_row_bytes(rows)) / budget).alias("_stripes")
-        stripes = settle(rows.groupBy("_shelf").agg(needed))
-        rows, filters = rows.join(stripes, "_shelf"), filters.join(stripes, "_shelf")
-    else:
-        volume = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 1
-        one_shelf = {"_shelf": F.lit(0), "_stripes": F.lit(math.ceil(volume / budget)).cast("long")}
-        rows, filters = rows.withColumns(one_shelf), filters.withColumns(one_shelf)
+    rows, filters = _with_shelves(rows, filters, on, budget)
 
     # The input partition spreads copies of one key, and unlike rand() it is stable under retries.
     stripe = F.pmod(F.xxhash64(F.spark_partition_id(), key), F.col("_stripes"))
@@ -107,6 +95,24 @@ def _by_cell(table: DataFrame) -> GroupedData:
     return table.toDF(*table.columns).groupBy(*_CELL)
 
 
+def _with_shelves(
+    rows: DataFrame, filters: DataFrame, on: Sequence[str], budget: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides their ``_shelf``, and the number of ``_stripes`` that its rows call for."""
+    if not on:
+        volume = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 1
+        one_shelf = {"_shelf": F.lit(0), "_stripes": F.lit(math.ceil(volume / budget)).cast("long")}
+        return rows.withColumns(one_shelf), filters.withColumns(one_shelf)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shelves = _SHELF_SLACK * max(_total_bytes(filters) // budget + 1, cores)
+    shelf = F.pmod(F.xxhash64(*on), F.lit(shelves))
+    rows, filters = rows.withColumn("_shelf", shelf), filters.withColumn("_shelf", shelf)
+    needed = F.ceil(F.sum(_row_bytes(rows)) / budget).alias("_stripes")
+    stripes = checkpoint(rows.groupBy("_shelf").agg(needed))
+    return join_lookup(rows, stripes, ["_shelf"]), join_lookup(filters, stripes, ["_shelf"])
+
+
 def _with_lanes(filters: DataFrame, on: Sequence[str], budget: int) -> tuple[DataFrame, int]:
     """Give each filter a ``_lane`` from 1. A lane exceeds the budget by at most one filter.
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold much of the large side."""
+"""Joins that stay balanced when a few keys hold much of the large side."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bitsieve.plans.materialize import settle
+from bitsieve.plans.materialize import as_local, checkpoint, fetch_if_small, settle
 
 _SAMPLE_FRACTION = 0.001
 _SAMPLE_SEED = 1
@@ -16,6 +16,16 @@ _SAMPLED_ROWS_PER_SALT = 100
 _MOST_SALTED_KEYS = 1000
 
 
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``facts`` to a table with few rows per key: broadcast if it is small, else salted."""
+    fetched = fetch_if_small(lookup)
+    if fetched is None:
+        return join_salted(facts, checkpoint(lookup), keys, how)
+    return facts.join(F.broadcast(as_local(fetched, lookup)), list(keys), how)
+
+
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,
@@ -44,7 +54,8 @@ def join_salted(
         .transform(settle)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    # The input partition spreads even exact copies, and unlike rand() it is stable under retries.
+    one_salt = F.spark_partition_id() % salts
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:

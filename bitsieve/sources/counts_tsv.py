@@ -12,6 +12,7 @@ from bitsieve.model import GROUP
 from bitsieve.operators.counting import all_buckets, stack
 from bitsieve.sources.files import Location
 from bitsieve.sources.lines import read_short_files
+from bitsieve.sources.outputs import check_finished, replace_output
 from bitsieve.sources.quarantine import Quarantine
 
 # Two fields of ASCII digits, and anything after a further tab.
@@ -21,13 +22,14 @@ _USABLE = f"(bucket BETWEEN {BUCKETS[0]} AND {BUCKETS[-1]} AND n IS NOT NULL) IS
 
 def write_counts_tsv(counts: DataFrame, path: str, count: str = "n") -> None:
     """Write one ``bucket<TAB>count`` line per row, replacing an earlier folder."""
-    counts.select(GROUP, count).coalesce(1).write.mode("overwrite").csv(path, sep="\t")
+    replace_output(counts.select(GROUP, count), path, "csv", sep="\t")
 
 
 def read_counts_tsv(
     spark: SparkSession, path: str, per: Sequence[str] = (), quarantine: Quarantine = Quarantine()
 ) -> DataFrame:
     """Read a counts folder; see ``counts_from_lines``. ``per`` names folders such as ``site=7``."""
+    check_finished(Location(spark, path))
     return counts_from_lines(read_short_files(spark, path), per, quarantine)
 
 

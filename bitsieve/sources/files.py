@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Iterable
 
@@ -98,11 +97,3 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._storage.delete(self._path, True)
-
-
-def check_apart(spark: SparkSession, *paths: str | None) -> None:
-    """Refuse paths of which one lies in another, since replacing one would harm the other."""
-    places = [Location(spark, path) for path in paths if path is not None]
-    for outer, inner in itertools.permutations(places, 2):
-        if outer.contains(inner):
-            raise ValueError(f"{inner} must not be or lie within {outer}")

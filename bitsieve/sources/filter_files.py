@@ -29,11 +29,7 @@ from bitsieve.operators.blobs import (
 )
 from bitsieve.plans.bank import join_pages
 from bitsieve.sources.files import Location, OwnFolder
-
-# This file says "replacing" while a folder may hold a mix of old and new filters.
-_STATUS_FILE = "_STATUS"
-_REPLACING = "replacing\n"
-_COMPLETE = "complete\n"
+from bitsieve.sources.outputs import check_finished, set_finished
 
 
 def write_filter_files(
@@ -58,12 +54,12 @@ def write_filter_files(
         return pa.table({"name": [name], "draft": [draft]})
 
     try:
-        (folder / _STATUS_FILE).write_text(_REPLACING)
+        set_finished(folder, False)
         written = filters.groupBy(GROUP).applyInArrow(write_draft, "name string, draft string")
         for name, draft in sorted(written.collect()):
             (drafts / draft).move_to(folder / name)
             on_written(name)
-        (folder / _STATUS_FILE).write_text(_COMPLETE)
+        set_finished(folder, True)
     finally:
         drafts.remove()
 
@@ -111,9 +107,7 @@ def load_filter_files(spark: SparkSession, path: str, scheme: str = MURMUR2) ->
 
     Raises ``InvalidInput`` if a file is missing or unsound, or if a writer stopped halfway.
     """
-    status = Location(spark, path) / _STATUS_FILE
-    if status.exists() and status.read_text() != _COMPLETE:
-        raise InvalidInput(f"the filter files in {path} were left half-written")
+    check_finished(Location(spark, path))
     checked = check_filter_blobs(_scan(spark, path), scheme)
     sound = checked.where("status = 'ok'").select("file_name").take(len(FILE_NAMES) + 1)
     names = sorted(row.file_name for row in sound)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bitsieve.plans.materialize import settle
+from bitsieve.plans.skew import join_lookup
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
@@ -37,7 +37,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"))
         .select(*_SPLIT, (so_far - F.col("last_id")).alias("offset"))
     )
-    numbered = lines.join(settle(offsets), _SPLIT)
+    numbered = join_lookup(lines, offsets, _SPLIT)
     return numbered.select("file_name", F.expr("row_id + offset AS line_no"), *text.columns)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bitsieve.model import InvalidInput
 from bitsieve.plans.materialize import scratch_path
+from bitsieve.sources.outputs import replace_output
 
 _log = logging.getLogger(__name__)
 
@@ -37,5 +38,5 @@ class Quarantine:
                 raise InvalidInput(f"found {found} {what}, such as {example:.300}")
             return
         path = self.path or scratch_path(rows.sparkSession, "quarantine")
-        rows.write.mode("overwrite").format(file_format).save(path)
+        replace_output(rows, path, file_format)
         _log.info("any %s are in %s", what, path)

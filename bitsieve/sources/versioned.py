@@ -64,6 +64,7 @@ class VersionedTable:
         self._merge = merge
         self._partition_by = list(partition_by)
         self._max_folders = max_folders
+        self._seen = _Version()
         self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
@@ -109,10 +110,14 @@ class VersionedTable:
         self._publish(rows.schema, [*kept, self._write(rows)], batch)
 
     def _latest(self) -> _Version:
-        notes = [name for name in self._notes.names() if name.endswith(".json")]
-        if not notes:
-            return _Version()
-        return _Version(**json.loads((self._notes / notes[-1]).read_text()))
+        """The newest version. The notes are listed only if there is one after the last one seen."""
+        if self._seen.number == 0 or self._note(self._seen.number + 1).exists():
+            if notes := [name for name in self._notes.names() if name.endswith(".json")]:
+                self._seen = _Version(**json.loads((self._notes / notes[-1]).read_text()))
+        return self._seen
+
+    def _note(self, number: int) -> Location:
+        return self._notes / f"{number:012d}.json"
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -131,7 +136,8 @@ class VersionedTable:
         old = self._latest()
         batches = old.batches | dict([batch] if batch else [])
         new = _Version(old.number + 1, schema.jsonValue(), folders, batches)
-        (self._notes / f"{new.number:012d}.json").write_text(json.dumps(asdict(new)))
+        self._note(new.number).write_text(json.dumps(asdict(new)))
+        self._seen = new
 
         in_use = {*old.folders, *new.folders}
         for folder in [folder for folder in self._written if folder.name not in in_use]:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bitsieve.model import DEFAULT_RATE
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import size_filters
-from bitsieve.sources.files import check_apart
+from bitsieve.sources.outputs import check_apart
 from bitsieve.sources.ratings_tsv import invalid_lines, valid_lines
 from bitsieve.sources.tables import paced
 from bitsieve.sources.versioned import Batch, VersionedTable

@@ -46,12 +46,12 @@ def start_growing_filters(
     table.create(filter_schema(groups))
 
     def add(rated: DataFrame, batch: Batch) -> None:
-        table.upsert(additions(rated, Sieve(table.read()), p, slice_capacity), batch)
+        table.upsert(additions(rated, table.read(), p, slice_capacity), batch)
 
     return schedule.for_each_batch(rate_updates(updates).select(KEY, GROUP), add)
 
 
-def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> DataFrame:
+def additions(rows: DataFrame, saved: DataFrame, p: float, slice_capacity: int) -> DataFrame:
     """Filters to merge into the saved ones so that they accept ``rows`` as well.
 
     Ids that are already accepted take no room. The others go into the bucket's newest tier if they
@@ -64,7 +64,7 @@ def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> D
         .agg(F.count("hit").alias("hits"))
         .where("hits = 0")
     )
-    demand = settle(count_by_group(fresh).join(_newest_tiers(saved.filters()), GROUP, "left"))
+    demand = settle(count_by_group(fresh).join(_newest_tiers(saved), GROUP, "left"))
     fits = F.expr("(n <= room) IS TRUE")
     opened = (
         demand.where(~fits)
@@ -88,7 +88,7 @@ def additions(rows: DataFrame, saved: Sieve, p: float, slice_capacity: int) -> D
 def accepting_buckets(ids: DataFrame, filters: DataFrame) -> DataFrame:
     """Add ``accepted`` to distinct rows: the flags of the buckets whose filter accepts the id."""
     accepted = F.bit_or(bucket_flag("hit.bucket")).alias("accepted")
-    return _hits(ids, Sieve(filters), on=[]).groupBy(*ids.columns).agg(accepted)
+    return _hits(ids, filters, on=[]).groupBy(*ids.columns).agg(accepted)
 
 
 def audit_growing_filters(filters: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
@@ -113,8 +113,9 @@ def audit_growing_filters(filters: DataFrame, members: DataFrame, others: DataFr
     return sum_by([GROUP], outcomes, sizes).where("members > 0")
 
 
-def _hits(ids: DataFrame, sieve: Sieve, on: Sequence[str]) -> DataFrame:
+def _hits(ids: DataFrame, filters: DataFrame, on: Sequence[str]) -> DataFrame:
     """Test ids on their own slice of every tier, keeping those that no tier accepts."""
+    sieve = Sieve(filters)
     slice_counts = sieve.shapes().agg(F.collect_set("slices")).first()[0] or [1]
     per_count = ids.withColumn("slices", F.explode(F.lit(slice_counts)))
     sliced = per_count.withColumn("slice_no", _slice_no())

@@ -1,14 +1,15 @@
 """An append-only table of lookups that also serves to recognise redelivered ones.
 
 A redelivered lookup is an exact copy, ``arrived_at`` included, so its original can only be in a
-batch that reached that time. Batches are filed as ``up_to=<date>/batch=<label>/route=<route>``, and
-a new batch is checked against just the folders and row groups that its own times touch. No lookup
-counts twice however late it comes, and the stream holds no state that grows.
+batch that reached that time. Batches are filed by their last arrival, as
+``day=<date>/up_to=<microseconds>/batch=<label>/route=<route>``, and a new batch is checked against
+just the folders and row groups that its own times touch. No lookup counts twice however late it
+comes, and the stream holds no state that grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +48,19 @@ class LookupLedger:
         if start is None:
             return self._spark.createDataFrame([], self._schema)
 
-        own = f"{self._root}/up_to={last_date}/batch={batch.label}"
+        own = f"{self._root}/day={last_date}/up_to={end}/batch={batch.label}"
         fresh = lookups.distinct()
-        if earlier := [folder for folder in self._batches_from(first_date) if folder != own]:
+        if earlier := sorted(set(self._batches_reaching(first_date, start)) - {own}):
             same_times = f"arrived_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
             fresh = fresh.join(self._scan(*earlier).where(same_times), LOOKUP, "left_anti")
         add_route(fresh).write.mode("overwrite").partitionBy("route").parquet(own)
         return self._scan(own)
 
-    def _batches_from(self, date: str) -> list[str]:
-        days = (self._root / name for name in self._root.names() if name >= f"up_to={date}")
-        return [f"{day}/{name}" for day in days for name in day.names()]
+    def _batches_reaching(self, date: str, time: int) -> Iterator[str]:
+        for day in (self._root / name for name in self._root.names() if name >= f"day={date}"):
+            for up_to in day.names():
+                if int(up_to.partition("=")[2]) >= time:
+                    yield from (f"{day}/{up_to}/{batch}" for batch in (day / up_to).names())
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))

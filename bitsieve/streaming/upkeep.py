@@ -16,6 +16,7 @@ from bitsieve.operators.merge import merge_filters
 from bitsieve.operators.packed import is_sound, unite_by_shape
 from bitsieve.operators.sizing import size_filters
 from bitsieve.operators.updates import rate_updates
+from bitsieve.plans.skew import join_lookup
 from bitsieve.sources.filter_table import FilterTable
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.versioned import Batch, VersionedTable
@@ -32,7 +33,8 @@ def start_filter_upkeep(
     table = FilterTable(updates.sparkSession, filters_path)
 
     def add(rated: DataFrame, batch: Batch) -> None:
-        homeless = rated.join(shapes_of(table.read()).where("m > 0"), GROUP, "left_anti")
+        buckets = shapes_of(table.read()).where("m > 0").select(GROUP)
+        homeless = join_lookup(rated, buckets, [GROUP], "left_anti")
         (quarantine / f"batch={batch.label}").take(homeless, "updates for buckets without a filter")
         table.add_keys(rated, batch=batch)
 

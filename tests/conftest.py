@@ -16,8 +16,15 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = session_builder("bitsieve-tests").master("local[*]")
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    session = (
+        session_builder("bitsieve-tests")
+        .master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("FATAL")
     # Far from UTC, and off by half an hour, to show up any reliance on the session's zone.
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")

@@ -4,7 +4,7 @@ import pytest
 
 from bitsieve.analyses.row_audits import audit_sample, audit_slices
 from bitsieve.operators.audit import audit
-from bitsieve.operators.counting import all_buckets
+from bitsieve.operators.counting import all_buckets, count_by_group
 from bitsieve.operators.ratings import bucket_ratings
 from tests.frames import frame, tuples
 
@@ -38,7 +38,8 @@ def test_an_id_in_two_buckets_counts_against_both(spark):
 
 
 def test_empty_buckets_accept_nothing_and_a_lone_bucket_has_no_rate(spark):
-    result = tuples(audit(frame(spark, [("a", 1)]), domain=all_buckets(spark)))
+    rows = frame(spark, [("a", 1)])
+    result = tuples(audit(rows, counts=count_by_group(rows, domain=all_buckets(spark))))
     assert result == [(1, 1, 10, 7, 0, 0, None)] + [(b, 0, 0, 0, 1, 0, 0.0) for b in range(2, 11)]
 
 

@@ -12,6 +12,7 @@ from bitsieve.jobs.staged_audit import (
     run_staged_audit,
 )
 from bitsieve.model import InvalidInput
+from bitsieve.sources.counts_tsv import read_counts_tsv
 from bitsieve.sources.quarantine import Quarantine
 from tests.awkward import blob
 from tests.bruteforce import PlainFilter, sized_filter
@@ -79,6 +80,20 @@ def test_an_output_may_not_hold_the_input(spark, ratings, tmp_path):
         count_ratings(spark, ratings, str(tmp_path))
 
 
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, ratings, tmp_path):
+    (tmp_path / "home").mkdir()
+    (tmp_path / "home/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        count_ratings(spark, ratings, str(tmp_path / "home"))
+    assert (tmp_path / "home/notes.txt").exists()
+
+
+def test_half_written_counts_are_not_taken_for_zeros(spark, ratings, tmp_path):
+    (tmp_path / "counts/_temporary").mkdir(parents=True)
+    with pytest.raises(InvalidInput, match="half-written"):
+        fill_filter_files(spark, ratings, str(tmp_path / "counts"), str(tmp_path / "filters"))
+
+
 def test_a_stopped_run_is_refused_and_a_restart_repairs_it(spark, ratings, tmp_path):
     folders = [tmp_path / name for name in ("counts", "my filters", "result")]
     counts, filters, result = folders
@@ -98,6 +113,8 @@ def test_a_stopped_run_is_refused_and_a_restart_repairs_it(spark, ratings, tmp_p
         run_staged_audit(spark, ratings, *paths, on_file_written=stop)
     with pytest.raises(InvalidInput, match="half-written"):
         probe_filter_files(spark, ratings, *paths[1:])
+    with pytest.raises(InvalidInput, match="stale"):
+        read_counts_tsv(spark, str(result))
 
     run_staged_audit(spark, ratings, *paths)
     assert lines_in(counts) == as_lines(COUNTS)

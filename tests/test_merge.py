@@ -2,7 +2,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from bitsieve.operators.build import build_filters, build_partial_filters
+from bitsieve.operators.contents import equal_filters, filter_words, set_positions
 from bitsieve.operators.merge import merge_filters, running_union
+from bitsieve.operators.probe import Sieve
 from bitsieve.plans.materialize import checkpoint
 from tests.bruteforce import PlainFilter
 from tests.frames import KEYED, SHAPES, checksum_by_group, frame, tuples
@@ -24,6 +26,24 @@ def test_merged_shards_equal_a_single_build_in_any_grouping(spark, shards):
     assert tuples(merge_filters(c, merge_filters(b, a, a))) == whole
 
 
+def test_a_shard_equals_the_whole_only_if_it_holds_all_keys(shards):
+    whole = merge_filters(shards.drop("shard"))
+    lacking = merge_filters(shards.where("bucket = 1 OR shard > 0").drop("shard"))
+    assert tuples(equal_filters(whole, lacking)) == [(1, True), (2, False)]
+    assert tuples(equal_filters(whole.where("bucket = 2"), whole)) == [(1, False), (2, True)]
+
+
+def test_a_shard_has_just_the_bits_of_its_keys(shards):
+    plain = PlainFilter((key for key, *place in ROWS if place == [1, 0]), 40_000, 3)
+    positions = set_positions(filter_words(shards.where("bucket = 1 AND shard = 0")))
+    assert tuples(positions, "pos") == sorted(zip(plain.bits))
+
+
+def test_shards_must_be_merged_before_they_are_probed_as_one(shards):
+    with pytest.raises(ValueError, match="repeated"):
+        Sieve(shards.drop("shard"))
+
+
 @pytest.mark.parametrize("other", [("murmur2", 100, 3), ("murmur3", 101, 3), ("murmur3", 100, 4)])
 def test_filters_of_different_shapes_do_not_merge(spark, other):
     rows = frame(spark, [("a", 1)])

@@ -82,7 +82,9 @@ def test_cells_stay_small_when_one_key_has_a_third_of_the_rows(spark, settings,
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
-    facts = spark.range(1_500_000).selectExpr("if(id % 3 = 0, 0, nullif(id % 1000, 1)) AS key")
+    facts = spark.range(1_500_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id % 1000, 1)) AS key"
+    )
     lookup = spark.range(500).selectExpr("int(id) AS key", "id + 1 AS value")
 
     joined = join_salted(facts, lookup, ["key"], "left").withColumn("task", F.spark_partition_id())
