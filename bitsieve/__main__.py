@@ -1,14 +1,15 @@
-"""Run the file-based jobs from the command line: ``python -m bitsieve <job> <paths...>``."""
+"""Run jobs and ready-made queries from the command line: ``python -m bitsieve --help``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from bitsieve.functions.murmur import SCHEMES
 from bitsieve.jobs import loading, rate_audit, staged_audit
+from bitsieve.queries import all_queries
 from bitsieve.session import session_builder
 from bitsieve.sources.quarantine import Quarantine
 
@@ -22,41 +23,61 @@ JOBS = {
     "load": loading.load_ratings,
 }
 
+# The job parameters that become options. Their defaults are the job's own.
+_OPTIONS = {
+    "p": {"type": float, "help": "target false-positive rate"},
+    "scheme": {"choices": SCHEMES, "help": "how ids are hashed"},
+    "prefix": {"help": "what comes before the bucket in a filter file's name"},
+    "slices": {"type": int, "help": "number of parts to split each filter into"},
+    "header": {"action": "store_true", "help": "skip each file's first line"},
+}
+
 
 def _parser() -> argparse.ArgumentParser:
-    """One command per job, with the job's paths as arguments and its settings as options."""
     parser = argparse.ArgumentParser(prog="bitsieve", description="Bloom filter jobs on Spark")
-    commands = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
-        parameters = inspect.signature(job).parameters
-        for parameter in parameters:
-            if parameter.endswith("_path"):
-                command.add_argument(parameter)
-        if "p" in parameters:
-            command.add_argument(
-                "-p", type=float, default=parameters["p"].default, help="target false-positive rate"
-            )
-        if "scheme" in parameters:
-            command.add_argument("--scheme", choices=SCHEMES, default=parameters["scheme"].default)
-        if "slices" in parameters:
-            command.add_argument("--slices", type=int, default=1, help="parts of each filter")
-        if "quarantine" in parameters:
-            command.add_argument("--header", action="store_true", help="skip line 1 of each file")
-            command.add_argument("--strict", action="store_true", help="fail on an invalid line")
-            command.add_argument("--quarantine", metavar="PATH", help="folder for invalid lines")
+        _add_arguments(commands.add_parser(name, help=_summary(job)), job)
+
+    query_command = commands.add_parser("query", help="Run a ready-made query on a data folder.")
+    queries = query_command.add_subparsers(metavar="QUERY", required=True)
+    for name, query in all_queries().items():
+        _add_arguments(queries.add_parser(name, help=_summary(query)), query)
     return parser
 
 
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0].replace("%", "%%").replace("``", "")
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.set_defaults(job=job)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name.endswith(("_path", "_dir")):
+            command.add_argument(name)
+        elif name in _OPTIONS:
+            flag = f"-{name}" if len(name) == 1 else f"--{name}"
+            command.add_argument(flag, default=parameter.default, **_OPTIONS[name])
+        elif name == "quarantine":
+            command.add_argument("--quarantine", metavar="PATH", help="folder for invalid lines")
+            command.add_argument("--strict", action="store_true", help="fail on an invalid line")
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
+    """Run one job or query, and save its result or print the start of it."""
     options = vars(_parser().parse_args(argv))
-    job = JOBS[options.pop("job")]
+    job, save_path = options.pop("job"), options.pop("save")
     if "quarantine" in options:
         options["quarantine"] = Quarantine(options["quarantine"], options.pop("strict"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("bitsieve").setLevel(logging.INFO)
-    job(session_builder().getOrCreate(), **options).show(truncate=False)
+
+    result = job(session_builder().getOrCreate(), **options)
+    if save_path:
+        result.write.parquet(save_path)
+    else:
+        result.show(truncate=False)
 
 
 if __name__ == "__main__":

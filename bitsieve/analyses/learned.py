@@ -171,6 +171,12 @@ def learn_filter(
     return LearnedFilter(model, threshold, backup).decide(scored)
 
 
+def with_bands(titles: DataFrame, model: LogisticRegressionModel, bands: int) -> DataFrame:
+    """Add ``score`` and its ``band``, by which ``might_contain`` finds each title's filter."""
+    band = F.expr(f"least(int(score * {bands}), {bands - 1})")
+    return with_scores(titles, model).withColumn("band", band)
+
+
 def score_band_filters(
     catalog: DataFrame,
     rated: DataFrame,
@@ -192,9 +198,7 @@ def score_band_filters(
     """
     titles = checkpoint(label_titles(catalog, rated, "left"))
     model = train_scorer(titles.where("NOT held_out"), f"{path}/model")
-    banded = with_scores(titles, model).selectExpr(
-        KEY, "is_member", f"least(int(score * {bands}), {bands - 1}) AS band"
-    )
+    banded = with_bands(titles, model, bands).select(KEY, "is_member", "band")
     ids = checkpoint(
         banded.join(requested_ids(lookups), KEY, "full")
         .fillna({"is_member": False, "band": -1, "lookups": 0})

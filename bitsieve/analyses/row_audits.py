@@ -17,6 +17,7 @@ from bitsieve.operators.counting import all_buckets, count_by_group, negatives_b
 from bitsieve.operators.probe import Sieve, probe_other_groups
 from bitsieve.operators.sizing import size_filters, size_for_settings, split_settings
 from bitsieve.plans.materialize import checkpoint, settle
+from bitsieve.plans.skew import spread_if_small
 from bitsieve.sources.quarantine import Quarantine
 
 
@@ -55,7 +56,7 @@ def audit_long_keys(
     The keys are read and hashed once. Counting, filling and testing work on their saved hashes.
     """
     chain = hash_chain(key, scheme, most_hashes(p)).alias(key)
-    hashed = checkpoint(rows.dropna(subset=[key, group]).select(group, chain))
+    hashed = checkpoint(spread_if_small(rows.select(key, group).dropna()).select(group, chain))
     shapes = settle(size_filters(count_by_group(hashed, [group]), p, scheme))
     filters = checkpoint(build_filters(hashed, shapes, key, [group]))
     tallies = sum_by(

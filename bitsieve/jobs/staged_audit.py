@@ -20,6 +20,7 @@ from bitsieve.functions.formulas import check_rate
 from bitsieve.functions.murmur import MURMUR2, check_scheme
 from bitsieve.model import GROUP
 from bitsieve.operators.audit import false_positive_rates
+from bitsieve.operators.blobs import FILE_PREFIX
 from bitsieve.operators.build import build_filters
 from bitsieve.operators.counting import order_by_group
 from bitsieve.operators.sizing import size_filters
@@ -48,7 +49,10 @@ def count_ratings(
     header: bool = False,
     quarantine: Quarantine = Quarantine(),
 ) -> DataFrame:
-    """The count stage. Returns ``(bucket, n)`` for the buckets that have lines."""
+    """Count the valid lines per bucket, and write the counts folder that sizing reads.
+
+    Returns ``(bucket, n)`` for the buckets that have lines.
+    """
     check_apart(spark, input_path, counts_path, quarantine.path)
     _, counts = read_and_count_ratings(spark, input_path, header, quarantine)
     return _write_counts(counts, counts_path)
@@ -61,13 +65,17 @@ def fill_filter_files(
     filters_path: str,
     p: float = FILE_RATE,
     scheme: str = MURMUR2,
+    prefix: str = FILE_PREFIX,
     header: bool = False,
     quarantine: Quarantine = Quarantine(),
 ) -> DataFrame:
-    """The fill stage. Returns ``(bucket, n, scheme, m, k)`` for buckets 1 to 10."""
+    """Size each bucket's filter from the counts folder, fill it, and save it as a binary file.
+
+    Returns ``(bucket, n, scheme, m, k)`` for buckets 1 to 10.
+    """
     check_apart(spark, input_path, counts_path, filters_path, quarantine.path)
     ratings = read_ratings_tsv(spark, input_path, header, quarantine)
-    return _fill(ratings, counts_path, filters_path, p, scheme, _log_written)
+    return _fill(ratings, counts_path, filters_path, p, scheme, prefix, _log_written)
 
 
 def probe_filter_files(
@@ -76,16 +84,17 @@ def probe_filter_files(
     filters_path: str,
     result_path: str,
     scheme: str = MURMUR2,
+    prefix: str = FILE_PREFIX,
     header: bool = False,
     quarantine: Quarantine = Quarantine(),
 ) -> DataFrame:
-    """The probe stage, for the ratings that filled the filters or for any others.
+    """Test the same or newer ratings on saved filter files, and write false-positive counts.
 
     Returns ``(bucket, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10.
     """
     check_apart(spark, input_path, filters_path, result_path, quarantine.path)
     ratings = read_ratings_tsv(spark, input_path, header, quarantine)
-    return _probe(ratings, filters_path, result_path, scheme)
+    return _probe(ratings, filters_path, result_path, scheme, prefix)
 
 
 def run_staged_audit(
@@ -96,11 +105,15 @@ def run_staged_audit(
     result_path: str,
     p: float = FILE_RATE,
     scheme: str = MURMUR2,
+    prefix: str = FILE_PREFIX,
     header: bool = False,
     quarantine: Quarantine = Quarantine(),
     on_file_written: Callable[[str], None] = _log_written,
 ) -> DataFrame:
-    """Run all three stages, and return the probe stage's report with each bucket's ``n``."""
+    """Count, fill and probe in a row, handing over through files.
+
+    Returns the probe stage's report with each bucket's ``n``.
+    """
     check_rate(p)
     check_scheme(scheme)
     check_apart(spark, input_path, counts_path, filters_path, result_path, quarantine.path)
@@ -108,8 +121,8 @@ def run_staged_audit(
     for stale in (result_path, filters_path):
         set_finished(Location(spark, stale), False)
     _write_counts(counts, counts_path)
-    shapes = _fill(ratings, counts_path, filters_path, p, scheme, on_file_written)
-    errors = _probe(ratings, filters_path, result_path, scheme)
+    shapes = _fill(ratings, counts_path, filters_path, p, scheme, prefix, on_file_written)
+    errors = _probe(ratings, filters_path, result_path, scheme, prefix)
     return order_by_group(shapes.select(GROUP, "n").join(errors, GROUP))
 
 
@@ -125,17 +138,20 @@ def _fill(
     filters_path: str,
     p: float,
     scheme: str,
+    prefix: str,
     on_file_written: Callable[[str], None],
 ) -> DataFrame:
     # A lost count would silently give a filter that rejects its own ids, hence the strict reading.
     counts = read_counts_tsv(ratings.sparkSession, counts_path, quarantine=Quarantine(strict=True))
     shapes = settle(size_filters(counts.select(GROUP, "n"), p, scheme))
-    write_filter_files(build_filters(ratings, shapes), filters_path, on_file_written)
+    write_filter_files(build_filters(ratings, shapes), filters_path, prefix, on_file_written)
     return order_by_group(shapes)
 
 
-def _probe(ratings: DataFrame, filters_path: str, result_path: str, scheme: str) -> DataFrame:
-    filters = load_filter_files(ratings.sparkSession, filters_path, scheme)
+def _probe(
+    ratings: DataFrame, filters_path: str, result_path: str, scheme: str, prefix: str
+) -> DataFrame:
+    filters = load_filter_files(ratings.sparkSession, filters_path, scheme, prefix)
     result = order_by_group(settle(false_positive_rates(ratings, filters)))
     write_counts_tsv(result, result_path, "false_positives")
     return result

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, group_columns, shapes_of
-from bitsieve.operators.build import build_filters, filters_for, key_positions
+from bitsieve.operators.build import (
+    build_filters,
+    filters_for,
+    filters_from_positions,
+    key_positions,
+)
 from bitsieve.operators.counting import count_by_group, stack, sum_by
 from bitsieve.operators.sizing import size_filters
 from bitsieve.operators.updates import apply_updates, is_usable, latest_updates, membership_changes
@@ -99,6 +104,10 @@ class CountingFilters:
         """The positions whose counter is above 0."""
         return self._table.read()
 
+    def filters(self) -> DataFrame:
+        """The current members as an ordinary filter table, for probing."""
+        return filters_from_positions(self.counters(), self._shapes)
+
     def _counters_of(self, members: DataFrame) -> DataFrame:
         return _add_counters(key_positions(members, self._shapes, self._scheme))
 

@@ -19,7 +19,6 @@ from bitsieve.operators.packed import POSSIBLE_SHAPE, is_sound, pages_from_bytes
 from bitsieve.plans.materialize import evaluated_once
 
 FILE_PREFIX = "filter"
-FILE_NAMES = tuple(f"{FILE_PREFIX}{bucket}" for bucket in BUCKETS)
 HEADER_FORMAT = ">iii"
 HEADER_BYTES = 12
 
@@ -31,6 +30,11 @@ _BODY = f"""
     END"""
 
 
+def file_names(prefix: str = FILE_PREFIX) -> list[str]:
+    """The names of the ten bucket filters' files."""
+    return [f"{prefix}{bucket}" for bucket in BUCKETS]
+
+
 def export_filter_blobs(packed: DataFrame) -> DataFrame:
     """Replace the ``words`` of each sound packed filter by ``used_words`` (L) and its ``blob``."""
     used_words = F.expr("array_max(transform(words, (word, i) -> if(word = 0, 0, i + 1)))")
@@ -44,10 +48,12 @@ def export_filter_blobs(packed: DataFrame) -> DataFrame:
     )
 
 
-def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
+def check_filter_blobs(
+    files: DataFrame, scheme: str = MURMUR2, prefix: str = FILE_PREFIX
+) -> DataFrame:
     """Judge each ``(file_name, file_bytes)`` row without decoding its words.
 
-    ``status`` is ``stray`` for a name other than filter1 to filter10, ``corrupt`` for bytes that
+    ``status`` is ``stray`` for a name that is not in ``file_names``, ``corrupt`` for bytes that
     do not give a sound filter, and otherwise ``ok``. Stray files have no ``bucket``. Only ok files
     have ``scheme``, ``m``, ``k`` and ``body``, the bytes of their L words.
     """
@@ -58,11 +64,11 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
     last_word = bits.int64_of(F.substring("body", -bits.WORD_BYTES, bits.WORD_BYTES))
     no_excess_bits = F.expr("used_words < ceil(m / 64)") | bits.ends_clean(last_word)
     status = (
-        F.when(F.expr(f"file_name NOT IN {FILE_NAMES}"), "stray")
+        F.when(~F.col("file_name").isin(file_names(prefix)), "stray")
         .when(F.isnotnull("body") & no_excess_bits, "ok")
         .otherwise("corrupt")
     )
-    number = f"try_cast(substring(file_name, {len(FILE_PREFIX) + 1}) AS int)"
+    number = f"try_cast(substring(file_name, {len(prefix) + 1}) AS int)"
     return (
         files.withColumn("header", evaluated_once(F.struct(header)))
         .select("*", "header.*")
@@ -80,10 +86,13 @@ def check_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
     )
 
 
-def import_filter_blobs(files: DataFrame, scheme: str = MURMUR2) -> DataFrame:
+def import_filter_blobs(
+    files: DataFrame, scheme: str = MURMUR2, prefix: str = FILE_PREFIX
+) -> DataFrame:
     """Decode files into packed filters, with the verdict of ``check_filter_blobs`` on every row."""
     words = bits.bytes_to_words(F.expr(f"rpad(body, int({bits.FILTER_BYTES}), X'00')"))
-    return check_filter_blobs(files, scheme).withColumn("words", words).drop("body", "file_bytes")
+    checked = check_filter_blobs(files, scheme, prefix)
+    return checked.withColumn("words", words).drop("body", "file_bytes")
 
 
 def filters_from_blobs(checked: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitsieve.functions.bits import fit_to_page, page_numbers
+from bitsieve.functions.bits import PAGE_BYTES, fit_to_page, page_numbers
 from bitsieve.functions.hashing import bit_position, first_position, hash_chain
 from bitsieve.functions.murmur import MURMUR2, MURMUR3, check_scheme
-from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, key_and_groups
+from bitsieve.model import DEFAULT_RATE, GROUP, KEY, SHAPE_COLUMNS, filter_schema, key_and_groups
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import attach_params, size_filters
 from bitsieve.plans.bank import Bank, larger_batches, page_counts
@@ -61,6 +61,19 @@ def build_filters(
     return filters if is_small else checkpoint(filters)
 
 
+def filters_from_positions(
+    positions: DataFrame, shapes: DataFrame, groups: Sequence[str] = (GROUP,)
+) -> DataFrame:
+    """The filters of ``shapes`` in which just the given ``(groups..., pos)`` are set."""
+    page_bits = 8 * PAGE_BYTES
+    shapes = shapes.select(*groups, *SHAPE_COLUMNS)
+    # Spark's bitmaps are little-endian; ``^ 56`` reverses the bytes within each word.
+    pages = positions.groupBy(*groups, F.expr(f"int(pos div {page_bits}) AS page")).agg(
+        F.expr(f"bitmap_construct_agg((pos % {page_bits}) ^ 56) AS bits")
+    )
+    return _unite_pages(pages.join(shapes, list(groups)), shapes)
+
+
 def _unite_pages(partial: DataFrame, shapes: DataFrame) -> DataFrame:
     """OR the tasks' pages together, and add the pages that no task touched."""
     blank = shapes.withColumn("page", F.explode(page_numbers()))

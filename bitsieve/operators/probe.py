@@ -14,7 +14,10 @@ from bitsieve.model import GROUP, KEY, group_columns, key_and_groups, shapes_of
 from bitsieve.plans.bank import Bank, join_pages
 from bitsieve.plans.materialize import as_local
 from bitsieve.plans.routing import fetch_filters, meet_in_cells
+from bitsieve.plans.skew import spread_if_small
 
+# Testing a key on this many filters costs more than shuffling it.
+_MANY_FILTERS = 50
 _Work = Callable[[Bank, Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
@@ -89,6 +92,8 @@ class Sieve:
             return bank.tally(batches, other_than).select(schema.names).to_batches()
 
         questions = known.select(key_and_groups(rows, key, matched, self._filters))
+        if not on and self._shapes is not None and len(self._shapes) >= _MANY_FILTERS:
+            questions = spread_if_small(questions)
         return self._run(questions, on, count, schema)
 
     def _group_schema(self) -> StructType:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of the large side."""
+"""Keep tasks balanced when a few keys, or a few input splits, hold much of the work."""
 
 from __future__ import annotations
 
@@ -14,6 +14,18 @@ _SAMPLE_SEED = 1
 # A key counts as hot from about 100,000 rows, and gets one salt for each such batch of rows.
 _SAMPLED_ROWS_PER_SALT = 100
 _MOST_SALTED_KEYS = 1000
+# By default, Spark does not cut files into smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, if they are too few to fill a split each.
+
+    An input that is large, or of unknown size, is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * _LEAST_SPLIT_BYTES else rows
 
 
 def join_lookup(

@@ -4,3 +4,35 @@ They connect the tables in ``sources.tables`` to the operators, jobs and streams
 write goes to a new folder under ``spark.checkpoint.dir``. The folder ``sql`` states the expected
 result of most of them in DuckDB's SQL.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "file_jobs",
+    "preparing",
+    "building",
+    "audits",
+    "sites",
+    "serving",
+    "upkeep",
+    "designs",
+    "estimating",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the topic modules define."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +87,12 @@ def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_growing_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and error of bucket filters that grew with the feed, tested on the catalog."""
+    """The size and error of bucket filters that grew as the feed replayed in two periods."""
     path = scratch_path(spark, "growing")
-    updates = stream_table(spark, data_dir, "rating_updates")
-    growing.start_growing_filters(updates, path, _catch_up(spark)).awaitTermination()
-    return growing.audit_growing_filters(
-        load_filters(spark, path),
-        rate_updates(read_table(spark, data_dir, "rating_updates")),
-        read_table(spark, data_dir, "title_catalog"),
-    )
+    updates = read_table(spark, data_dir, "rating_updates")
+    replay([updates], partial(growing.start_growing_filters, filters_path=path), periods=2)
+    catalog = read_table(spark, data_dir, "title_catalog")
+    return growing.audit_growing_filters(load_filters(spark, path), rate_updates(updates), catalog)
 
 
 def stream_rebuild_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folders of raw filter files, ``filter1`` to ``filter10``, in the portable binary form.
+"""Folders of raw filter files, such as ``filter1`` to ``filter10``, in the portable binary form.
 
 Spark has no writer for raw binary files, so tasks write them through PyArrow's file systems: local
 or mounted paths, HDFS, S3, GCS and Azure.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,10 @@ from bitsieve.functions.bits import WORD_BYTES
 from bitsieve.functions.murmur import MURMUR2
 from bitsieve.model import GROUP, InvalidInput, group_columns
 from bitsieve.operators.blobs import (
-    FILE_NAMES,
     FILE_PREFIX,
     HEADER_FORMAT,
     check_filter_blobs,
+    file_names,
     filters_from_blobs,
 )
 from bitsieve.plans.bank import join_pages
@@ -33,7 +33,10 @@ from bitsieve.sources.outputs import check_finished, set_finished
 
 
 def write_filter_files(
-    filters: DataFrame, path: str, on_written: Callable[[str], None] = lambda name: None
+    filters: DataFrame,
+    path: str,
+    prefix: str = FILE_PREFIX,
+    on_written: Callable[[str], None] = lambda name: None,
 ) -> None:
     """Save each bucket's filter as one file in the folder ``path``, replacing earlier files.
 
@@ -48,7 +51,7 @@ def write_filter_files(
     drafts_uri = re.sub("^s3a:", "s3:", drafts.uri())
 
     def write_draft(pages: pa.Table) -> pa.Table:
-        name = f"{FILE_PREFIX}{pages[GROUP][0]}"
+        name = f"{prefix}{pages[GROUP][0]}"
         draft = f"{name}-{TaskContext.get().taskAttemptId()}"
         _write_blob(pages, f"{drafts_uri}/{draft}")
         return pa.table({"name": [name], "draft": [draft]})
@@ -91,7 +94,7 @@ def read_filter_files(spark: SparkSession, path: str) -> DataFrame:
     return files.union(empty.select(*folders, F.substring_index("path", "/", -1), F.lit(b"")))
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     files = spark.read.format("binaryFile").load(path)
     folders = files.columns[files.columns.index("content") + 1 :]
     name = F.substring_index("path", "/", -1).alias("file_name")
@@ -102,16 +105,23 @@ def _plain_path(uri: str) -> Column:
     return F.expr(f"url_decode(replace(parse_url({uri}, 'PATH'), '+', '%2B')) AS path")
 
 
-def load_filter_files(spark: SparkSession, path: str, scheme: str = MURMUR2) -> DataFrame:
-    """Load the ten bucket filters of a folder as a filter table.
+def load_filter_files(
+    spark: SparkSession, path: str, scheme: str = MURMUR2, prefix: str = FILE_PREFIX
+) -> DataFrame:
+    """Load the ten bucket filters of a folder as a filter table, leaving its other files unread.
 
     Raises ``InvalidInput`` if a file is missing or unsound, or if a writer stopped halfway.
     """
-    check_finished(Location(spark, path))
-    checked = check_filter_blobs(_scan(spark, path), scheme)
-    sound = checked.where("status = 'ok'").select("file_name").take(len(FILE_NAMES) + 1)
-    names = sorted(row.file_name for row in sound)
-    if names != sorted(FILE_NAMES):
-        lacking = [name for name in FILE_NAMES if names.count(name) != 1]
-        raise InvalidInput(f"missing, unsound or repeated filter files in {path}: {lacking}")
+    folder, wanted = Location(spark, path), file_names(prefix)
+
+    def require(found: Collection[str], fault: str) -> None:
+        if lacking := [name for name in wanted if name not in found]:
+            raise InvalidInput(f"{fault} filter files in {path}: {lacking}")
+
+    check_finished(folder)
+    require(folder.names(), "missing")
+    files = _scan(spark, [f"{folder}/{name}" for name in wanted])
+    checked = check_filter_blobs(files, scheme, prefix)
+    sound = checked.where("status = 'ok'").select("file_name")
+    require([row.file_name for row in sound.collect()], "unsound")
     return filters_from_blobs(checked, [GROUP])

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bitsieve.model import InvalidInput
 from bitsieve.plans.materialize import scratch_path
@@ -31,11 +30,10 @@ class Quarantine:
         return self if self.path is None else replace(self, path=f"{self.path}/{name}")
 
     def take(self, rows: DataFrame, what: str, file_format: str = "parquet") -> None:
-        """Set ``rows`` aside. ``what`` describes them in messages."""
+        """Set ``rows`` aside, in one pass without a shuffle. ``what`` names them in messages."""
         if self.strict:
-            found, example = rows.agg(F.count("*"), F.first(F.to_json(F.struct("*")))).first()
-            if found:
-                raise InvalidInput(f"found {found} {what}, such as {example:.300}")
+            if found := rows.take(1):
+                raise InvalidInput(f"found {what}, such as {found[0]!s:.300}")
             return
         path = self.path or scratch_path(rows.sparkSession, "quarantine")
         replace_output(rows, path, file_format)

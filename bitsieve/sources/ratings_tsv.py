@@ -28,7 +28,8 @@ def read_and_count_ratings(
 ) -> tuple[DataFrame, DataFrame]:
     """``read_ratings_tsv``, and ``(bucket, n)`` for all ten buckets.
 
-    The valid lines are counted during the search for invalid ones, so counting takes no pass.
+    The valid lines are counted during the search for invalid ones, so counting takes no pass. That
+    search is the last stage of its job, where Spark counts a task once however often it is run.
     """
     if header:
         lines = read_numbered_lines(spark, path).where("line_no > 1")

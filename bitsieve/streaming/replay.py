@@ -16,7 +16,7 @@ from bitsieve.streaming.schedule import Schedule
 def replay(logs: Sequence[DataFrame], start: Callable[..., StreamingQuery], periods: int) -> None:
     """Cut the logs' span of ``arrived_at`` into equal periods, and deliver them one after another.
 
-    For each period, ``start(*streams, schedule)`` is called to resume the job and catch up.
+    For each period, ``start(*streams, schedule=...)`` is called to resume the job and catch up.
     """
     spark = logs[0].sparkSession
     folder = scratch_path(spark, "replay")
@@ -32,4 +32,4 @@ def replay(logs: Sequence[DataFrame], start: Callable[..., StreamingQuery], peri
             inbox = f"{folder}/inbox-{number}"
             log.where(in_period).write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(log.schema).parquet(inbox))
-        start(*streams, Schedule(f"{folder}/progress")).awaitTermination()
+        start(*streams, schedule=Schedule(f"{folder}/progress")).awaitTermination()

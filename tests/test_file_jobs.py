@@ -51,6 +51,11 @@ def test_the_audit_from_the_command_line(spark, ratings, tmp_path, capsys):
     assert "false_positives" in capsys.readouterr().out
 
 
+def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path):
+    main(["query", "count_by_group", awkward_dir, "--save", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 10
+
+
 def test_the_audit_sets_invalid_lines_aside(spark, ratings, tmp_path):
     aside = Quarantine(str(tmp_path / "aside"))
     result = run_rate_audit(spark, ratings, str(tmp_path / "report"), quarantine=aside)
@@ -133,12 +138,17 @@ def test_the_fill_stage_sizes_by_the_counts_folder(spark, ratings, tmp_path):
     assert (tmp_path / "filters/filter10").read_bytes() == bytes(12)
 
 
-def test_the_probe_stage_needs_ten_sound_files(spark, ratings, tmp_path):
+@pytest.mark.parametrize(
+    ("content", "fault"), [(None, "missing"), (b"", "unsound"), (blob(3, 1, 8), "unsound")]
+)
+def test_the_probe_stage_needs_ten_sound_files(spark, ratings, tmp_path, content, fault):
     (tmp_path / "filters").mkdir()
-    for bucket in range(1, 10):
-        (tmp_path / f"filters/filter{bucket}").write_bytes(blob(3, 1, 8 if bucket == 4 else 7))
-    with pytest.raises(InvalidInput, match=r"\['filter4', 'filter10'\]"):
-        probe_filter_files(spark, ratings, str(tmp_path / "filters"), str(tmp_path / "result"))
+    for bucket in range(1, 11):
+        if (data := content if bucket == 4 else blob(3, 1, 7)) is not None:
+            (tmp_path / f"filters/bloom{bucket}").write_bytes(data)
+    paths = str(tmp_path / "filters"), str(tmp_path / "result")
+    with pytest.raises(InvalidInput, match=rf"{fault}.*\['bloom4'\]"):
+        probe_filter_files(spark, ratings, *paths, prefix="bloom")
 
 
 def test_loading_twice_leaves_one_load(spark, ratings, tmp_path):

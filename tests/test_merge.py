@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from bitsieve.operators.build import build_filters, build_partial_filters
+from bitsieve.operators.build import build_filters, build_partial_filters, filters_from_positions
 from bitsieve.operators.contents import equal_filters, filter_words, set_positions
 from bitsieve.operators.merge import merge_filters, running_union
 from bitsieve.operators.probe import Sieve
@@ -39,6 +39,13 @@ def test_a_shard_has_just_the_bits_of_its_keys(shards):
     assert tuples(positions, "pos") == sorted(zip(plain.bits))
 
 
+def test_filters_are_restored_from_their_positions(spark, shards):
+    filters = shards.where("shard = 0").drop("shard")
+    positions = set_positions(filter_words(filters))
+    restored = filters_from_positions(positions, frame(spark, TWO_SHAPES, SHAPES))
+    assert tuples(restored) == tuples(filters)
+
+
 def test_shards_must_be_merged_before_they_are_probed_as_one(shards):
     with pytest.raises(ValueError, match="repeated"):
         Sieve(shards.drop("shard"))

@@ -12,7 +12,7 @@ from bitsieve.sources.counts_tsv import read_counts_tsv, write_rate_report
 from bitsieve.sources.filter_table import load_filters, save_filters
 from bitsieve.sources.lines import read_numbered_lines
 from bitsieve.sources.quarantine import Quarantine
-from bitsieve.sources.ratings_tsv import read_ratings_tsv
+from bitsieve.sources.ratings_tsv import read_and_count_ratings, read_ratings_tsv
 from bitsieve.sources.versioned import Batch, VersionedTable
 from tests.frames import frame, lines_in, tuples
 
@@ -45,6 +45,14 @@ def test_only_each_first_line_is_a_header(spark, tmp_path, tiny_splits):
     assert sorted(lines_in(tmp_path / "aside")) == ["", "id\trating"]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize("lines", [0, 1, 300])
+def test_lines_are_counted_while_they_are_checked(spark, tmp_path, tiny_splits, lines, strict):
+    (tmp_path / "a.tsv").write_text("a\t7\n" * lines)
+    _, counts = read_and_count_ratings(spark, str(tmp_path), True, Quarantine(strict=strict))
+    assert tuples(counts) == [(b, max(lines - 1, 0) * (b == 7)) for b in range(1, 11)]
+
+
 def test_counts_folders_take_each_buckets_last_line(spark, tmp_path):
     folder = tmp_path / "in/site=4"
     folder.mkdir(parents=True)

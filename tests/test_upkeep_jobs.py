@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from bitsieve.jobs.upkeep import CountingFilters, append_to_saved_filters, merge_updates_and_rebuild
-from bitsieve.operators.build import filters_for
+from bitsieve.operators.build import build_filters, filters_for
 from bitsieve.sources.filter_table import FilterTable, load_filters, save_filters
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.tables import SCHEMAS
@@ -87,3 +87,5 @@ def test_counting_filters_forget_and_count_a_batch_once(spark, rated, updates, t
     plain = PlainFilter([], 10, 7)
     expected = Counter(plain.positions("moves") + plain.positions("stays"))
     assert tuples(filters.counters()) == sorted((2, *counter) for counter in expected.items())
+    members = frame(spark, [("moves", 2), ("stays", 2)])
+    assert tuples(filters.filters()) == tuples(build_filters(members, shapes))
