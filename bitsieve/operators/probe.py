@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from bitsieve.model import GROUP, KEY, group_columns, key_and_groups, shapes_of
 from bitsieve.plans.bank import Bank, join_pages
@@ -18,6 +18,7 @@ from bitsieve.plans.skew import spread_if_small
 
 # Testing a key on this many filters costs more than shuffling it.
 _MANY_FILTERS = 50
+_Answer = Callable[[Bank, pa.RecordBatch], pa.Array]
 _Work = Callable[[Bank, Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
@@ -100,33 +101,42 @@ class Sieve:
         return StructType([self._filters.schema[name] for name in self.groups]).toNullable()
 
     def _answer(
-        self,
-        rows: DataFrame,
-        key: str,
-        on: Mapping[str, str],
-        answer: Callable[[Bank, pa.RecordBatch], pa.Array],
-        answer_type: DataType,
+        self, rows: DataFrame, key: str, on: Mapping[str, str], answer: _Answer, dtype: DataType
     ) -> DataFrame:
-        """Add the column ``_answer``. With broadcast filters, the other columns stay in the JVM."""
-        question, broadcast = key_and_groups(rows, key, on, self._filters), self._broadcast
-        if broadcast is None:
-            questions = rows.select(F.struct("*").alias("_row"), *question)
-            schema = StructType([questions.schema["_row"], StructField("_answer", answer_type)])
+        """Add the column ``_answer``, which ``answer`` computes for a batch of rows."""
+        ask = self._ask_in_cells if self._broadcast is None else self._ask_in_place
+        return ask(rows, key_and_groups(rows, key, on, self._filters), list(on), answer, dtype)
+
+    def _ask_in_place(
+        self, rows: DataFrame, asked: list[Column], on: list[str], answer: _Answer, dtype: DataType
+    ) -> DataFrame:
+        """Only the question goes to Python; the rows' other columns stay in the JVM."""
+        broadcast = self._broadcast
 
-            def attach(bank: Bank, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield pa.record_batch({"_row": batch["_row"], "_answer": answer(bank, batch)})
+        @F.arrow_udf(dtype)
+        def ask_filters(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            bank = Bank(*broadcast.value, "_key", on)
+            for columns in batches:
+                arrays = list(columns) if on else [columns]
+                yield answer(bank, pa.record_batch(arrays, ["_key", *on]))
 
-            return self._run(questions, list(on), attach, schema).select("_row.*", "_answer")
+        # Without this mark, a filter on the answer would make Spark evaluate the function twice.
+        return rows.withColumn("_answer", ask_filters.asNondeterministic()(*asked))
 
-        @F.arrow_udf(answer_type)
-        def ask_filters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bank = Bank(*broadcast.value, "_key", list(on))
+    def _ask_in_cells(
+        self, rows: DataFrame, asked: list[Column], on: list[str], answer: _Answer, dtype: DataType
+    ) -> DataFrame:
+        """The rows' columns travel with the question, under names that cannot clash with it."""
+        carried = [f"_{place}" for place in range(len(rows.columns))]
+        renamed = (rows[place].alias(name) for place, name in enumerate(carried))
+        schema = rows.toDF(*carried).schema.toNullable().add("_answer", dtype)
+
+        def attach(bank: Bank, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield answer(bank, pa.RecordBatch.from_struct_array(batch))
+                yield batch.select(carried).append_column("_answer", answer(bank, batch))
 
-        # Without this mark, a filter on the answer would make Spark evaluate the function twice.
-        return rows.withColumn("_answer", ask_filters.asNondeterministic()(F.struct(*question)))
+        answered = self._run(rows.select(*renamed, *asked), on, attach, schema)
+        return answered.toDF(*rows.columns, "_answer")
 
     def _run(
         self, rows: DataFrame, on: Sequence[str], work: _Work, schema: StructType
@@ -137,7 +147,7 @@ class Sieve:
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(Bank(*broadcast.value, "_key", on), batches)
 
-        def in_cell(batches: list[pa.RecordBatch], pages: pa.Table) -> Iterable[pa.RecordBatch]:
+        def in_cell(batches: Iterator[pa.RecordBatch], pages: pa.Table) -> Iterable[pa.RecordBatch]:
             return work(Bank(*join_pages(pages), "_key", on), batches)
 
         if broadcast is None:

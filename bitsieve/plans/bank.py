@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from bitsieve.functions.bits import PAGE_BYTES, WORD_BITS, WORD_BYTES
+from bitsieve.functions.formulas import MAX_BITS
 from bitsieve.functions.murmur import check_scheme, hash_steps, positions
 
 
@@ -78,6 +79,8 @@ class Bank:
     """
 
     def __init__(self, shapes: pa.Table, bits: np.ndarray | None, key: str, on: Sequence[str]):
+        if shapes["m"].to_numpy().max(initial=0) > MAX_BITS:
+            raise ValueError(f"a filter cannot have more than {MAX_BITS} bits")
         self.shapes = shapes
         self._key = key
         self._sizes = byte_sizes(shapes)

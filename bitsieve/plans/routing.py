@@ -1,6 +1,7 @@
 """Bring rows and filters together: by a broadcast if the filters fit one task, else by a shuffle.
 
-For the shuffle, the work is cut into cells of bounded size along three axes:
+For the shuffle, the work is cut into cells. A task holds the filters of one cell at a time, and the
+cell's rows stream past them. Cells are laid out along three axes:
 
 shelf
     A hash of the columns on which rows and filters must agree. Many small filters share a shelf.
@@ -14,14 +15,17 @@ stripe
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from bitsieve.functions.bits import FILTER_BYTES
 from bitsieve.model import group_columns, shapes_of
@@ -29,13 +33,12 @@ from bitsieve.plans.bank import byte_sizes
 from bitsieve.plans.materialize import as_local, bank_bytes, checkpoint, fetch_if_small, settle
 from bitsieve.plans.skew import join_lookup
 
-_CELL = ("_shelf", "_lane", "_stripe")
 # Shelves are kept this many times emptier than the budget, so that large filters seldom share one.
 _SHELF_SLACK = 16
-# Rough cost in a task of a filter's bookkeeping, and of a row's fixed-width field.
+# Rough weights of a filter's bookkeeping and of a row, beyond its bits and its key.
 _FILTER_OVERHEAD_BYTES = 128
-_FIELD_BYTES = 16
-_ROWS_PER_BATCH = 10_000
+_ROW_OVERHEAD_BYTES = 32
+_MOST_STRIPES = 2**28
 
 
 def fetch_filters(filters: DataFrame) -> pa.Table | None:
@@ -64,53 +67,71 @@ def meet_in_cells(
     filters: DataFrame,
     key: str,
     on: Sequence[str],
-    work: Callable[[list[pa.RecordBatch], pa.Table], Iterable[pa.RecordBatch]],
+    work: Callable[[Iterator[pa.RecordBatch], pa.Table], Iterable[pa.RecordBatch]],
     schema: StructType,
 ) -> DataFrame:
     """Run ``work`` on each cell's rows and its part of ``filters``, which may be just shapes."""
     budget = bank_bytes(rows.sparkSession)
-    filters, lanes = _with_lanes(filters, on, budget)
-    rows, filters = _with_shelves(rows, filters, on, budget)
+    laned, lanes = _with_lanes(filters, on, budget)
+    shelved_rows, shelved_filters = _with_shelves(rows, laned, key, on, budget)
 
     # The input partition spreads copies of one key, and unlike rand() it is stable under retries.
-    stripe = F.pmod(F.xxhash64(F.spark_partition_id(), key), F.col("_stripes"))
-    rows = rows.withColumn("_stripe", stripe).drop("_stripes")
-    rows = rows.withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(lanes))))
-    every_stripe = F.explode(F.sequence(F.lit(0), F.col("_stripes") - 1))
-    filters = filters.withColumn("_stripe", every_stripe).drop("_stripes")
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def in_cell(cell_rows: pa.Table, cell_filters: pa.Table) -> pa.Table:
-        batches = cell_rows.drop_columns(_CELL).to_batches(_ROWS_PER_BATCH)
-        results = work(batches, cell_filters.drop_columns(_CELL))
-        # Timestamps come in labelled with the session's time zone, but must go back as UTC.
-        return pa.Table.from_batches([part.cast(arrow_schema) for part in results], arrow_schema)
-
-    return _by_cell(rows).cogroup(_by_cell(filters)).applyInArrow(in_cell, schema)
-
-
-def _by_cell(table: DataFrame) -> GroupedData:
-    """Group by cell, under fresh column identities since both sides may stem from one table."""
-    return table.toDF(*table.columns).groupBy(*_CELL)
+    one_stripe = F.pmod(F.xxhash64(F.spark_partition_id(), key), F.col("_stripes"))
+    every_stripe = F.expr("explode(sequence(0, _stripes - 1))")
+    every_lane = F.expr(f"explode(sequence(1, {lanes}))")
+    # A cell's filters have an even turn and its rows the next one, so a sort lines them up.
+    cell = f"((_shelf * {lanes} + _lane) * {_MOST_STRIPES}L + _stripe)"
+    placed_filters = shelved_filters.withColumn("_stripe", every_stripe).select(
+        F.expr(f"2 * {cell} AS _turn"), *filters.columns
+    )
+    placed_rows = shelved_rows.withColumns({"_stripe": one_stripe, "_lane": every_lane}).select(
+        F.expr(f"2 * {cell} + 1 AS _turn"), *rows.columns
+    )
+    lined_up = (
+        placed_filters.unionByName(placed_rows, allowMissingColumns=True)
+        .repartition(F.expr("_turn div 2"))
+        .sortWithinPartitions("_turn")
+    )
+    no_filters, row_columns = to_arrow_schema(filters.schema).empty_table(), rows.columns
+
+    def visit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = {}
+        for turn, pieces in itertools.groupby(_cut_by_turn(batches), itemgetter(0)):
+            if turn % 2 == 0:
+                gathered = pa.Table.from_batches(piece for _, piece in pieces)
+                waiting = {turn + 1: gathered.select(no_filters.column_names)}
+            else:
+                cell_rows = (piece.select(row_columns) for _, piece in pieces)
+                yield from work(cell_rows, waiting.get(turn, no_filters))
+
+    return lined_up.mapInArrow(visit_cells, schema)
+
+
+def _cut_by_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut sorted batches wherever the turn changes."""
+    for batch in batches:
+        turns = batch["_turn"].to_numpy()
+        starts = np.flatnonzero(np.diff(turns, prepend=-1))
+        for start, end in itertools.pairwise([*starts, len(turns)]):
+            yield int(turns[start]), batch[start:end]
 
 
 def _with_shelves(
-    rows: DataFrame, filters: DataFrame, on: Sequence[str], budget: int
+    rows: DataFrame, filters: DataFrame, key: str, on: Sequence[str], budget: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides their ``_shelf``, and the number of ``_stripes`` that its rows call for."""
+    volume = F.sum(F.expr(f"coalesce(octet_length(string({key})), 0) + {_ROW_OVERHEAD_BYTES}"))
     if not on:
-        volume = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 1
-        one_shelf = {"_shelf": F.lit(0), "_stripes": F.lit(math.ceil(volume / budget)).cast("long")}
+        stripes = math.ceil((rows.agg(volume).first()[0] or 1) / budget)
+        one_shelf = {"_shelf": F.lit(0), "_stripes": F.lit(stripes)}
         return rows.withColumns(one_shelf), filters.withColumns(one_shelf)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shelves = _SHELF_SLACK * max(_total_bytes(filters) // budget + 1, cores)
     shelf = F.pmod(F.xxhash64(*on), F.lit(shelves))
     rows, filters = rows.withColumn("_shelf", shelf), filters.withColumn("_shelf", shelf)
-    needed = F.ceil(F.sum(_row_bytes(rows)) / budget).alias("_stripes")
-    stripes = checkpoint(rows.groupBy("_shelf").agg(needed))
-    return join_lookup(rows, stripes, ["_shelf"]), join_lookup(filters, stripes, ["_shelf"])
+    needs = checkpoint(rows.groupBy("_shelf").agg(F.ceil(volume / budget).alias("_stripes")))
+    return join_lookup(rows, needs, ["_shelf"]), join_lookup(filters, needs, ["_shelf"])
 
 
 def _with_lanes(filters: DataFrame, on: Sequence[str], budget: int) -> tuple[DataFrame, int]:
@@ -139,11 +160,3 @@ def _total_bytes(filters: DataFrame) -> int:
 
 def _filter_bytes() -> Column:
     return F.expr(f"{FILTER_BYTES} + {_FILTER_OVERHEAD_BYTES}")
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
