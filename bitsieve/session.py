@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Outputs have at most ten partitions, which tasks can write side by side instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Levels, waves and micro-batches repeat the same plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,6 @@ def spark():
         session_builder("bitsieve-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.leafNodeDefaultParallelism", "2")
         .getOrCreate()
