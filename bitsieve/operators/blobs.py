@@ -51,7 +51,7 @@ def export_filter_blobs(packed: DataFrame) -> DataFrame:
 def check_filter_blobs(
     files: DataFrame, scheme: str = MURMUR2, prefix: str = FILE_PREFIX
 ) -> DataFrame:
-    """Judge each ``(file_name, file_bytes)`` row without decoding its words.
+    """Classify each ``(file_name, file_bytes)`` row without decoding its words.
 
     ``status`` is ``stray`` for a name that is not in ``file_names``, ``corrupt`` for bytes that
     do not give a sound filter, and otherwise ``ok``. Stray files have no ``bucket``. Only ok files

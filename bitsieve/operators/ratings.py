@@ -67,13 +67,13 @@ def bucket_ratings(
     Only ok rows have a bucket. The others fail the job, are dropped or are kept, by ``on_invalid``.
     """
     usable = F.isnotnull(KEY) & has_bucket("rating", buckets)
-    judged = ratings.withColumns(
+    marked = ratings.withColumns(
         {
             GROUP: F.when(usable, bucket_of("rating")),
             "verdict": F.coalesce(F.when(usable, "ok"), F.expr(_ROW_FAULT)),
         }
     )
-    return _handle_invalid(judged, on_invalid, usable, f"to_json(struct({KEY}, rating))")
+    return _handle_invalid(marked, on_invalid, usable, f"to_json(struct({KEY}, rating))")
 
 
 def rated_only(ratings: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 They connect the tables in ``sources.tables`` to the operators, jobs and streams. Whatever they
-write goes to a new folder under ``spark.checkpoint.dir``. The folder ``sql`` states the expected
-result of most of them in DuckDB's SQL.
+write goes to a new folder under ``spark.checkpoint.dir``. The ``.sql`` files beside them state
+their expected results for the tests; see ``statements``.
 """
 
 from __future__ import annotations

@@ -1,5 +1,7 @@
 WITH entries AS (
-    SELECT kind AS grp, title_name AS key FROM title_catalog WHERE grp IS NOT NULL AND key IS NOT NULL
+    SELECT kind AS grp, title_name AS key
+    FROM title_catalog
+    WHERE grp IS NOT NULL AND key IS NOT NULL
 ),
 wanted AS (SELECT grp, count(*) AS n, 'murmur2' AS scheme, 0.4 AS p FROM entries GROUP BY grp),
 $sized, $filled, $row_audit,

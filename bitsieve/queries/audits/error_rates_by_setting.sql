@@ -5,7 +5,9 @@ cases AS (
     WHERE scheme IN ('murmur2', 'murmur3') AND p > 0 AND p < 1
 ),
 entries AS (SELECT grp, title_id AS key FROM cases JOIN dump USING (bucket)),
-wanted AS (SELECT grp, count(key) AS n, scheme, p FROM cases LEFT JOIN entries USING (grp) GROUP BY ALL),
+wanted AS (
+    SELECT grp, count(key) AS n, scheme, p FROM cases LEFT JOIN entries USING (grp) GROUP BY ALL
+),
 $sized, $filled,
 tests AS (SELECT grp, title_id AS key FROM cases JOIN dump ON cases.bucket != dump.bucket),
 $accepted

@@ -20,7 +20,8 @@ search(budget, step, level) AS (
     GROUP BY budget, step, level
 )
 SELECT budget, bucket, n, misses,
-       n * if(max(misses) OVER () = 0, budget / 100, greatest(1, (gain - level) / (ln(2) * ln(2)))) AS bits,
+       n * if(max(misses) OVER () = 0, budget / 100,
+           greatest(1, (gain - level) / (ln(2) * ln(2)))) AS bits,
        exp(-bits * ln(2) * ln(2) / n) AS target_rate
 FROM search, demand
 WHERE step = 110

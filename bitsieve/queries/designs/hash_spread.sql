@@ -1,4 +1,7 @@
-WITH shapes AS (SELECT scheme AS grp, scheme, 1000 AS m, 7 AS k FROM (VALUES ('murmur2'), ('murmur3')) AS s(scheme)),
+WITH shapes AS (
+    SELECT scheme AS grp, scheme, 1000 AS m, 7 AS k
+    FROM (VALUES ('murmur2'), ('murmur3')) AS s(scheme)
+),
 entries AS (SELECT grp, title_id AS key FROM shapes, title_catalog),
 $filled,
 cells AS (
@@ -8,7 +11,8 @@ cells AS (
     LEFT JOIN placed USING (grp, i, pos)
     GROUP BY grp, i, pos
 )
-SELECT grp AS scheme, i::INT AS i, sum(found)::BIGINT AS ids, sum(hashes)::BIGINT AS distinct_hashes,
+SELECT grp AS scheme, i::INT AS i, sum(found)::BIGINT AS ids,
+       sum(hashes)::BIGINT AS distinct_hashes,
        max(found) AS fullest_cell, sum(pow(found - expected, 2) / expected) AS chi_square
 FROM cells
 GROUP BY grp, i

@@ -1,6 +1,8 @@
 WITH $rated,
 members AS (SELECT DISTINCT bucket, title_id AS key FROM rated),
-first_shapes AS (WITH entries AS (SELECT bucket AS grp, key FROM members), $one_percent FROM shapes),
+first_shapes AS (
+    WITH entries AS (SELECT bucket AS grp, key FROM members), $one_percent FROM shapes
+),
 shapes AS (
     WITH RECURSIVE grown(bucket, rounds, n, m, k) AS (
         SELECT grp, 1, n, m, k FROM first_shapes

@@ -7,5 +7,6 @@ bodies AS (
     GROUP BY grp
 )
 SELECT grp AS bucket, 'filter' || grp AS file_name, m, k,
-       printf('%08x%08x%08x', m, k, coalesce(used_words, 0)) || lower(coalesce(body, '')) AS file_hex
+       printf('%08x%08x%08x', m, k, coalesce(used_words, 0))
+           || lower(coalesce(body, '')) AS file_hex
 FROM shapes LEFT JOIN bodies USING (grp)

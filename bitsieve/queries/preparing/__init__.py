@@ -25,8 +25,8 @@ def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the ratings table with its bucket and verdict."""
-    judged = ratings.bucket_ratings(read_table(spark, data_dir, "title_ratings"), "keep")
-    return judged.select("title_id", "rating", "bucket", "verdict")
+    marked = ratings.bucket_ratings(read_table(spark, data_dir, "title_ratings"), "keep")
+    return marked.select("title_id", "rating", "bucket", "verdict")
 
 
 def count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,4 +7,5 @@ wanted AS (
     WHERE scheme IN ('murmur2', 'murmur3') AND p > 0 AND p < 1
 ),
 $sized
-SELECT grp.*, n, total, total - n AS negatives, m, k FROM shapes, (SELECT count(*) AS total FROM rated)
+SELECT grp.*, n, total, total - n AS negatives, m, k
+FROM shapes, (SELECT count(*) AS total FROM rated)

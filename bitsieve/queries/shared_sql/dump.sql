@@ -1,9 +1,11 @@
 -- parsed: every line with its verdict. dump: the valid lines.
 fields AS (
     SELECT file_name, line_no,
-           CASE WHEN contains(line_text, chr(9)) THEN split_part(line_text, chr(9), 1) END AS title_id,
+           CASE WHEN contains(line_text, chr(9))
+                THEN split_part(line_text, chr(9), 1) END AS title_id,
            trim(split_part(line_text, chr(9), 2), ' ') AS field,
-           regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_number,
+           regexp_full_match(field,
+               '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_number,
            CASE WHEN is_number THEN try_cast(field AS DECIMAL(38, 18)) END AS number
     FROM rating_lines
 ),

@@ -18,13 +18,17 @@ bodies AS (
 ),
 file_bits AS (
     SELECT site_id, file_name, m, 64 * (w - 1) + j AS pos
-    FROM (SELECT * EXCLUDE (words), unnest(words) AS word, generate_subscripts(words, 1) AS w FROM bodies),
+    FROM (
+        SELECT * EXCLUDE (words), unnest(words) AS word, generate_subscripts(words, 1) AS w
+        FROM bodies
+    ),
          range(64) AS bit(j)
     WHERE (word >> j) & 1 = 1
 ),
 files AS (
     SELECT site_id, file_name,
-           CASE WHEN bucket IS NULL THEN 'stray' WHEN b.m IS NULL THEN 'corrupt' ELSE 'ok' END AS status,
+           CASE WHEN bucket IS NULL THEN 'stray' WHEN b.m IS NULL THEN 'corrupt'
+                ELSE 'ok' END AS status,
            bucket, if(status = 'ok', 'murmur2', NULL) AS scheme, b.m, b.k::INT AS k,
            list_resize(words, ceil(b.m / 64)::BIGINT, 0) AS words
     FROM headers

@@ -1,5 +1,7 @@
 -- From entries (grp, key) and shapes to each filter's set bits, and their checksums.
-placed AS MATERIALIZED (WITH RECURSIVE pairs AS (SELECT DISTINCT grp, key FROM entries), $positions),
+placed AS MATERIALIZED (
+    WITH RECURSIVE pairs AS (SELECT DISTINCT grp, key FROM entries), $positions
+),
 bits AS (SELECT DISTINCT grp, pos FROM placed),
 fills AS (
     SELECT grp, count(pos) AS set_bits, coalesce(sum(pos), 0)::BIGINT AS position_sum

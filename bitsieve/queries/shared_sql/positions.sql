@@ -14,7 +14,8 @@ scrambled AS MATERIALIZED (
     SELECT scheme, key, steps, size, mixed[:-2] AS blocks,
            CASE scheme WHEN 'murmur3' THEN mixed[-1] ELSE list_reduce(
                [if(b < 128, b, b + 4294967040)::UBIGINT
-                FOR b IN [(little_endian[-1]::BIGINT >> (8 * j)) & 255 FOR j IN range((size % 4)::INT)]],
+                FOR b IN [(little_endian[-1]::BIGINT >> (8 * j)) & 255
+                    FOR j IN range((size % 4)::INT)]],
                lambda t, b: xor(t * 256, b) % 4294967296, 0::UBIGINT) END AS tail
     FROM (
         SELECT *, CASE scheme
@@ -39,7 +40,8 @@ chain(scheme, key, i, h) AS (
                    xor(list_reduce(blocks, lambda s, b:
                        ((xor(s, b) * 8192 + (xor(s, b) >> 19)) * 5 + 3864292196) % 4294967296, h),
                        xor(tail, size)) AS a3,
-                   list_reduce(blocks, lambda s, b: xor(s * 1540483477 % 4294967296, b), xor(h, size)) AS a2
+                   list_reduce(blocks, lambda s, b: xor(s * 1540483477 % 4294967296, b),
+                       xor(h, size)) AS a2
             FROM chain JOIN scrambled USING (scheme, key)
             WHERE i < steps
         )

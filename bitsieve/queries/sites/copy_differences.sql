@@ -7,7 +7,8 @@ lone_bits AS (
     HAVING count(*) = 1
 ),
 extras AS (
-    SELECT site_id, bucket_no, shard_no, count(*) FILTER (side = 1) AS lefts, count(*) FILTER (side = 2) AS rights
+    SELECT site_id, bucket_no, shard_no, count(*) FILTER (side = 1) AS lefts,
+           count(*) FILTER (side = 2) AS rights
     FROM lone_bits
     GROUP BY ALL
 )

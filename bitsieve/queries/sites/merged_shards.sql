@@ -8,5 +8,6 @@ grouped AS (
 )
 SELECT site_id, bucket_no, inputs, if(alike, 'merged', 'mismatch') AS status,
        if(alike, scheme, NULL) AS scheme, if(alike, m, NULL) AS m, if(alike, k, NULL) AS k,
-       if(alike, list_reduce(shards, lambda a, b: [pair[1] | pair[2] FOR pair IN list_zip(a, b)]), NULL) AS words
+       if(alike, list_reduce(shards, lambda a, b: [pair[1] | pair[2] FOR pair IN list_zip(a, b)]),
+           NULL) AS words
 FROM grouped

@@ -1,7 +1,7 @@
 """What the queries should return, stated in DuckDB's SQL over views named after the tables.
 
 The statements share no code with the library: they hash, size, fill and probe by themselves. In
-them, ``$name`` stands for the common table expressions in ``parts/name.sql``.
+them, ``$name`` stands for the common table expressions in ``shared_sql/name.sql``.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The complete statement in ``name.sql``."""
+    """The complete statement in a file such as ``audits/hit_matrix``, less its ``.sql``."""
     return expand(files(__package__).joinpath(f"{name}.sql").read_text())
 
 
 def expand(sql: str) -> str:
     """Put the shared parts in place of their names."""
-    return re.sub(r"\$(\w+)", lambda found: f"\n{statement(f'parts/{found[1]}')}", sql)
+    return re.sub(r"\$(\w+)", lambda found: f"\n{statement(f'shared_sql/{found[1]}')}", sql)

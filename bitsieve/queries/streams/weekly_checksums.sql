@@ -4,7 +4,8 @@ WITH entries AS (
     WHERE grp IS NOT NULL AND key IS NOT NULL
 ),
 wanted AS (
-    SELECT DISTINCT grp, (SELECT count(*) FROM title_catalog) AS n, 'murmur3' AS scheme, 0.01 AS p FROM entries
+    SELECT DISTINCT grp, (SELECT count(*) FROM title_catalog) AS n, 'murmur3' AS scheme, 0.01 AS p
+    FROM entries
 ),
 $sized, $filled
 SELECT grp AS last_date, set_bits, position_sum FROM fills

@@ -6,18 +6,19 @@ or mounted paths, HDFS, S3, GCS and Azure.
 
 from __future__ import annotations
 
+import itertools
 import re
 import struct
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitsieve.functions.bits import WORD_BYTES
+from bitsieve.functions.bits import PAGE_BYTES, PAGE_WORDS, WORD_BYTES
 from bitsieve.functions.murmur import MURMUR2
 from bitsieve.model import GROUP, InvalidInput, group_columns
 from bitsieve.operators.blobs import (
@@ -27,10 +28,15 @@ from bitsieve.operators.blobs import (
     file_names,
     filters_from_blobs,
 )
-from bitsieve.plans.bank import join_pages
 from bitsieve.sources.files import Location, OwnFolder
 from bitsieve.sources.outputs import check_finished, set_finished
 
+# A filter's words up to the last that is not zero. A word is sixteen hexadecimal digits.
+_USED_WORDS = f"""
+    max(CASE WHEN bitmap_count(bits) = 0 THEN 0
+             ELSE page * {PAGE_WORDS} + ceil(length(trim(TRAILING '0' FROM hex(bits))) / 16)
+        END) OVER (PARTITION BY {GROUP})"""
+
 
 def write_filter_files(
     filters: DataFrame,
@@ -50,15 +56,21 @@ def write_filter_files(
     drafts.make_folder()
     drafts_uri = re.sub("^s3a:", "s3:", drafts.uri())
 
-    def write_draft(pages: pa.Table) -> pa.Table:
-        name = f"{prefix}{pages[GROUP][0]}"
-        draft = f"{name}-{TaskContext.get().taskAttemptId()}"
-        _write_blob(pages, f"{drafts_uri}/{draft}")
-        return pa.table({"name": [name], "draft": [draft]})
-
+    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in batches for page in batch.to_pylist())
+        for bucket, own_pages in itertools.groupby(pages, itemgetter(GROUP)):
+            draft = f"{bucket}-{TaskContext.get().taskAttemptId()}"
+            _write_blob(own_pages, f"{drafts_uri}/{draft}")
+            yield pa.record_batch({"name": [f"{prefix}{bucket}"], "draft": [draft]})
+
+    in_order = (
+        filters.repartition(GROUP)
+        .withColumn("used_words", F.expr(_USED_WORDS))
+        .sortWithinPartitions(GROUP, "page")
+    )
     try:
         set_finished(folder, False)
-        written = filters.groupBy(GROUP).applyInArrow(write_draft, "name string, draft string")
+        written = in_order.mapInArrow(write_drafts, "name string, draft string")
         for name, draft in sorted(written.collect()):
             (drafts / draft).move_to(folder / name)
             on_written(name)
@@ -67,15 +79,15 @@ def write_filter_files(
         drafts.remove()
 
 
-def _write_blob(pages: pa.Table, uri: str) -> None:
-    """Write the pages of one filter, which the format limits to 256 MiB."""
-    shape, bits = join_pages(pages)
-    used_words = len(np.trim_zeros(bits.view(np.uint64), "b"))
+def _write_blob(pages: Iterator[dict], uri: str) -> None:
+    """Stream the pages of one filter into a file, up to its last word that is not zero."""
     storage, path = FileSystem.from_uri(uri)
-    with storage.open_output_stream(path, compression=None) as file:
-        m, k = shape["m"][0].as_py(), shape["k"][0].as_py()
-        file.write(struct.pack(HEADER_FORMAT, m, k, used_words))
-        file.write(bits[: used_words * WORD_BYTES].data)
+    with storage.open_output_stream(path, compression=None, buffer_size=2**20) as file:
+        for page in pages:
+            if page["page"] == 0:
+                file.write(struct.pack(HEADER_FORMAT, page["m"], page["k"], page["used_words"]))
+            remaining = page["used_words"] * WORD_BYTES - page["page"] * PAGE_BYTES
+            file.write(page["bits"][: max(remaining, 0)])
 
 
 def read_filter_files(spark: SparkSession, path: str) -> DataFrame:

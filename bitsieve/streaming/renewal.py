@@ -29,7 +29,7 @@ from bitsieve.sources.filter_table import FilterTable
 from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
 from bitsieve.streaming.schedule import Schedule
-from bitsieve.streaming.screening import judge_routes, route_lookups
+from bitsieve.streaming.screening import mark_negatives, route_lookups
 
 _HISTORY_SCHEMA = (
     "batch_no bigint, bucket int, m bigint, lookups bigint, refused bigint, "
@@ -96,8 +96,8 @@ class RenewingScreen:
     def _screen(self, lookups: DataFrame, ledger: LookupLedger, batch: Batch) -> None:
         sieve = Sieve(self._filters.read())
         routed = ledger.record(lookups, batch, partial(route_lookups, sieve=sieve))
-        judged = judge_routes(routed.groupBy(KEY, ASKED, "route").count(), self._members())
-        traffic = judged.selectExpr(
+        marked = mark_negatives(routed.groupBy(KEY, ASKED, "route").count(), self._members())
+        traffic = marked.selectExpr(
             f"{ASKED} AS {GROUP}",
             "count AS lookups",
             "if(route = 'refuse', count, 0) AS refused",

@@ -38,7 +38,7 @@ def route_lookups(lookups: DataFrame, sieve: Sieve) -> DataFrame:
     return answers.withColumn("route", F.expr(route)).drop("might_contain")
 
 
-def judge_routes(questions: DataFrame, rated: DataFrame) -> DataFrame:
+def mark_negatives(questions: DataFrame, rated: DataFrame) -> DataFrame:
     """Add ``negative``: whether the id has no rated row in the asked bucket.
 
     ``questions`` are routed lookups, aggregated so that no id has many rows. Refused ones are
@@ -81,7 +81,7 @@ def start_hourly_monitor(
             .groupBy(utc_hour("asked_at").alias("hour_start"), ASKED, KEY, "route")
             .count()
         )
-        tallies = judge_routes(questions, rated).selectExpr(
+        tallies = mark_negatives(questions, rated).selectExpr(
             *_HOUR,
             "count AS lookups",
             "if(negative, count, 0) AS negatives",

@@ -2,7 +2,7 @@ import pytest
 
 from bitsieve.analyses import estimates
 from bitsieve.queries.estimating import estimate_distinct_from_bits, estimate_dump_overlap
-from bitsieve.queries.sql import expand
+from bitsieve.queries.statements import expand
 from tests.comparing import run_sql
 from tests.frames import frame, tuples
 

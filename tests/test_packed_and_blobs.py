@@ -11,7 +11,7 @@ from bitsieve.operators.packed import (
     pack_filters,
     unpack_filters,
 )
-from bitsieve.sources.filter_files import read_filter_files
+from bitsieve.sources.filter_files import load_filter_files, read_filter_files, write_filter_files
 from bitsieve.sources.filter_table import load_filters
 from bitsieve.sources.quarantine import Quarantine
 from tests.awkward import blob
@@ -45,6 +45,14 @@ def test_unpacking_and_packing_restore_every_filter(spark):
     assert tuples(pack_filters(unpack_filters(frame(spark, SOUND, PACKED), ["bucket"]))) == SOUND
 
 
+def test_files_hold_the_blobs_and_load_as_the_same_filters(spark, tmp_path):
+    packed = frame(spark, SOUND + [(bucket + 5, *rest) for bucket, *rest in SOUND], PACKED)
+    write_filter_files(unpack_filters(packed, ["bucket"]), str(tmp_path))
+    for bucket, data in tuples(export_filter_blobs(packed), "bucket", "blob"):
+        assert (tmp_path / f"filter{bucket}").read_bytes() == data
+    assert tuples(pack_filters(load_filter_files(spark, str(tmp_path)))) == tuples(packed)
+
+
 def test_descriptions(spark):
     described = describe_filters(frame(spark, [*SOUND[:3], UNSOUND], PACKED))
     assert tuples(described, "bucket", "sound", "bit_length", "set_bits", "fill") == [

@@ -11,7 +11,7 @@ from bitsieve.operators.audit import audit
 from bitsieve.operators.probe import might_contain
 from bitsieve.plans.materialize import BANK_BYTES_SETTING, fetch_if_small, settle, shared_folder
 from bitsieve.plans.routing import meet_in_cells
-from bitsieve.plans.skew import join_salted
+from bitsieve.plans.skew import join_salted, spread_if_small
 from bitsieve.queries.inputs import bucket_filters, dump_rows, rated_rows
 from tests.frames import SHAPES, frame, tuples
 
@@ -94,6 +94,11 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
     assert by_task.where("key = 0").count() >= 3
 
 
+def test_only_small_inputs_are_spread(spark, plan_of):
+    assert "RoundRobin" in plan_of(spread_if_small(spark.range(1000, numPartitions=1)))
+    assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -1,5 +1,6 @@
 import gzip
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,6 +10,7 @@ from bitsieve.model import InvalidInput
 from bitsieve.operators.build import filters_for
 from bitsieve.operators.counting import sum_by
 from bitsieve.sources.counts_tsv import read_counts_tsv, write_rate_report
+from bitsieve.sources.files import Location
 from bitsieve.sources.filter_table import load_filters, save_filters
 from bitsieve.sources.lines import read_numbered_lines
 from bitsieve.sources.quarantine import Quarantine
@@ -76,6 +78,15 @@ def test_the_report_is_one_file_in_numeric_order(spark, tmp_path):
     assert report.read_text() == "1\t0.3333333333333333\n9\t\n10\t0.0001\n"
 
 
+def test_a_file_is_replaced_even_where_a_plain_rename_refuses(spark, tmp_path):
+    draft, target = Location(spark, str(tmp_path / "draft")), Location(spark, str(tmp_path / "x"))
+    target.write_text("old")
+    draft.write_text("new")
+    draft._storage = Mock(**{"isDirectory.return_value": False, "rename.return_value": False})
+    draft.move_to(target)
+    assert target.read_text() == "new"
+
+
 def test_saved_filters_load_bit_for_bit_and_by_bucket(spark, tmp_path):
     path = str(tmp_path)
     save_filters(filters_for(frame(spark, [("old", 1), ("old", 9)])), path)
