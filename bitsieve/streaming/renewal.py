@@ -29,7 +29,7 @@ from bitsieve.sources.filter_table import FilterTable
 from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
 from bitsieve.streaming.schedule import Schedule
-from bitsieve.streaming.screening import mark_negatives, route_lookups
+from bitsieve.streaming.screening import rightly_forwarded, route_lookups
 
 _HISTORY_SCHEMA = (
     "batch_no bigint, bucket int, m bigint, lookups bigint, refused bigint, "
@@ -57,7 +57,7 @@ class RenewingScreen:
         headroom: float = 1.25,
     ) -> None:
         self._spark = rated.sparkSession
-        self._rated = rated.select(KEY, GROUP).distinct()
+        self._rated = checkpoint(rated.select(KEY, GROUP).distinct())
         self._path = path
         self._p = p
         self._limit = tolerance * p
@@ -96,19 +96,23 @@ class RenewingScreen:
     def _screen(self, lookups: DataFrame, ledger: LookupLedger, batch: Batch) -> None:
         sieve = Sieve(self._filters.read())
         routed = ledger.record(lookups, batch, partial(route_lookups, sieve=sieve))
-        marked = mark_negatives(routed.groupBy(KEY, ASKED, "route").count(), self._members())
-        traffic = marked.selectExpr(
+        questions = routed.where("route != 'invalid'").groupBy(KEY, ASKED, "route").count()
+        traffic = questions.selectExpr(
             f"{ASKED} AS {GROUP}",
             "count AS lookups",
             "if(route = 'refuse', count, 0) AS refused",
-            "bigint(negative) AS negatives",
-            "bigint(negative AND route = 'forward') AS false_positives",
+            "1L AS negatives",
+            "bigint(route = 'forward') AS false_positives",
+        )
+        less_members = self._asked_members(routed).selectExpr(
+            f"{ASKED} AS {GROUP}", "-1L AS negatives", "-1L AS false_positives"
         )
         carried = self.history().where(f"batch_no = {batch.number - 1} AND NOT rebuilt")
         tallies = sum_by(
             [GROUP],
             sieve.shapes().select(GROUP, "m"),
             traffic,
+            less_members,
             carried.select(GROUP, "negatives", "false_positives"),
         )
         allowed = F.col("negatives") * self._limit
@@ -121,17 +125,23 @@ class RenewingScreen:
         decided = self.history().where(f"batch_no = {batch.number} AND rebuilt")
         if due := decided.agg(F.collect_set(GROUP)).first()[0]:
             kept = self._filters.read().where(~F.col(GROUP).isin(due))
-            rebuilt = self._build(self._members(), due, self._headroom)
+            rebuilt = self._build(checkpoint(self._members(due)), due, self._headroom)
             self._filters.replace(stack(kept, rebuilt), Batch(f"{batch.source}-swap", batch.number))
 
-    def _members(self) -> DataFrame:
+    def _asked_members(self, routed: DataFrame) -> DataFrame:
+        """The current members that were asked for, found without listing all current members."""
+        changes = self._changes.read()
+        untouched = rightly_forwarded(routed, self._rated).join(changes, KEY, "left_anti")
+        return stack(untouched, rightly_forwarded(routed, rate_updates(changes).select(KEY, GROUP)))
+
+    def _members(self, buckets: list[int]) -> DataFrame:
         changes = self._changes.read()
         untouched = self._rated.join(changes, KEY, "left_anti")
-        return stack(untouched, rate_updates(changes).select(KEY, GROUP))
+        members = stack(untouched, rate_updates(changes).select(KEY, GROUP))
+        return members.where(F.col(GROUP).isin(buckets))
 
     def _build(self, members: DataFrame, buckets: list[int], headroom: float = 1.0) -> DataFrame:
-        wanted = F.col(GROUP).isin(buckets)
-        members = checkpoint(members.where(wanted))
-        counts = count_by_group(members, domain=all_buckets(self._spark).where(wanted))
+        wanted = all_buckets(self._spark).where(F.col(GROUP).isin(buckets))
+        counts = count_by_group(members, domain=wanted)
         roomy = counts.withColumn("n", F.greatest(F.col("n") * headroom, F.lit(_LEAST_CAPACITY)))
         return build_filters(members, size_filters(roomy, self._p))

@@ -15,6 +15,7 @@ from bitsieve.model import GROUP, KEY
 from bitsieve.operators.audit import with_fp_rate
 from bitsieve.operators.counting import stack, sum_by
 from bitsieve.operators.probe import Sieve
+from bitsieve.plans.materialize import checkpoint
 from bitsieve.sources.filter_table import load_filters
 from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
@@ -38,15 +39,15 @@ def route_lookups(lookups: DataFrame, sieve: Sieve) -> DataFrame:
     return answers.withColumn("route", F.expr(route)).drop("might_contain")
 
 
-def mark_negatives(questions: DataFrame, rated: DataFrame) -> DataFrame:
-    """Add ``negative``: whether the id has no rated row in the asked bucket.
+def rightly_forwarded(routed: DataFrame, members: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of lookups whose id really is in the asked bucket, per id, bucket and ``by``.
 
-    ``questions`` are routed lookups, aggregated so that no id has many rows. Refused ones are
-    negative for certain, so only the forwarded ones are joined to the ratings.
+    All other lookups are negatives. A member is never refused, so only forwarded lookups are joined
+    to the distinct ``(title_id, bucket)`` rows of ``members``. They are counted first, which tames
+    hot ids, and the join is inner, so Spark can broadcast a small batch and just scan the members.
     """
-    members = rated.selectExpr(KEY, f"{GROUP} AS {ASKED}", "false AS negative").distinct()
-    forwarded = questions.where("route = 'forward'").join(members, [KEY, ASKED], "left")
-    return stack(forwarded, questions.where("route = 'refuse'")).fillna({"negative": True})
+    forwarded = routed.where("route = 'forward'").groupBy(KEY, ASKED, *by).count()
+    return forwarded.join(members.withColumnRenamed(GROUP, ASKED), [KEY, ASKED])
 
 
 def start_screening(
@@ -71,25 +72,26 @@ def start_hourly_monitor(
     ``filters`` must hold the ``rated`` rows. A late lookup corrects its hour, however old that is.
     """
     sieve = Sieve(filters)
+    with_filter = sieve.shapes().selectExpr(f"{GROUP} AS {ASKED}")
+    members = checkpoint(rated.select(KEY, GROUP).distinct())
     ledger = LookupLedger(lookups, ledger_path)
     hourly = VersionedTable(lookups.sparkSession, hourly_path, _add_hours, max_folders=1)
     hourly.create(StructType.fromDDL(_HOURLY_SCHEMA))
 
     def count(rows: DataFrame, batch: Batch) -> None:
-        questions = (
-            ledger.record(rows, batch, partial(route_lookups, sieve=sieve))
-            .groupBy(utc_hour("asked_at").alias("hour_start"), ASKED, KEY, "route")
-            .count()
-        )
-        tallies = mark_negatives(questions, rated).selectExpr(
+        recorded = ledger.record(rows, batch, partial(route_lookups, sieve=sieve))
+        routed = recorded.withColumn("hour_start", utc_hour("asked_at"))
+        everything = routed.selectExpr(
             *_HOUR,
-            "count AS lookups",
-            "if(negative, count, 0) AS negatives",
-            "if(negative AND route = 'forward', count, 0) AS false_positives",
+            "1L AS lookups",
+            "1L AS negatives",
+            "bigint(route = 'forward') AS false_positives",
+        )
+        less_members = rightly_forwarded(routed, members, "hour_start").selectExpr(
+            *_HOUR, "-count AS negatives", "-count AS false_positives"
         )
-        filtered_buckets = sieve.shapes().selectExpr(f"{GROUP} AS {ASKED}")
-        hours = _add_hours(tallies)
-        hourly.upsert(hours.join(filtered_buckets, ASKED, "left_semi").select(hours.columns), batch)
+        hours = _add_hours(stack(everything, less_members))
+        hourly.upsert(hours.join(with_filter, ASKED, "left_semi").select(hours.columns), batch)
 
     return schedule.for_each_batch(lookups.where(WELL_FORMED).dropna(subset=["asked_at"]), count)
 

@@ -76,3 +76,18 @@ class PlainFilter:
 def sized_filter(keys: Iterable[str], p: float = 0.01, scheme: str = "murmur3") -> PlainFilter:
     keys = list(keys)
     return PlainFilter(keys, *shape(len(keys), p), scheme)
+
+
+def cascade_levels(members: dict[int, set[str]], max_levels: int = 30) -> list[tuple]:
+    """``(bucket, level, held, m, k, tested, accepted)`` for each bucket's cascade."""
+    ids, levels = set().union(*members.values()), []
+    for bucket, held in sorted(members.items()):
+        tested = ids - held
+        for level in range(1, max_levels + 1):
+            plain = sized_filter(f"{level}:{key}" for key in held)
+            accepted = {key for key in tested if f"{level}:{key}" in plain}
+            levels.append((bucket, level, len(held), plain.m, plain.k, len(tested), len(accepted)))
+            held, tested = accepted, held
+            if not held:
+                break
+    return levels

@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bitsieve.queries.statements import expand
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` with each table of the data folder as a view."""
@@ -18,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of ``sql``, which may use the library's shared parts, as tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(expand(sql), data_dir).columns)))
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns and rows; floating-point values may differ in their last digits."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()

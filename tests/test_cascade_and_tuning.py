@@ -7,7 +7,7 @@ from bitsieve.analyses.cascade import build_cascade, cascade_members
 from bitsieve.analyses.tuning import tune_filter_size
 from bitsieve.sources.filter_table import load_filters
 from tests.awkward import ODD_IDS
-from tests.bruteforce import PlainFilter, shape, sized_filter
+from tests.bruteforce import PlainFilter, cascade_levels, shape
 from tests.frames import frame, tuples
 
 ROWS = [(f"mv{n}", (1, 2, 2, 7)[n % 4]) for n in range(1200)] + [(key, 9) for key in ODD_IDS] * 2
@@ -15,22 +15,8 @@ IDS = {key for key, _ in ROWS}
 MEMBERS = {bucket: {key for key, own in ROWS if own == bucket} for bucket in (1, 2, 7, 9)}
 
 
-def plain_cascade(max_levels: int) -> list[tuple]:
-    levels = []
-    for bucket, held in MEMBERS.items():
-        tested = IDS - held
-        for level in range(1, max_levels + 1):
-            plain = sized_filter(f"{level}:{key}" for key in held)
-            accepted = {key for key in tested if f"{level}:{key}" in plain}
-            levels.append((bucket, level, len(held), plain.m, plain.k, len(tested), len(accepted)))
-            held, tested = accepted, held
-            if not held:
-                break
-    return levels
-
-
 def test_a_saved_cascade_is_exact(spark, tmp_path):
-    assert tuples(build_cascade(frame(spark, ROWS), str(tmp_path))) == plain_cascade(30)
+    assert tuples(build_cascade(frame(spark, ROWS), str(tmp_path))) == cascade_levels(MEMBERS)
     questions = frame(spark, [(key, bucket) for key in IDS for bucket in (1, 2, 3, 7, 9)])
     members = cascade_members(questions, load_filters(spark, str(tmp_path)))
     assert tuples(members) == sorted(set(ROWS))
@@ -38,7 +24,7 @@ def test_a_saved_cascade_is_exact(spark, tmp_path):
 
 def test_a_cascade_stops_at_its_last_level(spark, tmp_path, small_banks):
     levels = build_cascade(frame(spark, ROWS), str(tmp_path), max_levels=2)
-    assert tuples(levels) == plain_cascade(2)
+    assert tuples(levels) == cascade_levels(MEMBERS, max_levels=2)
 
 
 @pytest.mark.parametrize("max_tries", [2, 20])

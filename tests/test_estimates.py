@@ -1,9 +1,6 @@
 import pytest
 
 from bitsieve.analyses import estimates
-from bitsieve.queries.estimating import estimate_distinct_from_bits, estimate_dump_overlap
-from bitsieve.queries.statements import expand
-from tests.comparing import run_sql
 from tests.frames import frame, tuples
 
 
@@ -25,30 +22,3 @@ def test_overlap_of_shared_apart_and_empty_sides(spark):
     expected = [(1, 3000, 4000, 6000, 1000), (2, 1, 1, 2, 0), (3, 1, 0, 1, 0), (4, 0, 1, 1, 0)]
     result = tuples(estimates.estimate_overlap(frame(spark, old), frame(spark, new)))
     assert result == [pytest.approx(row, abs=0.01 * row[3]) for row in expected]
-
-
-def test_distinct_requested_ids_by_day(spark, awkward_dir):
-    exact = run_sql(
-        """WITH seen AS (SELECT make_timestamp(epoch_us(arrived_at))::DATE AS day, title_id
-                         FROM title_lookups WHERE title_id IS NOT NULL)
-           SELECT d.day, count(DISTINCT title_id) FILTER (s.day = d.day), count(DISTINCT title_id)
-           FROM (SELECT DISTINCT day FROM seen) d JOIN seen s ON s.day <= d.day
-           GROUP BY d.day ORDER BY d.day""",
-        awkward_dir,
-    )
-    days, daily, running = zip(*tuples(estimate_distinct_from_bits(spark, awkward_dir)))
-    assert list(days) == exact[0].to_pylist()
-    assert daily == pytest.approx(exact[1].to_pylist(), rel=0.03)
-    assert running == pytest.approx(exact[2].to_pylist(), rel=0.03)
-
-
-def test_overlap_of_the_table_and_the_dump(spark, awkward_dir):
-    sql = """WITH $rated, $dump
-             SELECT bucket, count(was), count(now), count(*), count(was + now)
-             FROM (SELECT DISTINCT bucket, title_id, 1 AS was FROM rated)
-             FULL JOIN (SELECT DISTINCT bucket, title_id, 1 AS now FROM dump)
-             USING (bucket, title_id)
-             GROUP BY bucket ORDER BY bucket"""
-    exact = zip(*run_sql(expand(sql), awkward_dir).to_pydict().values())
-    result = tuples(estimate_dump_overlap(spark, awkward_dir))
-    assert result == [pytest.approx(row, abs=0.03 * row[3]) for row in exact]

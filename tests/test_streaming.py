@@ -41,7 +41,9 @@ class Inbox:
         self.schedule = Schedule(str(folder / "progress"))
 
     def deliver(self, rows: list[tuple]) -> None:
-        pq.write_table(arrow_table(rows, self._schema), self._path / f"{uuid.uuid4()}.parquet")
+        draft = self._path / "_draft"
+        pq.write_table(arrow_table(rows, self._schema), draft)
+        draft.rename(self._path / f"{uuid.uuid4()}.parquet")
 
     def run(self, start, *deliveries: list[tuple]) -> None:
         """Start the job anew for each delivery, and make it do the last one twice."""
@@ -104,6 +106,23 @@ def test_filter_upkeep(spark, tmp_path):
     assert tuples(spark.read.parquet(aside), "title_id") == [("homeless",)]
 
 
+def test_a_running_job_takes_in_what_arrives(spark, tmp_path):
+    inbox, path = Inbox(spark, tmp_path, "rating_updates"), str(tmp_path / "filters")
+    save_filters(filters_for(frame(spark, [("a", 1)] * 50)), path)
+    schedule = Schedule(str(tmp_path / "progress"), every="50 milliseconds")
+    query = upkeep.start_filter_upkeep(inbox.stream, path, schedule)
+    try:
+        for held in ("ab", "abc"):
+            inbox.deliver([rate(len(held), held[-1], 1)])
+            # The first call may end with a listing that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            expected = PlainFilter(held, *shape(50, 0.01)).checksum()
+            assert checksum_by_group(load_filters(spark, path)) == {1: expected}
+    finally:
+        query.stop()
+
+
 def test_merging_shards(spark, tmp_path):
     def shard(number: int, m: int, word: int) -> tuple:
         return (number, 1, 1, number, 1, "murmur2", m, 1, [word])
