@@ -18,6 +18,9 @@ from bitsieve.functions.bits import PAGE_BYTES, WORD_BITS, WORD_BYTES
 from bitsieve.functions.formulas import MAX_BITS
 from bitsieve.functions.murmur import check_scheme, hash_steps, positions
 
+# A full filter accepts every key, so one that claims more hashes than this is asked only once.
+_MANY_HASHES = 64
+
 
 def byte_sizes(shapes: pa.Table) -> np.ndarray:
     """The bytes that each filter's words take."""
@@ -88,6 +91,10 @@ class Bank:
         self._bits = np.zeros(self._sizes.sum(), np.uint8) if bits is None else bits
         self._m = shapes["m"].to_numpy().astype(np.float64)
         self._k = np.where(self._m > 0, shapes["k"].to_numpy(), 0)
+        for slot in np.flatnonzero(self._k > _MANY_HASHES):
+            own_bits = self._bits[self._start[slot] :][: self._sizes[slot]]
+            if np.bitwise_count(own_bits).sum() == self._m[slot]:
+                self._k[slot] = 1
         self._last_steps = set(np.unique(self._k).tolist())
 
         self._values = {name: shapes[name].unique().drop_null() for name in on}

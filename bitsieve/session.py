@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Outputs have at most ten partitions, which tasks can write side by side instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The filters of first-seen ids are stream state, and may be larger than the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Levels, waves and micro-batches repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning it.

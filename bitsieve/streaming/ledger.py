@@ -21,7 +21,10 @@ from bitsieve.sources.versioned import Batch
 
 
 class LookupLedger:
-    """The columns of ``lookups``, plus each lookup's ``route``, as Parquet under ``path``."""
+    """The columns of ``lookups``, plus each lookup's ``route``, as Parquet under ``path``.
+
+    Every lookup must have a ``lookup_id`` and an ``arrived_at``.
+    """
 
     def __init__(self, lookups: DataFrame, path: str) -> None:
         self._spark = lookups.sparkSession

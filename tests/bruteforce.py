@@ -63,7 +63,7 @@ class PlainFilter:
         self.bits = {pos for key in keys for pos in self.positions(key)}
 
     def positions(self, key: str) -> list[int]:
-        hashes = chain(key, self.scheme, self.k)
+        hashes = chain(key, self.scheme, self.k) if self.m else []
         return [(abs(h) if self.scheme == "murmur2" else h) % self.m for h in hashes]
 
     def __contains__(self, key: str) -> bool:
