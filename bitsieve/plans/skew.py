@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitsieve.plans.materialize import as_local, checkpoint, fetch_if_small, settle
+from bitsieve.plans.materialize import as_local, checkpoint, fetch_if_small
 
 _SAMPLE_FRACTION = 0.001
 _SAMPLE_SEED = 1
-# A key counts as hot from about 100,000 rows, and gets one salt for each such batch of rows.
-_SAMPLED_ROWS_PER_SALT = 100
-_MOST_SALTED_KEYS = 1000
+# About 100,000 rows, which any task can take, however small the table's other keys are.
+_LEAST_SAMPLED_ROWS_PER_SALT = 100
 # By default, Spark does not cut files into smaller splits than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly work, if they are too few to fill a split each.
 
@@ -47,7 +51,7 @@ def join_salted(
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, spreading each hot key over many tasks.
 
-    The hottest keys are found in a sample of ``traffic``, by default the facts themselves; a
+    The hot keys are found in a sample of ``traffic``, by default the facts themselves; a
     cheaper table with similar key frequencies will do. The sample only decides where rows meet,
     so the result is that of a plain join. Adaptive execution would not split these partitions by
     itself when ``lookup`` has just been aggregated on the same keys.
@@ -55,16 +59,7 @@ def join_salted(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat the rows of its right side")
     digest = F.xxhash64(*(F.col(name).cast("string") for name in keys)).alias("_digest")
-    sample = (facts if traffic is None else traffic).select(*keys)
-    hot = F.broadcast(
-        sample.sample(_SAMPLE_FRACTION, _SAMPLE_SEED)
-        .groupBy(digest)
-        .agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_SALTED_KEYS)
-        .transform(settle)
-    )
+    hot = F.broadcast(_hot_keys((facts if traffic is None else traffic).select(digest)))
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition spreads even exact copies, and unlike rand() it is stable under retries.
     one_salt = F.spark_partition_id() % salts
@@ -76,3 +71,15 @@ def join_salted(
 
     joined = salted(facts, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _hot_keys(digests: DataFrame) -> DataFrame:
+    """The keys that hold more than one partition's share of the rows, with a salt for each share.
+
+    There are fewer such keys than partitions, so all of them can be broadcast.
+    """
+    counts = digests.sample(_SAMPLE_FRACTION, _SAMPLE_SEED).groupBy("_digest").count()
+    even_share = F.sum("count") / shuffle_partitions(digests.sparkSession)
+    share = counts.select(F.greatest(even_share, F.lit(_LEAST_SAMPLED_ROWS_PER_SALT))).scalar()
+    salts = F.ceil(F.col("count") / share).alias("_salts")
+    return checkpoint(counts.select("_digest", salts).where("_salts > 1"))
