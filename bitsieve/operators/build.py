@@ -14,8 +14,8 @@ from bitsieve.functions.murmur import MURMUR2, MURMUR3, check_scheme
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, SHAPE_COLUMNS, filter_schema, key_and_groups
 from bitsieve.operators.counting import count_by_group
 from bitsieve.operators.sizing import attach_params, size_filters
-from bitsieve.plans.bank import Bank, larger_batches, page_counts
-from bitsieve.plans.materialize import checkpoint, most_small_rows
+from bitsieve.plans.bank import Bank, larger_batches
+from bitsieve.plans.materialize import checkpoint
 from bitsieve.plans.routing import meet_in_cells, settle_shapes
 
 _PAGES_PER_BATCH = 1024
@@ -35,10 +35,34 @@ def build_filters(
     in those columns, so several variants of a filter are built in one pass.
 
     If all filters fit a task's budget the rows are never shuffled. Otherwise they are first routed
-    to tasks that each fill a part of the filters. A result that is too large to be fetched in one
-    go is checkpointed, since probing reads such a table more than once.
+    to tasks that each fill a part of the filters, and the result is checkpointed.
     """
-    spark = rows.sparkSession
+    partial, shapes, routed = _fill_pages(rows, shapes, key, groups, on)
+    filters = _unite_pages(partial, shapes)
+    return checkpoint(filters) if routed else filters
+
+
+def touched_pages(
+    rows: DataFrame,
+    shapes: DataFrame,
+    key: str = KEY,
+    groups: Sequence[str] = (GROUP,),
+    on: Sequence[str] | None = None,
+    new: DataFrame | None = None,
+) -> DataFrame:
+    """The pages of ``build_filters`` that have a set bit, for merging into saved filters.
+
+    A key costs at most ``k`` pages, however large its filter is. Those of the shapes that are
+    ``new``, and so have no saved pages yet, come whole.
+    """
+    partial, shapes, _ = _fill_pages(rows, shapes, key, groups, on)
+    return _unite_pages(partial, shapes.limit(0) if new is None else new.select(shapes.columns))
+
+
+def _fill_pages(
+    rows: DataFrame, shapes: DataFrame, key: str, groups: Sequence[str], on: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The pages that each task touches, the shapes as computed once, and if rows were routed."""
     on = list(groups if on is None else on)
     shapes = shapes.select(*groups, "scheme", F.expr("bigint(m) AS m"), F.expr("int(k) AS k"))
     entries = rows.select(key_and_groups(rows, key, dict(zip(on, on)), shapes))
@@ -54,11 +78,9 @@ def build_filters(
     if fetched is None:
         partial = meet_in_cells(entries, shapes, "_key", on, fill, schema)
     else:
-        broadcast = spark.sparkContext.broadcast(fetched)
+        broadcast = rows.sparkSession.sparkContext.broadcast(fetched)
         partial = entries.mapInArrow(lambda batches: fill(batches, broadcast.value), schema)
-    filters = _unite_pages(partial, shapes)
-    is_small = fetched is not None and page_counts(fetched).sum() <= most_small_rows(spark)
-    return filters if is_small else checkpoint(filters)
+    return partial, shapes, fetched is None
 
 
 def filters_from_positions(
@@ -75,7 +97,7 @@ def filters_from_positions(
 
 
 def _unite_pages(partial: DataFrame, shapes: DataFrame) -> DataFrame:
-    """OR the tasks' pages together, and add the pages that no task touched."""
+    """OR the tasks' pages together, and add the pages of ``shapes`` that no task touched."""
     blank = shapes.withColumn("page", F.explode(page_numbers()))
     bits = fit_to_page(F.bitmap_or_agg("bits"))
     pages = partial.unionByName(blank, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bitsieve.functions.buckets import BUCKETS
 from bitsieve.model import GROUP
+from bitsieve.plans.materialize import as_local
 
 
 def all_buckets(spark: SparkSession) -> DataFrame:
@@ -18,6 +19,11 @@ def all_buckets(spark: SparkSession) -> DataFrame:
     return numbers.selectExpr(f"int(id) AS {GROUP}")
 
 
+def settle_buckets(figures: DataFrame) -> DataFrame:
+    """Compute a table of one short row per rating bucket once. Ten rows need no size check."""
+    return as_local(figures.toArrow(), figures)
+
+
 def one(name: str) -> Column:
     """A column that makes ``sum_by`` count rows under ``name``."""
     return F.expr(f"1L AS `{name}`")

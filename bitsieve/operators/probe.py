@@ -12,9 +12,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from bitsieve.model import GROUP, KEY, group_columns, key_and_groups, shapes_of
 from bitsieve.plans.bank import Bank, join_pages
-from bitsieve.plans.materialize import as_local
-from bitsieve.plans.routing import fetch_filters, meet_in_cells
-from bitsieve.plans.skew import spread_if_small
+from bitsieve.plans.materialize import as_local, checkpoint, fetch_if_small
+from bitsieve.plans.routing import meet_in_cells
+from bitsieve.plans.skew import join_salted, spread_if_small
 
 # Testing a key on this many filters costs more than shuffling it.
 _MANY_FILTERS = 50
@@ -34,9 +34,8 @@ class Sieve:
 
     def __init__(self, filters: DataFrame) -> None:
         self.groups = group_columns(filters)
-        self._filters = filters
+        self._filters, pages = fetch_if_small(filters)
         self._shapes = self._broadcast = None
-        pages = fetch_filters(filters)
         if pages is not None:
             self._shapes, bits = join_pages(pages)
             self._broadcast = filters.sparkSession.sparkContext.broadcast((self._shapes, bits))
@@ -70,13 +69,20 @@ class Sieve:
     ) -> DataFrame:
         """One row per row and filter that accepts its key, with the filter's group as ``hit``.
 
-        With ``outer``, every row comes back at least once, if need be with a null ``hit``.
+        With ``outer``, a row that no filter accepts comes back once, with a null ``hit``.
         """
         accepting = partial(Bank.accepting, names=self.groups)
         hit_list = ArrayType(self._group_schema())
         answered = self._answer(rows, key, dict(zip(on, on)), accepting, hit_list)
-        explode = F.explode_outer if outer else F.explode
-        return answered.withColumn("hit", explode("_answer")).drop("_answer")
+        in_lanes = self._broadcast is None and not set(self.groups) <= set(on)
+        explode = F.explode_outer if outer and not in_lanes else F.explode
+        found = answered.withColumn("hit", explode("_answer")).drop("_answer")
+        if not (outer and in_lanes):
+            return found
+        # No lane knows what the others found, so the misses are told apart afterwards.
+        found, question = checkpoint(found), [key, *on]
+        missed = join_salted(rows, found.select(question).distinct(), question, "left_anti")
+        return found.unionByName(missed, allowMissingColumns=True)
 
     def tally(
         self, rows: DataFrame, key: str = KEY, on: Sequence[str] = (), other_than: str | None = None

@@ -8,13 +8,15 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from bitsieve.functions.bits import PAGE_BYTES
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BANK_BYTES_SETTING = "spark.bitsieve.bankBytes"
 DEFAULT_BANK_BYTES = 128 * 2**20
+# What a row weighs in a hash table or a task's bookkeeping, beyond its values.
+ROW_OVERHEAD_BYTES = 96
 _HANDFUL_BYTES = 2**18
+_IN_PLAN_BYTES = 2**22
 
 
 def bank_bytes(spark: SparkSession) -> int:
@@ -55,20 +57,21 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def most_small_rows(spark: SparkSession) -> int:
-    """How many rows, of up to a page each, are sure to fit the broadcast budget."""
-    return bank_bytes(spark) // PAGE_BYTES
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """``table`` computed once, and its size in bytes. None of its rows pass the driver for this.
 
+    This is the size check in front of every broadcast and every fetch.
+    """
+    saved = table if _is_in_plan(table) else checkpoint(table)
+    values = [_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema]
+    total = f"coalesce(sum({' + '.join([f'{ROW_OVERHEAD_BYTES}L', *values])}), 0)"
+    return saved, saved.selectExpr(total).collect()[0][0]
 
-def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """All of ``table`` if it is small enough to broadcast, else ``None``; never a part of it.
 
-    This is the size check in front of every broadcast. Asking for one row beyond the bound settles
-    the question in the same job that fetches the rows.
-    """
-    max_rows = most_small_rows(table.sparkSession)
-    fetched = table.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows else None
+def fetch_if_small(table: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """``table`` computed once, and all its rows if they fit the broadcast budget; never a part."""
+    saved, size = measured(table)
+    return saved, saved.toArrow() if size <= bank_bytes(table.sparkSession) else None
 
 
 def as_local(fetched: pa.Table, origin: DataFrame) -> DataFrame:
@@ -82,5 +85,29 @@ def as_local(fetched: pa.Table, origin: DataFrame) -> DataFrame:
 
 def settle(table: DataFrame) -> DataFrame:
     """Compute a table of per-group figures once: held in the plan if small, else checkpointed."""
-    fetched = fetch_if_small(table)
-    return checkpoint(table) if fetched is None else as_local(fetched, table)
+    saved, size = measured(table)
+    fits = size <= min(_IN_PLAN_BYTES, bank_bytes(table.sparkSession))
+    return as_local(saved.toArrow(), saved) if fits else saved
+
+
+def _is_in_plan(table: DataFrame) -> bool:
+    """Whether the table only projects and filters rows that ``as_local`` put into its plan."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while (step := plan.nodeName()) in ("Project", "Filter", "Repartition"):
+        plan = plan.child()
+    return step == "LocalRelation"
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_bytes_of(f"{value}.`{x.name}`", x.dataType) for x in kind)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 8L, (total, element) -> total + {each}), 8)"
+    return "8"

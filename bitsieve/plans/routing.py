@@ -10,7 +10,8 @@ lane
     the row visits each lane.
 stripe
     A shelf's rows are split into as many stripes as their volume calls for, and each stripe gets
-    its own copy of the shelf. A group or key with a third of all rows just has more stripes.
+    its own copy of the shelf. A group or key with a third of all rows just has more stripes. A
+    stripe's rows outweigh the shelf, so its further copies take less to shuffle than the rows do.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 from bitsieve.functions.bits import FILTER_BYTES
 from bitsieve.model import group_columns, shapes_of
 from bitsieve.plans.bank import byte_sizes
-from bitsieve.plans.materialize import as_local, bank_bytes, checkpoint, fetch_if_small, settle
+from bitsieve.plans.materialize import bank_bytes, fetch_if_small, settle
 from bitsieve.plans.skew import join_lookup
 
 # Shelves are kept this many times emptier than the budget, so that large filters seldom share one.
@@ -39,27 +40,14 @@ _SHELF_SLACK = 16
 _FILTER_OVERHEAD_BYTES = 128
 _ROW_OVERHEAD_BYTES = 32
 _MOST_STRIPES = 2**28
-
-
-def fetch_filters(filters: DataFrame) -> pa.Table | None:
-    """A whole filter table if it fits one task's budget, else ``None``."""
-    fetched = fetch_if_small(filters)
-    return _fetch_many_small(filters) if fetched is None else fetched
+_STRIPE_PER_SHELF_BYTE = 2
 
 
 def settle_shapes(shapes: DataFrame) -> tuple[DataFrame, pa.Table | None]:
     """``shapes`` computed once, and their rows too if all those filters fit one task's budget."""
-    fetched = fetch_if_small(shapes)
-    if fetched is None:
-        shapes = checkpoint(shapes)
-        return shapes, _fetch_many_small(shapes)
-    fits = byte_sizes(fetched).sum() <= bank_bytes(shapes.sparkSession)
-    return as_local(fetched, shapes), fetched if fits else None
-
-
-def _fetch_many_small(filters: DataFrame) -> pa.Table | None:
-    """For a table with too many rows to prove its size by: measure its filters instead."""
-    return filters.toArrow() if _total_bytes(filters) <= bank_bytes(filters.sparkSession) else None
+    shapes, fetched = fetch_if_small(shapes)
+    fits = fetched is not None and byte_sizes(fetched).sum() <= bank_bytes(shapes.sparkSession)
+    return shapes, fetched if fits else None
 
 
 def meet_in_cells(
@@ -120,9 +108,10 @@ def _with_shelves(
     rows: DataFrame, filters: DataFrame, key: str, on: Sequence[str], budget: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides their ``_shelf``, and the number of ``_stripes`` that its rows call for."""
-    volume = F.sum(F.expr(f"coalesce(octet_length(string({key})), 0) + {_ROW_OVERHEAD_BYTES}"))
+    row_bytes = F.expr(f"coalesce(octet_length(string({key})), 0) + {_ROW_OVERHEAD_BYTES}")
     if not on:
-        stripes = math.ceil((rows.agg(volume).first()[0] or 1) / budget)
+        room = max(budget, _STRIPE_PER_SHELF_BYTE * _total_bytes(filters))
+        stripes = math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 1) / room)
         one_shelf = {"_shelf": F.lit(0), "_stripes": F.lit(stripes)}
         return rows.withColumns(one_shelf), filters.withColumns(one_shelf)
 
@@ -130,7 +119,12 @@ def _with_shelves(
     shelves = _SHELF_SLACK * max(_total_bytes(filters) // budget + 1, cores)
     shelf = F.pmod(F.xxhash64(*on), F.lit(shelves))
     rows, filters = rows.withColumn("_shelf", shelf), filters.withColumn("_shelf", shelf)
-    needs = checkpoint(rows.groupBy("_shelf").agg(F.ceil(volume / budget).alias("_stripes")))
+    weights = rows.select("_shelf", row_bytes.alias("rows")).unionByName(
+        _shapes(filters).select("_shelf", _filter_bytes().alias("filters")), True
+    )
+    room = F.greatest(F.lit(budget), _STRIPE_PER_SHELF_BYTE * F.sum("filters"))
+    stripes = F.ceil(F.sum("rows") / room).alias("_stripes")
+    needs = settle(weights.groupBy("_shelf").agg(stripes).dropna())
     return join_lookup(rows, needs, ["_shelf"]), join_lookup(filters, needs, ["_shelf"])
 
 

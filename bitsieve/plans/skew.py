@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitsieve.plans.materialize import as_local, checkpoint, fetch_if_small
+from bitsieve.plans.materialize import bank_bytes, checkpoint, measured
 
 _SAMPLE_FRACTION = 0.001
 _SAMPLE_SEED = 1
@@ -36,10 +36,10 @@ def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key: broadcast if it is small, else salted."""
-    fetched = fetch_if_small(lookup)
-    if fetched is None:
-        return join_salted(facts, checkpoint(lookup), keys, how)
-    return facts.join(F.broadcast(as_local(fetched, lookup)), list(keys), how)
+    lookup, size = measured(lookup)
+    if size > bank_bytes(lookup.sparkSession):
+        return join_salted(facts, lookup, keys, how)
+    return facts.join(F.broadcast(lookup), list(keys), how)
 
 
 def join_salted(

@@ -42,3 +42,17 @@ def lines_in(folder: Path) -> list[str]:
     """The lines of all part files in a folder that Spark wrote."""
     parts = sorted(folder.glob("part-*"))
     return [line for part in parts for line in part.read_text().split("\n")[:-1]]
+
+
+def records_shuffled(table: DataFrame) -> int:
+    """Compute ``table``, and count the rows that all shuffles of its plan wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())

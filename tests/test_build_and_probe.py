@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bitsieve.functions.hashing import hash_chain
-from bitsieve.operators.build import build_filters, filters_for
+from bitsieve.operators.build import build_filters, filters_for, touched_pages
 from bitsieve.operators.packed import pack_filters
 from bitsieve.operators.probe import Sieve, might_contain
 from tests.awkward import ODD_IDS
 from tests.bruteforce import PlainFilter, sized_filter
-from tests.frames import SHAPES, checksum_by_group, frame, tuples
+from tests.frames import SHAPES, checksum_by_group, frame, records_shuffled, tuples
 
 # Filters of several pages, of exactly one, of one bit, with many hashes, without bits and unused.
 MIXED_SHAPES = [
@@ -101,3 +101,22 @@ def test_no_rows_give_no_filters_which_accept_nothing(spark):
     sieve = Sieve(filters_for(rows.where(F.lit(False))))
     assert tuples(sieve.might_contain(rows)) == [("a", 1, False)]
     assert tuples(sieve.hits(rows, outer=True)) == [("a", 1, None)]
+
+
+def test_outer_hits_give_one_null_row_only_if_no_filter_accepts(spark, either_way):
+    members = [(f"mv{n}", n % 3) for n in range(12_000)]
+    plain = [sized_filter([key for key, _ in members[bucket::3]]) for bucket in range(3)]
+    asked = [(f"mv{n}",) for n in range(11_900, 12_100)] * 2 + [(None,)]
+    sieve = Sieve(filters_for(frame(spark, members)))
+    found = sieve.hits(frame(spark, asked, "title_id string"), outer=True)
+    assert Counter(tuples(found, "title_id", "hit.bucket")) == Counter(
+        (key, bucket)
+        for (key,) in asked
+        for bucket in [n for n in range(3) if key and key in plain[n]] or [None]
+    )
+
+
+def test_one_key_shuffles_at_most_k_pages_of_a_large_filter(spark):
+    shapes = frame(spark, [(bucket, "murmur3", 10**8, 7) for bucket in (1, 2)], SHAPES)
+    pages = touched_pages(frame(spark, [("new", 1)]), shapes)
+    assert 0 < records_shuffled(pages) == pages.count() <= 7

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from bitsieve.operators.audit import audit
 from bitsieve.operators.probe import might_contain
+from bitsieve.plans import skew
 from bitsieve.plans.materialize import BANK_BYTES_SETTING, fetch_if_small, settle, shared_folder
 from bitsieve.plans.routing import meet_in_cells
 from bitsieve.plans.skew import join_salted, spread_if_small
@@ -54,10 +55,12 @@ def test_screening_with_small_filters_needs_no_shuffle(spark, awkward_dir, plan_
     assert plan.count(") ArrowEvalPython") == plan.count("regexp_extract") == 1
 
 
-def test_only_small_tables_are_fetched(spark, settings):
+def test_only_tables_of_few_bytes_are_fetched(spark, settings, monkeypatch):
     settings({BANK_BYTES_SETTING: 3 * 4096})
-    assert fetch_if_small(spark.range(3)).num_rows == 3
-    assert fetch_if_small(spark.range(4)) is None
+    assert fetch_if_small(spark.range(50))[1].num_rows == 50
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", Mock(side_effect=AssertionError))
+    for heavy in ("repeat('x', 20000)", "sequence(1, 9000)", "map(1, struct(repeat('x', 20000)))"):
+        assert fetch_if_small(spark.range(1).selectExpr(f"{heavy} AS value"))[1] is None
     assert settle(spark.range(1000)).count() == 1000
 
 
@@ -65,7 +68,7 @@ def test_only_small_tables_are_fetched(spark, settings):
 def test_cells_stay_small_when_one_key_has_a_third_of_the_rows(spark, settings, on, visits):
     budget = 2**18
     settings({BANK_BYTES_SETTING: budget})
-    rows = spark.range(90_000, numPartitions=60).selectExpr(
+    rows = spark.range(900_000, numPartitions=60).selectExpr(
         "if(id % 3 = 0, 'hot', string(id)) AS key", "int(id % 3) AS bucket"
     )
     shapes = frame(spark, [(bucket, "murmur3", 8 * budget, 1) for bucket in range(3)], SHAPES)
@@ -75,9 +78,10 @@ def test_cells_stay_small_when_one_key_has_a_third_of_the_rows(spark, settings,
 
     schema = StructType.fromDDL("rows bigint, filters bigint")
     sizes, filters = zip(*tuples(meet_in_cells(rows, shapes, "key", on, measure, schema)))
-    assert sum(sizes) == 90_000 * visits
-    assert max(sizes) < 10_000
+    assert sum(sizes) == 900_000 * visits
+    assert max(sizes) < 100_000
     assert set(filters) == {1}
+    assert sum(filters) * budget < 900_000 * 32, "the filters' copies outweigh the rows"
 
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
@@ -94,6 +98,13 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
     assert by_task.where("key = 0").count() >= 3
 
 
+def test_every_key_above_a_partitions_share_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 2000)
+    hot = skew._hot_keys(spark.range(300_000).selectExpr("id % 1500 AS _digest"))
+    assert tuples(hot) == [(key, 2) for key in range(1500)]
+
+
 def test_only_small_inputs_are_spread(spark, plan_of):
     assert "RoundRobin" in plan_of(spread_if_small(spark.range(1000, numPartitions=1)))
     assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12)))
