@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bitsieve.functions.murmur import MURMUR3
-from bitsieve.model import DEFAULT_RATE, GROUP, KEY, group_columns, shapes_of
-from bitsieve.operators.build import (
-    build_filters,
-    filters_for,
-    filters_from_positions,
-    key_positions,
-)
+from bitsieve.model import DEFAULT_RATE, GROUP, KEY, group_columns
+from bitsieve.operators.build import filters_for, filters_from_positions, key_positions
 from bitsieve.operators.counting import count_by_group, stack, sum_by
 from bitsieve.operators.sizing import size_filters
 from bitsieve.operators.updates import apply_updates, is_usable, latest_updates, membership_changes
@@ -38,11 +33,8 @@ def append_to_saved_filters(
     Saved filters keep their shape. A group without one gets a new filter, sized for its rows.
     """
     table = FilterTable(rows.sparkSession, filters_path)
-    saved = shapes_of(table.read())
-    groups = group_columns(saved)
-    counts = count_by_group(rows.where(F.isnotnull(key)), groups)
-    new = size_filters(counts.join(saved, groups, "left_anti"), p, scheme)
-    table.upsert(build_filters(rows, stack(saved, new), key, groups))
+    counts = count_by_group(rows.where(F.isnotnull(key)), group_columns(table.read()))
+    table.add_keys(rows, key, wanted=size_filters(counts, p, scheme))
     return table.read()
 
 
@@ -71,7 +63,7 @@ def merge_updates_and_rebuild(
         if changed:
             in_changed = F.col(GROUP).isin(changed)
             rebuilt = filters_for(merged.where(in_changed), p, scheme)
-            filters.replace(stack(filters.read().where(~in_changed), rebuilt))
+            filters.replace(lambda saved: stack(saved.where(~in_changed), rebuilt))
     return changed
 
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from collections.abc import Iterable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def storage_of(uri: str) -> tuple[FileSystem, str]:
+    """For tasks, which have no Hadoop: PyArrow's file system and path for a ``Location.uri``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class Location:
     """A path on shared storage. ``location / name`` is a path inside it."""
 
@@ -18,6 +26,7 @@ class Location:
         self._storage = plain.getFileSystem(self._hadoop_conf)
         self._path = self._storage.makeQualified(plain)
         self._text = self._path.toString()
+        self.name = self._text.rpartition("/")[2]
 
     def __str__(self) -> str:
         return self._text
@@ -29,10 +38,6 @@ class Location:
         """The full, escaped URI."""
         return self._path.toUri().toASCIIString()
 
-    def contains(self, other: Location) -> bool:
-        """Whether ``other`` is this path or lies below it."""
-        return f"{other}/".startswith(f"{self._text.rstrip('/')}/")
-
     def exists(self) -> bool:
         """Whether a file or folder has this path."""
         return self._storage.exists(self._path)
@@ -43,6 +48,23 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def is_empty(self) -> bool:
+        """Whether there is nothing at this path, or just a folder without entries."""
+        return not (self.exists() and self._storage.listStatusIterator(self._path).hasNext())
+
+    def first_folder(self) -> Location | None:
+        """Some folder in this one whose name is not hidden, found without listing all of them."""
+        entries = self._storage.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isDirectory() and not (name := entry.getPath().getName()).startswith("_"):
+                return self / name
+        return None
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._storage.mkdirs(self._path)
@@ -61,20 +83,54 @@ class Location:
 
     def write_lines(self, lines: Iterable[str]) -> None:
         """Like ``write_text``, for text that comes in pieces."""
-        folder = Location(self._spark, self._path.getParent().toString())
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        self._draft(lines).move_to(self)
+
+    def create_text(self, text: str) -> bool:
+        """Like ``write_text``, unless the file exists. Of several writers, one is told ``True``.
+
+        That takes a store with hard links or with a rename that refuses to overwrite, such as HDFS.
+        """
+        draft = self._draft([text])
+        try:
+            if self._text.startswith("file:"):
+                os.link(draft._path.toUri().getPath(), self._path.toUri().getPath())
+                return True
+            return not self.exists() and self._storage.rename(draft._path, self._path)
+        except FileExistsError:
+            return False
+        finally:
+            self._storage.delete(draft._path, False)
+
+    def _draft(self, lines: Iterable[str]) -> Location:
+        draft = self._sibling(f"_draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft._path)
         try:
             for line in lines:
                 stream.write(line.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        return draft
 
     def move_to(self, target: Location) -> None:
-        """Give this file the path ``target``, in place of any file that has it."""
+        """Give this draft the path ``target``, in place of any file that has it."""
         if self._storage.isDirectory(target._path):
             raise IsADirectoryError(str(target))
+        if target._has_checksum() and not self._has_checksum():
+            # The old file's checksum would outlive it. A copy made by Hadoop brings its own.
+            copy = self._sibling(f"_draft-{uuid.uuid4().hex}")
+            ends = self._storage, self._path, self._storage, copy._path
+            self._java("FileUtil").copy(*ends, False, self._hadoop_conf)
+            copy._rename(target)
+        else:
+            self._rename(target)
+
+    def _has_checksum(self) -> bool:
+        return self._sibling(f".{self.name}.crc").exists()
+
+    def _sibling(self, name: str) -> Location:
+        return Location(self._spark, f"{self._text.rpartition('/')[0]}/{name}")
+
+    def _rename(self, target: Location) -> None:
         if not self._storage.rename(self._path, target._path):
             choice = self._java("Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(choice, 1)
@@ -91,8 +147,7 @@ class OwnFolder(Location):
     """A folder under a name made up just now. It is the only kind that the library ever removes."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(parent._spark, f"{parent}/{self.name}")
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""

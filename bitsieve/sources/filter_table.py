@@ -8,31 +8,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitsieve.model import KEY, group_columns, shapes_of
-from bitsieve.operators.build import build_filters
+from bitsieve.operators.build import touched_pages
 from bitsieve.operators.merge import merge_filters
+from bitsieve.plans.materialize import settle
 from bitsieve.sources.versioned import Batch, VersionedTable
 
 
 class FilterTable(VersionedTable):
     """Saved filters. An upsert ORs into the filters that exist and inserts the others."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] | None = None
+    ) -> None:
         super().__init__(spark, path, merge_filters, partition_by)
 
-    def add_keys(self, rows: DataFrame, key: str = KEY, batch: Batch | None = None) -> None:
+    def add_keys(
+        self,
+        rows: DataFrame,
+        key: str = KEY,
+        batch: Batch | None = None,
+        wanted: DataFrame | None = None,
+    ) -> None:
         """Put each row's key into its group's filter, if there is one. Shapes stay as they are.
 
-        Only the pages that the new keys touch are written.
+        Groups of the shapes ``wanted`` that have no filter get one. Apart from those, only the
+        pages that the new keys touch are shuffled and written.
         """
-        saved = self.read()
-        added = build_filters(rows, shapes_of(saved), key, group_columns(saved))
-        self.upsert(added.where("bitmap_count(bits) > 0"), batch)
+
+        def pages(saved: DataFrame) -> DataFrame:
+            shapes, groups = shapes_of(saved), group_columns(saved)
+            if wanted is None:
+                return touched_pages(rows, shapes, key, groups)
+            new = settle(wanted.select(shapes.columns).join(shapes, groups, "left_anti"))
+            return touched_pages(rows, shapes.unionByName(new), key, groups, new=new)
+
+        self.upsert(pages, batch)
 
 
 def save_filters(filters: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a filter table in place of any earlier one, and return it as saved.
 
-    Name in ``partition_by`` the group columns, with few values, by which it will be loaded.
+    Name in ``partition_by`` the group columns, with few values, by which it will be loaded. The
+    earlier table stays for those who are reading it, until ``FilterTable.vacuum`` frees it.
     """
     table = FilterTable(filters.sparkSession, path, partition_by)
     table.replace(filters)

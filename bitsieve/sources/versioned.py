@@ -1,15 +1,18 @@
 """A Parquet table whose changes appear all at once, so a stop leaves the old or the new contents.
 
 Rows are written to a new folder, and a small numbered note in ``_versions`` then names the folders
-that make up the table. A table has one writer at a time.
+that make up the table. A note is never overwritten. Of two writers that started from the same
+version, one gets the next number, and the other makes its change again on top of that.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,6 +21,20 @@ from pyspark.sql.types import StructType
 
 from bitsieve.sources.files import Location, OwnFolder
 
+# How long a reader may go on using a version after it was superseded.
+RETENTION = timedelta(hours=24)
+_MOST_ATTEMPTS = 10
+
+# Rows, or a function that makes them from the table's current contents.
+Rows = DataFrame | Callable[[DataFrame], DataFrame]
+
+# The folders of rows that this process wrote, by name. No others are ever removed.
+_own_folders: dict[str, OwnFolder] = {}
+
+
+class ConcurrentChange(RuntimeError):
+    """Other writers changed a table while a change to it was being made, which was given up."""
+
 
 class Batch(NamedTuple):
     """Identifies one delivery of rows, so that a second attempt at it changes nothing."""
@@ -37,6 +54,11 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    published_at: float = 0.0
+
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
 
 class VersionedTable:
@@ -44,10 +66,9 @@ class VersionedTable:
 
     ``merge`` folds rows with the same key into one, and must accept its own output. Added rows are
     kept in folders of their own and merged on reading, so a small change costs a small write. When
-    there would be more than ``max_folders``, the table is written anew as one.
+    there would be more than ``max_folders``, the newest, small ones are written anew as one.
 
-    Folders that this object wrote are removed once they are two versions out of date. Those of
-    earlier runs are left to the owner's retention policy.
+    ``partition_by`` applies when the table is created or replaced, and then stays with the table.
     """
 
     def __init__(
@@ -55,17 +76,17 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str] | None = None,
         max_folders: int = 8,
     ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._notes = self._root / "_versions"
         self._merge = merge
-        self._partition_by = list(partition_by)
+        self._partition_by = partition_by
         self._max_folders = max_folders
         self._seen = _Version()
-        self._written: list[OwnFolder] = []
+        self._vacuumed_at = time.time()
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
@@ -73,52 +94,109 @@ class VersionedTable:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the table already reflects this batch."""
-        return batch is not None and self._latest().batches.get(batch.source, -1) >= batch.number
+        return self._latest().holds(batch)
 
     def create(self, schema: StructType) -> None:
         """Make the table readable and empty, unless it exists."""
         if not self.exists():
-            self._publish(schema, [], None)
+            self._publish(_Version(), schema, [], None, list(self._partition_by or ()))
 
     def read(self) -> DataFrame:
         """The latest complete version."""
-        version = self._latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been saved at {self._root}")
-        rows = self._scan(StructType.fromJson(version.schema), version.folders)
-        return self._merge(rows) if len(version.folders) > 1 else rows
+        return self._contents(self._latest())
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: Rows, batch: Batch | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
-        if not self.holds(batch):
-            self._publish(rows.schema, [self._write(rows)], batch)
+        self._change(rows, batch, whole=True)
+
+    def upsert(self, rows: Rows, batch: Batch | None = None) -> None:
+        """Merge ``rows``, which hold each key once, into the table."""
+        self._change(rows, batch, whole=False)
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write ``rows`` and yield them as stored; they replace the table if the block succeeds."""
-        folders = [self._write(rows)]
+        base = self._latest()
+        layout = self._new_layout(base)
+        folders = [self._write(rows, layout)]
         yield self._scan(rows.schema, folders)
-        self._publish(rows.schema, folders, None)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge ``rows``, which hold each key once, into the table."""
-        if self.holds(batch):
-            return
-        kept = self._latest().folders
-        if len(kept) >= self._max_folders:
-            rows, kept = self._merge(self._scan(rows.schema, kept).unionByName(rows)), []
-        self._publish(rows.schema, [*kept, self._write(rows)], batch)
+        if not self._publish(base, rows.schema, folders, None, layout):
+            raise ConcurrentChange(f"{self._root} changed while it was being replaced")
+
+    def vacuum(self, retention: timedelta = RETENTION) -> list[str]:
+        """Free the folders that no version has needed for ``retention``, if this run wrote them.
+
+        Returns the paths of the outdated folders that earlier runs wrote, which their owner may
+        remove. A writer that stays up calls this by itself once in each ``RETENTION``.
+        """
+        self._vacuumed_at = time.time()
+        horizon = self._vacuumed_at - retention.total_seconds()
+        outdated, needed = set(), set()
+        for name in self._note_names():
+            version = self._load(name)
+            if version.published_at <= horizon:
+                outdated |= needed
+                needed = set()
+            needed.update(version.folders)
+        unused = (outdated - needed) & set(self._root.names())
+        foreign = sorted(f"{self._root}/{name}" for name in unused - _own_folders.keys())
+        for name in unused & _own_folders.keys():
+            _own_folders.pop(name).remove()
+        return foreign
+
+    def _change(self, rows: Rows, batch: Batch | None, whole: bool) -> None:
+        for _ in range(_MOST_ATTEMPTS):
+            base = self._latest()
+            if base.holds(batch):
+                return
+            new = rows(self._contents(base)) if callable(rows) else rows
+            kept = [] if whole else base.folders
+            if len(kept) >= self._max_folders:
+                kept, folded = self._large_and_small(kept)
+                new = self._merge(self._scan(new.schema, folded).unionByName(new))
+            layout = self._new_layout(base) if whole or not base.number else base.partition_by
+            written = self._write(new, layout)
+            if self._publish(base, new.schema, [*kept, written], batch, layout):
+                return
+            _own_folders.pop(written).remove()
+        raise ConcurrentChange(f"{self._root} changed during each of {_MOST_ATTEMPTS} attempts")
+
+    def _large_and_small(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """Part the folders before the newest that outweighs all later ones twice over.
+
+        So a large folder is written again only once a good part of its size has been added.
+        """
+        sizes = [(self._root / name).size() for name in folders]
+        cut = len(folders) - 1
+        while cut and sizes[cut - 1] <= 2 * sum(sizes[cut:]):
+            cut -= 1
+        return folders[:cut], folders[cut:]
+
+    def _new_layout(self, base: _Version) -> list[str]:
+        return base.partition_by if self._partition_by is None else list(self._partition_by)
 
     def _latest(self) -> _Version:
         """The newest version. The notes are listed only if there is one after the last one seen."""
         if self._seen.number == 0 or self._note(self._seen.number + 1).exists():
-            if notes := [name for name in self._notes.names() if name.endswith(".json")]:
-                self._seen = _Version(**json.loads((self._notes / notes[-1]).read_text()))
+            if names := self._note_names():
+                self._seen = self._load(names[-1])
         return self._seen
 
+    def _note_names(self) -> list[str]:
+        return [name for name in self._notes.names() if name.endswith(".json")]
+
     def _note(self, number: int) -> Location:
         return self._notes / f"{number:012d}.json"
 
+    def _load(self, name: str) -> _Version:
+        return _Version(**json.loads((self._notes / name).read_text()))
+
+    def _contents(self, version: _Version) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been saved at {self._root}")
+        rows = self._scan(StructType.fromJson(version.schema), version.folders)
+        return self._merge(rows) if len(version.folders) > 1 else rows
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
@@ -126,20 +204,26 @@ class VersionedTable:
         scans = (reader.parquet(f"{self._root}/{name}") for name in folders)
         return reduce(lambda top, below: top.unionByName(below), scans).select(*schema.names)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, layout: list[str]) -> str:
         folder = OwnFolder(self._root, "rows")
-        rows.write.partitionBy(self._partition_by).parquet(str(folder))
-        self._written.append(folder)
+        rows.write.partitionBy(layout).parquet(str(folder))
+        _own_folders[folder.name] = folder
         return folder.name
 
-    def _publish(self, schema: StructType, folders: list[str], batch: Batch | None) -> None:
-        old = self._latest()
-        batches = old.batches | dict([batch] if batch else [])
-        new = _Version(old.number + 1, schema.jsonValue(), folders, batches)
-        self._note(new.number).write_text(json.dumps(asdict(new)))
+    def _publish(
+        self,
+        base: _Version,
+        schema: StructType,
+        folders: list[str],
+        batch: Batch | None,
+        layout: list[str],
+    ) -> bool:
+        """Write the note that follows ``base``, and tell whether no one else had done so."""
+        batches = base.batches | dict([batch] if batch else [])
+        new = _Version(base.number + 1, schema.jsonValue(), folders, batches, layout, time.time())
+        if not self._note(new.number).create_text(json.dumps(asdict(new))):
+            return False
         self._seen = new
-
-        in_use = {*old.folders, *new.folders}
-        for folder in [folder for folder in self._written if folder.name not in in_use]:
-            folder.remove()
-            self._written.remove(folder)
+        if new.published_at - self._vacuumed_at > RETENTION.total_seconds():
+            self.vacuum()
+        return True
