@@ -15,7 +15,7 @@ from bitsieve.operators.blobs import (
     check_filter_blobs,
     export_filter_blobs,
     filters_from_blobs,
-    import_filter_blobs,
+    with_words,
 )
 from bitsieve.operators.counting import stack
 from bitsieve.operators.packed import is_sound, merge_shards, unpack_filters
@@ -49,11 +49,11 @@ def import_filters(
     ``files`` is a table of ``(file_name, file_bytes)``, such as ``read_filter_files`` makes of a
     folder. Corrupt files go to the quarantine. Returns every file with its verdict and its words.
     """
-    checked = check_filter_blobs(files)
+    checked = checkpoint(check_filter_blobs(files))
     corrupt = checked.where("status = 'corrupt'").select(*files.columns)
     quarantine.take(corrupt, "corrupt filter files")
     save_filters(filters_from_blobs(checked, [*per, GROUP]), filters_path)
-    return import_filter_blobs(files)
+    return with_words(checked)
 
 
 def merge_shard_filters(

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bitsieve.operators.ratings import validate_rating_files
-from bitsieve.sources.lines import read_numbered_lines
+from bitsieve.operators.ratings import file_verdicts, parse_ratings, verdict_figures
+from bitsieve.sources.lines import SPLIT, line_offset, read_split_lines
 from bitsieve.sources.outputs import check_apart, replace_output
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.ratings_tsv import read_ratings_tsv
 
 
 def validate_ratings(spark: SparkSession, input_path: str) -> DataFrame:
-    """Report which ratings files would stop a strict job, and on which line."""
-    return validate_rating_files(read_numbered_lines(spark, input_path))
+    """Report which ratings files would stop a strict job, and on which line.
+
+    One scan sums up each split, and line numbers are then worked out from those few rows.
+    """
+    parsed = parse_ratings(read_split_lines(spark, input_path), "keep")
+    splits = parsed.groupBy(*SPLIT).agg(*verdict_figures("row_id"), line_offset().alias("offset"))
+    return file_verdicts(splits.withColumn("first_bad_line", F.expr("first_bad_line + offset")))
 
 
 def load_ratings(

@@ -9,8 +9,7 @@ from bitsieve.analyses.row_audits import audit_slices
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP
 from bitsieve.operators.audit import audit, with_fp_rate
-from bitsieve.operators.counting import negatives_by_group, order_by_group, sum_by
-from bitsieve.plans.materialize import settle
+from bitsieve.operators.counting import negatives_by_group, order_by_group, settle_buckets, sum_by
 from bitsieve.sources.counts_tsv import write_rate_report
 from bitsieve.sources.outputs import check_apart
 from bitsieve.sources.quarantine import Quarantine
@@ -34,10 +33,11 @@ def run_rate_audit(
     """
     check_apart(spark, input_path, report_path, quarantine.path)
     ratings, counts = read_and_count_ratings(spark, input_path, header, quarantine)
+    counts = settle_buckets(counts)
     if slices == 1:
-        result = settle(audit(ratings, p, scheme, counts=counts))
+        result = settle_buckets(audit(ratings, p, scheme, counts=counts))
     else:
-        result = settle(_per_bucket(audit_slices(ratings, slices, p, scheme), counts))
+        result = settle_buckets(_per_bucket(audit_slices(ratings, slices, p, scheme), counts))
     write_rate_report(result, report_path)
     return order_by_group(result)
 

@@ -7,6 +7,8 @@
 Each stage replaces its whole output and trusts nothing that an earlier run left there, so a run
 that was stopped is simply started again with the same arguments. Until then, the outputs that it
 did not finish are marked, and their readers refuse them.
+
+The filter files may share their folder with anything else, the ratings and the other outputs too.
 """
 
 from __future__ import annotations
@@ -20,11 +22,10 @@ from bitsieve.functions.formulas import check_rate
 from bitsieve.functions.murmur import MURMUR2, check_scheme
 from bitsieve.model import GROUP
 from bitsieve.operators.audit import false_positive_rates
-from bitsieve.operators.blobs import FILE_PREFIX
+from bitsieve.operators.blobs import FILE_PREFIX, file_names
 from bitsieve.operators.build import build_filters
-from bitsieve.operators.counting import order_by_group
+from bitsieve.operators.counting import order_by_group, settle_buckets
 from bitsieve.operators.sizing import size_filters
-from bitsieve.plans.materialize import settle
 from bitsieve.sources.counts_tsv import read_counts_tsv, write_counts_tsv
 from bitsieve.sources.files import Location
 from bitsieve.sources.filter_files import load_filter_files, write_filter_files
@@ -73,7 +74,7 @@ def fill_filter_files(
 
     Returns ``(bucket, n, scheme, m, k)`` for buckets 1 to 10.
     """
-    check_apart(spark, input_path, counts_path, filters_path, quarantine.path)
+    check_apart(spark, input_path, counts_path, quarantine.path, *_files(filters_path, prefix))
     ratings = read_ratings_tsv(spark, input_path, header, quarantine)
     return _fill(ratings, counts_path, filters_path, p, scheme, prefix, _log_written)
 
@@ -92,7 +93,7 @@ def probe_filter_files(
 
     Returns ``(bucket, m, k, negatives, false_positives, fp_rate)`` for buckets 1 to 10.
     """
-    check_apart(spark, input_path, filters_path, result_path, quarantine.path)
+    check_apart(spark, input_path, result_path, quarantine.path, *_files(filters_path, prefix))
     ratings = read_ratings_tsv(spark, input_path, header, quarantine)
     return _probe(ratings, filters_path, result_path, scheme, prefix)
 
@@ -116,18 +117,23 @@ def run_staged_audit(
     """
     check_rate(p)
     check_scheme(scheme)
-    check_apart(spark, input_path, counts_path, filters_path, result_path, quarantine.path)
+    outputs = counts_path, result_path, quarantine.path, *_files(filters_path, prefix)
+    check_apart(spark, input_path, *outputs)
     ratings, counts = read_and_count_ratings(spark, input_path, header, quarantine)
-    for stale in (result_path, filters_path):
-        set_finished(Location(spark, stale), False)
+    set_finished(Location(spark, result_path), False)
+    set_finished(Location(spark, filters_path), False, prefix)
     _write_counts(counts, counts_path)
     shapes = _fill(ratings, counts_path, filters_path, p, scheme, prefix, on_file_written)
     errors = _probe(ratings, filters_path, result_path, scheme, prefix)
     return order_by_group(shapes.select(GROUP, "n").join(errors, GROUP))
 
 
+def _files(filters_path: str, prefix: str) -> list[str]:
+    return [f"{filters_path}/{name}" for name in file_names(prefix)]
+
+
 def _write_counts(counts: DataFrame, counts_path: str) -> DataFrame:
-    listed = order_by_group(counts.where("n > 0"))
+    listed = order_by_group(settle_buckets(counts).where("n > 0"))
     write_counts_tsv(listed, counts_path)
     return listed
 
@@ -143,7 +149,7 @@ def _fill(
 ) -> DataFrame:
     # A lost count would silently give a filter that rejects its own ids, hence the strict reading.
     counts = read_counts_tsv(ratings.sparkSession, counts_path, quarantine=Quarantine(strict=True))
-    shapes = settle(size_filters(counts.select(GROUP, "n"), p, scheme))
+    shapes = settle_buckets(size_filters(counts.select(GROUP, "n"), p, scheme))
     write_filter_files(build_filters(ratings, shapes), filters_path, prefix, on_file_written)
     return order_by_group(shapes)
 
@@ -152,6 +158,6 @@ def _probe(
     ratings: DataFrame, filters_path: str, result_path: str, scheme: str, prefix: str
 ) -> DataFrame:
     filters = load_filter_files(ratings.sparkSession, filters_path, scheme, prefix)
-    result = order_by_group(settle(false_positive_rates(ratings, filters)))
+    result = order_by_group(settle_buckets(false_positive_rates(ratings, filters)))
     write_counts_tsv(result, result_path, "false_positives")
     return result

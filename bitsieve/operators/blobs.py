@@ -90,8 +90,12 @@ def import_filter_blobs(
     files: DataFrame, scheme: str = MURMUR2, prefix: str = FILE_PREFIX
 ) -> DataFrame:
     """Decode files into packed filters, with the verdict of ``check_filter_blobs`` on every row."""
+    return with_words(check_filter_blobs(files, scheme, prefix))
+
+
+def with_words(checked: DataFrame) -> DataFrame:
+    """Replace the bytes in the rows of ``check_filter_blobs`` by the filters' ``words``."""
     words = bits.bytes_to_words(F.expr(f"rpad(body, int({bits.FILTER_BYTES}), X'00')"))
-    checked = check_filter_blobs(files, scheme, prefix)
     return checked.withColumn("words", words).drop("body", "file_bytes")
 
 

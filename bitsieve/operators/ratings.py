@@ -30,6 +30,13 @@ _LINE_VERDICT = rf"""
          WHEN number = '' THEN 'not_number'
          ELSE 'out_of_range'
     END"""
+_LINE_COUNTS = {
+    "line_count": "true",
+    "valid_lines": "verdict = 'ok'",
+    "short_lines": "verdict = 'short_line'",
+    "not_numbers": "verdict = 'not_number'",
+    "out_of_range": "verdict = 'out_of_range'",
+}
 _ROW_FAULT = f"""
     CASE WHEN {KEY} IS NULL THEN 'no_id'
          WHEN rating IS NULL THEN 'no_rating'
@@ -87,17 +94,25 @@ def validate_rating_files(lines: DataFrame) -> DataFrame:
 
     ``passes_with_header`` tells the same for a job that skips each file's first line.
     """
-    figures = (
-        "count(*) AS line_count",
-        "count_if(verdict = 'ok') AS valid_lines",
-        "count_if(verdict = 'short_line') AS short_lines",
-        "count_if(verdict = 'not_number') AS not_numbers",
-        "count_if(verdict = 'out_of_range') AS out_of_range",
-        "min(if(verdict = 'ok', NULL, line_no)) AS first_bad_line",
-        "bool_and(verdict = 'ok') AS passes",
-        "bool_and(verdict = 'ok' OR line_no <= 1) AS passes_with_header",
+    parsed = parse_ratings(lines, "keep")
+    return file_verdicts(parsed.groupBy("file_name").agg(*verdict_figures("line_no")))
+
+
+def verdict_figures(place: str) -> list[Column]:
+    """Aggregates of parsed lines: their number by verdict, and the first bad one's ``place``."""
+    counts = (F.count_if(F.expr(test)).alias(name) for name, test in _LINE_COUNTS.items())
+    return [*counts, F.expr(f"min(if(verdict = 'ok', NULL, {place})) AS first_bad_line")]
+
+
+def file_verdicts(parts: DataFrame) -> DataFrame:
+    """The report of ``validate_rating_files``, from the ``verdict_figures`` of parts of files."""
+    bad_header = "if(first_bad_line <= 1, 1, 0)"
+    return parts.groupBy("file_name").agg(
+        *(F.sum(name).alias(name) for name in _LINE_COUNTS),
+        F.expr("min(first_bad_line) AS first_bad_line"),
+        F.expr("bool_and(line_count = valid_lines) AS passes"),
+        F.expr(f"bool_and(line_count = valid_lines + {bad_header}) AS passes_with_header"),
     )
-    return parse_ratings(lines, "keep").groupBy("file_name").agg(*map(F.expr, figures))
 
 
 def bucket_flags(rows: DataFrame) -> DataFrame:

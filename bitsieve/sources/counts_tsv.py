@@ -46,7 +46,8 @@ def counts_from_lines(
         name: F.nullif(F.regexp_extract("line_text", _COUNT_LINE, place), F.lit("")).try_cast("int")
         for place, name in enumerate((GROUP, "n"), 1)
     }
-    parsed = lines.where("NOT endswith(file_name, '_SUCCESS')").withColumns(fields)
+    listing = "line_no IS NOT NULL AND NOT endswith(file_name, '_SUCCESS')"
+    parsed = lines.where(listing).withColumns(fields)
     if quarantine is not None:
         malformed = parsed.where(f"NOT ({_USABLE})").select(*lines.columns)
         quarantine.take(malformed, "malformed count lines")

@@ -7,15 +7,13 @@ or mounted paths, HDFS, S3, GCS and Azure.
 from __future__ import annotations
 
 import itertools
-import re
 import struct
 from collections.abc import Callable, Collection, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitsieve.functions.bits import PAGE_BYTES, PAGE_WORDS, WORD_BYTES
@@ -28,7 +26,8 @@ from bitsieve.operators.blobs import (
     file_names,
     filters_from_blobs,
 )
-from bitsieve.sources.files import Location, OwnFolder
+from bitsieve.sources.files import Location, OwnFolder, storage_of
+from bitsieve.sources.folders import read_files
 from bitsieve.sources.outputs import check_finished, set_finished
 
 # A filter's words up to the last that is not zero. A word is sixteen hexadecimal digits.
@@ -47,14 +46,15 @@ def write_filter_files(
     """Save each bucket's filter as one file in the folder ``path``, replacing earlier files.
 
     Tasks write drafts under names of their own, so a retried task cannot damage a file, and the
-    drafts are then renamed. ``on_written`` is told each file's name once it is in place.
+    drafts are then renamed. ``on_written`` is told each file's name once it is in place. The
+    folder's other contents are left alone.
     """
     if group_columns(filters) != [GROUP]:
         raise ValueError(f"filter files need filters that are grouped by {GROUP} alone")
     folder = Location(filters.sparkSession, path)
     drafts = OwnFolder(folder, "_drafts")
     drafts.make_folder()
-    drafts_uri = re.sub("^s3a:", "s3:", drafts.uri())
+    drafts_uri = drafts.uri()
 
     def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (page for batch in batches for page in batch.to_pylist())
@@ -69,19 +69,19 @@ def write_filter_files(
         .sortWithinPartitions(GROUP, "page")
     )
     try:
-        set_finished(folder, False)
+        set_finished(folder, False, prefix)
         written = in_order.mapInArrow(write_drafts, "name string, draft string")
         for name, draft in sorted(written.collect()):
             (drafts / draft).move_to(folder / name)
             on_written(name)
-        set_finished(folder, True)
+        set_finished(folder, True, prefix)
     finally:
         drafts.remove()
 
 
 def _write_blob(pages: Iterator[dict], uri: str) -> None:
     """Stream the pages of one filter into a file, up to its last word that is not zero."""
-    storage, path = FileSystem.from_uri(uri)
+    storage, path = storage_of(uri)
     with storage.open_output_stream(path, compression=None, buffer_size=2**20) as file:
         for page in pages:
             if page["page"] == 0:
@@ -91,30 +91,8 @@ def _write_blob(pages: Iterator[dict], uri: str) -> None:
 
 
 def read_filter_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder's files as ``(file_name, file_bytes)``. Folders named ``x=1`` add columns.
-
-    Spark lists empty files but gives no rows for them, so theirs are made from its listing.
-    """
-    files = _scan(spark, path)
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(uris).select(_plain_path("uri"))
-    empty = listed.join(files.select(_plain_path("_metadata.file_path")), "path", "left_anti")
-    folders = (
-        F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(dtype).alias(name)
-        for name, dtype in files.dtypes[:-2]
-    )
-    return files.union(empty.select(*folders, F.substring_index("path", "/", -1), F.lit(b"")))
-
-
-def _scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path)
-    folders = files.columns[files.columns.index("content") + 1 :]
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    return files.select(*folders, name, F.expr("content AS file_bytes"))
-
-
-def _plain_path(uri: str) -> Column:
-    return F.expr(f"url_decode(replace(parse_url({uri}, 'PATH'), '+', '%2B')) AS path")
+    """All of a folder's files as ``(file_name, file_bytes)``. Folders named ``x=1`` add columns."""
+    return read_files(spark, path)
 
 
 def load_filter_files(
@@ -130,9 +108,10 @@ def load_filter_files(
         if lacking := [name for name in wanted if name not in found]:
             raise InvalidInput(f"{fault} filter files in {path}: {lacking}")
 
-    check_finished(folder)
-    require(folder.names(), "missing")
-    files = _scan(spark, [f"{folder}/{name}" for name in wanted])
+    check_finished(folder, prefix)
+    require([name for name in wanted if (folder / name).exists()], "missing")
+    scan = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in wanted])
+    files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
     checked = check_filter_blobs(files, scheme, prefix)
     sound = checked.where("status = 'ok'").select("file_name")
     require([row.file_name for row in sound.collect()], "unsound")

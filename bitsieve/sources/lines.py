@@ -2,52 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bitsieve.plans.materialize import checkpoint
 from bitsieve.plans.skew import join_lookup
+from bitsieve.sources.folders import read_files
 
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+SPLIT = ("file_path", "file_name", "split_start")
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
-_SPLIT = ["file_path", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the file or folder as ``line_text``, blank ones included."""
-    return spark.read.text(path).selectExpr("value AS line_text")
+def read_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """Every line of the file or folder as ``line_text``, blank ones included.
 
+    ``header`` skips each file's first line, which a task knows as the first row of a split that
+    starts its file. So the result does not depend on how Spark cuts the files.
+    """
+    text = spark.read.text(path)
+    if not header:
+        return text.selectExpr("value AS line_text")
+    opened_file = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL) AS file"
+    marked = text.selectExpr("value AS line_text", opened_file)
+    return marked.mapInArrow(_after_headers, "line_text string")
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their ``file_name`` and ``line_no``, from 1. Folders named ``x=1`` add columns.
 
-    Large files are still read in parallel splits: a first pass counts each split's lines, and the
-    second adds the lines of the file's earlier splits to each line's place in its own.
+def _after_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_file = pa.nulls(1, pa.int64())
+    for batch in filter(len, batches):
+        files = batch["file"]
+        continued = pc.equal(files, pa.concat_arrays([last_file, files[:-1]])).fill_null(False)
+        yield batch.select(["line_text"]).filter(pc.or_(continued, files.is_null()))
+        last_file = files[-1:]
+
+
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with the ``SPLIT`` that holds them, and a ``row_id`` that counts up within it.
+
+    Both hold for one scan only, since the next may cut the files differently.
     """
     text = spark.read.text(path).withColumnRenamed("value", "line_text")
-    lines = text.selectExpr(
+    return text.selectExpr(
         "*",
         "_metadata.file_path AS file_path",
-        _FILE_NAME,
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
     )
-    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offsets = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"))
-        .select(*_SPLIT, (so_far - F.col("last_id")).alias("offset"))
-    )
-    numbered = join_lookup(lines, offsets, _SPLIT)
-    return numbered.select("file_name", F.expr("row_id + offset AS line_no"), *text.columns)
+
+
+def line_offset() -> Column:
+    """In an aggregate by ``SPLIT``, what turns a ``row_id`` of the split into its line number."""
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split_start"))
+    return so_far - F.max("row_id")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their ``file_name`` and ``line_no``, from 1. Folders named ``x=1`` add columns.
+
+    Large files are still read in parallel splits. The one scan is checkpointed, and the lines of
+    each file's earlier splits are then added to each line's place in its own.
+    """
+    lines = checkpoint(read_split_lines(spark, path))
+    offsets = lines.groupBy(*SPLIT).agg(line_offset().alias("offset"))
+    others = lines.drop(*SPLIT, "row_id").columns
+    numbered = join_lookup(lines, offsets, SPLIT)
+    return numbered.select("file_name", F.expr("row_id + offset AS line_no"), *others)
 
 
 def read_short_files(spark: SparkSession, path: str) -> DataFrame:
-    """``read_numbered_lines`` in a single pass, for files of a few lines each."""
-    files = spark.read.text(path, wholetext=True)
-    folders = files.columns[1:]
-    lines = F.posexplode(F.regexp_extract_all("value", F.lit(_LINE))).alias("place", "line_text")
-    return files.select(F.expr(_FILE_NAME), lines, *folders).select(
-        "file_name", F.expr("place + 1L AS line_no"), "line_text", *folders
+    """Numbered lines of all files of a few lines each. An empty file has one row, with nulls."""
+    files = read_files(spark, path, decompress=True)
+    lines = F.regexp_extract_all(F.col("file_bytes").cast("string"), F.lit(_LINE))
+    return files.select("*", F.posexplode_outer(lines).alias("place", "line_text")).select(
+        "file_name", F.expr("place + 1L AS line_no"), "line_text", *files.columns[:-2]
     )
 
 

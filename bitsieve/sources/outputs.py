@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,15 @@ _OUTPUT_PREFIXES = ("part-", "_", ".")
 
 
 def check_apart(spark: SparkSession, *paths: str | None) -> None:
-    """Refuse paths of which one lies in another, since replacing one would harm the other."""
-    places = [Location(spark, path) for path in paths if path is not None]
+    """Refuse paths of which one lies in another, since replacing one would harm the other.
+
+    A path may be a pattern, such as ``home/*.tsv``, and then stands for all that it matches.
+    """
+    places = [str(Location(spark, path)).rstrip("/") for path in paths if path is not None]
     for outer, inner in itertools.permutations(places, 2):
-        if outer.contains(inner):
+        patterns, names = outer.split("/"), inner.split("/")
+        alike = (name == x or fnmatchcase(name, x) for name, x in zip(names, patterns))
+        if len(names) >= len(patterns) and all(alike):
             raise ValueError(f"{inner} must not be or lie within {outer}")
 
 
@@ -32,14 +38,22 @@ def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **o
     rows.write.save(path, file_format, "overwrite", **options)
 
 
-def set_finished(folder: Location, finished: bool) -> None:
-    """Note whether the folder's contents can be trusted. ``replace_output`` clears the note."""
-    (folder / _STATUS_FILE).write_text(_FINISHED if finished else _UNFINISHED)
+def set_finished(folder: Location, finished: bool, prefix: str | None = None) -> None:
+    """Note whether the folder's contents, or just its files of one ``prefix``, can be trusted.
+
+    ``replace_output`` clears the note.
+    """
+    _status_of(folder, prefix).write_text(_FINISHED if finished else _UNFINISHED)
 
 
-def check_finished(folder: Location) -> None:
+def check_finished(folder: Location, prefix: str | None = None) -> None:
     """Refuse a folder that is missing or empty, or that was left stale or half-written."""
-    names = folder.names()
-    noted = (folder / _STATUS_FILE).read_text() if _STATUS_FILE in names else _FINISHED
-    if not names or "_temporary" in names or noted != _FINISHED:
+    status = _status_of(folder, prefix)
+    noted = status.read_text() if status.exists() else _FINISHED
+    in_progress = prefix is None and (folder / "_temporary").exists()
+    if folder.is_empty() or in_progress or noted != _FINISHED:
         raise InvalidInput(f"{folder} is missing, stale or half-written")
+
+
+def _status_of(folder: Location, prefix: str | None) -> Location:
+    return folder / (_STATUS_FILE if prefix is None else f"{_STATUS_FILE}-{prefix}")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from bitsieve.functions.buckets import BUCKETS
 from bitsieve.model import GROUP, KEY
+from bitsieve.operators.counting import all_buckets, count_by_group
 from bitsieve.operators.ratings import parse_ratings
-from bitsieve.sources.lines import read_lines, read_numbered_lines
+from bitsieve.sources.lines import read_lines
 from bitsieve.sources.quarantine import Quarantine
 
 
@@ -20,32 +18,17 @@ def read_ratings_tsv(
 
     ``header`` skips each file's first line. Invalid lines go to the quarantine unchanged.
     """
-    return read_and_count_ratings(spark, path, header, quarantine)[0]
+    lines = read_lines(spark, path, header)
+    quarantine.take(invalid_lines(lines), "invalid rating lines", "text")
+    return valid_lines(lines)
 
 
 def read_and_count_ratings(
     spark: SparkSession, path: str, header: bool = False, quarantine: Quarantine = Quarantine()
 ) -> tuple[DataFrame, DataFrame]:
-    """``read_ratings_tsv``, and ``(bucket, n)`` for all ten buckets.
-
-    The valid lines are counted during the search for invalid ones, so counting takes no pass. That
-    search is the last stage of its job, where Spark counts a task once however often it is run.
-    """
-    if header:
-        lines = read_numbered_lines(spark, path).where("line_no > 1")
-    else:
-        lines = read_lines(spark, path)
-    parsed = parse_ratings(lines, "keep")
-
-    seen = Observation()
-    counting = (F.expr(f"count_if({GROUP} = {bucket}) AS n{bucket}") for bucket in BUCKETS)
-    invalid = parsed.observe(seen, *counting).where(F.isnull(GROUP)).select("line_text")
-    quarantine.take(invalid, "invalid rating lines", "text")
-    counted = seen.get
-    counts = pa.table({GROUP: BUCKETS, "n": [counted[f"n{bucket}"] for bucket in BUCKETS]})
-
-    valid = parsed.where(F.isnotnull(GROUP)).select(KEY, "rating", GROUP)
-    return valid, spark.createDataFrame(counts, f"{GROUP} int, n bigint").coalesce(1)
+    """``read_ratings_tsv``, and ``(bucket, n)`` for all ten buckets."""
+    ratings = read_ratings_tsv(spark, path, header, quarantine)
+    return ratings, count_by_group(ratings, domain=all_buckets(spark))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

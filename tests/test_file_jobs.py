@@ -129,6 +129,22 @@ def test_a_stopped_run_is_refused_and_a_restart_repairs_it(spark, ratings, tmp_p
         assert (filters / f"filter{bucket}").read_bytes() == expected
 
 
+def test_filter_files_may_lie_beside_the_input(spark, ratings, tmp_path):
+    neighbours = {"bf0": "old", "bf1.bak": "old", "_STATUS": "someone else's"}
+    for name, text in (neighbours | {"bf1": "old"}).items():
+        (tmp_path / name).write_text(text)
+    home, counts, result = str(tmp_path), f"{tmp_path}/counts", f"{tmp_path}/result"
+    whole = run_staged_audit(spark, f"{home}/*.tsv", counts, home, result, prefix="bf")
+    fill_filter_files(spark, ratings, counts, home, prefix="bf")
+    probed = probe_filter_files(spark, ratings, home, result, prefix="bf")
+
+    assert tuples(probed) == tuples(whole.drop("n"))
+    assert (tmp_path / "bf1").read_bytes() == file_of(sized_filter(ids_in(1), 0.4, "murmur2"))
+    assert {name: (tmp_path / name).read_text() for name in neighbours} == neighbours
+    with pytest.raises(ValueError, match="within"):
+        probe_filter_files(spark, f"{home}/b*", home, result, prefix="bf")
+
+
 def test_the_fill_stage_sizes_by_the_counts_folder(spark, ratings, tmp_path):
     (tmp_path / "counts").mkdir()
     (tmp_path / "counts/part-0").write_text("7\t20\n")

@@ -1,22 +1,28 @@
 import gzip
+from datetime import timedelta
 from functools import partial
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from bitsieve.jobs.loading import validate_ratings
 from bitsieve.model import InvalidInput
 from bitsieve.operators.build import filters_for
 from bitsieve.operators.counting import sum_by
-from bitsieve.sources.counts_tsv import read_counts_tsv, write_rate_report
+from bitsieve.sources.counts_tsv import counts_from_lines, read_counts_tsv, write_rate_report
 from bitsieve.sources.files import Location
-from bitsieve.sources.filter_table import load_filters, save_filters
+from bitsieve.sources.filter_files import read_filter_files
+from bitsieve.sources.filter_table import FilterTable, load_filters, save_filters
 from bitsieve.sources.lines import read_numbered_lines
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.ratings_tsv import read_and_count_ratings, read_ratings_tsv
 from bitsieve.sources.versioned import Batch, VersionedTable
-from tests.frames import frame, lines_in, tuples
+from tests.bruteforce import PlainFilter, shape
+from tests.frames import checksum_by_group, frame, lines_in, tuples
 
 COUNTS = "bucket int, n bigint"
 
@@ -55,6 +61,40 @@ def test_lines_are_counted_while_they_are_checked(spark, tmp_path, tiny_splits,
     assert tuples(counts) == [(b, max(lines - 1, 0) * (b == 7)) for b in range(1, 11)]
 
 
+def test_lines_do_not_depend_on_how_a_later_scan_is_split(spark, tmp_path, request):
+    for name in "ab":
+        (tmp_path / name).write_text("id\trating\n" + "x\t7\n" * 500 + "bad\n")
+    (tmp_path / "c").write_text("x\t7\n" * 400 + "bad\n")
+    ratings = read_ratings_tsv(spark, str(tmp_path), header=True)
+    numbered = read_numbered_lines(spark, str(tmp_path)).where("line_text = 'bad'")
+    report = validate_ratings(spark, str(tmp_path))
+
+    request.getfixturevalue("tiny_splits")
+    assert ratings.count() == 1399
+    assert tuples(numbered, "line_no") == [(401,), (502,), (502,)]
+    assert tuples(report, "line_count", "first_bad_line") == [(401, 401), (502, 1), (502, 1)]
+
+
+def test_models_can_be_fitted_and_applied_after_reading_ratings(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("a\t2\nb\t9\n")
+    ratings, _ = read_and_count_ratings(spark, str(tmp_path))
+    features = array_to_vector(F.array("bucket")).alias("features")
+    examples = ratings.select(features, F.expr("double(bucket > 5) AS label"))
+    predicted = LogisticRegression(maxIter=3).fit(examples).transform(examples)
+    assert tuples(predicted, "label", "prediction") == [(0, 0), (1, 1)]
+
+
+def test_folders_give_hidden_and_empty_files_like_tables_do(spark, tmp_path):
+    files = [(1, "part-0", "1\t5"), (1, "_late", "2\t9"), (1, ".x", "3\t1"), (2, "_SUCCESS", "")]
+    for site, name, text in files:
+        Location(spark, f"{tmp_path}/site={site}/{name}").write_text(text)
+    lines = frame(spark, files, "site long, file_name string, line_text string")
+    expected = counts_from_lines(lines.withColumn("line_no", F.lit(1)), ["site"])
+    assert tuples(read_counts_tsv(spark, str(tmp_path), ["site"])) == tuples(expected)
+    raw = sorted((site, name, text.encode()) for site, name, text in files)
+    assert tuples(read_filter_files(spark, str(tmp_path))) == raw
+
+
 def test_counts_folders_take_each_buckets_last_line(spark, tmp_path):
     folder = tmp_path / "in/site=4"
     folder.mkdir(parents=True)
@@ -118,11 +158,59 @@ def test_upserts_merge_compact_and_ignore_repeated_batches(spark, tmp_path):
         return VersionedTable(spark, str(tmp_path), partial(sum_by, ["bucket"]), max_folders=2)
 
     open_table().replace(frame(spark, [(9, 9)], COUNTS))
-    (of_earlier_run,) = tmp_path.glob("rows-*")
     table = open_table()
     for number in (0, 1, 1, 2, 3, 4, 4):
         table.upsert(frame(spark, [(1, 1)], COUNTS), Batch("feed", number))
     open_table().upsert(frame(spark, [(1, 1)], COUNTS), Batch("feed", 4))
     assert tuples(open_table().read()) == [(1, 5), (9, 9)]
-    assert of_earlier_run.exists()
-    assert len(list(tmp_path.glob("rows-*"))) == 3
+    table.vacuum(timedelta(0))
+    assert len(list(tmp_path.glob("rows-*"))) == 2
+
+
+def test_small_changes_leave_a_large_folder_and_the_partitioning_alone(spark, tmp_path):
+    merge = partial(sum_by, ["bucket", "id"])
+    rows = spark.range(50_000).selectExpr("int(id % 2) AS bucket", "id", "1L AS n")
+    VersionedTable(spark, str(tmp_path), merge, ["bucket"]).replace(rows)
+    (large,) = tmp_path.glob("rows-*")
+    table = VersionedTable(spark, str(tmp_path), merge, max_folders=2)
+    for _ in range(3):
+        table.upsert(rows.where("id = 1"))
+    table.vacuum(timedelta(0))
+    assert large.exists() and tuples(table.read().where("id = 1")) == [(1, 1, 4)]
+    assert all(file.parent.name.startswith("bucket=") for file in tmp_path.rglob("*.parquet"))
+
+
+def test_overlapping_writers_keep_each_others_keys(spark, tmp_path, monkeypatch):
+    save_filters(filters_for(frame(spark, [("a", 1)] * 50)), str(tmp_path))
+    slow, quick = FilterTable(spark, str(tmp_path)), FilterTable(spark, str(tmp_path))
+    write = slow._write
+
+    def write_and_be_overtaken(*arguments):
+        monkeypatch.undo()
+        quick.add_keys(frame(spark, [("quick", 1)]))
+        return write(*arguments)
+
+    monkeypatch.setattr(slow, "_write", write_and_be_overtaken)
+    slow.add_keys(frame(spark, [("slow", 1)]))
+    expected = PlainFilter(["a", "quick", "slow"], *shape(50, 0.01)).checksum()
+    assert checksum_by_group(load_filters(spark, str(tmp_path))) == {1: expected}
+
+
+def test_readers_outlive_versions_and_a_vacuum_frees_only_this_runs(spark, tmp_path, monkeypatch):
+    def replace(rows: int):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(rows))
+
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr("bitsieve.sources.versioned._own_folders", {})
+        replace(1)
+    (of_earlier_run,) = tmp_path.glob("rows-*")
+    replace(2)
+    table = VersionedTable(spark, str(tmp_path))
+    reader = table.read()
+    for rows in (3, 4, 5):
+        replace(rows)
+    assert table.vacuum() == [] and reader.count() == 2
+
+    assert table.vacuum(timedelta(0)) == [f"file:{of_earlier_run}"]
+    assert of_earlier_run.exists() and len(list(tmp_path.glob("rows-*"))) == 2
+    assert table.read().count() == 5
