@@ -115,21 +115,21 @@ def compare_filters(left: DataFrame, right: DataFrame, names: Sequence[str]) ->
 def unite_by_shape(packed: DataFrame, groups: Sequence[str]) -> DataFrame:
     """OR together the sound filters that agree in ``groups`` and shape, counted as ``inputs``.
 
-    Results can be fed back in, and their ``inputs`` then add up. The work is done word by word, so
+    Results can be fed back in, and their ``inputs`` then add up. The work is done page by page, so
     a group may have any number of inputs.
     """
     names = [*groups, *SHAPE_COLUMNS]
-    inputs = F.col("inputs") if "inputs" in packed.columns else F.lit(1).alias("inputs")
-    return (
-        packed.select(*names, inputs, F.posexplode_outer("words").alias("word_idx", "word"))
-        .groupBy(*names, "word_idx")
-        .agg(F.expr("sum(inputs) AS inputs"), F.expr("bit_or(word) AS word"))
-        .groupBy(*names)
+    counted = packed if "inputs" in packed.columns else packed.withColumn("inputs", F.lit(1))
+    # Every input has all pages of its shape, so each page arrives at the same sum.
+    pages = (
+        unpack_filters(counted, [*groups, "inputs"])
+        .groupBy(*names, "page")
         .agg(
-            F.expr("max(inputs) AS inputs"),
-            F.expr("array_compact(sort_array(collect_list(struct(word_idx, word))).word) AS words"),
+            F.expr("sum(inputs) AS inputs"),
+            bits.fit_to_page(F.bitmap_or_agg("bits")).alias("bits"),
         )
     )
+    return pack_filters(pages).select(*names, "inputs", "words")
 
 
 def merge_shards(packed: DataFrame, groups: Sequence[str]) -> DataFrame:

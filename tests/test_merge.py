@@ -4,10 +4,11 @@ from pyspark.errors import SparkRuntimeException
 from bitsieve.operators.build import build_filters, build_partial_filters, filters_from_positions
 from bitsieve.operators.contents import equal_filters, filter_words, set_positions
 from bitsieve.operators.merge import merge_filters, running_union
+from bitsieve.operators.packed import unite_by_shape
 from bitsieve.operators.probe import Sieve
 from bitsieve.plans.materialize import checkpoint
 from tests.bruteforce import PlainFilter
-from tests.frames import KEYED, SHAPES, checksum_by_group, frame, tuples
+from tests.frames import KEYED, PACKED, SHAPES, checksum_by_group, frame, records_shuffled, tuples
 
 ROWS = [(f"mv{n % 250}", n % 2 + 1, n % 3) for n in range(300)]
 TWO_SHAPES = [(1, "murmur3", 40_000, 3), (2, "murmur2", 500, 2)]
@@ -72,3 +73,12 @@ def test_running_unions(shards, options, covered):
     held = ([key for key, own, shard in ROWS if own == 1 and shard in part] for part in covered)
     expected = [PlainFilter(keys, 40_000, 3).checksum() for keys in held]
     assert checksum_by_group(united) == dict(enumerate(expected))
+
+
+def test_packed_filters_are_shuffled_by_page_not_by_word(spark):
+    words = 10 * 512 + 3
+    rows = [(1, "murmur3", 64 * words, 7, [n << shift for n in range(words)]) for shift in (0, 20)]
+    united = unite_by_shape(frame(spark, rows + [(2, "murmur2", 0, 0, [])] * 3, PACKED), ["bucket"])
+    assert records_shuffled(united) < 50
+    expected = [(2, [n | n << 20 for n in range(words)]), (3, [])]
+    assert tuples(united, "inputs", "words") == expected
