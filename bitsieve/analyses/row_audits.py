@@ -54,9 +54,11 @@ def audit_long_keys(
     """The audit, plus each filter's ``set_bits``, for keys as long as whole documents.
 
     The keys are read and hashed once. Counting, filling and testing work on their saved hashes.
+    Each task sorts its keys by length, so that the longest are hashed side by side in one batch.
     """
     chain = hash_chain(key, scheme, most_hashes(p)).alias(key)
-    hashed = checkpoint(spread_if_small(rows.select(key, group).dropna()).select(group, chain))
+    keys = spread_if_small(rows.select(key, group).dropna())
+    hashed = checkpoint(keys.sortWithinPartitions(F.octet_length(key)).select(group, chain))
     shapes = settle(size_filters(count_by_group(hashed, [group]), p, scheme))
     filters = checkpoint(build_filters(hashed, shapes, key, [group]))
     tallies = sum_by(

@@ -73,20 +73,21 @@ class _KeyBatch:
 
         Scrambling a block does not depend on the seed, so it is done once for the whole chain.
         """
-        depth = self._blocks[_FEW_KEYS] if len(self._blocks) > _FEW_KEYS else 0
-        widths = np.searchsorted(-self._blocks, -np.arange(depth + 1))
-        columns = [
-            scramble(self._block_at[self._start[:width] + 4 * j])
-            for j, width in enumerate(widths[:-1])
+        ends = np.unique(np.append(self._blocks[_FEW_KEYS:], 0))
+        widths = np.searchsorted(-self._blocks, -ends)
+        # Between two key lengths, the same keys are running: a band with one row for each block.
+        bands = [
+            scramble(self._block_at[4 * np.arange(begin, end)[:, None] + self._start[:width]])
+            for begin, end, width in zip(ends, ends[1:], widths)
         ]
         overhangs = [
-            scramble(self._block_at[start + 4 * depth : start + 4 * blocks : 4]).data
+            scramble(self._block_at[start + 4 * ends[-1] : start + 4 * blocks : 4]).data
             for start, blocks in zip(self._start[: widths[-1]], self._blocks)
         ]
 
         def fold(state: np.ndarray) -> np.ndarray:
-            for column in columns:
-                state[: len(column)] = absorb(state[: len(column)], column)
+            for band in bands:
+                state[: band.shape[1]] = reduce(absorb, band, state[: band.shape[1]])
             for row, blocks in enumerate(overhangs):
                 state[row] = reduce(absorb, blocks, int(state[row]))
             return state

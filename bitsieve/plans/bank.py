@@ -18,8 +18,10 @@ from bitsieve.functions.bits import PAGE_BYTES, WORD_BITS, WORD_BYTES
 from bitsieve.functions.formulas import MAX_BITS
 from bitsieve.functions.murmur import check_scheme, hash_steps, positions
 
-# A full filter accepts every key, so one that claims more hashes than this is asked only once.
+# Beyond this many hashes, two short cuts are looked for: a full filter accepts every key, and a
+# chain that has come back to an earlier hash has no new positions.
 _MANY_HASHES = 64
+_Steps = Iterator[tuple[np.ndarray, np.ndarray | None]]
 
 
 def byte_sizes(shapes: pa.Table) -> np.ndarray:
@@ -113,7 +115,10 @@ class Bank:
                     tests = tests.where(_at(self._k, tests.slot) > done)
                 if not len(tests.row):
                     break
-                self._set(*self._locate(tests, scheme, next(steps)))
+                hashes, circled = next(steps)
+                self._set(*self._locate(tests, scheme, hashes))
+                if circled is not None:
+                    tests = tests.where(~_at(circled, tests.row))
 
     def pages(self) -> pa.Table:
         """The pages that have a set bit, as rows of a filter table."""
@@ -167,14 +172,14 @@ class Bank:
         table = self.shapes.append_column("tested", pa.array(tested))
         return table.append_column("accepted", pa.array(accepted)).filter(tested > 0)
 
-    def _meetings(self, rows: pa.RecordBatch) -> Iterator[tuple[_Tests, str, Iterator[np.ndarray]]]:
+    def _meetings(self, rows: pa.RecordBatch) -> Iterator[tuple[_Tests, str, _Steps]]:
         """The rows with the first filter of their family, then the second, and so on."""
         keys = rows[self._key]
         family = np.where(keys.is_valid(), self._family_of(rows), -1)
         for scheme, (slots, families) in self._by_scheme.items():
             first = families.searchsorted(family)
             members = families.searchsorted(family, "right") - first
-            shared_steps = itertools.tee(_steps(keys, scheme), members.max(initial=0))
+            shared_steps = itertools.tee(_watched(_steps(keys, scheme)), members.max(initial=0))
             for nth, steps in enumerate(shared_steps):
                 row = np.flatnonzero(members > nth)
                 yield _Tests(row, slots[first[row] + nth if self._values else nth]), scheme, steps
@@ -188,17 +193,20 @@ class Bank:
         known = np.min(codes, axis=0) >= 0
         return np.where(known, np.ravel_multi_index(codes, sizes, mode="clip"), -1)
 
-    def _sift(self, tests: _Tests, scheme: str, steps: Iterator[np.ndarray]) -> Iterator[_Tests]:
+    def _sift(self, tests: _Tests, scheme: str, steps: _Steps) -> Iterator[_Tests]:
         """The tests that find all their bits set. Each is dropped at its first clear bit."""
         if 0 in self._last_steps:
             tests = tests.where(_at(self._k, tests.slot) > 0)
         for done in itertools.count(1):
             if not len(tests.row):
                 return
-            byte, mask = self._locate(tests, scheme, next(steps))
+            hashes, circled = next(steps)
+            byte, mask = self._locate(tests, scheme, hashes)
             tests = tests.where(_at(self._bits, byte) & mask != 0)
-            if done in self._last_steps:
+            if done in self._last_steps or circled is not None:
                 finished = _at(self._k, tests.slot) == done
+                if circled is not None:
+                    finished = finished | _at(circled, tests.row)
                 yield tests.where(finished)
                 tests = tests.where(~finished)
 
@@ -222,6 +230,18 @@ def _steps(keys: pa.Array, scheme: str) -> Iterator[np.ndarray]:
     return (pc.list_element(keys, step).fill_null(0).to_numpy() for step in itertools.count())
 
 
+def _watched(steps: Iterator[np.ndarray]) -> _Steps:
+    """Each step's hashes and, after many steps, which keys have come full circle.
+
+    As in Brent's method, the hashes are compared with those of the last step that was a power of 2.
+    """
+    marks = None
+    for done, hashes in enumerate(steps, 1):
+        yield hashes, None if marks is None else hashes == marks
+        if done >= _MANY_HASHES and done.bit_count() == 1:
+            marks = hashes
+
+
 def _at(values: np.ndarray, index: np.ndarray) -> np.ndarray:
     """``values[index]`` for indices known to be in range, in a third of the time."""
     return values.take(index, mode="wrap")

@@ -85,6 +85,13 @@ def test_absurdly_many_hashes_do_not_hold_a_task_up():
     assert bank.accepts(asked).to_pylist() == [True, False]
 
 
+@pytest.mark.parametrize("scheme", SCHEMES)
+def test_a_chain_that_circles_ends_long_before_its_last_hash(scheme):
+    bank = Bank(as_shapes([("", scheme, 1000, 2**31 - 1)]), None, "key", [])
+    bank.add(as_batch([("",)], key=pa.string()))
+    assert bank.accepts(as_batch([("",), ("a",)], key=pa.string())).to_pylist() == [True, False]
+
+
 def test_a_filter_beyond_the_hash_range_is_refused():
     with pytest.raises(ValueError, match="more than"):
         Bank(as_shapes([("", "murmur3", 2**31, 1)]), None, "key", [])
