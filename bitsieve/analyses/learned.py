@@ -28,7 +28,7 @@ from bitsieve.operators.audit import with_fp_rate
 from bitsieve.operators.build import build_filters, filters_for
 from bitsieve.operators.counting import stack, sum_by
 from bitsieve.operators.probe import might_contain
-from bitsieve.operators.sizing import within_limit
+from bitsieve.operators.slices import SLICE_BITS, SLICE_COLUMNS, sliced, with_own_slice
 from bitsieve.plans.materialize import checkpoint, settle
 from bitsieve.sources.files import Location
 from bitsieve.sources.filter_table import load_filters, save_filters
@@ -64,9 +64,9 @@ def train_scorer(titles: DataFrame, path: str) -> LogisticRegressionModel:
     learner = LogisticRegression(
         weightCol="count", regParam=_SHRINKAGE / rows, standardization=False, tol=1e-4
     )
-    learner.fit(training).write().overwrite().save(path)
-    # A fitted model refers to its session, which cannot always be serialized. A loaded one doesn't.
-    return LogisticRegressionModel.load(path)
+    model = learner.fit(training)
+    model.write().overwrite().save(path)
+    return model
 
 
 def with_scores(titles: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -172,7 +172,7 @@ def learn_filter(
 
 
 def with_bands(titles: DataFrame, model: LogisticRegressionModel, bands: int) -> DataFrame:
-    """Add ``score`` and its ``band``, by which ``might_contain`` finds each title's filter."""
+    """Add ``score`` and its ``band``, which names each title's filter."""
     band = F.expr(f"least(int(score * {bands}), {bands - 1})")
     return with_scores(titles, model).withColumn("band", band)
 
@@ -184,6 +184,7 @@ def score_band_filters(
     path: str,
     budget: int = 400,
     bands: int = 10,
+    slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
     """Give each band of scores its own filter of highly rated titles, within one memory budget.
 
@@ -194,7 +195,7 @@ def score_band_filters(
     The model and the shares are learned on four fifths of the ids. ``negatives`` and
     ``false_positives`` count the lookups for the other fifth, and ``plain_false_positives`` is what
     one ordinary filter of the same total size would be expected to give for them. The model and the
-    filters are saved under ``path``.
+    filters, in slices of up to ``slice_bits``, are saved under ``path``.
     """
     titles = checkpoint(label_titles(catalog, rated, "left"))
     model = train_scorer(titles.where("NOT held_out"), f"{path}/model")
@@ -209,11 +210,13 @@ def score_band_filters(
     demand = settle(sum_by(["band"], ids.selectExpr("band", *figures)))
     shapes = settle(
         share_bits(demand.where("n > 0"), [budget], least_per_entry=0.0)
-        .withColumn("m", within_limit(F.expr("greatest(floor(bits), 1)")))
+        .withColumn("m", F.expr("greatest(floor(bits), 1)"))
         .withColumns({"k": hashes_for("m", "n"), "scheme": F.lit(MURMUR3)})
     )
-    filters = build_filters(ids.where("is_member"), shapes, groups=["band"])
-    tested = ids.where("is_member OR held_out")
+    slices = settle(sliced(shapes, slice_bits))
+    placed = with_own_slice(ids, slices, {"band": "band"})
+    filters = build_filters(placed.where("is_member"), slices, groups=["band", *SLICE_COLUMNS])
+    tested = placed.where("is_member OR held_out")
     outcomes = might_contain(tested, save_filters(filters, f"{path}/filters")).selectExpr(
         "band",
         "bigint(is_member AND NOT might_contain) AS false_negatives",

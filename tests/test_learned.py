@@ -4,9 +4,17 @@ import random
 import pandas as pd
 import pytest
 
-from bitsieve.analyses.learned import LearnedFilter, label_titles, learn_filter, lowest_threshold
+from bitsieve.analyses.learned import (
+    LearnedFilter,
+    label_titles,
+    learn_filter,
+    lowest_threshold,
+    score_band_filters,
+)
 from bitsieve.queries.designs import learned_filter, learned_score_band_filters
-from bitsieve.sources.tables import SCHEMAS
+from bitsieve.queries.inputs import rated_rows
+from bitsieve.sources.filter_table import load_filters
+from bitsieve.sources.tables import SCHEMAS, read_table
 from tests.awkward import ODD_IDS
 from tests.bruteforce import chain, sized_filter
 from tests.frames import frame, tuples
@@ -70,3 +78,14 @@ def test_score_bands_beat_one_filter_of_the_same_size(spark, data_root):
     assert bands.m.sum() <= 4 * bands.n.sum()
     assert bands.false_negatives.sum() == 0
     assert bands.false_positives.sum() < bands.plain_false_positives.sum()
+
+
+def test_bands_too_large_for_one_filter_are_sliced(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    catalog, lookups = (read_table(spark, folder, x) for x in ("title_catalog", "title_lookups"))
+    rated = rated_rows(spark, folder)
+    report = score_band_filters(catalog, rated, lookups, str(tmp_path), slice_bits=256)
+    bands = report.toArrow().to_pandas()
+    assert bands.false_negatives.sum() == 0 and bands.m.max() > 3 * 256
+    assert bands.false_positives.sum() < 0.25 * bands.negatives.sum()
+    assert load_filters(spark, f"{tmp_path}/filters").where("m > 256").isEmpty()
