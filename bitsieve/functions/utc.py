@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOUR_MICROS = 3_600_000_000
-_DAY_MICROS = 24 * _HOUR_MICROS
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC date on which the instant falls."""
-    return F.date_from_unix_date((_floor_micros(instant, _DAY_MICROS) / _DAY_MICROS).cast("int"))
+    return F.date_from_unix_date((_floor_micros(instant, DAY_MICROS) / DAY_MICROS).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC hour in which the instant falls."""
-    return F.timestamp_micros(_floor_micros(instant, _HOUR_MICROS))
+    return F.timestamp_micros(_floor_micros(instant, HOUR_MICROS))
 
 
 def _floor_micros(instant: Column | str, unit: int) -> Column:

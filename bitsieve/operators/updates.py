@@ -27,10 +27,13 @@ def rate_updates(updates: DataFrame) -> DataFrame:
     return rated_only(updates.where("op = 'rate'"))
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each title's last usable update: greatest ``changed_at``, then greatest ``update_id``."""
+def latest_updates(updates: DataFrame, *kept: str) -> DataFrame:
+    """Each title's last usable update: greatest ``changed_at``, then greatest ``update_id``.
+
+    ``kept`` names further columns that depend on the title alone.
+    """
     latest = F.expr("max(struct(changed_at, update_id, op, rating)) AS latest")
-    return updates.where(is_usable()).groupBy(KEY).agg(latest).select(KEY, "latest.*")
+    return updates.where(is_usable()).groupBy(KEY, *kept).agg(latest).select(KEY, "latest.*", *kept)
 
 
 def apply_updates(rated: DataFrame, latest: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def stream_hourly_false_positives(spark: SparkSession, data_dir: str) -> DataFra
     rated, filters = rated_rows(spark, data_dir), bucket_filters(spark, data_dir)
     query = screening.start_hourly_monitor(lookups, rated, filters, ledger, path, _catch_up(spark))
     query.awaitTermination()
-    return VersionedTable(spark, path).read()
+    return screening.hourly_errors(spark, path).read()
 
 
 def stream_recent_id_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def stream_growing_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rebuild_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filter's traffic, error and rebuilds as the feed and the log replay in three periods."""
+    """Each filter's traffic, error and rebuilds as one query takes in both logs in ten steps."""
     screen = RenewingScreen(rated_rows(spark, data_dir), scratch_path(spark, "renewing"))
     logs = [read_table(spark, data_dir, name) for name in ("rating_updates", "title_lookups")]
-    replay(logs, screen.start, periods=3)
+    replay(logs, screen.start, periods=10)
     return screen.history()
 
 

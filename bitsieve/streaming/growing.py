@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 from bitsieve.functions.buckets import bucket_flag, every_bucket, is_flagged
 from bitsieve.functions.formulas import entries_from_bits
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, SHAPE_COLUMNS, filter_schema, shapes_of
-from bitsieve.operators.build import build_filters
+from bitsieve.operators.build import touched_pages
 from bitsieve.operators.contents import count_set_bits
 from bitsieve.operators.counting import count_by_group, stack, sum_by
 from bitsieve.operators.probe import Sieve
 from bitsieve.operators.ratings import bucket_flags
 from bitsieve.operators.sizing import size_filters
+from bitsieve.operators.slices import slice_of
 from bitsieve.operators.updates import rate_updates
 from bitsieve.plans.materialize import checkpoint, settle
 from bitsieve.sources.filter_table import FilterTable
@@ -46,13 +47,13 @@ def start_growing_filters(
     table.create(filter_schema(groups))
 
     def add(rated: DataFrame, batch: Batch) -> None:
-        table.upsert(additions(rated, table.read(), p, slice_capacity), batch)
+        table.upsert(lambda saved: additions(rated, saved, p, slice_capacity), batch)
 
     return schedule.for_each_batch(rate_updates(updates).select(KEY, GROUP), add)
 
 
 def additions(rows: DataFrame, saved: DataFrame, p: float, slice_capacity: int) -> DataFrame:
-    """Filters to merge into the saved ones so that they accept ``rows`` as well.
+    """Pages to merge into the saved filters so that they accept ``rows`` as well.
 
     Ids that are already accepted take no room. The others go into the bucket's newest tier if they
     all fit, and otherwise into a new one.
@@ -77,12 +78,14 @@ def additions(rows: DataFrame, saved: DataFrame, p: float, slice_capacity: int)
         .withColumn("n", F.expr("ceil(capacity / slices)"))
         .transform(size_filters, f"{p}D / (tier * (tier + 1))")
     )
-    targets = stack(demand.where(fits), opened).select(*_TIER, *SHAPE_COLUMNS)
+    both = stack(demand.where(fits), opened.withColumn("opened", F.lit(True)))
+    targets = both.select(*_TIER, *SHAPE_COLUMNS, "opened")
 
     shapes = targets.withColumn("slice_no", F.expr("explode(sequence(0, slices - 1))"))
     # One target per bucket, so at most ten rows are broadcast.
-    placed = fresh.join(F.broadcast(targets), GROUP).withColumn("slice_no", _slice_no())
-    return build_filters(placed, shapes, groups=[*_TIER, "slice_no"], on=[GROUP, "slice_no"])
+    placed = fresh.join(F.broadcast(targets), GROUP).withColumn("slice_no", slice_of())
+    groups, on = [*_TIER, "slice_no"], [GROUP, "slice_no"]
+    return touched_pages(placed, shapes, KEY, groups, on, new=shapes.where("opened"))
 
 
 def accepting_buckets(ids: DataFrame, filters: DataFrame) -> DataFrame:
@@ -118,14 +121,10 @@ def _hits(ids: DataFrame, filters: DataFrame, on: Sequence[str]) -> DataFrame:
     sieve = Sieve(filters)
     slice_counts = sieve.shapes().agg(F.collect_set("slices")).first()[0] or [1]
     per_count = ids.withColumn("slices", F.explode(F.lit(slice_counts)))
-    sliced = per_count.withColumn("slice_no", _slice_no())
+    sliced = per_count.withColumn("slice_no", slice_of())
     return sieve.hits(sliced, on=[*on, "slices", "slice_no"], outer=True)
 
 
-def _slice_no() -> Column:
-    return F.pmod(F.xxhash64(KEY), F.col("slices"))
-
-
 def _newest_tiers(filters: DataFrame) -> DataFrame:
     """Per bucket: its newest tier, the ``room`` left in that, and the ids ``held`` in all tiers."""
     tiers = (

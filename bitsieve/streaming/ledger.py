@@ -1,25 +1,37 @@
 """An append-only table of lookups that also serves to recognise redelivered ones.
 
-A redelivered lookup is an exact copy, ``arrived_at`` included, so its original can only be in a
-batch that reached that time. Batches are filed by their last arrival, as
-``day=<date>/up_to=<microseconds>/batch=<label>/route=<route>``, and a new batch is checked against
-just the folders and row groups that its own times touch. No lookup counts twice however late it
-comes, and the stream holds no state that grows.
+A redelivered lookup is an exact copy, ``arrived_at`` included, so its original can only be where
+lookups of that time were stored. Each batch has a folder ``batch=<label>/route=<route>``, sorted by
+arrival, and an entry ``_arrivals/<day>/<first>_<last>_<label>`` for each span of arrivals that it
+holds. A new batch lists only its own days, and reads only the folders and pages that its own spans
+overlap. No lookup counts twice however late it comes, and the stream holds no state that grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bitsieve.analyses.lookups import LOOKUP
-from bitsieve.functions.utc import utc_date
+from bitsieve.functions.utc import DAY_MICROS, HOUR_MICROS, utc_hour
 from bitsieve.sources.files import Location
 from bitsieve.sources.versioned import Batch
 
 
+class _Span(NamedTuple):
+    """Arrivals within one UTC day, in microseconds, without a long pause between them."""
+
+    first: int
+    last: int
+
+    @property
+    def day(self) -> str:
+        return str(self.first // DAY_MICROS)
+
+
 class LookupLedger:
     """The columns of ``lookups``, plus each lookup's ``route``, as Parquet under ``path``.
 
@@ -30,11 +42,12 @@ class LookupLedger:
         self._spark = lookups.sparkSession
         self._schema = lookups.schema.toNullable().add("route", "string")
         self._root = Location(self._spark, path)
+        self._arrivals = self._root / "_arrivals"
         self._root.make_folder()
 
     def read(self) -> DataFrame:
         """Every lookup once. A filter on ``route`` reads only that route's files."""
-        return self._scan(str(self._root))
+        return self._scan(str(self._root)).drop("arrival")
 
     def record(
         self, lookups: DataFrame, batch: Batch, add_route: Callable[[DataFrame], DataFrame]
@@ -43,28 +56,41 @@ class LookupLedger:
 
         A batch that is run again replaces its own folder.
         """
-        earliest, latest = F.min("arrived_at"), F.max("arrived_at")
-        dates = (utc_date(time).cast("string") for time in (earliest, latest))
-        start, end, first_date, last_date = lookups.agg(
-            F.unix_micros(earliest), F.unix_micros(latest), *dates
-        ).first()
-        if start is None:
-            return self._spark.createDataFrame([], self._schema)
-
-        own = f"{self._root}/day={last_date}/up_to={end}/batch={batch.label}"
-        fresh = lookups.distinct()
-        if earlier := sorted(set(self._batches_reaching(first_date, start)) - {own}):
-            same_times = f"arrived_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+        if not (spans := _spans_of(lookups)):
+            return self._spark.createDataFrame([], self._schema).limit(0)
+
+        own, fresh = f"{self._root}/batch={batch.label}", lookups.distinct()
+        if earlier := sorted(set(self._batches_overlapping(spans)) - {own}):
+            same_times = " OR ".join(f"arrival BETWEEN {first} AND {last}" for first, last in spans)
             fresh = fresh.join(self._scan(*earlier).where(same_times), LOOKUP, "left_anti")
-        add_route(fresh).write.mode("overwrite").partitionBy("route").parquet(own)
-        return self._scan(own)
+        # As a plain number, since Parquet keeps no minima and maxima of Spark's usual timestamps.
+        routed = add_route(fresh).withColumn("arrival", F.unix_micros("arrived_at"))
+        routed.sortWithinPartitions("route", "arrival").write.parquet(own, "overwrite", "route")
+
+        stored = self._scan(own).drop("arrival")
+        for span in _spans_of(stored) if earlier else spans:
+            (self._arrivals / f"{span.day}/{span.first}_{span.last}_{batch.label}").make_folder()
+        return stored
 
-    def _batches_reaching(self, date: str, time: int) -> Iterator[str]:
-        for day in (self._root / name for name in self._root.names() if name >= f"day={date}"):
-            for up_to in day.names():
-                if int(up_to.partition("=")[2]) >= time:
-                    yield from (f"{day}/{up_to}/{batch}" for batch in (day / up_to).names())
+    def _batches_overlapping(self, spans: list[_Span]) -> Iterator[str]:
+        for day in {span.day for span in spans}:
+            for entry in (self._arrivals / day).names():
+                first, last, label = entry.split("_", 2)
+                if any(int(first) <= span.last and span.first <= int(last) for span in spans):
+                    yield f"{self._root}/batch={label}"
 
     def _scan(self, *folders: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
-        return reader.parquet(*folders).select(*self._schema.names)
+        schema = self._schema.toNullable().add("arrival", "long")
+        reader = self._spark.read.schema(schema).option("basePath", str(self._root))
+        return reader.parquet(*folders).select(*schema.names)
+
+
+def _spans_of(lookups: DataFrame) -> list[_Span]:
+    """The spans in which the lookups arrived: one for each hour, joined where they nearly touch."""
+    arrival, spans = F.unix_micros("arrived_at"), []
+    hours = lookups.groupBy(utc_hour("arrived_at")).agg(F.min(arrival), F.max(arrival))
+    for hour in sorted(_Span(first, last) for _, first, last in hours.collect()):
+        if spans and spans[-1].day == hour.day and hour.first - spans[-1].last < HOUR_MICROS:
+            hour = _Span(spans.pop().first, hour.last)
+        spans.append(hour)
+    return spans

@@ -1,15 +1,13 @@
 """Screen lookups while ratings change, and rebuild a filter when its measured error drifts up.
 
 Newly rated ids are added to the filters at once, so no rated title is ever refused. Filters
-therefore fill up, and keep accepting ids that have moved or were withdrawn. Once a bucket's
+therefore fill up, and keep accepting ids that have moved or were withdrawn. Once a bucket's recent
 false-positive rate is clearly above the limit, its filter is rebuilt from the current ratings and
-swapped in between two batches.
+swapped in between two batches of the running query.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,35 +15,41 @@ from pyspark.sql.types import StructType
 
 from bitsieve.analyses.lookups import ASKED, LOOKUP
 from bitsieve.functions.buckets import BUCKETS
-from bitsieve.model import DEFAULT_RATE, GROUP, KEY
+from bitsieve.functions.formulas import bits_for, hashes_for
+from bitsieve.functions.murmur import MURMUR3
+from bitsieve.model import DEFAULT_RATE, GROUP, KEY, shapes_of
 from bitsieve.operators.audit import with_fp_rate
-from bitsieve.operators.build import build_filters
+from bitsieve.operators.build import build_filters, touched_pages
 from bitsieve.operators.counting import all_buckets, count_by_group, stack, sum_by
 from bitsieve.operators.probe import Sieve
-from bitsieve.operators.sizing import size_filters
-from bitsieve.operators.updates import latest_updates, rate_updates
-from bitsieve.plans.materialize import checkpoint
+from bitsieve.operators.slices import SLICE_BITS, SLICE_COLUMNS, sliced, with_own_slice
+from bitsieve.operators.updates import is_usable, latest_updates, rate_updates
+from bitsieve.plans.materialize import checkpoint, settle
 from bitsieve.sources.filter_table import FilterTable
 from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
+from bitsieve.streaming.members import SHARD, SHARD_ROWS, MemberShards
 from bitsieve.streaming.schedule import Schedule
 from bitsieve.streaming.screening import rightly_forwarded, route_lookups
 
 _HISTORY_SCHEMA = (
     "batch_no bigint, bucket int, m bigint, lookups bigint, refused bigint, "
+    "batch_negatives bigint, batch_false_positives bigint, "
     "negatives bigint, false_positives bigint, fp_rate double, rebuilt boolean"
 )
+_GROUPS = [GROUP, *SLICE_COLUMNS]
 # Even an empty bucket gets a filter for this many ids, since it may gain some.
 _LEAST_CAPACITY = 16
 
 
 class RenewingScreen:
-    """The job and its tables under ``path``: ``filters``, ``changes``, ``lookups`` and ``history``.
+    """The job and its tables under ``path``: filters, members, changes, lookups and history.
 
-    ``rated`` are the ratings before the first update. A filter is rebuilt when its error exceeds
-    ``tolerance`` times ``p`` by two standard deviations. The error is counted over each batch's
-    distinct ids, since no rebuild can help against one very popular false positive. A rebuilt
-    filter is sized for ``headroom`` times its ids, since its bucket is evidently changing.
+    ``rated`` are the ratings before the first update. A filter is rebuilt when its error over the
+    last ``window`` batches exceeds ``tolerance`` times ``p`` by two standard deviations. The error
+    is counted over each batch's distinct ids, since no rebuild can help against one very popular
+    false positive. A rebuilt filter is sized for ``headroom`` times its ids, since its bucket is
+    evidently changing. Filters of more than ``slice_bits`` are made of slices.
     """
 
     def __init__(
@@ -55,29 +59,40 @@ class RenewingScreen:
         p: float = DEFAULT_RATE,
         tolerance: float = 2.0,
         headroom: float = 1.25,
+        window: int = 3,
+        slice_bits: int = SLICE_BITS,
+        shard_rows: int = SHARD_ROWS,
     ) -> None:
         self._spark = rated.sparkSession
-        self._rated = checkpoint(rated.select(KEY, GROUP).distinct())
         self._path = path
         self._p = p
         self._limit = tolerance * p
         self._headroom = headroom
+        self._window = window
+        self._slice_bits = slice_bits
+        self._rated = MemberShards(rated, f"{path}/members", shard_rows)
         self._filters = FilterTable(self._spark, f"{path}/filters")
-        self._changes = VersionedTable(self._spark, f"{path}/changes", latest_updates)
+        self._changes = VersionedTable(self._spark, f"{path}/changes", _latest_by_shard, [SHARD])
         self._history = VersionedTable(self._spark, f"{path}/history")
 
     def start(self, updates: DataFrame, lookups: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start on both streams. Within a batch, updates take effect before lookups."""
+        """Start on both streams.
+
+        Within a batch, ids are added to the filters before lookups are screened. Lookups for a
+        title that changes in their batch may have come before or after the change, so they are
+        routed and counted, but are no evidence of error.
+        """
         if not self._filters.exists():
-            self._filters.replace(self._build(self._rated, list(BUCKETS)))
+            self._filters.replace(self._build(self._rated.rows, list(BUCKETS)))
         self._history.create(StructType.fromDDL(_HISTORY_SCHEMA))
         ledger = LookupLedger(lookups, f"{self._path}/lookups")
 
         def handle(events: DataFrame, batch: Batch) -> None:
             if not self._history.holds(batch):
-                self._apply(events.where(F.isnull(LOOKUP)), batch)
+                changed = events.where(F.isnull(LOOKUP) & is_usable()).select(updates.columns)
                 asked = events.where(F.isnotnull(LOOKUP)).select(lookups.columns)
-                self._screen(asked, ledger, batch)
+                self._apply(changed, batch)
+                self._screen(asked, changed, ledger, batch)
             self._swap(batch)
 
         return schedule.for_each_batch(stack(updates, lookups), handle)
@@ -85,63 +100,99 @@ class RenewingScreen:
     def history(self) -> DataFrame:
         """Per batch and bucket: the size ``m`` in use, its traffic, and whether it was ``rebuilt``.
 
-        ``negatives``, ``false_positives`` and ``fp_rate`` cover the batches since the last rebuild.
+        ``negatives``, ``false_positives`` and ``fp_rate`` cover the batches of the window that the
+        same filter served.
         """
         return self._history.read()
 
     def _apply(self, updates: DataFrame, batch: Batch) -> None:
-        self._changes.upsert(latest_updates(updates), batch)
-        self._filters.add_keys(rate_updates(updates), batch=batch)
+        def pages(saved: DataFrame) -> DataFrame:
+            shapes = settle(shapes_of(saved))
+            rated = with_own_slice(rate_updates(updates), shapes, {GROUP: GROUP})
+            return touched_pages(rated, shapes, groups=_GROUPS)
+
+        self._changes.upsert(_latest_by_shard(self._rated.with_shard(updates)), batch)
+        self._filters.upsert(pages, batch)
 
-    def _screen(self, lookups: DataFrame, ledger: LookupLedger, batch: Batch) -> None:
+    def _screen(
+        self, lookups: DataFrame, updates: DataFrame, ledger: LookupLedger, batch: Batch
+    ) -> None:
         sieve = Sieve(self._filters.read())
-        routed = ledger.record(lookups, batch, partial(route_lookups, sieve=sieve))
-        questions = routed.where("route != 'invalid'").groupBy(KEY, ASKED, "route").count()
+        shapes = sieve.shapes()
+
+        def add_route(fresh: DataFrame) -> DataFrame:
+            placed = with_own_slice(fresh, shapes, {GROUP: ASKED})
+            return route_lookups(placed, sieve).drop(*SLICE_COLUMNS)
+
+        routed = ledger.record(lookups, batch, add_route).where("route != 'invalid'")
+        changing = updates.selectExpr(KEY, "true AS changing").distinct()
+        questions = routed.groupBy(KEY, ASKED, "route").count().join(changing, KEY, "left")
         traffic = questions.selectExpr(
             f"{ASKED} AS {GROUP}",
             "count AS lookups",
             "if(route = 'refuse', count, 0) AS refused",
-            "1L AS negatives",
-            "bigint(route = 'forward') AS false_positives",
+            "bigint(changing IS NULL) AS batch_negatives",
+            "bigint(changing IS NULL AND route = 'forward') AS batch_false_positives",
         )
-        less_members = self._asked_members(routed).selectExpr(
-            f"{ASKED} AS {GROUP}", "-1L AS negatives", "-1L AS false_positives"
+        less_members = self._asked_members(questions.where("changing IS NULL")).selectExpr(
+            f"{ASKED} AS {GROUP}", "-1L AS batch_negatives", "-1L AS batch_false_positives"
         )
-        carried = self.history().where(f"batch_no = {batch.number - 1} AND NOT rebuilt")
-        tallies = sum_by(
-            [GROUP],
-            sieve.shapes().select(GROUP, "m"),
-            traffic,
-            less_members,
-            carried.select(GROUP, "negatives", "false_positives"),
+        own = stack(shapes.select(GROUP, "m"), traffic, less_members).selectExpr(
+            "*", "batch_negatives AS negatives", "batch_false_positives AS false_positives"
         )
+        tallies = sum_by([GROUP], own, self._earlier_in_window(batch))
         allowed = F.col("negatives") * self._limit
         rebuilt = (F.col("false_positives") > allowed + 2 * F.sqrt(allowed)).alias("rebuilt")
         entries = with_fp_rate(tallies).select(F.expr(f"{batch.number}L AS batch_no"), "*", rebuilt)
         self._history.upsert(entries, batch)
 
+    def _earlier_in_window(self, batch: Batch) -> DataFrame:
+        """Each bucket's errors in the window's earlier batches, as far back as its last rebuild."""
+        since_rebuild = f"""NOT bool_or(rebuilt) OVER (
+            PARTITION BY {GROUP} ORDER BY batch_no DESC) AS since_rebuild"""
+        recent = self.history().where(f"batch_no > {batch.number - self._window}")
+        errors = "batch_negatives AS negatives", "batch_false_positives AS false_positives"
+        marked = recent.selectExpr(GROUP, *errors, since_rebuild)
+        return marked.where("since_rebuild").drop("since_rebuild")
+
     def _swap(self, batch: Batch) -> None:
         """Carry out the rebuilds that the history calls for, so a stop in between loses none."""
         decided = self.history().where(f"batch_no = {batch.number} AND rebuilt")
-        if due := decided.agg(F.collect_set(GROUP)).first()[0]:
-            kept = self._filters.read().where(~F.col(GROUP).isin(due))
+        due = [row[GROUP] for row in decided.select(GROUP).collect()]
+
+        def swapped(saved: DataFrame) -> DataFrame:
             rebuilt = self._build(checkpoint(self._members(due)), due, self._headroom)
-            self._filters.replace(stack(kept, rebuilt), Batch(f"{batch.source}-swap", batch.number))
+            return stack(saved.where(~F.col(GROUP).isin(due)), rebuilt)
 
-    def _asked_members(self, routed: DataFrame) -> DataFrame:
-        """The current members that were asked for, found without listing all current members."""
-        changes = self._changes.read()
-        untouched = rightly_forwarded(routed, self._rated).join(changes, KEY, "left_anti")
-        return stack(untouched, rightly_forwarded(routed, rate_updates(changes).select(KEY, GROUP)))
+        if due:
+            self._filters.replace(swapped, Batch(f"{batch.source}-swap", batch.number))
+
+    def _asked_members(self, questions: DataFrame) -> DataFrame:
+        """The current members that were asked for, from just the shards that can hold them."""
+        needed = self._rated.needed_by(questions.where("route = 'forward'"))
+        rated, changes = self._rated.rows.where(needed), self._changes.read().where(needed)
+        untouched = rightly_forwarded(questions, rated).join(changes, KEY, "left_anti")
+        rerated = rightly_forwarded(questions, rate_updates(changes).select(KEY, GROUP))
+        return stack(untouched, rerated)
 
     def _members(self, buckets: list[int]) -> DataFrame:
         changes = self._changes.read()
-        untouched = self._rated.join(changes, KEY, "left_anti")
-        members = stack(untouched, rate_updates(changes).select(KEY, GROUP))
+        untouched = self._rated.rows.join(changes, KEY, "left_anti")
+        members = stack(untouched, rate_updates(changes)).select(KEY, GROUP)
         return members.where(F.col(GROUP).isin(buckets))
 
     def _build(self, members: DataFrame, buckets: list[int], headroom: float = 1.0) -> DataFrame:
         wanted = all_buckets(self._spark).where(F.col(GROUP).isin(buckets))
-        counts = count_by_group(members, domain=wanted)
-        roomy = counts.withColumn("n", F.greatest(F.col("n") * headroom, F.lit(_LEAST_CAPACITY)))
-        return build_filters(members, size_filters(roomy, self._p))
+        whole = (
+            count_by_group(members, domain=wanted)
+            .withColumn("n", F.greatest(F.col("n") * headroom, F.lit(_LEAST_CAPACITY)))
+            .withColumns({"scheme": F.lit(MURMUR3), "m": bits_for("n", self._p)})
+            .withColumn("k", hashes_for("m", "n"))
+        )
+        shapes = settle(sliced(whole, self._slice_bits))
+        placed = with_own_slice(members, shapes, {GROUP: GROUP})
+        return build_filters(placed, shapes, groups=_GROUPS)
+
+
+def _latest_by_shard(updates: DataFrame) -> DataFrame:
+    return latest_updates(updates, SHARD)

@@ -10,26 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bitsieve.operators.counting import stack
 from bitsieve.plans.materialize import scratch_path
+from bitsieve.sources.files import Location
 from bitsieve.streaming.schedule import Schedule
 
 
 def replay(logs: Sequence[DataFrame], start: Callable[..., StreamingQuery], periods: int) -> None:
     """Cut the logs' span of ``arrived_at`` into equal periods, and deliver them one after another.
 
-    For each period, ``start(*streams, schedule=...)`` is called to resume the job and catch up.
+    ``start(*streams, schedule=...)`` is called once. Its query stays up and takes each period as
+    one micro-batch.
     """
     spark = logs[0].sparkSession
-    folder = scratch_path(spark, "replay")
-    times = stack(*(log.selectExpr("unix_micros(arrived_at) AS time") for log in logs))
-    first, last = (bound or 0 for bound in times.agg(F.min("time"), F.max("time")).first())
-    length = (last - first) // periods + 1
-
-    for begin in range(first, last + 1, length):
-        bounds = (F.timestamp_micros(F.lit(time)) for time in (begin, begin + length - 1))
-        in_period = F.col("arrived_at").between(*bounds)
-        streams = []
-        for number, log in enumerate(logs):
-            inbox = f"{folder}/inbox-{number}"
-            log.where(in_period).write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(log.schema).parquet(inbox))
-        start(*streams, schedule=Schedule(f"{folder}/progress")).awaitTermination()
+    folder = Location(spark, scratch_path(spark, "replay"))
+    waiting, inbox = folder / "waiting", folder / "inbox"
+    events = stack(*(log.withColumn("log_no", F.lit(number)) for number, log in enumerate(logs)))
+    time = F.unix_micros("arrived_at")
+    first, last = (bound or 0 for bound in events.agg(F.min(time), F.max(time)).first())
+    period = F.floor((time - first) / ((last - first) // periods + 1))
+    events.withColumn("period", period).write.partitionBy("period").parquet(str(waiting))
+
+    inbox.make_folder()
+    arriving = spark.readStream.schema(events.schema).parquet(f"{inbox}/*")
+    streams = (arriving.where(f"log_no = {n}").select(log.columns) for n, log in enumerate(logs))
+    query = start(*streams, schedule=Schedule(f"{folder}/progress", every="10 milliseconds"))
+    try:
+        for number in range(periods):
+            if (delivery := waiting / f"period={number}").exists():
+                delivery.move_to(inbox / str(number))
+                # The first call may end with a listing that began just before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+    finally:
+        query.stop()

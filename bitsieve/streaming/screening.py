@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,10 +15,11 @@ from bitsieve.model import GROUP, KEY
 from bitsieve.operators.audit import with_fp_rate
 from bitsieve.operators.counting import stack, sum_by
 from bitsieve.operators.probe import Sieve
-from bitsieve.plans.materialize import checkpoint
+from bitsieve.plans.materialize import scratch_path
 from bitsieve.sources.filter_table import load_filters
 from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
+from bitsieve.streaming.members import MemberShards
 from bitsieve.streaming.schedule import Schedule
 
 _HOUR = ["hour_start", ASKED]
@@ -59,6 +60,11 @@ def start_screening(
     return schedule.for_each_batch(lookups, partial(ledger.record, add_route=route))
 
 
+def hourly_errors(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of lookups and false positives per hour that ``start_hourly_monitor`` keeps."""
+    return VersionedTable(spark, path, _add_hours)
+
+
 def start_hourly_monitor(
     lookups: DataFrame,
     rated: DataFrame,
@@ -70,12 +76,13 @@ def start_hourly_monitor(
     """Keep each bucket's false positives per UTC hour of ``asked_at`` in a versioned table.
 
     ``filters`` must hold the ``rated`` rows. A late lookup corrects its hour, however old that is.
+    A batch reads only the shards of members that it asks about, and writes only its own hours.
     """
     sieve = Sieve(filters)
     with_filter = sieve.shapes().selectExpr(f"{GROUP} AS {ASKED}")
-    members = checkpoint(rated.select(KEY, GROUP).distinct())
+    members = MemberShards(rated, scratch_path(rated.sparkSession, "members"))
     ledger = LookupLedger(lookups, ledger_path)
-    hourly = VersionedTable(lookups.sparkSession, hourly_path, _add_hours, max_folders=1)
+    hourly = hourly_errors(lookups.sparkSession, hourly_path)
     hourly.create(StructType.fromDDL(_HOURLY_SCHEMA))
 
     def count(rows: DataFrame, batch: Batch) -> None:
@@ -87,7 +94,8 @@ def start_hourly_monitor(
             "1L AS negatives",
             "bigint(route = 'forward') AS false_positives",
         )
-        less_members = rightly_forwarded(routed, members, "hour_start").selectExpr(
+        needed = members.rows.where(members.needed_by(routed.where("route = 'forward'")))
+        less_members = rightly_forwarded(routed, needed, "hour_start").selectExpr(
             *_HOUR, "-count AS negatives", "-count AS false_positives"
         )
         hours = _add_hours(stack(everything, less_members))

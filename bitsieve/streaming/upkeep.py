@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bitsieve.functions.utc import utc_date
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, filter_schema, shapes_of
-from bitsieve.operators.build import build_filters
 from bitsieve.operators.merge import merge_filters
 from bitsieve.operators.packed import is_sound, unite_by_shape
 from bitsieve.operators.sizing import size_filters
@@ -81,7 +80,7 @@ def start_daily_filters(
 
     def add(rows: DataFrame, batch: Batch) -> None:
         shapes = size_filters(rows.select("day").distinct().withColumn("n", F.lit(capacity)), p)
-        table.upsert(build_filters(rows, shapes, groups=["day"]), batch)
+        table.add_keys(rows, batch=batch, wanted=shapes)
 
     return schedule.for_each_batch(dated, add)
 

@@ -12,15 +12,17 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bitsieve.model import shapes_of
 from bitsieve.operators.build import filters_for
 from bitsieve.sources.filter_table import load_filters, save_filters
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.tables import SCHEMAS, stream_table
-from bitsieve.sources.versioned import VersionedTable
+from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming import counts, first_seen, growing, screening, upkeep
 from bitsieve.streaming.ledger import LookupLedger
+from bitsieve.streaming.members import MemberShards
 from bitsieve.streaming.renewal import RenewingScreen
 from bitsieve.streaming.replay import replay
 from bitsieve.streaming.schedule import Schedule
@@ -168,6 +170,41 @@ def test_screening_routes_each_lookup_once_however_late(spark, tmp_path, either_
     assert tuples(table, "lookup_id", "route") == list(enumerate(routes, 1))
 
 
+def test_an_old_redelivery_reads_only_the_batch_that_holds_it(spark, tmp_path):
+    def record(number: int, hours: list[int]):
+        rows = frame(spark, [lookup(x, "a", hour=x) for x in hours], SCHEMAS["title_lookups"])
+        ledger, batch = LookupLedger(rows, str(tmp_path)), Batch("feed", number)
+        return ledger.record(rows, batch, lambda fresh: fresh.withColumn("route", F.lit("refuse")))
+
+    for number, hours in enumerate([[0, 1], [5, 30], [50]]):
+        record(number, hours)
+    unrelated = list(tmp_path.glob("batch=feed-[12]/*/*.parquet"))
+    for file in unrelated:
+        file.write_bytes(b"unreadable")
+    assert unrelated and tuples(record(3, [1, 99]), "lookup_id") == [(99,)]
+
+
+def test_a_small_batch_reads_only_its_own_shard_of_members(spark, tmp_path):
+    rated = frame(spark, [(f"mv{n}", 1) for n in range(800)])
+    members = MemberShards(rated, str(tmp_path), shard_rows=100)
+    needed = members.rows.where(members.needed_by(frame(spark, [("mv7", 1)])))
+    ((shard,),) = tuples(needed.where("title_id = 'mv7'"), "shard")
+    for other in tmp_path.glob(f"rows-*/shard=[!{shard}]/*.parquet"):
+        other.write_bytes(b"unreadable")
+    assert 50 < len(needed.collect()) < 200
+
+
+def test_a_later_batch_writes_only_the_pages_that_it_touches(spark, tmp_path):
+    path = tmp_path / "daily"
+    Inbox(spark, tmp_path, "title_lookups").run(
+        lambda stream, schedule: upkeep.start_daily_filters(stream, 10**6, str(path), schedule),
+        [lookup(1, "a")],
+        [lookup(2, "b")],
+    )
+    added, created = sorted(pq.read_table(folder).num_rows for folder in path.glob("rows-*"))
+    assert added <= 7 and created == 293
+
+
 def test_late_lookups_correct_their_hour(spark, tmp_path):
     rated, plain = frame(spark, [("a", 1)]), sized_filter(["a"])
     passes = next(key for key in map(str, range(10**5)) if key in plain)
@@ -180,7 +217,7 @@ def test_late_lookups_correct_their_hour(spark, tmp_path):
         [lookup(1, passes, hour=0.1), lookup(2, "a", hour=500), lookup(3, "a", 2)],
         [lookup(1, passes, hour=0.1), lookup(4, fails, hour=0.9), lookup(5, None)],
     )
-    hourly = VersionedTable(spark, paths[1]).read().toArrow().sort_by("hour_start")
+    hourly = screening.hourly_errors(spark, paths[1]).read().toArrow().sort_by("hour_start")
     assert [tuple(row.values()) for row in hourly.to_pylist()] == [
         (MARCH, 1, 2, 2, 1, 0.5),
         (MARCH + timedelta(hours=500), 1, 1, 0, 0, None),
@@ -253,12 +290,41 @@ def test_a_drifting_filter_is_swapped_even_if_the_job_stops_first(spark, tmp_pat
     assert history[1, 2].negatives == 2000
 
     current = [f"mv{n}" for n in range(2, 200, 2)] + [f"new{n}" for n in range(300)]
-    saved = checksum_by_group(load_filters(spark, str(tmp_path / "screen/filters")))
+    filters = load_filters(spark, str(tmp_path / "screen/filters"))
+    saved = checksum_by_group(filters.drop("slices", "slice_no"))
     assert saved[1] == PlainFilter(current, *shape(1.25 * len(current), 0.01)).checksum()
     routed = LookupLedger(lookups.stream, str(tmp_path / "screen/lookups")).read()
     assert tuples(routed.where("title_id RLIKE '^(new|loner)'"), "route") == [("forward",)] * 602
 
 
+def test_one_running_query_catches_drift_after_a_healthy_run_and_swaps(spark, tmp_path):
+    """Day 0 is busy and healthy. Titles go on day 1, and are asked for from then on."""
+    rated = frame(spark, [(f"mv{n}", 1) for n in range(2000)])
+    day_one = MARCH + timedelta(hours=25)
+    withdrawals = [(n, f"mv{n}", "withdraw", None, day_one, day_one) for n in range(100)]
+    asked = [(f"unknown{n}", 0) for n in range(50_000)]
+    asked += [(f"mv{n}", day) for n in range(300) for day in (1, 2, 3)]
+    logs = [
+        frame(spark, withdrawals, SCHEMAS["rating_updates"]),
+        frame(
+            spark,
+            [lookup(n, key, hour=24 * day) for n, (key, day) in enumerate(asked)],
+            SCHEMAS["title_lookups"],
+        ),
+    ]
+    screen = RenewingScreen(rated, str(tmp_path), window=2, slice_bits=5000, shard_rows=700)
+    start = Mock(wraps=screen.start)
+    replay(logs, start, periods=4)
+
+    history = sorted(screen.history().where("bucket = 1").collect())
+    assert start.call_count == 1
+    assert [row.rebuilt for row in history] == [False, False, True, False]
+    outcomes = [(row.batch_false_positives, row.refused) for row in history]
+    assert outcomes[1:3] == [(0, 0), (100, 0)] and 95 <= outcomes[3][1] <= 100
+    assert sum(x.batch_false_positives for x in history) < 0.02 * history[0].batch_negatives
+    assert load_filters(spark, f"{tmp_path}/filters").where("m > 5000").isEmpty()
+
+
 def test_a_replay_delivers_every_row_once_in_arrival_order(spark):
     log = frame(spark, [lookup(n, "a", hour=n) for n in (9, 0, 5, 1, 8)], SCHEMAS["title_lookups"])
     batches = []
