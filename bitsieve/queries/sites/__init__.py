@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bitsieve.functions.formulas import implied_rate
+from bitsieve.functions.murmur import MURMUR2
 from bitsieve.jobs import exchange
+from bitsieve.jobs.shrinking import shrink_filters
+from bitsieve.jobs.staged_audit import FILE_RATE
+from bitsieve.model import DEFAULT_RATE
 from bitsieve.operators import packed
+from bitsieve.operators.contents import checksums
 from bitsieve.plans.materialize import scratch_path
 from bitsieve.sources.tables import read_table
 
@@ -53,3 +60,15 @@ def reconcile_site_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site's filter files are complete and sized as its counts call for."""
     count_lines = read_table(spark, data_dir, "count_lines")
     return exchange.reconcile_site_runs(count_lines, read_table(spark, data_dir, "filter_files"))
+
+
+def shrink_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound stored filter, folded to the fewest bits that keep its scheme's usual rate."""
+    stored = read_table(spark, data_dir, "stored_filters")
+    target = F.when(F.col("scheme") == MURMUR2, FILE_RATE).otherwise(DEFAULT_RATE)
+    shrunk = shrink_filters(stored, ["filter_id"], target, scratch_path(spark, "shrunk"))
+    report = checksums(shrunk).withColumnRenamed("m", "new_m")
+    rate = implied_rate("set_bits", "new_m", "k").alias("implied_rate")
+    return report.join(stored.select("filter_id", "m"), "filter_id").select(
+        "filter_id", "m", "new_m", "set_bits", "position_sum", rate
+    )

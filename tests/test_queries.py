@@ -64,6 +64,7 @@ STATEMENTS = {
     sites.export_filter_blobs: "sites/exported_blobs",
     sites.import_filter_blobs: "sites/decoded_files",
     sites.reconcile_site_runs: "sites/files_against_counts",
+    sites.shrink_saved_filters: "sites/folded_filters",
     serving.might_contain: "serving/lookup_answers",
     serving.probe_site_filters: "serving/site_answers",
     serving.candidate_buckets: "serving/buckets_by_requested_id",
