@@ -11,12 +11,10 @@ import base64
 import gzip
 import hashlib
 import io
-import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bitsieve.model import InvalidInput
 from bitsieve.plans.materialize import checkpoint
 from bitsieve.plans.skew import join_lookup, join_salted
-from bitsieve.sources.files import Location, OwnFolder
+from bitsieve.sources.files import Location, OwnFolder, storage_of
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
@@ -189,7 +187,7 @@ def _write_records(records: DataFrame, folder: Location) -> None:
         rows = (row for batch in batches for row in zip(*batch.columns))
         members = (_gzip_member(*(value.as_py() for value in row)) for row in rows)
         if first := next(members, None):
-            (storage, root), task = _storage_of(uri), TaskContext.get()
+            (storage, root), task = storage_of(uri), TaskContext.get()
             draft = f"{root}/{drafts_name}/{task.taskAttemptId()}"
             with storage.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
                 file.write(first)
@@ -217,7 +215,7 @@ def _gzip_member(fields: str, http_head: bytes, revisit: bool, payload: bytes) -
 
 def _records_of(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's header fields, by their lower-case names, and its block."""
-    storage, path = _storage_of(uri)
+    storage, path = storage_of(uri)
     with io.BufferedReader(storage.open_input_stream(path), 2**20) as file:
         for version in filter(bytes.strip, file):
             if not version.startswith(b"WARC/"):
@@ -244,7 +242,3 @@ def _row(fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
 
 def _digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
-
-
-def _storage_of(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
