@@ -62,7 +62,9 @@ def node_features(nodes: Nodes) -> np.ndarray:
         np.where(previous >= 0, plain[previous], -1),
         np.where(previous >= 0, link_density[previous], -1),
     ]
-    return np.array(subtree + hints + siblings, np.float32)
+    # A block that fills its element has no siblings of its own, and is described as that element.
+    described_as = np.where((nodes.length > 0) & (family == 1), parent, place)
+    return np.array(subtree + hints + siblings, np.float32).take(described_as, axis=1)
 
 
 def furniture_of(nodes: Nodes) -> np.ndarray:
