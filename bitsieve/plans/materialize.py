@@ -58,7 +58,7 @@ def evaluated_once(value: Column) -> Column:
 
 
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
-    """``table`` computed once, and its size in bytes. None of its rows pass the driver for this.
+    """``table`` computed once, and its size in bytes. No row is fetched to learn that.
 
     This is the size check in front of every broadcast and every fetch.
     """

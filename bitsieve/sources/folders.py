@@ -1,7 +1,7 @@
 """Read every file of a folder tree, including those that Spark's own readers pass over.
 
 Spark gives no rows for empty files, and hides names that begin with ``_`` or ``.``. Here tasks list
-and read through PyArrow's file systems, so no file goes unnoticed and no name passes the driver.
+and read through PyArrow's file systems, so no file goes unnoticed and no listing is collected.
 """
 
 from __future__ import annotations
