@@ -26,9 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from sentencepiece import SentencePieceProcessor
 
 from bitsieve.llm.batches import regrouped
@@ -41,8 +41,21 @@ MARKER = "▁"
 _WORD_BREAK = rf" (?<![ {MARKER}] )(?<!\A )(?!\z)"
 # A byte that UTF-8 never uses.
 _SEPARATOR = b"\xff"
-_BLOCK_BYTES = 24 * 2**20
+_BLOCK_BYTES = 14 * 2**20
+# A prime. Each further block of a task goes so many partitions on, so that all get equally many.
+_BLOCK_STRIDE = 7919
 _WORDS_AT_ONCE = 2**15
+# A block's positions, one of its requests, or an answer. Only the last two name a shelf.
+_DESTINATION = {"partition": pa.int32(), "address": pa.string()}
+_PARCEL = pa.schema(
+    _DESTINATION
+    | {
+        "shelf": pa.int32(),
+        "reply_to": pa.struct(_DESTINATION),
+        "content": pa.binary(),
+        "word_counts": pa.list_(pa.int32()),
+    }
+)
 
 
 def load_model(spark: SparkSession, model_file: str) -> Broadcast:
@@ -76,49 +89,41 @@ def encode(
     words = texts.sortWithinPartitions("id", "text").select(
         "id", F.split("text", _WORD_BREAK).alias("words")
     )
-    id_type = texts.schema["id"].dataType
-    parcel = texts.selectExpr(
-        "string(NULL) AS address",
-        "string(NULL) AS sender",
-        "binary(NULL) AS content",
-        "CAST(NULL AS ARRAY<INT>) AS word_counts",
-        f"CAST(NULL AS ARRAY<{id_type.simpleString()}>) AS members",
-    ).schema
-    encoded = texts.select(
-        F.lit(None).cast(id_type.simpleString()).alias("id"), F.expr("CAST(NULL AS ARRAY<INT>) ids")
-    ).schema
-    parcel_columns, encoded_columns = to_arrow_schema(parcel), to_arrow_schema(encoded)
+    id_type = to_arrow_type(texts.schema.toNullable()["id"].dataType)
+    parcel = _PARCEL.append(pa.field("members", pa.list_(id_type)))
+    encoded = pa.schema({"id": id_type, "ids": pa.list_(pa.int32())})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(regrouped(batches, block_bytes)):
-            parcels = _parcels_of(block, f"{TaskContext.get().partitionId()}-{number}", shelves)
-            yield pa.RecordBatch.from_pylist(list(parcels), parcel_columns)
-
-    def answer(
-        address: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        if (shelf := address[0].as_py()).startswith("shelf"):
-            table, segmenter = {}, SentencePieceProcessor(model_proto=model.value)
-            for requests in batches:
-                blocks, contents = requests["sender"].to_pylist(), requests["content"].to_pylist()
-                answers = [
-                    {"address": block, "sender": shelf, "content": _ids_of(asked, table, segmenter)}
-                    for block, asked in zip(blocks, contents)
-                ]
-                yield pa.RecordBatch.from_pylist(answers, parcel_columns)
+            parcels = _parcels_of(block, TaskContext.get().partitionId(), number, shelves)
+            yield pa.RecordBatch.from_pylist(list(parcels), parcel)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, segmenter = {}, SentencePieceProcessor(model_proto=model.value)
+        for batch in batches:
+            answers = [
+                request["reply_to"]
+                | {"shelf": request["shelf"], "content": _ids_of(request, table, segmenter)}
+                for request in batch.filter(batch["shelf"].is_valid()).to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(answers, parcel)
 
     def assemble(sent: pa.Table, answers: pa.Table) -> pa.Table:
-        if sent.num_rows and sent["address"][0].as_py().startswith("shelf"):
-            return encoded_columns.empty_table()
+        if sent["shelf"].null_count < sent.num_rows:
+            return encoded.empty_table()
         if sent.num_rows != 1 or not answers.num_rows:
             raise RuntimeError("the documents changed while they were being encoded")
-        ids = _ids_by_position(sent, answers.sort_by("sender")["content"].to_pylist())
-        return pa.table([sent["members"][0].values, ids], schema=encoded_columns)
+        ids = _ids_by_position(sent, answers.sort_by("shelf")["content"].to_pylist())
+        return pa.table([sent["members"][0].values, ids], schema=encoded)
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(shelves, "partition").groupBy("partition", "address")
 
     # Blocks and requests share one shuffle, which both steps read, so the texts are scanned once.
-    parcels = words.mapInArrow(pack, parcel).groupBy("address")
-    answers = parcels.applyInArrow(answer, parcel).groupBy("address")
-    return parcels.cogroup(answers).applyInArrow(assemble, encoded).toDF(id_col, "ids")
+    sent = delivered(words.mapInArrow(pack, from_arrow_schema(parcel)))
+    answers = delivered(sent.applyInArrow(answer, from_arrow_schema(parcel)))
+    assembled = sent.cogroup(answers).applyInArrow(assemble, from_arrow_schema(encoded))
+    return assembled.toDF(id_col, "ids")
 
 
 def decode(encoded: DataFrame, model: Broadcast, ids_col: str = "ids") -> DataFrame:
@@ -134,29 +139,31 @@ def decode(encoded: DataFrame, model: Broadcast, ids_col: str = "ids") -> DataFr
     return encoded.withColumn("decoded", texts(F.coalesce(ids_col, F.array())))
 
 
-def _parcels_of(block: pa.Table, label: str, shelves: int) -> Iterator[dict]:
+def _parcels_of(block: pa.Table, task: int, number: int, shelves: int) -> Iterator[dict]:
     """The block's positions, addressed to itself, and a request to each shelf that it needs."""
     numbered = pc.list_flatten(block["words"]).combine_chunks().dictionary_encode()
     distinct = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(zlib.crc32, distinct), np.int64)
     # Words are numbered in the order of their shelves, in which the answers will be lined up.
     order = np.argsort(hashes % shelves, kind="stable")
-    name = f"block-{label}-{zlib.crc32(hashes)}"
-    yield {
-        "address": name,
+    home = {
+        "partition": (task + number * _BLOCK_STRIDE) % shelves,
+        "address": f"block {task}.{number} with words {zlib.crc32(hashes)}",
+    }
+    yield home | {
         "content": _packed(np.argsort(order).astype(np.int32)[numbered.indices.to_numpy()]),
         "word_counts": pc.list_value_length(block["words"]).to_pylist(),
         "members": block["id"].to_pylist(),
     }
     needed, starts = np.unique(hashes[order] % shelves, return_index=True)
-    for shelf, asked in zip(needed, np.split(distinct[order], starts[1:])):
-        content = zstandard.compress(_SEPARATOR.join(asked))
-        yield {"address": f"shelf-{shelf:09d}", "sender": name, "content": content}
+    for shelf, asked in zip(needed.tolist(), np.split(distinct[order], starts[1:])):
+        request = {"partition": shelf, "address": "word table", "shelf": shelf, "reply_to": home}
+        yield request | {"content": zstandard.compress(_SEPARATOR.join(asked))}
 
 
-def _ids_of(request: bytes, table: dict[bytes, bytes], segmenter: SentencePieceProcessor) -> bytes:
+def _ids_of(request: dict, table: dict[bytes, bytes], segmenter: SentencePieceProcessor) -> bytes:
     """The ids of the requested words, each list ended by -1. New words are added to ``table``."""
-    words = zstandard.decompress(request).split(_SEPARATOR)
+    words = zstandard.decompress(request["content"]).split(_SEPARATOR)
     new = [word for word in words if word not in table]
     for start in range(0, len(new), _WORDS_AT_ONCE):
         some = new[start : start + _WORDS_AT_ONCE]
