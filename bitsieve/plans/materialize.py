@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -14,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BANK_BYTES_SETTING = "spark.bitsieve.bankBytes"
 DEFAULT_BANK_BYTES = 128 * 2**20
 # What a row weighs in a hash table or a task's bookkeeping, beyond its values.
-ROW_OVERHEAD_BYTES = 96
+_ROW_OVERHEAD_BYTES = 96
 _HANDFUL_BYTES = 2**18
 _IN_PLAN_BYTES = 2**22
 
@@ -63,15 +64,24 @@ def measured(table: DataFrame) -> tuple[DataFrame, int]:
     This is the size check in front of every broadcast and every fetch.
     """
     saved = table if _is_in_plan(table) else checkpoint(table)
+    if saved._jdf.queryExecution().toRdd().getNumPartitions() == 1:
+        # Told so, Spark sums and sorts the one partition without a shuffle.
+        saved = saved.coalesce(1)
     values = [_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema]
-    total = f"coalesce(sum({' + '.join([f'{ROW_OVERHEAD_BYTES}L', *values])}), 0)"
+    total = f"coalesce(sum({' + '.join([f'{_ROW_OVERHEAD_BYTES}L', *values])}), 0)"
     return saved, saved.selectExpr(total).collect()[0][0]
 
 
-def fetch_if_small(table: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+def fetch_if_small(
+    table: DataFrame, most_bytes: float = math.inf
+) -> tuple[DataFrame, pa.Table | None]:
     """``table`` computed once, and all its rows if they fit the broadcast budget; never a part."""
+    limit = min(most_bytes, bank_bytes(table.sparkSession))
+    if _is_in_plan(table):
+        rows = table.toArrow()
+        return table, rows if rows.nbytes + _ROW_OVERHEAD_BYTES * len(rows) <= limit else None
     saved, size = measured(table)
-    return saved, saved.toArrow() if size <= bank_bytes(table.sparkSession) else None
+    return saved, saved.toArrow() if size <= limit else None
 
 
 def as_local(fetched: pa.Table, origin: DataFrame) -> DataFrame:
@@ -85,9 +95,8 @@ def as_local(fetched: pa.Table, origin: DataFrame) -> DataFrame:
 
 def settle(table: DataFrame) -> DataFrame:
     """Compute a table of per-group figures once: held in the plan if small, else checkpointed."""
-    saved, size = measured(table)
-    fits = size <= min(_IN_PLAN_BYTES, bank_bytes(table.sparkSession))
-    return as_local(saved.toArrow(), saved) if fits else saved
+    saved, fetched = fetch_if_small(table, _IN_PLAN_BYTES)
+    return saved if fetched is None else as_local(fetched, saved)
 
 
 def _is_in_plan(table: DataFrame) -> bool:
