@@ -10,7 +10,7 @@ connected components on a cluster of commodity hardware" (2022).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from bitsieve.plans.skew import shuffle_partitions
 
 _LINKS_PER_PART = 2**18
 _LINK_BYTES = 16
+_FAN_IN = 4
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _TREES = "node long, parent long, root long, node_part long, parent_part long"
@@ -37,13 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = checkpoint(links.toDF("node", "parent"))
     parts = max(shuffle_partitions(links.sparkSession), math.ceil(pairs.count() / _LINKS_PER_PART))
 
+    # Each task sees other members of a large component. Deeper trees keep them from all naming
+    # the same root at once.
+    tiers = [_FAN_IN**level for level in range(int(math.log(parts, _FAN_IN)), -1, -1)]
+
     def unite_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in regrouped(batches, _LINKS_PER_PART * _LINK_BYTES):
-            yield pa.record_batch(_two_level_trees(*_ends(block), parts))
+            yield pa.record_batch(_trees(*_ends(block), parts, tiers))
 
     def unite_part(part: tuple[pa.Scalar, ...], touching: pa.Table) -> pa.Table:
         nodes, parents = _ends(touching)
-        trees = _two_level_trees(nodes, parents, parts)
+        trees = _trees(nodes, parents, parts, [1])
         at = np.searchsorted(trees["node"], nodes)
         changed = np.full(len(trees["node"]), (trees["parent"][at] != parents).any())
         return pa.table(trees | {"own": trees["node_part"] == part[0].as_py(), "changed": changed})
@@ -51,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     trees = pairs.mapInArrow(unite_in_place, _TREES)
     each_part = F.explode(F.array_distinct(F.array("node_part", "parent_part"))).alias("part")
     while True:
-        dealt = trees.select(each_part, "node", "parent").groupBy("part")
+        dealt = trees.select(each_part, "node", "parent").distinct().groupBy("part")
         trees = checkpoint(dealt.applyInArrow(unite_part, _PASS))
         if not trees.agg(F.bool_or("changed")).first()[0]:
             return trees.where("own").select("node", "root")
@@ -74,14 +79,21 @@ def _ends(links: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return links["node"].to_numpy(), links["parent"].to_numpy()
 
 
-def _two_level_trees(left: np.ndarray, right: np.ndarray, parts: int) -> dict[str, np.ndarray]:
-    """Links that join the same nodes, one from each node but the roots, ordered by that node."""
+def _trees(
+    left: np.ndarray, right: np.ndarray, parts: int, tiers: Sequence[int]
+) -> dict[str, np.ndarray]:
+    """Links that join the same nodes, one from each node but the roots, ordered by that node.
+
+    ``tiers`` are ever smaller numbers of neighbouring parts. A node points to the least node in the
+    smallest such neighbourhood that it does not lead itself.
+    """
     nodes, roots = local_roots(left, right)
-    own_part = _part_of(nodes, parts)
-    family = np.searchsorted(nodes, roots) * parts + own_part
-    _, first, member_of = np.unique(family, return_index=True, return_inverse=True)
-    leaders = nodes[first][member_of]
-    parents = np.where(nodes == leaders, roots, leaders)
+    own_part, component, parents = _part_of(nodes, parts), np.searchsorted(nodes, roots), roots
+    for tier in tiers:
+        family = component * parts + own_part // tier
+        _, first, member_of = np.unique(family, return_index=True, return_inverse=True)
+        leaders = nodes[first][member_of]
+        parents = np.where(nodes == leaders, parents, leaders)
     trees = {
         "node": nodes,
         "parent": parents,
