@@ -73,7 +73,8 @@ class _Layout:
 
     def page(self) -> dict[str, str]:
         body = self._article()
-        for wrapper in self._random.sample(["", "content", "has-sidebar"], self._number(1, 2)):
+        misleading = "content-sidebar" if self._uses_tags and "<h1>" in body else "has-sidebar"
+        for wrapper in self._random.sample(["", "content", misleading], self._number(1, 2)):
             before, after = (
                 "".join(self._furniture(kind) for kind in kinds if self._chance(0.3))
                 for kinds in (_BEFORE, _AFTER)

@@ -70,9 +70,12 @@ def node_features(nodes: Nodes) -> np.ndarray:
 def furniture_of(nodes: Nodes) -> np.ndarray:
     """Whether the markup calls each element something other than content.
 
-    Some sites put the whole page in a form, so an element around ``main`` does not count.
+    Some sites put the whole page in a form, so an element around ``main`` does not count. Nor does
+    a name such as ``content-sidebar-wrap`` on or around an article that has a title.
     """
-    called = nodes.hinted("furniture") | nodes.hinted("furniture_word") | nodes.hinted("control")
+    titled = nodes.hinted("main") & (nodes.below(nodes.hinted("title")) > 0)
+    named = nodes.hinted("furniture_word") & (nodes.below(titled) == 0)
+    called = named | nodes.hinted("furniture") | nodes.hinted("control")
     return called & (nodes.length == 0) & (nodes.below(nodes.hinted("page_main")) == 0)
 
 

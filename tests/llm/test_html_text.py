@@ -46,6 +46,11 @@ PAGES = [
         <div class="commentList"><p>{C}</p></div><div id="footer">{prose(12)}</div>""",
         [A, B],
     ),
+    (
+        f"""<div class="content-sidebar-wrap"><article><h1>Title</h1><p>{A}</p></article>
+        <div class="comments"><article><p>{C}</p></article></div></div><footer>{B}</footer>""",
+        ["Title", A],
+    ),
 ]
 
 
