@@ -121,6 +121,5 @@ def write_awkward_tables(source: Path, target: Path) -> None:
 
 
 def write_empty_tables(source: Path, target: Path) -> None:
-    for name in _ADDED:
-        empty = pq.read_schema(source / f"{name}.parquet").empty_table()
-        pq.write_table(empty, target / f"{name}.parquet")
+    for file in source.glob("*.parquet"):
+        pq.write_table(pq.read_schema(file).empty_table(), target / file.name)
