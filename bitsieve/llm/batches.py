@@ -20,6 +20,8 @@ def regrouped(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa
             size += piece.nbytes
     if held:
         yield pa.Table.from_batches(held)
+    # Workers outlive their tasks, and Arrow would keep their freed buffers for later.
+    pa.default_memory_pool().release_unused()
 
 
 def _halved(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:

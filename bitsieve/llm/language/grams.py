@@ -18,7 +18,7 @@ SYMBOL_BITS = 16
 _GAP = ord(" ")
 # Letters beyond 16 bits share the code points of surrogates, which no text holds.
 _SURROGATES = range(0xD800, 0xE000)
-_WINDOW = 2**21
+_WINDOW = 2**20
 
 
 def gram_windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

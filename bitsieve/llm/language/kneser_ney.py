@@ -26,7 +26,7 @@ from bitsieve.plans.skew import join_lookup
 Model = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 DISCOUNT = 0.75
-TEXT_BYTES_AT_ONCE = 8 * 2**20
+TEXT_BYTES_AT_ONCE = 2**20
 # An odd multiplier permutes the 64-bit numbers, so different grams never share a hash.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 

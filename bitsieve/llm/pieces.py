@@ -76,12 +76,15 @@ def encode(
     model: Broadcast,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_decoded: bool = False,
     block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``: its id and the ``ids`` that the library gives its whole text.
 
     There are no begin or end ids. Null and empty texts have no ids. Document ids are only carried
     along, so they may be null or repeat. An empty table gives no rows.
+
+    ``with_decoded`` adds what ``decode`` would, without a second Python worker for each task.
     """
     shelves = shuffle_partitions(docs.sparkSession)
     # Sorted, a task that is run again cuts the same blocks, in whatever order its rows arrive.
@@ -91,7 +94,9 @@ def encode(
     )
     id_type = to_arrow_type(texts.schema.toNullable()["id"].dataType)
     parcel = _PARCEL.append(pa.field("members", pa.list_(id_type)))
-    encoded = pa.schema({"id": id_type, "ids": pa.list_(pa.int32())})
+    encoded = pa.schema({id_col: id_type, "ids": pa.list_(pa.int32())})
+    if with_decoded:
+        encoded = encoded.append(pa.field("decoded", pa.string()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(regrouped(batches, block_bytes)):
@@ -114,7 +119,10 @@ def encode(
         if sent.num_rows != 1 or not answers.num_rows:
             raise RuntimeError("the documents changed while they were being encoded")
         ids = _ids_by_position(sent, answers.sort_by("shelf")["content"].to_pylist())
-        return pa.table([sent["members"][0].values, ids], schema=encoded)
+        columns = [sent["members"][0].values, ids]
+        if with_decoded:
+            columns.append(_texts_of(ids, SentencePieceProcessor(model_proto=model.value)))
+        return pa.table(columns, schema=encoded)
 
     def delivered(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(shelves, "partition").groupBy("partition", "address")
@@ -122,8 +130,7 @@ def encode(
     # Blocks and requests share one shuffle, which both steps read, so the texts are scanned once.
     sent = delivered(words.mapInArrow(pack, from_arrow_schema(parcel)))
     answers = delivered(sent.applyInArrow(answer, from_arrow_schema(parcel)))
-    assembled = sent.cogroup(answers).applyInArrow(assemble, from_arrow_schema(encoded))
-    return assembled.toDF(id_col, "ids")
+    return sent.cogroup(answers).applyInArrow(assemble, from_arrow_schema(encoded))
 
 
 def decode(encoded: DataFrame, model: Broadcast, ids_col: str = "ids") -> DataFrame:
@@ -133,12 +140,16 @@ def decode(encoded: DataFrame, model: Broadcast, ids_col: str = "ids") -> DataFr
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            lists = (ids.values.drop_null().to_numpy().tolist() for ids in batch)
-            yield pa.array((decoder.decode(ids) if ids else "" for ids in lists), pa.string())
+            yield _texts_of(batch, decoder)
 
     return encoded.withColumn("decoded", texts(F.coalesce(ids_col, F.array())))
 
 
+def _texts_of(encoded: pa.ListArray, decoder: SentencePieceProcessor) -> pa.Array:
+    lists = (ids.values.drop_null().to_numpy().tolist() for ids in encoded)
+    return pa.array((decoder.decode(ids) if ids else "" for ids in lists), pa.string())
+
+
 def _parcels_of(block: pa.Table, task: int, number: int, shelves: int) -> Iterator[dict]:
     """The block's positions, addressed to itself, and a request to each shelf that it needs."""
     numbered = pc.list_flatten(block["words"]).combine_chunks().dictionary_encode()

@@ -67,8 +67,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document with SentencePiece, and give digests of both results."""
     model = pieces.load_model(spark, tokenizer_file())
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model)
-    return pieces.decode(encoded, model).select("doc_id", *token_digests())
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model, with_decoded=True)
+    return encoded.select("doc_id", *token_digests())
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:

@@ -39,7 +39,7 @@ _MOST_DISTANCE = 7
 
 _SHINGLES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**19
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 # A cell takes this many times more visitors than own fingerprints.
 _VISITORS_PER_HOME = 64
 # How many of a full cell's own fingerprints the search for crowded anchors sees.
