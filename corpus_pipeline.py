@@ -58,8 +58,8 @@ def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece ids, with their number and digests of them and of their decoding."""
     model = pieces.load_model(spark, queries.tokenizer_file())
-    decoded = pieces.decode(pieces.encode(docs, model), model)
-    return decoded.select("doc_id", *queries.token_digests(), "ids")
+    encoded = pieces.encode(docs, model, with_decoded=True)
+    return encoded.select("doc_id", *queries.token_digests(), "ids")
 
 
 STAGES = [
