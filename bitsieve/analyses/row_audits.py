@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bitsieve.functions.buckets import bucket_flag, every_bucket, flagged_buckets
 from bitsieve.functions.formulas import most_hashes
 from bitsieve.functions.hashing import hash_chain
+from bitsieve.functions.long_keys import murmur3_chain
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY
 from bitsieve.operators.audit import audit, false_positive_rates, tally_errors, with_fp_rate
@@ -54,11 +55,16 @@ def audit_long_keys(
     """The audit, plus each filter's ``set_bits``, for keys as long as whole documents.
 
     The keys are read and hashed once. Counting, filling and testing work on their saved hashes.
-    Each task sorts its keys by length, so that the longest are hashed side by side in one batch.
+    For murmur3 the keys stay in the JVM. For murmur2, which Spark lacks, each task sorts them by
+    length, so that the longest are hashed side by side in one batch.
     """
-    chain = hash_chain(key, scheme, most_hashes(p)).alias(key)
-    keys = spread_if_small(rows.select(key, group).dropna())
-    hashed = checkpoint(keys.sortWithinPartitions(F.octet_length(key)).select(group, chain))
+    keys = rows.select(key, group).dropna()
+    if scheme == MURMUR3:
+        chain = murmur3_chain(key, most_hashes(p))
+    else:
+        chain = hash_chain(key, scheme, most_hashes(p))
+        keys = spread_if_small(keys).sortWithinPartitions(F.octet_length(key))
+    hashed = checkpoint(keys.select(group, chain.alias(key)))
     shapes = settle(size_filters(count_by_group(hashed, [group]), p, scheme))
     filters = checkpoint(build_filters(hashed, shapes, key, [group]))
     tallies = sum_by(

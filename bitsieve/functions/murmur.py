@@ -1,8 +1,9 @@
 """The two chained 32-bit hashes, computed for a whole Arrow batch of keys at once.
 
 A key's hashes form a chain: the first is seeded with 0 and each later one with the hash before it.
-Spark's built-in ``hash`` has a fixed seed and its own rule for trailing bytes, so it cannot give
-these values. The constants below are the published ones of MurmurHash2 and MurmurHash3 x86_32.
+Spark's built-in ``hash`` has a fixed seed and its own rule for trailing bytes; working around those
+pays for long keys, as in ``long_keys``. The constants below are the published ones of MurmurHash2
+and MurmurHash3 x86_32.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bitsieve.functions.hashing import bit_position, hash_chain
+from bitsieve.functions.long_keys import murmur3_chain
 from bitsieve.functions.murmur import SCHEMES, hash_steps, positions
 from tests import bruteforce
 from tests.awkward import ODD_IDS
@@ -58,6 +59,17 @@ def test_keys_of_every_length_are_hashed_whole(scheme):
     assert chains(pa.array(keys), scheme) == [bruteforce.chain(key, scheme, 3) for key in keys]
 
 
+def test_long_keys_get_the_same_chain_without_leaving_the_jvm(spark, capsys):
+    texts = {"x" * length + "é😀\x00"[:tail] for length in range(70) for tail in range(4)}
+    texts |= {*ODD_IDS, "ab" * 20_000 + "é!"}
+    keys = frame(spark, [(key,) for key in [*texts, None]], "key string").repartition(2)
+    hashed = keys.select("key", murmur3_chain("key", 7).alias("hashes"))
+    expected = {key: bruteforce.chain(key, "murmur3", 7) for key in texts}
+    assert dict(tuples(hashed)) == expected | {None: None}
+    hashed.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_hashes_equal_those_of_the_java_libraries(spark):
     hadoop = spark._jvm.org.apache.hadoop.util.hash.MurmurHash.getInstance()
     codec = spark._jvm.org.apache.commons.codec.digest.MurmurHash3
