@@ -18,6 +18,7 @@ DEFAULT_BANK_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 96
 _HANDFUL_BYTES = 2**18
 _IN_PLAN_BYTES = 2**22
+_FIGURE = "bitsieve_figure"
 
 
 def bank_bytes(spark: SparkSession) -> int:
@@ -53,6 +54,18 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def checkpoint_with(table: DataFrame, figure: Column) -> tuple[DataFrame, int | float | None]:
+    """``checkpoint(table)``, and a numeric aggregate of its rows that is taken in the same job."""
+    # A named metric, because an ``Observation`` object would break MLlib in the caller's session.
+    watched = table.observe(_FIGURE, figure.alias(_FIGURE))
+    saved = checkpoint(watched)
+    reported = watched._jdf.queryExecution().observedMetrics().get(_FIGURE)
+    if reported.isEmpty():
+        # Spark drops the metric from a plan that it finds to have no rows.
+        return saved, saved.select(figure).collect()[0][0]
+    return saved, reported.get().get(0)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a generator's output, which the optimizer does not copy into later filters."""
     return F.explode_outer(F.array(value))
@@ -61,15 +74,16 @@ def evaluated_once(value: Column) -> Column:
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
     """``table`` computed once, and its size in bytes. No row is fetched to learn that.
 
-    This is the size check in front of every broadcast and every fetch.
+    This is the size check in front of every broadcast and every fetch. The tasks that save the
+    table also sum its bytes, so the check takes no job of its own.
     """
-    saved = table if _is_in_plan(table) else checkpoint(table)
+    values = [_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema]
+    total = F.expr(f"coalesce(sum({' + '.join([f'{_ROW_OVERHEAD_BYTES}L', *values])}), 0)")
+    saved, size = (table, None) if _is_in_plan(table) else checkpoint_with(table, total)
     if saved._jdf.queryExecution().toRdd().getNumPartitions() == 1:
         # Told so, Spark sums and sorts the one partition without a shuffle.
         saved = saved.coalesce(1)
-    values = [_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema]
-    total = f"coalesce(sum({' + '.join([f'{_ROW_OVERHEAD_BYTES}L', *values])}), 0)"
-    return saved, saved.selectExpr(total).collect()[0][0]
+    return saved, saved.select(total).collect()[0][0] if size is None else size
 
 
 def fetch_if_small(

@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 from bitsieve.operators.audit import audit
 from bitsieve.operators.probe import might_contain
 from bitsieve.plans import skew
-from bitsieve.plans.materialize import BANK_BYTES_SETTING, fetch_if_small, settle, shared_folder
+from bitsieve.plans.materialize import (
+    BANK_BYTES_SETTING,
+    checkpoint_with,
+    fetch_if_small,
+    measured,
+    settle,
+    shared_folder,
+)
 from bitsieve.plans.routing import meet_in_cells
 from bitsieve.plans.skew import join_salted, spread_if_small
 from bitsieve.queries.inputs import bucket_filters, dump_rows, rated_rows
@@ -64,6 +71,31 @@ def test_only_tables_of_few_bytes_are_fetched(spark, settings, monkeypatch):
     assert settle(spark.range(1000)).count() == 1000
 
 
+def test_a_table_is_saved_and_measured_in_one_job(spark):
+    context = spark.sparkContext
+    context.setJobGroup("measuring", "")
+    saved, size = measured(spark.range(1000, numPartitions=5).selectExpr("repeat('x', 500) AS x"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert saved.count() == 1000 and 500_000 < size < 700_000
+    assert len(context.statusTracker().getJobIdsForGroup("measuring")) == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT * FROM range(0)",
+        "SELECT * FROM range(100) WHERE false",
+        "SELECT DISTINCT id FROM range(100) WHERE hash(id) = 0",
+        "SELECT * FROM range(0, 1000, 1, 4) ORDER BY hash(id)",
+        "SELECT * FROM range(0, 1000, 1, 4) ORDER BY hash(id) LIMIT 10",
+        "SELECT id FROM range(1000) JOIN range(0, 1000, 3) USING (id) UNION ALL SELECT 7",
+    ],
+)
+def test_a_figure_covers_exactly_the_saved_rows(spark, query):
+    saved, total = checkpoint_with(spark.sql(query), F.sum("id"))
+    assert total == saved.agg(F.sum("id")).first()[0]
+
+
 @pytest.mark.parametrize(("on", "visits"), [(["bucket"], 1), ([], 3)])
 def test_cells_stay_small_when_one_key_has_a_third_of_the_rows(spark, settings, on, visits):
     budget = 2**18
