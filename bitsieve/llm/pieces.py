@@ -42,6 +42,9 @@ _WORD_BREAK = rf" (?<![ {MARKER}] )(?<!\A )(?!\z)"
 # A byte that UTF-8 never uses.
 _SEPARATOR = b"\xff"
 _BLOCK_BYTES = 14 * 2**20
+_SHELF_BYTES = 384 * 2**20
+# What a word weighs on a shelf, beyond its bytes and those of its ids.
+_ENTRY_BYTES = 130
 # A prime. Each further block of a task goes so many partitions on, so that all get equally many.
 _BLOCK_STRIDE = 7919
 _WORDS_AT_ONCE = 2**15
@@ -78,6 +81,7 @@ def encode(
     text_col: str = "text",
     with_decoded: bool = False,
     block_bytes: int = _BLOCK_BYTES,
+    shelf_bytes: int = _SHELF_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``: its id and the ``ids`` that the library gives its whole text.
 
@@ -85,6 +89,9 @@ def encode(
     along, so they may be null or repeat. An empty table gives no rows.
 
     ``with_decoded`` adds what ``decode`` would, without a second Python worker for each task.
+
+    There is a shelf for each shuffle partition. One whose words exceed ``shelf_bytes``, by default
+    about two million, forgets them and segments them anew, which costs time and changes no id.
     """
     shelves = shuffle_partitions(docs.sparkSession)
     # Sorted, a task that is run again cuts the same blocks, in whatever order its rows arrive.
@@ -104,11 +111,11 @@ def encode(
             yield pa.RecordBatch.from_pylist(list(parcels), parcel)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, segmenter = {}, SentencePieceProcessor(model_proto=model.value)
+        shelf = _Shelf(SentencePieceProcessor(model_proto=model.value), shelf_bytes)
         for batch in batches:
             answers = [
                 request["reply_to"]
-                | {"shelf": request["shelf"], "content": _ids_of(request, table, segmenter)}
+                | {"shelf": request["shelf"], "content": shelf.ids_of(request["content"])}
                 for request in batch.filter(batch["shelf"].is_valid()).to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(answers, parcel)
@@ -172,15 +179,28 @@ def _parcels_of(block: pa.Table, task: int, number: int, shelves: int) -> Iterat
         yield request | {"content": zstandard.compress(_SEPARATOR.join(asked))}
 
 
-def _ids_of(request: dict, table: dict[bytes, bytes], segmenter: SentencePieceProcessor) -> bytes:
-    """The ids of the requested words, each list ended by -1. New words are added to ``table``."""
-    words = zstandard.decompress(request["content"]).split(_SEPARATOR)
-    new = [word for word in words if word not in table]
-    for start in range(0, len(new), _WORDS_AT_ONCE):
-        some = new[start : start + _WORDS_AT_ONCE]
-        segmented = segmenter.encode([word.decode() for word in some], num_threads=1)
-        table.update(zip(some, (array("i", [*ids, -1]).tobytes() for ids in segmented)))
-    return _packed(np.frombuffer(b"".join(map(table.get, words)), np.int32))
+class _Shelf:
+    """One task's part of the word table. Once it outgrows ``most_bytes``, it starts afresh."""
+
+    def __init__(self, segmenter: SentencePieceProcessor, most_bytes: int) -> None:
+        self._segmenter, self._most_bytes = segmenter, most_bytes
+        self._table, self._bytes = {}, 0
+
+    def ids_of(self, request: bytes) -> bytes:
+        """The ids of the requested words, each list ended by -1."""
+        if self._bytes > self._most_bytes:
+            self._table, self._bytes = {}, 0
+        words = zstandard.decompress(request).split(_SEPARATOR)
+        new = [word for word in words if word not in self._table]
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            self._add(new[start : start + _WORDS_AT_ONCE])
+        return _packed(np.frombuffer(b"".join(map(self._table.get, words)), np.int32))
+
+    def _add(self, words: list[bytes]) -> None:
+        segmented = self._segmenter.encode([word.decode() for word in words], num_threads=1)
+        lists = [array("i", [*ids, -1]).tobytes() for ids in segmented]
+        self._table.update(zip(words, lists))
+        self._bytes += sum(map(len, words + lists)) + _ENTRY_BYTES * len(words)
 
 
 def _ids_by_position(block: pa.Table, answers: list[bytes]) -> pa.ListArray:

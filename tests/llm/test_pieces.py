@@ -1,8 +1,10 @@
 import hashlib
 import itertools
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
+import zstandard
 from sentencepiece import SentencePieceProcessor
 
 from bitsieve.llm import pieces
@@ -41,6 +43,19 @@ def test_all_spacings_and_odd_rows_in_many_blocks(spark, library, many_partition
     )
 
 
+def test_a_word_is_segmented_again_only_if_its_shelf_overflowed(library):
+    requests = [zstandard.compress(b"the\xffword%d" % number) for number in range(20)]
+
+    def serve(most_bytes):
+        segmenter = Mock(wraps=library)
+        answers = list(map(pieces._Shelf(segmenter, most_bytes).ids_of, requests))
+        return answers, sum(call.args[0].count("the") for call in segmenter.encode.call_args_list)
+
+    (roomy, once), (cramped, often) = serve(2**20), serve(1000)
+    assert roomy == cramped
+    assert once == 1 < often < len(requests)
+
+
 def test_null_ids_decode_to_nothing(spark):
     table = spark.createDataFrame([(None, "x"), ([None], "x")], "ids array<int>, decoded string")
     decoded = pieces.decode(table, pieces.load_model(spark, tokenizer_file()))
