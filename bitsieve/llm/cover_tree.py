@@ -15,6 +15,7 @@ from bitsieve.llm.batches import concatenated_ranges
 # Scales are powers of this. In many dimensions, halving a radius would leave every point alone.
 _BASE = 1.15
 _POINTS_AT_ONCE = 256
+_FIRST_CANDIDATES, _MOST_CANDIDATES = 16, 128
 # Bounds are widened by this share of their terms, far more than rounding can take from them.
 _SLACK = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
@@ -25,7 +26,8 @@ class CoverTree:
 
     A node's children lie more than a scale apart, cover its points within that scale, and include
     its own centre. The points of a node are ``vectors[start : end]``, with the centre first.
-    Nodes of up to ``leaf_points``, or of equal points, are not divided.
+    Nodes of up to ``leaf_points``, or of equal points, are not divided. A row of ``balls`` holds a
+    node's centre, its furthest reach from the origin, and the centre's length.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_points: int = 1) -> None:
@@ -47,6 +49,8 @@ class CoverTree:
         self.start, self.end = np.array(spans).T
         self.first_child, self.end_child = np.array(families).T
         self.is_leaf = self.first_child == self.end_child
+        lengths = self.norms[self.start]
+        self.balls = np.column_stack([self.points[self.start], lengths + self.radius, lengths])
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         """The children of all of ``nodes``."""
@@ -58,14 +62,26 @@ class CoverTree:
 
 
 def _greedy_cover(points: np.ndarray, scale: float) -> list[np.ndarray]:
-    """Balls of radius ``scale``, each around the first point that those before it left over."""
-    squares = np.einsum("ij,ij->i", points, points)
-    left, balls = np.ones(len(points), bool), []
-    for centre in range(len(points)):
-        if left[centre]:
-            near = squares - 2 * (points @ points[centre]) <= scale**2 - squares[centre]
-            balls.append(np.flatnonzero(near & left))
-            left &= ~near
+    """Balls of radius ``scale``, each around the first point that those before it left over.
+
+    The next few candidates are measured in one matrix product, and against uncovered points only.
+    They are never many more than the balls so far, so a node with few children wastes little.
+    """
+    half_squares = np.einsum("ij,ij->i", points, points) / 2
+    left, balls = np.arange(len(points)), []
+    while len(left):
+        candidates = left[: min(len(balls) + _FIRST_CANDIDATES, _MOST_CANDIDATES)]
+        closeness = points[candidates] @ points[left].T
+        closeness -= half_squares[left]
+        covers = closeness >= half_squares[candidates, None] - scale**2 / 2
+        uncovered = np.ones(len(left), bool)
+        for place, near in enumerate(covers):
+            if uncovered[place]:
+                near[place] = True
+                members = np.flatnonzero(near & uncovered)
+                balls.append(left[members])
+                uncovered[members] = False
+        left = left[uncovered]
     return balls
 
 
@@ -133,18 +149,18 @@ class DualTreeSearch:
 
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """For each pair of balls, the most that a point of one can score with one of the other."""
-        queries, data = self._queries, self._data
-        ours, theirs = queries.start[groups], data.start[nodes]
-        centres = queries.points[ours] @ data.points[theirs].T
-        plain = np.outer(queries.norms[ours], data.norms[theirs])
-        reach = queries.norms[ours] + queries.radius[groups]
-        widened = np.outer(reach, data.norms[theirs] + data.radius[nodes])
-        return centres + widened * (1 + _SLACK) - plain
+        theirs = self._data.balls[nodes]
+        # The centres' score, plus the product of the reaches, less that of the centres' lengths.
+        theirs[:, -2:] *= [1 + _SLACK, -1]
+        return self._queries.balls[groups] @ theirs.T
+
+    def _kth(self, askers: np.ndarray) -> np.ndarray:
+        """For each query, a score that its final k-th is known to reach."""
+        return np.maximum(self._scores[askers, -1], self._floors[askers])
 
     def _worst_kth(self, groups: np.ndarray) -> np.ndarray:
         sizes = self._queries.end[groups] - self._queries.start[groups]
-        members = self._queries.members(groups)
-        kth = np.maximum(self._scores[members, -1], self._floors[members])
+        kth = self._kth(self._queries.members(groups))
         worst = np.minimum.reduceat(kth, np.cumsum(sizes) - sizes)
         return np.where(worst <= _NO_SCORE + 1, -np.inf, worst)
 
@@ -152,6 +168,9 @@ class DualTreeSearch:
         """Multiply some queries with some points, and merge those that beat a k-th score."""
         scores, ids = self._products(askers, points), self._data.ids[points]
         self.scored += scores.size
+        # Most queries gain nothing from most points, which one pass over the scores shows.
+        hopeful = scores.max(axis=1) >= self._kth(askers)
+        askers, scores = askers[hopeful], scores[hopeful].astype(np.int64)
         kth, kth_id = self._scores[askers, -1:], self._ids[askers, -1:]
         better = (scores > kth) | (scores == kth) & (ids < kth_id)
         rows, columns = np.nonzero(better & (scores >= self._floors[askers, None]))
@@ -167,9 +186,11 @@ class DualTreeSearch:
         self._scores[gainers], self._ids[gainers] = all_scores[best], all_ids[best]
 
     def _products(self, askers: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Exact inner products: in doubles while those hold every integer, else in Python's."""
+        """Exact inner products: in the narrowest floats that hold every sum, else as integers."""
         queries, data = self._queries, self._data
-        if queries.norms[askers].max() * data.norms[points].max() < 2.0**52:
-            return (queries.points[askers] @ data.points[points].T).astype(np.int64)
+        largest = queries.norms[askers].max() * data.norms[points].max()
+        for kind in (np.float32, np.float64):
+            if largest < 2.0 ** np.finfo(kind).nmant:
+                return queries.points[askers].astype(kind) @ data.points[points].astype(kind).T
         exact = queries.vectors[askers].astype(object) @ data.vectors[points].astype(object).T
         return np.clip(exact, _NO_SCORE + 1, -(_NO_SCORE + 1)).astype(np.int64)

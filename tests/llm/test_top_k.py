@@ -71,3 +71,13 @@ def test_most_pairs_of_clustered_vectors_are_pruned():
 
 def test_an_empty_table_has_no_neighbours(spark, empty_dir):
     assert nearest_embeddings(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("size", [2**10, 2**11, 2**12, 2**24, 2**26, 2**29])
+def test_scores_one_apart_stay_apart_at_every_magnitude(size):
+    ids = np.arange(600)
+    vectors = np.column_stack([np.full((600, 3), size), np.random.default_rng(0).permutation(600)])
+    asking = np.array([[size, size, size, 1]])
+    trees = CoverTree(np.array([-1]), asking), CoverTree(ids, vectors, 8)
+    scores = (vectors @ asking[0]).tolist()
+    assert DualTreeSearch(*trees, 5).matches()["score"].tolist() == sorted(scores)[:-6:-1]
