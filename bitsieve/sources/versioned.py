@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,9 +100,13 @@ class VersionedTable:
         if not self.exists():
             self._publish(_Version(), schema, [], None, list(self._partition_by or ()))
 
-    def read(self) -> DataFrame:
-        """The latest complete version."""
-        return self._contents(self._latest())
+    def read(self, merged: bool = True) -> DataFrame:
+        """The latest complete version.
+
+        Unless ``merged``, rows come as they are stored, with no shuffle and a key perhaps several
+        times. That suits a reader who wants few keys, and merges just those.
+        """
+        return self._contents(self._latest(), merged)
 
     def replace(self, rows: Rows, batch: Batch | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
@@ -191,18 +194,18 @@ class VersionedTable:
     def _load(self, name: str) -> _Version:
         return _Version(**json.loads((self._notes / name).read_text()))
 
-    def _contents(self, version: _Version) -> DataFrame:
+    def _contents(self, version: _Version, merged: bool = True) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been saved at {self._root}")
         rows = self._scan(StructType.fromJson(version.schema), version.folders)
-        return self._merge(rows) if len(version.folders) > 1 else rows
+        return self._merge(rows) if merged and len(version.folders) > 1 else rows
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema)
-        scans = (reader.parquet(f"{self._root}/{name}") for name in folders)
-        return reduce(lambda top, below: top.unionByName(below), scans).select(*schema.names)
+        # Without the option, one scan refuses partitions that lie under several folders.
+        reader = self._spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self._root}/{name}" for name in folders)).select(*schema.names)
 
     def _write(self, rows: DataFrame, layout: list[str]) -> str:
         folder = OwnFolder(self._root, "rows")

@@ -180,6 +180,20 @@ def test_small_changes_leave_a_large_folder_and_the_partitioning_alone(spark, tm
     assert all(file.parent.name.startswith("bucket=") for file in tmp_path.rglob("*.parquet"))
 
 
+def test_all_folders_are_one_scan_that_prunes_partitions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), partial(sum_by, ["bucket"]), ["bucket"])
+    for rows in ([(1, 1), (2, 2)], [], [(1, 10), (None, 3)]):
+        table.upsert(frame(spark, rows, COUNTS))
+    stored = table.read(merged=False)
+    assert stored._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert dict(table.read().collect()) == {1: 11, 2: 2, None: 3}
+
+    # Damage that is made up for the test: a scan that opened these files would fail.
+    for file in tmp_path.glob("rows-*/bucket=2/*.parquet"):
+        file.write_text("unreadable")
+    assert tuples(stored.where("bucket = 1")) == [(1, 1), (1, 10)]
+
+
 def test_overlapping_writers_keep_each_others_keys(spark, tmp_path, monkeypatch):
     save_filters(filters_for(frame(spark, [("a", 1)] * 50)), str(tmp_path))
     slow, quick = FilterTable(spark, str(tmp_path)), FilterTable(spark, str(tmp_path))
