@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bitsieve.analyses.lookups import ASKED, LOOKUP
-from bitsieve.functions.buckets import BUCKETS
+from bitsieve.functions.buckets import BUCKETS, bucket_of
 from bitsieve.functions.formulas import bits_for, hashes_for
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, shapes_of
@@ -30,7 +30,7 @@ from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
 from bitsieve.streaming.members import SHARD, SHARD_ROWS, MemberShards
 from bitsieve.streaming.schedule import Schedule
-from bitsieve.streaming.screening import rightly_forwarded, route_lookups
+from bitsieve.streaming.screening import route_lookups
 
 _HISTORY_SCHEMA = (
     "batch_no bigint, bucket int, m bigint, lookups bigint, refused bigint, "
@@ -74,6 +74,7 @@ class RenewingScreen:
         self._filters = FilterTable(self._spark, f"{path}/filters")
         self._changes = VersionedTable(self._spark, f"{path}/changes", _latest_by_shard, [SHARD])
         self._history = VersionedTable(self._spark, f"{path}/history")
+        self._shapes = None
 
     def start(self, updates: DataFrame, lookups: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start on both streams.
@@ -84,6 +85,7 @@ class RenewingScreen:
         """
         if not self._filters.exists():
             self._filters.replace(self._build(self._rated.rows, list(BUCKETS)))
+        self._load_shapes()
         self._history.create(StructType.fromDDL(_HISTORY_SCHEMA))
         ledger = LookupLedger(lookups, f"{self._path}/lookups")
 
@@ -105,28 +107,28 @@ class RenewingScreen:
         """
         return self._history.read()
 
-    def _apply(self, updates: DataFrame, batch: Batch) -> None:
-        def pages(saved: DataFrame) -> DataFrame:
-            shapes = settle(shapes_of(saved))
-            rated = with_own_slice(rate_updates(updates), shapes, {GROUP: GROUP})
-            return touched_pages(rated, shapes, groups=_GROUPS)
+    def _load_shapes(self) -> None:
+        """Only a swap changes the filters' shapes, so the batches between two swaps share them."""
+        self._shapes = settle(shapes_of(self._filters.read()))
 
+    def _apply(self, updates: DataFrame, batch: Batch) -> None:
+        rated = with_own_slice(rate_updates(updates), self._shapes, {GROUP: GROUP})
         self._changes.upsert(_latest_by_shard(self._rated.with_shard(updates)), batch)
-        self._filters.upsert(pages, batch)
+        self._filters.upsert(touched_pages(rated, self._shapes, groups=_GROUPS), batch)
 
     def _screen(
         self, lookups: DataFrame, updates: DataFrame, ledger: LookupLedger, batch: Batch
     ) -> None:
         sieve = Sieve(self._filters.read())
-        shapes = sieve.shapes()
 
         def add_route(fresh: DataFrame) -> DataFrame:
-            placed = with_own_slice(fresh, shapes, {GROUP: ASKED})
+            placed = with_own_slice(fresh, self._shapes, {GROUP: ASKED})
             return route_lookups(placed, sieve).drop(*SLICE_COLUMNS)
 
         routed = ledger.record(lookups, batch, add_route).where("route != 'invalid'")
         changing = updates.selectExpr(KEY, "true AS changing").distinct()
-        questions = routed.groupBy(KEY, ASKED, "route").count().join(changing, KEY, "left")
+        counted = routed.groupBy(KEY, ASKED, "route").count()
+        questions = checkpoint(counted.join(changing, KEY, "left"))
         traffic = questions.selectExpr(
             f"{ASKED} AS {GROUP}",
             "count AS lookups",
@@ -137,7 +139,7 @@ class RenewingScreen:
         less_members = self._asked_members(questions.where("changing IS NULL")).selectExpr(
             f"{ASKED} AS {GROUP}", "-1L AS batch_negatives", "-1L AS batch_false_positives"
         )
-        own = stack(shapes.select(GROUP, "m"), traffic, less_members).selectExpr(
+        own = stack(self._shapes.select(GROUP, "m"), traffic, less_members).selectExpr(
             "*", "batch_negatives AS negatives", "batch_false_positives AS false_positives"
         )
         tallies = sum_by([GROUP], own, self._earlier_in_window(batch))
@@ -166,14 +168,21 @@ class RenewingScreen:
 
         if due:
             self._filters.replace(swapped, Batch(f"{batch.source}-swap", batch.number))
+            self._load_shapes()
 
     def _asked_members(self, questions: DataFrame) -> DataFrame:
-        """The current members that were asked for, from just the shards that can hold them."""
-        needed = self._rated.needed_by(questions.where("route = 'forward'"))
-        rated, changes = self._rated.rows.where(needed), self._changes.read().where(needed)
-        untouched = rightly_forwarded(questions, rated).join(changes, KEY, "left_anti")
-        rerated = rightly_forwarded(questions, rate_updates(changes).select(KEY, GROUP))
-        return stack(untouched, rerated)
+        """The current members that were asked for, from just the shards that can hold them.
+
+        A title's latest change decides, and its first ratings if it has none. The join is inner and
+        comes first, so only the changes of the titles that were asked for are merged.
+        """
+        forwarded = questions.where("route = 'forward'").select(KEY, ASKED)
+        new_bucket = F.when(F.col("op") == "rate", bucket_of("rating"))
+        changes = self._changes.read(merged=False).withColumn(GROUP, new_bucket)
+        known = stack(self._rated.rows, changes).where(self._rated.needed_by(forwarded))
+        latest = f"max(struct(changed_at, update_id, {GROUP} <=> {ASKED} AS member)) AS latest"
+        answers = known.join(forwarded, KEY).groupBy(KEY, ASKED).agg(F.expr(latest))
+        return answers.where("latest.member")
 
     def _members(self, buckets: list[int]) -> DataFrame:
         changes = self._changes.read()

@@ -325,6 +325,25 @@ def test_one_running_query_catches_drift_after_a_healthy_run_and_swaps(spark, tm
     assert load_filters(spark, f"{tmp_path}/filters").where("m > 5000").isEmpty()
 
 
+def test_the_latest_change_decides_who_is_a_member_however_late_others_come(spark, tmp_path):
+    rated = frame(spark, [("kept", 1), ("kept", 2), ("moved", 3), ("gone", 4), ("back", 5)])
+    updates = Inbox(spark, tmp_path, "rating_updates")
+    lookups = Inbox(spark, tmp_path, "title_lookups")
+    screen = RenewingScreen(rated, str(tmp_path / "screen"), tolerance=100)
+
+    early = [rate(5, "moved", 6), rate(6, "gone", 4, "withdraw"), rate(7, "back", 5, "withdraw")]
+    late = [rate(1, "moved", 7), rate(2, "gone", 4), rate(8, "back", 5)]
+    titles = ["kept", "kept", "moved", "gone", "back", "moved", "moved"]
+    asked = [lookup(bucket, key, bucket) for bucket, key in enumerate(titles, 1)]
+    for inbox, rows in [(updates, early), (updates, late), (lookups, asked)]:
+        inbox.deliver(rows)
+        screen.start(updates.stream, lookups.stream, lookups.schedule).awaitTermination()
+
+    history = screen.history().where("lookups > 0")
+    assert tuples(history, "refused") == [(0,)] * len(asked)
+    assert tuples(history.where("batch_false_positives != 0"), "bucket") == [(3,), (4,), (7,)]
+
+
 def test_a_replay_delivers_every_row_once_in_arrival_order(spark):
     log = frame(spark, [lookup(n, "a", hour=n) for n in (9, 0, 5, 1, 8)], SCHEMAS["title_lookups"])
     batches = []
