@@ -18,29 +18,30 @@ SYMBOL_BITS = 16
 _GAP = ord(" ")
 # Letters beyond 16 bits share the code points of surrogates, which no text holds.
 _SURROGATES = range(0xD800, 0xE000)
-_WINDOW = 2**20
+# Few enough symbols for a window's arrays to stay in the processor's cache.
+_WINDOW = 2**17
 
 
-def gram_windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The gram that ends at each symbol of each text, in windows of bounded size.
+def gram_windows(texts: list[str], most: int = _WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram that ends at each symbol of each text, in windows of at ``most`` so many.
 
     Gives ``(grams, bounds)``, where text ``i`` has ``grams[bounds[i] : bounds[i + 1]]``. Every text
     starts after gaps and ends with one, whatever texts stand beside it.
     """
-    lead = ORDER - 1
+    lead, window = ORDER - 1, min(most, _WINDOW)
     joined = (" " * lead).join(["", *texts, ""])
     starts = np.cumsum([0, *(len(text) + lead for text in texts)])
-    for at in range(0, len(joined) - lead, _WINDOW):
-        symbols = _symbols(joined[at : at + _WINDOW + lead])
+    for at in range(0, len(joined) - lead, window):
+        symbols = _symbols(joined[at : at + window + lead])
         gaps = symbols == _GAP
         counted = np.flatnonzero(~(gaps[lead:] & gaps[lead - 1 : -1]))
         # What stands before a gap is no context, so runs of gaps need not be closed up.
         quads = np.empty((len(symbols) - lead, ORDER), "<u2")
         quads[:, 0], quads[:, 1], cut = symbols[lead:], symbols[lead - 1 : -1], gaps[lead - 1 : -1]
         for back in range(2, ORDER):
-            quads[:, back] = np.where(cut, _GAP, symbols[lead - back : -back])
+            quads[:, back] = symbols[lead - back : -back] * ~cut + np.uint16(_GAP) * cut
             cut = cut | gaps[lead - back : -back]
-        yield quads.view("<i8").ravel()[counted], np.searchsorted(counted, starts - at)
+        yield quads.view("<i8").ravel().take(counted), np.searchsorted(counted, starts - at)
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -48,7 +49,7 @@ def _symbols(text: str) -> np.ndarray:
     symbol_of = np.bincount(points).astype(bool).astype(np.uint16)
     for point in np.flatnonzero(symbol_of):
         symbol_of[point] = _symbol(chr(point))
-    return symbol_of[points]
+    return symbol_of.take(points)
 
 
 def _symbol(character: str) -> int:

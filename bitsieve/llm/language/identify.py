@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bitsieve.llm.batches import regrouped
 from bitsieve.llm.columns import or_empty
 from bitsieve.llm.language import kneser_ney
+from bitsieve.llm.language.gram_table import GramTable
 from bitsieve.llm.language.kneser_ney import TEXT_BYTES_AT_ONCE, Model, cross_entropies
 from bitsieve.plans.materialize import checkpoint
 
@@ -112,8 +113,9 @@ def _nearest(spark: SparkSession, text: Column, models: dict[str, Model]) -> Col
     @F.arrow_udf(fields)
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = (pa.record_batch({"text": batch}) for batch in batches)
+        costs = GramTable(len(languages))
         for block in regrouped(texts, TEXT_BYTES_AT_ONCE):
-            bits, symbols = cross_entropies(block["text"].to_pylist(), shared.value)
+            bits, symbols = cross_entropies(block["text"].to_pylist(), shared.value, costs)
             least = bits.min(axis=1)
             odds = np.exp2((least[:, None] - bits) * symbols[:, None])
             yield pa.StructArray.from_arrays(

@@ -9,6 +9,7 @@ of Smoothing Techniques for Language Modeling" (1998).
 from __future__ import annotations
 
 import functools
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bitsieve.llm.batches import regrouped
+from bitsieve.llm.language.gram_table import SCRAMBLE, GramTable
 from bitsieve.llm.language.grams import ORDER, SYMBOL_BITS, gram_windows
 from bitsieve.plans.materialize import checkpoint
 from bitsieve.plans.skew import join_lookup
@@ -27,21 +29,32 @@ Model = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 DISCOUNT = 0.75
 TEXT_BYTES_AT_ONCE = 2**20
-# An odd multiplier permutes the 64-bit numbers, so different grams never share a hash.
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+# A task starts afresh once it holds this many grams, or this many costs of grams in all languages.
+_MOST_HELD_GRAMS = 2**21
+_MOST_HELD_COSTS = 2**23
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
     """From ``(label, text)`` to ``(label, gram, count)``. Tasks count before they shuffle."""
 
+    def handed_over(tables: dict[str, GramTable]) -> Iterator[pa.RecordBatch]:
+        while tables:
+            label, table = tables.popitem()
+            grams, counts = table.grams[: table.size], table.values[0, : table.size]
+            labels = pa.repeat(label, table.size)
+            yield pa.record_batch({"label": labels, "gram": grams, "count": counts})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = defaultdict(lambda: GramTable(1, np.int64))
         for block in regrouped(batches, TEXT_BYTES_AT_ONCE):
-            for label in block["label"].unique():
+            for label in block["label"].unique().to_pylist():
                 texts = block["text"].filter(pc.equal(block["label"], label)).to_pylist()
                 for grams, _ in gram_windows(texts):
-                    distinct, counts = np.unique(grams, return_counts=True)
-                    labels = pa.repeat(label, len(distinct))
-                    yield pa.record_batch({"label": labels, "gram": distinct, "count": counts})
+                    if sum(x.size for x in tables.values()) + len(grams) >= _MOST_HELD_GRAMS:
+                        yield from handed_over(tables)
+                    places = tables[label].places(grams)
+                    np.add.at(tables[label].values[0], places, 1)
+        yield from handed_over(tables)
 
     counted = labelled.mapInArrow(count, "label string, gram long, count long")
     return counted.groupBy("label", "gram").agg(F.sum("count").alias("count"))
@@ -79,42 +92,71 @@ def estimate(counts: DataFrame, max_grams: int) -> dict[str, Model]:
     }
 
 
-def cross_entropies(texts: list[str], models: list[Model]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's bits per symbol under each model, as a matrix, and its number of symbols."""
+def cross_entropies(
+    texts: list[str], models: list[Model], costs: GramTable | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's bits per symbol under each model, as a matrix, and its number of symbols.
+
+    Calls for the same models can share ``costs``, a table as wide as there are models. A gram is
+    then looked up in the models when it is first met, and not again for later texts.
+    """
+    costs = GramTable(len(models)) if costs is None else costs
+    room = min(_MOST_HELD_GRAMS, _MOST_HELD_COSTS // max(len(models), 1))
     bits, symbols = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
-    for grams, bounds in gram_windows(texts):
-        numbered = pa.array(grams).dictionary_encode()
-        distinct, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-        present = np.flatnonzero(np.diff(bounds))
+    for grams, bounds in gram_windows(texts, room // 2):
+        if costs.size + len(grams) >= room:
+            costs.clear()
+        known, places = costs.size, costs.places(grams)
+        new = slice(known, costs.size)
+        endings, present = _endings(costs.grams[new]), np.flatnonzero(np.diff(bounds))
         symbols += np.diff(bounds)
-        for column, model in enumerate(models):
-            costs = -np.log2(probabilities(distinct, model))
-            bits[present, column] += np.add.reduceat(costs.take(places), bounds[present])
+        for column, (model, own) in enumerate(zip(models, costs.values)):
+            own[new] = -np.log2(_interpolated(endings, model))
+            bits[present, column] += np.add.reduceat(own.take(places), bounds[present])
     return bits / np.maximum(symbols, 1)[:, None], symbols
 
 
 def probabilities(grams: np.ndarray, model: Model) -> np.ndarray:
     """The probability of each gram's last symbol after the ones before it."""
+    return _interpolated(_endings(grams), model)
+
+
+def _endings(grams: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Shortest first, the distinct hashes of the grams' endings and of their contexts.
+
+    They are sorted, since a search for sorted keys walks a large model once, in order. Each comes
+    with the indices that lead back: from contexts to endings, and from endings to longer ones.
+    """
+    longer, levels = grams.view(np.uint64), []
+    for length in range(ORDER, 0, -1):
+        cut = longer & np.uint64(2 ** (SYMBOL_BITS * length) - 1)
+        hashes, ending_of = np.unique(cut * SCRAMBLE, return_inverse=True)
+        longer = np.empty_like(hashes)
+        longer[ending_of] = cut
+        contexts, context_of = np.unique((longer >> SYMBOL_BITS) * SCRAMBLE, return_inverse=True)
+        levels.append((hashes, ending_of, contexts, context_of))
+    return levels[::-1]
+
+
+def _interpolated(endings: list[tuple[np.ndarray, ...]], model: Model) -> np.ndarray:
     gram_hashes, shares, context_hashes, backoffs = model
-    probability = np.full(len(grams), 2.0**-SYMBOL_BITS)
-    for length in range(1, ORDER + 1):
-        endings = grams.view(np.uint64) & np.uint64(2 ** (SYMBOL_BITS * length) - 1)
-        probability *= _looked_up(endings >> SYMBOL_BITS, context_hashes, backoffs, 1.0)
-        probability += _looked_up(endings, gram_hashes, shares, 0.0)
+    probability = 2.0**-SYMBOL_BITS
+    for hashes, ending_of, contexts, context_of in endings:
+        backed_off = probability * _looked_up(contexts, context_hashes, backoffs, 1.0)[context_of]
+        probability = (backed_off + _looked_up(hashes, gram_hashes, shares, 0.0))[ending_of]
     return probability
 
 
 def _as_arrays(kept: pa.Table) -> Model:
     grams, shares = kept["gram"].to_numpy().view(np.uint64), kept["share"].to_numpy()
-    context_hashes, context_of = np.unique((grams >> SYMBOL_BITS) * _SCRAMBLE, return_inverse=True)
-    order = np.argsort(grams * _SCRAMBLE)
+    context_hashes, context_of = np.unique((grams >> SYMBOL_BITS) * SCRAMBLE, return_inverse=True)
+    order = np.argsort(grams * SCRAMBLE)
     backoffs = 1 - np.bincount(context_of, shares)
-    return grams[order] * _SCRAMBLE, shares[order], context_hashes, backoffs
+    return grams[order] * SCRAMBLE, shares[order], context_hashes, backoffs
 
 
 def _looked_up(
-    keys: np.ndarray, hashes: np.ndarray, values: np.ndarray, otherwise: float
+    wanted: np.ndarray, hashes: np.ndarray, values: np.ndarray, otherwise: float
 ) -> np.ndarray:
-    wanted = keys * _SCRAMBLE
     at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
     return np.where(hashes[at] == wanted, values[at], otherwise)

@@ -2,11 +2,13 @@ import math
 import re
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from bitsieve.llm.language import fit_languages, grams, identify_languages, kneser_ney
+from bitsieve.llm.language.gram_table import GramTable
 from bitsieve.llm.queries import identify_document_languages
 from tests.llm.samples import odd_rows, plan_of, prose, text_table, with_clashing_columns
 
@@ -47,6 +49,42 @@ def test_cross_entropy_follows_the_definition_across_windows(counts, monkeypatch
     )
 
 
+def test_a_gram_is_looked_up_once_however_many_windows_hold_it(counts, monkeypatch):
+    model, looked_up = kneser_ney.estimate(counts, 10**6)["soft"], kneser_ney._looked_up
+    monkeypatch.setattr(grams, "_WINDOW", 1000)
+
+    def keys_searched(copies):
+        monkeypatch.setattr(kneser_ney, "_looked_up", search := Mock(wraps=looked_up))
+        kneser_ney.cross_entropies([prose(40, 0)] * copies, [model])
+        return sum(len(call.args[0]) for call in search.call_args_list)
+
+    assert keys_searched(100) == keys_searched(1) > 0
+
+
+def test_a_full_table_of_costs_starts_afresh_and_gives_the_same_scores(counts, monkeypatch):
+    models = [kneser_ney.estimate(counts, most)["soft"] for most in (10**6, 150)]
+    texts = [prose(60, seed, "aeinorst\ud7a3") for seed in range(20)]
+    expected, _ = kneser_ney.cross_entropies(texts, models)
+    monkeypatch.setattr(kneser_ney, "_MOST_HELD_COSTS", 256)
+    costs = GramTable(len(models))
+    for text, bits in zip(texts, expected):
+        assert kneser_ney.cross_entropies([text], models, costs)[0][0] == pytest.approx(bits)
+        assert costs.values.size <= 256
+
+
+@pytest.mark.parametrize("most_held", [300, 10**6])
+def test_counts_are_exact_however_few_grams_a_task_may_hold(spark, monkeypatch, most_held):
+    monkeypatch.setattr(grams, "_WINDOW", 100)
+    monkeypatch.setattr(kneser_ney, "_MOST_HELD_GRAMS", most_held)
+    rows = [(name, prose(40, n, letters)) for name, letters in LETTERS.items() for n in range(20)]
+    rows += [("digits", "123"), ("soft", "")]
+    counted = kneser_ney.count_grams(spark.createDataFrame(rows, "label string, text string"))
+    assert {
+        (label, gram.to_bytes(8, "big").decode("utf-16-be")): count
+        for label, gram, count in counted.collect()
+    } == Counter((label, gram) for label, text in rows for gram in plain_grams(text))
+
+
 def test_a_pruned_model_is_bounded_and_still_a_distribution(counts):
     model = kneser_ney.estimate(counts, 150)["soft"]
     assert 50 < len(model[0]) <= 150
