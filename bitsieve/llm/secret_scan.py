@@ -21,9 +21,10 @@ ENTROPY = "entropy"
 
 @dataclass(frozen=True)
 class Rule:
-    """A known kind of secret: the ``group`` that ends each match of a Java ``pattern``.
+    """A known kind of secret: each whole match of a Java ``pattern``.
 
-    Matches are leftmost and do not overlap. Those whose secret is too short are then dropped.
+    Matches are leftmost and do not overlap. Those whose ``group`` has fewer than ``least_length``
+    characters are then dropped.
     """
 
     kind: str
@@ -140,13 +141,13 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
 
 def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    def secret(match: Column) -> Column:
+    def long_enough(match: Column) -> Column:
         found = match["text"]
         value = F.regexp_extract(found, rule.pattern, rule.group) if rule.group else found
-        return _span(value, match["end"], rank)
+        return F.length(value) >= rule.least_length
 
-    spans = F.transform(_matches(text, rule.pattern), secret)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.least_length)
+    kept = F.filter(_matches(text, rule.pattern), long_enough)
+    return F.transform(kept, lambda match: _span(match["text"], match["end"], rank))
 
 
 def _entropy_spans(

@@ -20,7 +20,7 @@ RANDOM_KEY = "q7Zp2Lx9Vt4Rb8Nc1Km6Hd3Ws5Yg0JfE"
 
 def plain_spans(text):
     found = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -53,6 +53,12 @@ def test_overlapping_failing_and_very_many_matches(spark):
         assert [x for x in row.secrets if x.kind != "entropy"] == plain_spans(row.text)
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long(spark):
+    rows = [(0, f'😀 Token = "{"0fa" * 8}"'), (1, "password=short passwd:hunter")]
+    found = {row.doc_id: row.secrets for row in scan_secrets(text_table(spark, rows)).collect()}
+    assert found == {0: [("assign", 2, 35), ("hex", 11, 35)], 1: [("assign", 15, 28)]}
+
+
 @pytest.mark.parametrize("characters", CLASSES)
 def test_incremental_entropy_equals_counting_each_window(spark, characters):
     def entropy(window):
