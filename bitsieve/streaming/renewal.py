@@ -8,13 +8,15 @@ swapped in between two batches of the running query.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bitsieve.analyses.lookups import ASKED, LOOKUP
-from bitsieve.functions.buckets import BUCKETS, bucket_of
+from bitsieve.functions.buckets import BUCKETS, bucket_flag, bucket_of, is_flagged
 from bitsieve.functions.formulas import bits_for, hashes_for
 from bitsieve.functions.murmur import MURMUR3
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY, shapes_of
@@ -24,7 +26,8 @@ from bitsieve.operators.counting import all_buckets, count_by_group, stack, sum_
 from bitsieve.operators.probe import Sieve
 from bitsieve.operators.slices import SLICE_BITS, SLICE_COLUMNS, sliced, with_own_slice
 from bitsieve.operators.updates import is_usable, latest_updates, rate_updates
-from bitsieve.plans.materialize import checkpoint, settle
+from bitsieve.plans.materialize import bank_bytes, checkpoint, measured, settle
+from bitsieve.plans.skew import shuffle_partitions
 from bitsieve.sources.filter_table import FilterTable
 from bitsieve.sources.versioned import Batch, VersionedTable
 from bitsieve.streaming.ledger import LookupLedger
@@ -91,7 +94,9 @@ class RenewingScreen:
 
         def handle(events: DataFrame, batch: Batch) -> None:
             if not self._history.holds(batch):
-                changed = events.where(F.isnull(LOOKUP) & is_usable()).select(updates.columns)
+                # Every use of a batch reads all of it, so its updates are set apart once.
+                usable = events.where(F.isnull(LOOKUP) & is_usable())
+                changed = checkpoint(usable.select(updates.columns))
                 asked = events.where(F.isnotnull(LOOKUP)).select(lookups.columns)
                 self._apply(changed, batch)
                 self._screen(asked, changed, ledger, batch)
@@ -126,20 +131,24 @@ class RenewingScreen:
             return route_lookups(placed, sieve).drop(*SLICE_COLUMNS)
 
         routed = ledger.record(lookups, batch, add_route).where("route != 'invalid'")
-        changing = updates.selectExpr(KEY, "true AS changing").distinct()
-        counted = routed.groupBy(KEY, ASKED, "route").count()
-        questions = checkpoint(counted.join(changing, KEY, "left"))
-        traffic = questions.selectExpr(
-            f"{ASKED} AS {GROUP}",
-            "count AS lookups",
-            "if(route = 'refuse', count, 0) AS refused",
-            "bigint(changing IS NULL) AS batch_negatives",
-            "bigint(changing IS NULL AND route = 'forward') AS batch_false_positives",
+        traffic = routed.selectExpr(
+            f"{ASKED} AS {GROUP}", "1L AS lookups", "bigint(route = 'refuse') AS refused"
         )
-        less_members = self._asked_members(questions.where("changing IS NULL")).selectExpr(
-            f"{ASKED} AS {GROUP}", "-1L AS batch_negatives", "-1L AS batch_false_positives"
+        refused = _questions(routed.where("route = 'refuse'"), updates)
+        forwarded, size = measured(_questions(routed.where("route = 'forward'"), updates))
+        evidence = (
+            questions.selectExpr(
+                f"{ASKED} AS {GROUP}",
+                f"{negatives}L AS batch_negatives",
+                f"{false_positives}L AS batch_false_positives",
+            )
+            for questions, negatives, false_positives in (
+                (refused, 1, 0),
+                (forwarded, 1, 1),
+                (self._asked_members(forwarded, size), -1, -1),
+            )
         )
-        own = stack(self._shapes.select(GROUP, "m"), traffic, less_members).selectExpr(
+        own = stack(self._shapes.select(GROUP, "m"), traffic, *evidence).selectExpr(
             "*", "batch_negatives AS negatives", "batch_false_positives AS false_positives"
         )
         tallies = sum_by([GROUP], own, self._earlier_in_window(batch))
@@ -170,25 +179,28 @@ class RenewingScreen:
             self._filters.replace(swapped, Batch(f"{batch.source}-swap", batch.number))
             self._load_shapes()
 
-    def _asked_members(self, questions: DataFrame) -> DataFrame:
+    def _asked_members(self, forwarded: DataFrame, size: int) -> DataFrame:
         """The current members that were asked for, from just the shards that can hold them.
 
         A title's latest change decides, and its first ratings if it has none. The join is inner and
         comes first, so only the changes of the titles that were asked for are merged.
         """
-        forwarded = questions.where("route = 'forward'").select(KEY, ASKED)
         new_bucket = F.when(F.col("op") == "rate", bucket_of("rating"))
         changes = self._changes.read(merged=False).withColumn(GROUP, new_bucket)
         known = stack(self._rated.rows, changes).where(self._rated.needed_by(forwarded))
         latest = f"max(struct(changed_at, update_id, {GROUP} <=> {ASKED} AS member)) AS latest"
-        answers = known.join(forwarded, KEY).groupBy(KEY, ASKED).agg(F.expr(latest))
+        answers = known.join(_hashed(forwarded, size), KEY).groupBy(KEY, ASKED).agg(F.expr(latest))
         return answers.where("latest.member")
 
     def _members(self, buckets: list[int]) -> DataFrame:
-        changes = self._changes.read()
-        untouched = self._rated.rows.join(changes, KEY, "left_anti")
-        members = stack(untouched, rate_updates(changes)).select(KEY, GROUP)
-        return members.where(F.col(GROUP).isin(buckets))
+        """The buckets' current members. Only titles that were ever in them have changes merged."""
+        inside = F.col(GROUP).isin(buckets)
+        rated, changes = self._rated.rows.where(inside), self._changes.read(merged=False)
+        ever_inside = stack(rated, rate_updates(changes).where(inside)).select(KEY).distinct()
+        theirs = changes.join(_hashed(*measured(ever_inside)), KEY, "left_semi")
+        latest, size = measured(latest_updates(theirs))
+        untouched = rated.join(_hashed(latest, size), KEY, "left_anti")
+        return stack(untouched, rate_updates(latest).where(inside)).select(KEY, GROUP)
 
     def _build(self, members: DataFrame, buckets: list[int], headroom: float = 1.0) -> DataFrame:
         wanted = all_buckets(self._spark).where(F.col(GROUP).isin(buckets))
@@ -203,5 +215,31 @@ class RenewingScreen:
         return build_filters(placed, shapes, groups=_GROUPS)
 
 
+def _questions(lookups: DataFrame, updates: DataFrame) -> DataFrame:
+    """The distinct ids and asked buckets of ``lookups``, without the titles that have updates."""
+    asked = lookups.select(KEY, bucket_flag(ASKED).alias("buckets"))
+    titles = (
+        stack(asked, updates.selectExpr(KEY, "true AS changing"))
+        .groupBy(KEY)
+        .agg(F.expr("bit_or(buckets) AS buckets"), F.expr("max(changing) AS changing"))
+        .where("changing IS NULL")
+    )
+    each_bucket = titles.withColumn(ASKED, F.explode(F.lit(list(BUCKETS))))
+    return each_bucket.where(is_flagged("buckets", ASKED)).select(KEY, ASKED)
+
+
+def _hashed(titles: DataFrame, size: int) -> DataFrame:
+    """Mark ``titles``, of ``size`` bytes and with few rows per id, as the side that a join holds.
+
+    The other side then streams past unsorted, and is not even shuffled if ``titles`` are small.
+    """
+    spark = titles.sparkSession
+    if size <= bank_bytes(spark):
+        return F.broadcast(titles)
+    # A hash join cannot spill, so there are enough parts for each to fit a task's budget.
+    parts = max(math.ceil(size / bank_bytes(spark)), shuffle_partitions(spark))
+    return titles.repartition(parts, KEY).hint("shuffle_hash")
+
+
 def _latest_by_shard(updates: DataFrame) -> DataFrame:
     return latest_updates(updates, SHARD)

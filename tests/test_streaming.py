@@ -20,7 +20,7 @@ from bitsieve.sources.filter_table import load_filters, save_filters
 from bitsieve.sources.quarantine import Quarantine
 from bitsieve.sources.tables import SCHEMAS, stream_table
 from bitsieve.sources.versioned import Batch, VersionedTable
-from bitsieve.streaming import counts, first_seen, growing, screening, upkeep
+from bitsieve.streaming import counts, first_seen, growing, renewal, screening, upkeep
 from bitsieve.streaming.ledger import LookupLedger
 from bitsieve.streaming.members import MemberShards
 from bitsieve.streaming.renewal import RenewingScreen
@@ -344,6 +344,31 @@ def test_the_latest_change_decides_who_is_a_member_however_late_others_come(spar
     assert tuples(history.where("batch_false_positives != 0"), "bucket") == [(3,), (4,), (7,)]
 
 
+def test_a_rebuild_merges_only_the_changes_of_its_own_titles(
+    spark, tmp_path, monkeypatch, either_way
+):
+    rated = frame(spark, [("kept", 2), ("kept", 3), ("left", 2), ("gone", 2)])
+    updates = Inbox(spark, tmp_path, "rating_updates")
+    lookups = Inbox(spark, tmp_path, "title_lookups")
+    own = [rate(1, "left", 1), rate(2, "gone", 2, "withdraw"), rate(3, "came", 2)]
+    own += [rate(4, "passed", 2), rate(5, "passed", 1)]
+    own += [rate(100 + n, f"new{n}", 2) for n in range(50)]
+    updates.deliver(own + [rate(1000 + n, f"other{n}", 1) for n in range(500)])
+    asked = [("kept", 2), ("kept", 2), ("kept", 1), ("came", 1)]
+    asked += [(f"unknown{n}", 1) for n in range(50)]
+    lookups.deliver([lookup(number, *question) for number, question in enumerate(asked)])
+    screen = RenewingScreen(rated, str(tmp_path / "screen"), tolerance=100)
+    screen.start(updates.stream, lookups.stream, lookups.schedule).awaitTermination()
+    history = screen.history().where("lookups > 0")
+    tallies = tuples(history, "bucket", "lookups", "batch_negatives", "batch_false_positives")
+    assert tallies == [(1, 52, 51, 51), (2, 2, 0, 0)]
+
+    monkeypatch.setattr(renewal, "latest_updates", merge := Mock(wraps=renewal.latest_updates))
+    members = sorted((key, 2) for key in ["kept", "came", *(f"new{n}" for n in range(50))])
+    assert tuples(screen._members([2])) == members
+    assert [call.args[0].count() for call in merge.call_args_list] == [53]
+
+
 def test_a_replay_delivers_every_row_once_in_arrival_order(spark):
     log = frame(spark, [lookup(n, "a", hour=n) for n in (9, 0, 5, 1, 8)], SCHEMAS["title_lookups"])
     batches = []
