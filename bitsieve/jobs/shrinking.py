@@ -7,20 +7,37 @@ therefore exactly what a fresh build with ``d`` bits would set. Such folding kee
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitsieve.functions.bits import count_bits
+from bitsieve.functions.bits import PAGE_WORDS, count_bits, page_numbers, words_to_bytes
 from bitsieve.functions.formulas import implied_rate
+from bitsieve.model import SHAPE_COLUMNS
 from bitsieve.operators.build import filters_from_positions
 from bitsieve.operators.packed import filter_set_bits, is_sound
 from bitsieve.plans.materialize import checkpoint
+from bitsieve.plans.skew import shuffle_partitions
 from bitsieve.sources.filter_table import save_filters
 from bitsieve.sources.quarantine import Quarantine
 
 _ROUNDING = 1e-12
 _SMALL_DIVISORS = "filter(sequence(1L, bigint(sqrt(m))), d -> m % d = 0)"
+# A trial folds just the start of a filter: enough to hold well over d set bits, which overfill a
+# size d that is too small. Its length affects only the cost, as a size that passes is then counted.
+_TRIAL_END = "int(least(m, (1.5D * d + 4) * m / greatest(set_bits, 1))) - 1"
+# The 64 bits from position pos on.
+_WORD_AT_POS = """
+    shiftrightunsigned(words[pos >> 6], pos & 63)
+    | shiftleft(coalesce(get(words, (pos >> 6) + 1), 0L) << 1, 63 - (pos & 63))"""
+# Each word of the trial's result is the OR of words that lie d bits apart, cut off at position d.
+_TRIAL_SET_BITS = f"""
+    aggregate(sequence(0, int(d) - 1, 64), 0L, (total, start) -> total + aggregate(
+        sequence(start, {_TRIAL_END}, int(d)), 0L,
+        (word, pos) -> word | {_WORD_AT_POS},
+        word -> bit_count(shiftleft(word, int(greatest(start - d + 64, 0))))))"""
 
 
 def shrink_filters(
@@ -36,30 +53,64 @@ def shrink_filters(
     unsound ones go to the quarantine. Saves the results as a filter table, and returns that.
     """
     quarantine.take(packed.where(~is_sound()), "unsound filters")
-    sound = packed.where(is_sound()).withColumn("target", target + _ROUNDING)
-    sized = sound.join(checkpoint(_least_sizes(sound, names)), list(names), "left")
-    sized = sized.withColumn("d", F.coalesce("d", "m"))
-    positions = filter_set_bits(sized, [*names, "d"]).select(*names, F.expr("pos % d AS pos"))
-    shapes = sized.withColumn("m", F.col("d"))
-    return save_filters(filters_from_positions(positions, shapes, names), filters_path)
+    sound = checkpoint(
+        packed.where(is_sound())
+        .select(*names, *SHAPE_COLUMNS, "words", (target + _ROUNDING).alias("target"))
+        .withColumns({"alone": _is_alone(names), "set_bits": count_bits(F.col("words"))})
+    )
+    sized = sound.join(_least_sizes(sound, names), list(names), "left")
+    sized = checkpoint(sized.withColumn("d", F.coalesce("d", "m")).drop("target", "set_bits"))
+    unchanged = F.expr("alone AND d = m")
+    # Each set bit becomes a row, so these partitions must not be merged for looking small.
+    to_fold = sized.where(~unchanged).repartition(shuffle_partitions(packed.sparkSession), *names)
+    positions = filter_set_bits(to_fold, [*names, "d"]).select(*names, F.expr("pos % d AS pos"))
+    folded = filters_from_positions(positions, to_fold.withColumn("m", F.col("d")), names)
+    return save_filters(folded.unionByName(_pages(sized.where(unchanged), names)), filters_path)
+
+
+def _is_alone(names: Sequence[str]) -> Column:
+    """Whether the row has a name to itself. The bits of rows that share one are folded together."""
+    named = reduce(and_, map(F.isnotnull, names))
+    return F.count_if(named).over(Window.partitionBy(*names)) == 1
 
 
 def _least_sizes(sound: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The least divisor ``d`` that meets the target. Folding never lowers a filter's fill."""
-    hopeful = sound.withColumn("set_bits", count_bits(F.col("words"))).where(
-        (F.col("m") > 0) & (implied_rate("set_bits", "m", "k") <= F.col("target"))
-    )
+    """The least divisor ``d`` that meets the target. Folding never lowers a filter's fill.
+
+    A fold has no more set bits than its filter and no fewer than its trial. Only the sizes that
+    these two bounds leave in doubt are counted bit by bit.
+    """
+    hopeful = sound.where((F.col("m") > 0) & _meets_target("set_bits", "m"))
     folds = hopeful.withColumn("d", F.expr(f"explode({_SMALL_DIVISORS})")).withColumn(
         "d", F.expr("explode(array_distinct(array(d, m div d)))")
     )
+    certain = F.expr("alone OR set_bits = 0") & _meets_target("set_bits", "d")
+    # With so few bits to a word, counting them is as cheap as a trial.
+    untried = F.expr("NOT alone OR set_bits <= 2 * array_size(words)")
+    in_doubt = folds.where(~certain & (untried | _meets_target(_TRIAL_SET_BITS, "d")))
     fold = [*names, "k", "target", "d"]
     fills = (
-        filter_set_bits(folds, fold)
+        filter_set_bits(in_doubt, fold)
         .groupBy(*fold, F.expr("pos % d div 64"))
         .agg(F.expr("bit_or(shiftleft(1L, int(pos % d % 64))) AS word"))
         .groupBy(*fold)
         .agg(F.expr("sum(bit_count(word)) AS set_bits"))
-        .unionByName(folds.where("set_bits = 0").select(*fold, "set_bits"))
+        .unionByName(folds.where(certain).select(*fold, "set_bits"))
     )
-    within = fills.where(implied_rate("set_bits", "d", "k") <= F.col("target"))
-    return within.groupBy(*names).agg(F.min("d").alias("d"))
+    return fills.where(_meets_target("set_bits", "d")).groupBy(*names).agg(F.min("d").alias("d"))
+
+
+def _meets_target(set_bits: str, m: str) -> Column:
+    return implied_rate(set_bits, m, "k") <= F.col("target")
+
+
+def _pages(sound: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Packed filters as a filter table, converted page by page to spare memory on large ones."""
+
+    def bytes_of(page: Column) -> Column:
+        end = F.least((page + 1) * PAGE_WORDS, F.array_size("words"))
+        words = F.transform(F.sequence(page * PAGE_WORDS, end - 1), lambda i: F.get("words", i))
+        return F.when(end > 0, words_to_bytes(words)).otherwise(b"")
+
+    pages = F.posexplode(F.transform(page_numbers(), bytes_of)).alias("page", "bits")
+    return sound.select(*names, *SHAPE_COLUMNS, pages)
