@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitsieve.functions.buckets import BUCKETS, bucket_flag, flagged_buckets
+from bitsieve.functions.buckets import BUCKETS, every_bucket, flagged_buckets
 from bitsieve.model import DEFAULT_RATE, GROUP, KEY
 from bitsieve.operators.blobs import check_filter_blobs, filters_from_blobs
 from bitsieve.operators.build import build_filters, filters_for
@@ -99,18 +99,16 @@ def top_false_positive_ids(
 
 def candidate_buckets(lookups: DataFrame, rated: DataFrame, filters: DataFrame) -> DataFrame:
     """For each requested id, the buckets whose filter accepts it beside those it is rated in."""
-    return (
-        Sieve(filters)
-        .hits(requested_ids(lookups), outer=True)
-        .groupBy(KEY, "lookups")
-        .agg(F.bit_or(bucket_flag("hit.bucket")).alias("accepted"))
-        .join(bucket_flags(rated), KEY, "left")
-        .select(
-            KEY,
-            "lookups",
-            flagged_buckets("accepted").alias("candidates"),
-            flagged_buckets("flags").alias("true_buckets"),
-        )
+    # Both sides leave their aggregates partitioned by id, which Spark forgets after a probe, so the
+    # join comes first. Its hash table holds one short row for each rated id of one partition.
+    ids = requested_ids(lookups).join(bucket_flags(rated).hint("shuffle_hash"), KEY, "left")
+    answered = Sieve(filters).hits(ids, as_list=True)
+    accepted = F.col("hits.bucket").cast("array<int>")
+    return answered.select(
+        KEY,
+        "lookups",
+        F.array_intersect(every_bucket(), accepted).alias("candidates"),
+        flagged_buckets("flags").alias("true_buckets"),
     )
 
 

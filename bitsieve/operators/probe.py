@@ -65,16 +65,26 @@ class Sieve:
         return answered.withColumn("might_contain", answer).drop("_answer")
 
     def hits(
-        self, rows: DataFrame, key: str = KEY, on: Sequence[str] = (), outer: bool = False
+        self,
+        rows: DataFrame,
+        key: str = KEY,
+        on: Sequence[str] = (),
+        outer: bool = False,
+        as_list: bool = False,
     ) -> DataFrame:
         """One row per row and filter that accepts its key, with the filter's group as ``hit``.
 
-        With ``outer``, a row that no filter accepts comes back once, with a null ``hit``.
+        With ``outer``, a row that no filter accepts comes back once, with a null ``hit``. With
+        ``as_list``, every row comes back once, with an unordered, maybe empty array of ``hits``.
         """
+        in_lanes = self._broadcast is None and not set(self.groups) <= set(on)
+        if as_list and in_lanes:
+            return self._gather_hits(checkpoint(rows), key, on)
         accepting = partial(Bank.accepting, names=self.groups)
         hit_list = ArrayType(self._group_schema())
         answered = self._answer(rows, key, dict(zip(on, on)), accepting, hit_list)
-        in_lanes = self._broadcast is None and not set(self.groups) <= set(on)
+        if as_list:
+            return answered.withColumnRenamed("_answer", "hits")
         explode = F.explode_outer if outer and not in_lanes else F.explode
         found = answered.withColumn("hit", explode("_answer")).drop("_answer")
         if not (outer and in_lanes):
@@ -103,6 +113,14 @@ class Sieve:
             questions = spread_if_small(questions)
         return self._run(questions, on, count, schema)
 
+    def _gather_hits(self, rows: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
+        """Add ``hits`` when a row's filters are spread over lanes, each of which finds a part."""
+        question = [key, *on]
+        found = self.hits(rows.select(question), key, on)
+        lists = found.groupBy(question).agg(F.collect_set("hit").alias("hits"))
+        answered = join_salted(rows, lists, question, "left")
+        return answered.select(*rows.columns, F.coalesce("hits", F.array()).alias("hits"))
+
     def _group_schema(self) -> StructType:
         return StructType([self._filters.schema[name] for name in self.groups]).toNullable()
 

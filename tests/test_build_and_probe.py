@@ -116,6 +116,18 @@ def test_outer_hits_give_one_null_row_only_if_no_filter_accepts(spark, either_wa
     )
 
 
+def test_listed_hits_give_every_row_once(spark, either_way):
+    members = [(f"mv{n % 8000}", n % 3) for n in range(12_000)]
+    plain = [sized_filter([key for key, _ in members[bucket::3]]) for bucket in range(3)]
+    asked = [(f"mv{n}",) for n in range(0, 10_000, 50)] * 2 + [(None,)]
+    sieve = Sieve(filters_for(frame(spark, members)))
+    found = sieve.hits(frame(spark, asked, "title_id string"), as_list=True)
+    listed = tuples(found, "title_id", "hits.bucket")
+    assert Counter((key, *sorted(buckets)) for key, buckets in listed) == Counter(
+        (key, *(n for n in range(3) if key and key in plain[n])) for (key,) in asked
+    )
+
+
 def test_one_key_shuffles_at_most_k_pages_of_a_large_filter(spark):
     shapes = frame(spark, [(bucket, "murmur3", 10**8, 7) for bucket in (1, 2)], SHAPES)
     pages = touched_pages(frame(spark, [("new", 1)]), shapes)
