Shuffle hashes as one set per position in the spread test

Symptom: hash_spread_check wrote and read 153 MB of shuffle for 21 MB of input.
Evidence: Nearly all hashes differ, so grouping by hash combined nothing: 14 million rows crossed the shuffle, at about 11 bytes for each 4-byte hash.
Fix: Group by step and position, and count distinct hashes exactly with collect_set. Positions multiply as the ids grow, so sets stay small. Odd and even steps get a scan each, so a task sorts about half as many hashes.
Effect: at 1 GB of input CPU 380 -> 341 s, shuffle 1.51 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.17 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 68 MB; at 6 GB of input CPU 3590 -> 1149 s, shuffle 5.92 -> 3.47 GB, spill 5.14 -> 3.31 GB, read 0.51 -> 1.02 GB, longest task 75 -> 15 s, peak JVM execution memory of a task 772 -> 68 MB; with hot keys, at 1 GB of input CPU 398 -> 313 s, shuffle 1.51 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.17 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 638 -> 68 MB.

@@ -22,6 +22,8 @@ from bitsieve.plans.materialize import checkpoint, settle
 
 # Most filters meet their target within a few sizes, so the first pass tries this many at once.
 _FIRST_WAVE = 4
+# Spark keeps up to 128 sets in a task's memory, so at this size they take some tens of megabytes.
+_HASHES_PER_SET = 8192
 
 
 def tune_filter_size(rows: DataFrame, p: float = DEFAULT_RATE, max_tries: int = 20) -> DataFrame:
@@ -84,25 +86,35 @@ def check_hash_spread(
 
     For a good hash, ``chi_square`` is near ``cells - 1`` and ``distinct_hashes`` falls short of
     ``ids`` only by the collisions that 32 bits must have.
+
+    Equal hashes have equal positions, so they are shuffled and told apart as one set per position.
+    As the ids grow, each cell is cut into more such positions, which keeps the sets small.
     """
+    positions = cells * (ids.count() // (cells * _HASHES_PER_SET) + 1)
 
-    def cell_counts(scheme: str) -> DataFrame:
-        cell = bit_position(F.col("hash"), cells, scheme).alias("cell")
+    def cell_counts(scheme: str, half: int) -> DataFrame:
+        # Spark sorts the rows by this key, and sorts one number much faster than two.
+        slot = bit_position(F.col("hash"), positions, scheme) * steps + F.col("step")
+        step = F.expr(f"int(slot % {steps}) AS step")
+        cell = F.expr(f"slot div {steps} % {cells} AS cell")
         return (
             ids.select(F.posexplode(hash_chain(key, scheme, steps)).alias("step", "hash"))
-            .groupBy("step", "hash")
-            .count()
-            .groupBy(F.lit(scheme).alias("scheme"), "step", cell)
-            .agg(F.expr("sum(count) AS in_cell"), F.expr("count(*) AS hashes"))
+            .where(F.col("step") % 2 == half)
+            .groupBy(slot.alias("slot"))
+            .agg(F.expr("count(*) AS ids"), F.expr("size(collect_set(hash)) AS hashes"))
+            .groupBy(F.lit(scheme).alias("scheme"), step, cell)
+            .agg(F.expr("sum(ids) AS in_cell"), F.expr("sum(hashes) AS hashes"))
         )
 
+    # A task sorts all its hashes. Odd and even steps get a scan each, to halve that memory.
+    counts = [cell_counts(scheme, half) for scheme in SCHEMES for half in (0, 1)]
     every_step = ids.sparkSession.range(steps, numPartitions=1).select(
         F.explode(F.lit(list(SCHEMES))).alias("scheme"), F.expr("int(id) AS step")
     )
     # The sum of (count - e)^2 / e over all cells, in a form that is exact and needs no empty cells.
     chi_square = f"try_divide(double({cells} * squares - ids::decimal(16) * ids), ids)"
     return (
-        stack(*map(cell_counts, SCHEMES), every_step)
+        stack(*counts, every_step)
         .fillna(0)
         .groupBy("scheme", F.expr("step + 1 AS i"))
         .agg(
